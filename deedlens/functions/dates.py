@@ -5,29 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedlens.functions.text import strip_text
+from deedlens.functions.text import whole_match
 
 QUARTERS = (1, 2, 3, 4)
 
-# Years outside this range are lunar years or typing errors.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
-
 # The first day of the Islamic calendar, in days since 1970-01-01.
 _LUNAR_EPOCH = -492148
 
+# The years 1678 to 2261. Any other is a lunar year or a typing error.
+_YEAR = "(?:167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[01])"
 _FIELD = "[0-9]{1,2}"
 _HOUR = "(?:[01]?[0-9]|2[0-3])"
 _SIXTIETH = "[0-5]?[0-9]"
 _YEAR_FIRST = (
-    f"^[0-9]{{4}}(?:/{_FIELD}/{_FIELD}(?: {_HOUR}:{_SIXTIETH})?"
-    f"|-{_FIELD}-{_FIELD}(?: {_HOUR}:{_SIXTIETH}:{_SIXTIETH})?)\\z"
+    f"{_YEAR}(?:/{_FIELD}/{_FIELD}(?: {_HOUR}:{_SIXTIETH})?"
+    f"|-{_FIELD}-{_FIELD}(?: {_HOUR}:{_SIXTIETH}:{_SIXTIETH})?)"
 )
-_YEAR_LAST = f"^({_FIELD})/({_FIELD})/([0-9]{{4}})\\z"
-_QUARTER_IN_NAME = "([0-9]{4})-Q([1-4])"
-
-
-def _plausible_year(digits: Column) -> Column:
-    return digits.between(str(FIRST_YEAR), str(LAST_YEAR))
+_YEAR_LAST = f"({_FIELD})/({_FIELD})/({_YEAR})"
+_QUARTER_IN_NAME = "[0-9]{4}-Q[1-4]"
 
 
 def parse_date(text: Column) -> Column:
@@ -36,16 +31,13 @@ def parse_date(text: Column) -> Column:
     The formats are ``Y/M/D``, ``M/D/Y``, ``Y-M-D``, ``Y-M-D h:m:s``, ``Y/M/D h:m`` and
     ``D/M/Y``, so ``1/5/2023`` is January 5 and ``13/5/2023`` is May 13. Times are dropped.
     """
-    text = strip_text(text)
-    year_first = F.replace(text, F.lit("/"), F.lit("-")).try_cast("date")
-    month_first = F.regexp_replace(text, _YEAR_LAST, "$3-$1-$2").try_cast("date")
-    day_first = F.regexp_replace(text, _YEAR_LAST, "$3-$2-$1").try_cast("date")
-    return F.when(
-        text.rlike(_YEAR_FIRST) & _plausible_year(F.substring(text, 1, 4)), year_first
-    ).when(
-        text.rlike(_YEAR_LAST) & _plausible_year(F.substring(text, -4, 4)),
-        F.coalesce(month_first, day_first),
-    )
+    year_first, year_last = whole_match(text, _YEAR_FIRST), whole_match(text, _YEAR_LAST)
+    iso_texts = [
+        F.replace(year_first, F.lit("/"), F.lit("-")),
+        F.regexp_replace(year_last, _YEAR_LAST, "$3-$1-$2"),
+        F.regexp_replace(year_last, _YEAR_LAST, "$3-$2-$1"),
+    ]
+    return F.coalesce(*(iso_text.try_cast("date") for iso_text in iso_texts))
 
 
 def from_lunar(year: Column, month: Column, day: Column) -> Column:

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedlens.functions.text import strip_text
+from deedlens.functions.text import whole_match
 
 # Stricter than Spark's cast, which also takes 'NaN', '12d' and hexadecimal.
-DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def parse_number(text: Column) -> Column:
     """The finite decimal number that the text spells, or null."""
-    value = F.regexp_substr(strip_text(text), F.lit(DECIMAL_NUMBER)).cast("double")
+    value = whole_match(text, DECIMAL_NUMBER).cast("double")
     # An overflowing exponent parses as infinity, and infinity times zero is NaN.
     return F.nanvl(value + value * 0.0, F.lit(None))
 

@@ -11,8 +11,8 @@ WHITE_SPACE = (
     "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-# What separates a city from its district: a slash or a full-width slash.
-PLACE_SEPARATOR = "[/／]"
+# What separates a city from its district.
+SLASH, FULL_WIDTH_SLASH = "/", "／"
 
 
 def strip_text(text: Column) -> Column:
@@ -38,7 +38,14 @@ def has_text(*names: str) -> Column:
     return present
 
 
+def whole_match(text: Column, pattern: str) -> Column:
+    """The stripped text if all of it matches the pattern, or null; found in a single pass."""
+    padding = r"\p{IsWhite_Space}*+"
+    return empty_to_null(F.regexp_extract(text, rf"^{padding}({pattern}){padding}\z", 1))
+
+
 def split_place(text: Column) -> tuple[Column, Column]:
     """Split ``city / district`` at the first slash. Without a slash the district is null."""
-    parts = F.split(text, PLACE_SEPARATOR, 2)
-    return strip_text(F.get(parts, 0)), strip_text(F.get(parts, 1))
+    city = F.substring_index(F.substring_index(text, SLASH, 1), FULL_WIDTH_SLASH, 1)
+    district = F.when(city != text, F.substr(text, F.length(city) + 2))
+    return strip_text(city), strip_text(district)

@@ -49,7 +49,9 @@ def forecast_city_sales(staged: DataFrame, min_sales: int = 10) -> DataFrame:
     )
     outcomes = yearly.select(*CITY, F.col("year").alias("target_year"), "counts")
     index = F.col("index")
-    actual = F.when(F.col("target_year") == latest_year, F.coalesce(F.get("counts", index), F.lit(0)))
+    actual = F.when(
+        F.col("target_year") == latest_year, F.coalesce(F.get("counts", index), F.lit(0))
+    )
     return (
         join_on(forecasts, outcomes, [*CITY, "target_year"])
         .select("*", F.posexplode("shares").alias("index", "share"))
@@ -99,7 +101,8 @@ def _region_years(history: DataFrame) -> DataFrame:
     national = _seasons(_sum_years(years, ["target_year"]), ["target_year"], "national")
     evidence = F.coalesce("regional_sales", F.lit(0))
     blends = [
-        F.coalesce(own * evidence, F.lit(0.0)) + F.coalesce(common, F.lit(0.25)) * SEASON_PRIOR_SALES
+        F.coalesce(own * evidence, F.lit(0.0))
+        + F.coalesce(common, F.lit(0.25)) * SEASON_PRIOR_SALES
         for own, common in zip(_by_quarter("regional"), _by_quarter("national"))
     ]
     covered = [

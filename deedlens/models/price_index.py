@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedlens.operators.columns import sort_hash
 from deedlens.plans.analysis.comparables import LOCAL_MARKET
 from deedlens.runtime import checkpoint
 
@@ -63,7 +64,7 @@ def _normal_equations(cells: DataFrame, market: Sequence[str], quarters: list[in
         yield pa.record_batch({"entry": entries, "value": system.ravel()[entries]})
 
     totals = (
-        cells.groupBy(*market)
+        cells.groupBy(sort_hash(market), *market)
         .agg(F.collect_list(F.struct("year_quarter", "sales", "level")).alias("history"))
         .where(F.size("history") > 1)
         .select("history")

@@ -72,7 +72,9 @@ class PriceSurface:
         effects = []
         for keys in EFFECT_ORDER:
             effect = F.sum(F.col("rest") * F.col("sales")) / (F.sum("sales") + PRIOR_SALES)
-            fitted = Lookup(cells.dropna(subset=keys).groupBy(*keys).agg(effect.alias("effect")), keys)
+            fitted = Lookup(
+                cells.dropna(subset=keys).groupBy(*keys).agg(effect.alias("effect")), keys
+            )
             cells = _add_effect(cells, fitted, "rest", sign=-1)
             effects.append(fitted)
         return cls(class_level, _linear_trend(cells), effects)

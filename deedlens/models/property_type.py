@@ -44,7 +44,9 @@ def impute_property_types(staged: DataFrame) -> Imputation:
     types = training.groupBy("property_type").count()
     commonest = types.orderBy(F.desc("count"), "property_type").first()
     if commonest is None:
-        return Imputation(sales.withColumn("predicted_type", F.lit(None).cast("string")), None, None)
+        return Imputation(
+            sales.withColumn("predicted_type", F.lit(None).cast("string")), None, None
+        )
 
     city_levels = _city_levels(training)
     model = Pipeline(

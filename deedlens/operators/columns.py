@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def sort_hash(keys: Sequence[str]) -> Column:
+    """A hash to put before text keys when grouping into lists or sets; it changes no group.
+
+    Spark sorts by the keys for such aggregates. A leading number settles most comparisons, which
+    halves the time when there are many groups.
+    """
+    return F.xxhash64(*keys)
+
+
 def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add or replace columns that must be computed only once per row.
 

@@ -32,7 +32,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 class Lookup:
-    """A derived table with one row per key, computed once and measured for joining.
+    """A derived table with one or a few rows per key, computed once and measured for joining.
 
     If it is small it is broadcast, and the other side is not shuffled. Otherwise the other
     side's hot keys are spread over many tasks.

@@ -1,10 +1,12 @@
 """Exact medians and percentiles for groups of any size.
 
 Spark's own ``median`` keeps all distinct values of a group in the memory of one task. Here the
-groups are counted first. Those within the size limit are sorted in a task. For a larger group, a
-histogram shows which slice of the value range holds each wanted rank, and that slice is divided
-again until it is one value. Only histograms are shuffled, never the rows of a large group, and
-each pass narrows the search several hundred to several thousand times.
+groups are counted first, and those within the size limit are sorted in a task. For a larger group,
+a histogram shows which slice of the value range holds each wanted rank, and how many values lie
+below that slice. Only the values inside it are then shuffled and sorted.
+
+One histogram pass narrows the search several hundred times and each further pass two thousand
+times, so one pass serves groups of tens of millions of rows and two serve tens of billions.
 """
 
 from __future__ import annotations
@@ -17,12 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlens.functions.numbers import clamp
-from deedlens.operators.joins import join_on, lookup_join
+from deedlens.operators.columns import sort_hash, stack
+from deedlens.operators.joins import Lookup
 from deedlens.runtime import checkpoint
 from deedlens.settings import max_group_rows
 
 HISTOGRAM_SLICES = 2048
 
+_RANGE = ("_column", "_count", "_below", "_size", "_low", "_high")
+
 
 @dataclass(frozen=True)
 class OrderStatistic:
@@ -50,7 +55,7 @@ def median(column: str) -> OrderStatistic:
 
 def array_median(values: Column) -> Column:
     """The median of a short array without nulls."""
-    return _pick(F.sort_array(values), (F.size(values) - 1) * 0.5)
+    return _from_sorted(F.sort_array(values), (F.size(values) - 1) * 0.5)
 
 
 def summarize(
@@ -65,191 +70,181 @@ def summarize(
     deterministic. A caller that already knows an upper bound on the size of the groups can pass
     it as ``largest_group`` to save the counting pass.
     """
-    grouping = _Grouping(keys, measures)
-    if not grouping.statistics:
-        return rows.groupBy(*keys).agg(*grouping.totals)
-
-    limit = max_group_rows(rows.sparkSession)
-    if largest_group is not None and largest_group <= limit:
-        return _sort_each_group(rows, grouping)
-    large = _large_groups(rows, grouping, limit)
-    if large.isEmpty():
-        return _sort_each_group(rows, grouping)
-
-    other_rows = lookup_join(rows, large.select(*keys), keys, "left_anti")
-    return _sort_each_group(other_rows, grouping).unionByName(
-        _search_large_groups(rows, large, grouping, limit)
-    )
+    summary = _Summary(rows, keys, measures)
+    if not summary.statistics:
+        return rows.groupBy(*keys).agg(*summary.totals.values())
+    if largest_group is not None and largest_group <= summary.limit:
+        return summary.by_sorting()
+    large_groups = summary.find_large_groups()
+    return summary.by_sorting() if large_groups.isEmpty() else summary.by_searching(large_groups)
 
 
-class _Grouping:
-    """The keys and measures of one summary, with the measures told apart by kind."""
+class _Summary:
+    """The steps of one call of :func:`summarize`.
 
-    def __init__(self, keys: Sequence[str], measures: Mapping[str, Column | OrderStatistic]):
+    A *range* is a row that describes the ``_size`` values from ``_low`` to ``_high`` in one
+    ``_column`` of one large ``_group``. Of that column's ``_count`` values, ``_below`` are smaller.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column | OrderStatistic]
+    ):
+        self.rows = rows
         self.keys = list(keys)
         self.output = [*keys, *measures]
-        self.statistics = {
-            name: measure
-            for name, measure in measures.items()
-            if isinstance(measure, OrderStatistic)
-        }
-        self.totals = [
-            measure.alias(name) for name, measure in measures.items() if name not in self.statistics
-        ]
+        self.limit = max_group_rows(rows.sparkSession)
+        self.statistics = {n: m for n, m in measures.items() if isinstance(m, OrderStatistic)}
+        self.totals = {n: m.alias(n) for n, m in measures.items() if n not in self.statistics}
         self.columns = sorted({statistic.column for statistic in self.statistics.values()})
+        self.values = [F.col(column).cast("double") for column in self.columns]
 
-    def wanted_ranks(self, column: str, count: Column) -> Column:
-        """The whole positions on both sides of every statistic of ``column``."""
-        positions = [s.position(count) for s in self.statistics.values() if s.column == column]
-        ranks = [side(position) for position in positions for side in (F.floor, F.ceil)]
-        return F.array_distinct(F.array(*ranks))
-
-
-def _interpolate(lower: Column, upper: Column, position: Column) -> Column:
-    weight = position - F.floor(position)
-    return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
-
-
-def _pick(ordered: Column, position: Column) -> Column:
-    lower, upper = (F.get(ordered, side(position).cast("int")) for side in (F.floor, F.ceil))
-    return _interpolate(lower, upper, position)
-
+    def find_large_groups(self) -> DataFrame:
+        """The groups above the limit, with their totals and each column's whole range."""
+        extents = [
+            F.struct(
+                F.lit(index).alias("_column"),
+                F.count(value).alias("_count"),
+                F.min(value).alias("_low"),
+                F.max(value).alias("_high"),
+            )
+            for index, value in enumerate(self.values)
+        ]
+        groups = self.rows.groupBy(*self.keys).agg(
+            F.struct(F.count("*").alias("_rows"), *self.totals.values()).alias("_totals"),
+            F.array(*extents).alias("_extents"),
+        )
+        large = groups.where(F.col("_totals._rows") > self.limit)
+        return checkpoint(large.withColumn("_group", F.monotonically_increasing_id()))
+
+    def by_sorting(self) -> DataFrame:
+        """The summary if every group is within the limit."""
+        groups = self._sort_values(self.rows, self.values)
+        picked = {name: self._pick(statistic) for name, statistic in self.statistics.items()}
+        return groups.withColumns(picked).select(self.output)
+
+    def by_searching(self, large_groups: DataFrame) -> DataFrame:
+        """The summary if some groups are above the limit.
+
+        Their rows are replaced by the few values that matter and by one note per range, which
+        also carries the totals. Small and large groups then share a last scan and shuffle.
+        """
+        ranges = self._find_ranges(large_groups)
+        is_small = F.col("_group").isNull()
+        matters = is_small | (_is_wide() & _holds(self._range_value()))
+        needed = ranges.join(self.rows).where(matters).drop("_totals")
+        notes = ranges.table.select(*self.keys, "_totals", F.struct(*_RANGE).alias("_range"))
+        groups = self._sort_values(
+            stack([needed, notes]),
+            [F.when(is_small | (F.col("_column") == i), v) for i, v in enumerate(self.values)],
+            F.first("_totals", ignorenulls=True).alias("_totals"),
+            F.collect_list("_range").alias("_ranges"),
+        )
 
-def _sort_each_group(rows: DataFrame, grouping: _Grouping) -> DataFrame:
-    """Summarize groups that are known to be within the size limit.
+        noted = F.col("_totals")
+        either = {name: (F.col(name), noted[name]) for name in self.totals}
+        either |= {n: (self._pick(s), self._pick_in_ranges(s)) for n, s in self.statistics.items()}
+        chosen = {n: F.when(noted.isNull(), a).otherwise(b) for n, (a, b) in either.items()}
+        return groups.withColumns(chosen).select(self.output)
+
+    def _sort_values(self, rows: DataFrame, values: Sequence[Column], *extra: Column) -> DataFrame:
+        """Every value has to cross the shuffle, so no partial lists are gathered before it."""
+        lists = [
+            F.sort_array(F.collect_list(value)).alias(f"_sorted_{column}")
+            for column, value in zip(self.columns, values)
+        ]
+        hashed = rows.withColumn("_hash", sort_hash(self.keys))
+        groups = hashed.repartition("_hash").groupBy("_hash", *self.keys)
+        return groups.agg(*self.totals.values(), *lists, *extra)
 
-    Every value has to cross the shuffle anyway, so the rows are partitioned first instead of
-    being gathered into partial lists that would be no smaller.
-    """
-    lists = [
-        F.sort_array(F.collect_list(F.col(column).cast("double"))).alias(f"_sorted_{column}")
-        for column in grouping.columns
-    ]
-    groups = rows.repartition(*grouping.keys).groupBy(*grouping.keys).agg(*grouping.totals, *lists)
-    picked = {}
-    for name, statistic in grouping.statistics.items():
+    def _pick(self, statistic: OrderStatistic) -> Column:
         ordered = F.col(f"_sorted_{statistic.column}")
-        picked[name] = _pick(ordered, statistic.position(F.size(ordered)))
-    return groups.withColumns(picked).select(grouping.output)
-
-
-def _large_groups(rows: DataFrame, grouping: _Grouping, limit: int) -> DataFrame:
-    """The groups above the limit, with their totals and the extent of each sorted column."""
-    extents = [
-        F.struct(
-            F.count(column).alias("size"),
-            F.min(column).cast("double").alias("low"),
-            F.max(column).cast("double").alias("high"),
-        ).alias(f"_extent_{column}")
-        for column in grouping.columns
-    ]
-    groups = rows.groupBy(*grouping.keys).agg(
-        F.count("*").alias("_rows"), *grouping.totals, *extents
-    )
-    return checkpoint(groups.where(F.col("_rows") > limit))
-
+        return _from_sorted(ordered, statistic.position(F.size(ordered)))
 
-def _search_large_groups(
-    rows: DataFrame, large: DataFrame, grouping: _Grouping, limit: int
-) -> DataFrame:
-    """Narrow value ranges until each is a single value, then read the statistics off them.
-
-    A range holds the ``_size`` values from ``_low`` to ``_high`` of one column of one group.
-    ``_below`` values are smaller, and ``_ranks`` lists the wanted positions that fall inside.
-    """
-    ranges = _store_ranges(_whole_ranges(large, grouping))
-    is_open = F.col("_low") < F.col("_high")
-    while not ranges.where(is_open).isEmpty():
-        narrowed = _narrow(rows, ranges.where(is_open), grouping, limit)
-        ranges = _store_ranges(ranges.where(~is_open).drop("_range").unionByName(narrowed))
-
-    found = (
-        ranges.withColumn("_rank", F.explode("_ranks"))
-        .groupBy(*grouping.keys)
-        .agg(F.collect_list(F.struct(F.struct("_column", "_rank"), "_low")).alias("_found"))
-    )
-    values = F.map_from_entries("_found")
-    picked = {}
-    for name, statistic in grouping.statistics.items():
-        column = F.lit(grouping.columns.index(statistic.column)).alias("_column")
-        position = statistic.position(F.col(f"_extent_{statistic.column}.size"))
-        lower, upper = (
-            values[F.struct(column, side(position).alias("_rank"))] for side in (F.floor, F.ceil)
+    def _pick_in_ranges(self, statistic: OrderStatistic) -> Column:
+        ordered = F.col(f"_sorted_{statistic.column}")
+        index = self.columns.index(statistic.column)
+        ranges = F.filter("_ranges", lambda range_: range_["_column"] == index)
+
+        def value_at(rank: Column) -> Column:
+            holders = F.filter(ranges, lambda r: (rank - r["_below"]).between(0, r["_size"] - 1))
+            holder = F.get(holders, 0)
+            from_low = F.filter(ordered, lambda value: value >= holder["_low"])
+            inside = F.get(from_low, (rank - holder["_below"]).cast("int"))
+            return F.when(holder["_low"] < holder["_high"], inside).otherwise(holder["_low"])
+
+        return _interpolate(value_at, statistic.position(F.get(ranges, 0)["_count"]))
+
+    def _find_ranges(self, large_groups: DataFrame) -> Lookup:
+        """Narrow the ranges until each is within the limit or has only one distinct value."""
+        groups = large_groups.drop("_extents")
+        whole = large_groups.select(*groups.columns, F.inline("_extents")).withColumns(
+            {"_size": F.col("_count"), "_below": F.lit(0).cast("long")}
+        )
+        ranges = Lookup(whole, self.keys)
+        is_open = (F.col("_size") > self.limit) & _is_wide()
+        while not ranges.table.where(is_open).isEmpty():
+            narrowed = self._narrow(ranges.join(self.rows, "inner").where(is_open))
+            settled = ranges.table.where(~is_open)
+            ranges = Lookup(settled.unionByName(narrowed.join(groups, "_group")), self.keys)
+        return ranges
+
+    def _narrow(self, rows_with_range: DataFrame) -> DataFrame:
+        """The slices of each range's histogram that hold a wanted rank, as new ranges."""
+        value, below, size = F.col("_value"), F.col("_below"), F.col("_size")
+        one_range = ["_group", "_column", "_count", "_below"]
+        histogram = (
+            rows_with_range.withColumn("_value", self._range_value())
+            .where(_holds(value))
+            .groupBy(*one_range, _slice_of(value).alias("_slice"))
+            .agg(
+                F.min(value).alias("_low"), F.max(value).alias("_high"), F.count("*").alias("_size")
+            )
         )
-        picked[name] = _interpolate(lower, upper, position)
-    return join_on(large, found, grouping.keys).withColumns(picked).select(grouping.output)
+        earlier = F.sum(size).over(Window.partitionBy(*one_range).orderBy("_slice")) - size
+        wanted = F.lit(False)
+        for statistic in self.statistics.values():
+            position = statistic.position(F.col("_count"))
+            is_own = F.col("_column") == self.columns.index(statistic.column)
+            wanted |= is_own & (position > below - 1) & (position < below + size)
+        return histogram.withColumn("_below", below + earlier).where(wanted).drop("_slice")
 
+    def _range_value(self) -> Column:
+        """A row's value in the column of the range that it is joined to."""
+        return F.coalesce(*(F.when(F.col("_column") == i, v) for i, v in enumerate(self.values)))
 
-def _store_ranges(ranges: DataFrame) -> DataFrame:
-    return checkpoint(ranges.withColumn("_range", F.monotonically_increasing_id()))
 
+def _is_wide() -> Column:
+    return F.col("_low") < F.col("_high")
 
-def _whole_ranges(large: DataFrame, grouping: _Grouping) -> DataFrame:
-    ranges = []
-    for index, column in enumerate(grouping.columns):
-        extent = F.col(f"_extent_{column}")
-        ranges.append(
-            F.struct(
-                F.lit(index).alias("_column"),
-                extent["low"].alias("_low"),
-                extent["high"].alias("_high"),
-                extent["size"].alias("_size"),
-                F.lit(0).cast("long").alias("_below"),
-                grouping.wanted_ranks(column, extent["size"]).alias("_ranks"),
-            )
-        )
-    return large.select(*grouping.keys, F.inline(F.array(*ranges))).where(F.col("_size") > 0)
 
-
-def _narrow(rows: DataFrame, ranges: DataFrame, grouping: _Grouping, limit: int) -> DataFrame:
-    """Replace each range by those slices of its histogram that hold a wanted rank."""
-    bounds = F.collect_list(F.struct("_range", "_column", "_low", "_high", "_size"))
-    searches = ranges.groupBy(*grouping.keys).agg(bounds.alias("_searches"))
-    value = F.coalesce(
-        *(
-            F.when(F.col("_column") == index, F.col(column).cast("double"))
-            for index, column in enumerate(grouping.columns)
-        )
-    )
-    histogram = (
-        lookup_join(rows, searches, grouping.keys, "inner")
-        .select(*grouping.columns, F.inline("_searches"))
-        .withColumn("_value", value)
-        .where(F.col("_value").between(F.col("_low"), F.col("_high")))
-        .groupBy("_range", _slice_of_value(limit).alias("_slice"))
-        .agg(
-            F.min("_value").alias("_low"),
-            F.max("_value").alias("_high"),
-            F.count("*").alias("_size"),
-        )
-    )
-    in_order = Window.partitionBy("_range").orderBy("_slice")
-    below, size = F.col("_below"), F.col("_size")
-    return (
-        histogram.withColumn("_earlier", F.sum(size).over(in_order) - size)
-        .join(ranges.drop("_low", "_high", "_size"), "_range")
-        .withColumn("_below", below + F.col("_earlier"))
-        .withColumn("_ranks", F.filter("_ranks", lambda r: r.between(below, below + size - 1)))
-        .where(F.size("_ranks") > 0)
-        .drop("_range", "_slice", "_earlier")
-    )
+def _holds(value: Column) -> Column:
+    return (value >= F.col("_low")) & (value <= F.col("_high"))
 
 
-def _slice_of_value(limit: int) -> Column:
+def _slice_of(value: Column) -> Column:
     """A slice number that rises with the value and always separates a range's two ends.
 
-    A range within the limit gets a slice per value. A wide positive range is sliced on a
-    logarithmic scale, which suits long-tailed prices, and any other range evenly.
+    A wide positive range is sliced on a logarithmic scale, which suits long-tailed prices, and
+    any other range evenly.
     """
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    low, high = F.col("_low"), F.col("_high")
     bound = sys.float_info.max / 2
     at, start, end = (clamp(column, -bound, bound) for column in (value, low, high))
     share = F.when(
         (start > 0) & (end > start * 2), (F.log(at) - F.log(start)) / (F.log(end) - F.log(start))
     ).otherwise(F.try_divide(at - start, end - start))
     return (
-        F.when(F.col("_size") <= limit, value)
-        .when(value == low, -1.0)
-        .when(value == high, HISTOGRAM_SLICES + 1.0)
-        .otherwise(F.coalesce(F.floor(share * HISTOGRAM_SLICES), F.lit(0)).cast("double"))
+        F.when(value == low, -1)
+        .when(value == high, HISTOGRAM_SLICES + 1)
+        .otherwise(F.coalesce(F.floor(share * HISTOGRAM_SLICES), F.lit(0)))
     )
+
+
+def _from_sorted(ordered: Column, position: Column) -> Column:
+    return _interpolate(lambda rank: F.get(ordered, rank.cast("int")), position)
+
+
+def _interpolate(value_at: Callable[[Column], Column], position: Column) -> Column:
+    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+    weight = position - F.floor(position)
+    return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)

@@ -119,9 +119,8 @@ def busiest_districts(
     cutoff = min_share - max_error / 2
     # The sketch errs by at most 3.5 / counters of the total, which is below half the allowance.
     counters = math.ceil(8 / max_error)
-    sketch = F.call_function(
-        "approx_top_k", F.col("place"), F.lit(math.ceil(1 / (min_share - max_error))), F.lit(counters)
-    )
+    most_that_qualify = math.ceil(1 / (min_share - max_error))
+    sketch = F.expr(f"approx_top_k(place, {most_that_qualify}, {counters})")
     place = F.from_json("item", schema_of(**dict.fromkeys(PLACE, TEXT)))
     return (
         staged.where(has_text("city", "district"))

@@ -26,5 +26,7 @@ SELECT
     this.area / yoy.area AS area_yoy,
     this.unit_price / yoy.unit_price AS unit_price_yoy
 FROM quarters AS this
-LEFT JOIN quarters AS qoq ON qoq.series = this.series AND qoq.period = this.period - INTERVAL 3 MONTH
-LEFT JOIN quarters AS yoy ON yoy.series = this.series AND yoy.period = this.period - INTERVAL 1 YEAR
+LEFT JOIN quarters AS qoq
+    ON qoq.series = this.series AND qoq.period = this.period - INTERVAL 3 MONTH
+LEFT JOIN quarters AS yoy
+    ON yoy.series = this.series AND yoy.period = this.period - INTERVAL 1 YEAR

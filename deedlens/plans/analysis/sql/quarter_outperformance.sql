@@ -1,6 +1,7 @@
 -- uses: staged_sales
 WITH quarters AS (
-    SELECT region_en, year(date_gregorian) AS year, quarter(date_gregorian) AS quarter, count(*) AS n
+    SELECT
+        region_en, year(date_gregorian) AS year, quarter(date_gregorian) AS quarter, count(*) AS n
     FROM staged_sales
     WHERE date_gregorian IS NOT NULL
     GROUP BY 1, 2, 3

@@ -1,6 +1,7 @@
 -- uses: staged_sales
 SELECT
-    region_en, city, classification_en, year, date_gregorian, area, price, source_file, price_per_m2,
+    region_en, city, classification_en, year,
+    date_gregorian, area, price, source_file, price_per_m2,
     exp(q1 - 1.5 * (q3 - q1)) AS lower_fence,
     exp(q3 + 1.5 * (q3 - q1)) AS upper_fence,
     if(ln(price_per_m2) < q1, 'low', 'high') AS side

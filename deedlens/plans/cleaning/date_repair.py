@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedlens.functions.dates import FIRST_YEAR, LAST_YEAR, from_lunar, parse_date
+from deedlens.functions.dates import from_lunar, parse_date
 from deedlens.functions.text import strip_to_null
 from deedlens.operators.columns import with_costly_columns
 from deedlens.operators.joins import lookup_join
@@ -45,11 +45,15 @@ def file_conventions(records: DataFrame) -> DataFrame:
         {"fields": _number_fields("date_gregorian"), "lunar": _number_fields("date_hijri")},
     )
     first, second, _ = _three_numbers("fields")
-    order = F.when(first > 31, YEAR_FIRST).when(second > 12, MONTH_FIRST).when(first > 12, DAY_FIRST)
+    order = (
+        F.when(first > 31, YEAR_FIRST).when(second > 12, MONTH_FIRST).when(first > 12, DAY_FIRST)
+    )
     shift = F.datediff(date, _lunar_date(*_three_numbers("lunar")))
     evidence = dated.select("source_file", order.alias("order"), shift.alias("shift"))
 
-    votes = {name: F.count_if(F.col("order") == name) for name in (YEAR_FIRST, MONTH_FIRST, DAY_FIRST)}
+    votes = {
+        name: F.count_if(F.col("order") == name) for name in (YEAR_FIRST, MONTH_FIRST, DAY_FIRST)
+    }
     most = F.nullif(F.greatest(*votes.values()), F.lit(0))
     usual_shift = F.avg(F.when(F.abs("shift") <= MAX_LUNAR_SHIFT_DAYS, F.col("shift")))
     return evidence.groupBy("source_file").agg(
@@ -77,9 +81,8 @@ def date_by_file_convention(records: DataFrame) -> DataFrame:
     )
     year, month, day = (F.col("reading")[index] for index in range(3))
     shift = F.coalesce("lunar_shift", F.lit(0))
-    solar = F.concat_ws("-", year, month, day).try_cast("date")
     dates = {
-        "field_order": F.when(year.between(FIRST_YEAR, LAST_YEAR), solar),
+        "field_order": parse_date(F.concat_ws("-", year, month, day)),
         "lunar_text": F.date_add(_lunar_date(year, month, day), shift),
         "lunar_column": F.date_add(_lunar_date(*_three_numbers("lunar")), shift),
     }

@@ -12,7 +12,7 @@ from deedlens.plans.dashboard.selection import region_pairs, selected_regions, y
 from deedlens.plans.dashboard.tiles import combine_regions
 from deedlens.plans.marts.deal_size import deal_size_trends
 from deedlens.plans.marts.staging import keep_known_classes
-from deedlens.runtime import checkpoint
+from deedlens.runtime import checkpoint, run_concurrently
 from deedlens.schemas import INT, LONG, TEXT, schema_of
 from deedlens.sources.parquet_table import ParquetTable
 
@@ -20,34 +20,45 @@ from deedlens.sources.parquet_table import ParquetTable
 SKETCH_SIZE = 1024
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+SERIES_KEYS = ("year", "quarter", "classification_en")
 SUMMARY_KEYS = schema_of(region_en=TEXT, year=INT, quarter=INT, classification_en=TEXT)
 
 
 def pooled_median_trend(staged: DataFrame, selections: DataFrame) -> DataFrame:
     """Exact median price and area per selection, quarter and class, beside the tiles' figures."""
-    keys = ["selection_id", "year", "quarter", "classification_en"]
     selected = checkpoint(selected_regions(selections, staged))
     sales = keep_known_classes(staged).where(F.col("quarter").isNotNull())
-
-    audiences = selected.groupBy("region_en").agg(F.collect_list("selection_id").alias("_ids"))
-    pooled = summarize(
-        lookup_join(sales, audiences, ["region_en"], "inner").withColumn(
-            "selection_id", F.explode("_ids")
-        ),
-        keys,
-        {
-            "transaction_count": F.count("*"),
-            "pooled_median_price": median("price"),
-            "pooled_median_area": median("area"),
-        },
+    pooled, mart = run_concurrently(
+        staged.sparkSession,
+        [
+            lambda: _pooled_medians(sales, selected),
+            lambda: deal_size_trends(sales, medians=("price", "area")),
+        ],
     )
-    mart = deal_size_trends(sales, medians=("price", "area"))
     tiles = combine_regions(mart, selected, "median_price", "median_area").select(
-        *keys,
+        "selection_id",
+        *SERIES_KEYS,
         F.col("median_price").alias("tile_median_price"),
         F.col("median_area").alias("tile_median_area"),
     )
-    return pooled.join(tiles, keys)
+    return pooled.join(tiles, ["selection_id", *SERIES_KEYS])
+
+
+def _pooled_medians(sales: DataFrame, selected: DataFrame) -> DataFrame:
+    """Selections of the same regions share a pool, whose medians are computed only once."""
+    chosen = selected.groupBy("selection_id").agg(
+        F.sort_array(F.collect_list("region_en")).alias("regions")
+    )
+    pools = checkpoint(chosen.groupBy("regions").agg(F.min("selection_id").alias("pool")))
+    members = pools.select("pool", F.explode("regions").alias("region_en"))
+    measures = {
+        "transaction_count": F.count("*"),
+        "pooled_median_price": median("price"),
+        "pooled_median_area": median("area"),
+    }
+    pooled_sales = lookup_join(sales, members, ["region_en"], "inner")
+    medians = summarize(pooled_sales, ["pool", *SERIES_KEYS], measures)
+    return chosen.join(pools, "regions").join(medians, "pool").drop("pool", "regions")
 
 
 class PriceSummaries:
@@ -61,13 +72,17 @@ class PriceSummaries:
 
     def rebuild(self, staged: DataFrame) -> None:
         """Store a sketch per region, quarter and class, and the names that selections may use."""
-        self.sketches.overwrite(
-            staged.groupBy(SUMMARY_KEYS.names).agg(
-                F.count("*").alias("transaction_count"),
-                F.kll_sketch_agg_double("price", SKETCH_SIZE).alias("sketch"),
-            )
+        sketches = staged.groupBy(SUMMARY_KEYS.names).agg(
+            F.count("*").alias("transaction_count"),
+            F.kll_sketch_agg_double("price", SKETCH_SIZE).alias("sketch"),
+        )
+        run_concurrently(
+            staged.sparkSession,
+            [
+                lambda: self.sketches.overwrite(sketches),
+                lambda: self.region_names.overwrite(region_pairs(staged)),
+            ],
         )
-        self.region_names.overwrite(region_pairs(staged))
 
     def quartiles(self, selections: DataFrame) -> DataFrame:
         """The exact count and approximate price quartiles per selection and class."""

@@ -20,6 +20,8 @@ SELECT
     later.area / earlier.area AS area_ratio
 FROM emerging_cities AS ranked
 LEFT JOIN city_names USING (city)
-LEFT JOIN homes AS later ON later.region_en = ranked.region_en AND later.year = latest_year
-LEFT JOIN homes AS earlier ON earlier.region_en = ranked.region_en AND earlier.year = latest_year - 1
+LEFT JOIN homes AS later
+    ON later.region_en = ranked.region_en AND later.year = latest_year
+LEFT JOIN homes AS earlier
+    ON earlier.region_en = ranked.region_en AND earlier.year = latest_year - 1
 WHERE transaction_cagr > 0 AND ranked.region_en <> 'Unknown'

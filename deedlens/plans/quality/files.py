@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deedlens.functions.classes import is_known_class
 from deedlens.functions.dates import claimed_quarter, quarter_index, year_quarter
+from deedlens.operators.columns import sort_hash
 from deedlens.operators.joins import lookup_join
 from deedlens.plans.cleaning.records import is_sale, parse_records, with_dates, with_numbers
 from deedlens.plans.cleaning.regions import UNKNOWN_REGION, RegionLookup
@@ -115,7 +116,7 @@ def overlapping_files(sales: DataFrame) -> DataFrame:
     and only those few distinct sets are unfolded into the pairs of the result.
     """
     file_sets = checkpoint(
-        sales.groupBy(*SALE_IDENTITY)
+        sales.groupBy(sort_hash(SALE_IDENTITY), *SALE_IDENTITY)
         .agg(F.sort_array(F.collect_set("source_file")).alias("files"))
         .groupBy("files")
         .agg(F.count("*").alias("sales"))

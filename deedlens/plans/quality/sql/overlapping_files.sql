@@ -3,7 +3,8 @@ WITH holdings AS (
     FROM (
         SELECT DISTINCT
             source_file,
-            (region_ar, city, district, date_gregorian, property_classification, area, price) AS sale
+            (region_ar, city, district, date_gregorian, property_classification, area, price)
+                AS sale
         FROM warehouse_deeds
     )
 )

@@ -8,4 +8,5 @@ SELECT
 FROM parsed_records
 WHERE layout = 'alternate'
     AND is_sale
-    AND (abs(supplied_unit_price - price / area) > greatest(0.01, 0.01 * (price / area))) IS NOT FALSE
+    AND (abs(supplied_unit_price - price / area) > greatest(0.01, 0.01 * (price / area)))
+        IS NOT FALSE
