@@ -14,7 +14,7 @@ from deedlens.plans.dashboard.selection import Selection
 from deedlens.plans.dashboard.tiles import dashboard_figures
 from deedlens.plans.marts.definitions import DEAL_SIZE, GROWTH, MARTS, SEASONAL, Mart
 from deedlens.runtime import checkpoint, run_concurrently
-from deedlens.sources.catalog import quoted
+from deedlens.sources.catalog import open_published_table
 from deedlens.sources.csv_exports import read_export, with_file_position, write_export
 
 LINE_COLUMNS = (
@@ -38,7 +38,9 @@ _GROWTH_AS_LINE = {
 
 def export_published_marts(spark: SparkSession, schema: str, export_dir: str) -> None:
     """Replace the three exports by the marts published in ``schema``."""
-    _export_each(spark, lambda mart: spark.table(quoted(f"{schema}.{mart.name}")), export_dir)
+    _export_each(
+        spark, lambda mart: open_published_table(spark, f"{schema}.{mart.name}"), export_dir
+    )
 
 
 def export_marts(staged: DataFrame, export_dir: str) -> None:

@@ -24,6 +24,11 @@ def _schema_name(spark: SparkSession, table: str) -> str:
     return table.rpartition(".")[0] or spark.catalog.currentDatabase()
 
 
+def _table_folder(spark: SparkSession, table: str) -> str:
+    schema = spark.catalog.getDatabase(quoted(_schema_name(spark, table)))
+    return f"{schema.locationUri}/{table.rpartition('.')[2]}"
+
+
 def ensure_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create a schema if it is absent, in the warehouse folder unless a location is given."""
     placed = _location(spark, location) if location else ""
@@ -60,12 +65,19 @@ def publish_table(rows: DataFrame, name: str) -> DataFrame:
     even if the table never reached the catalog.
     """
     spark = rows.sparkSession
-    location = spark.catalog.getDatabase(quoted(_schema_name(spark, name))).locationUri
-    folder = f"{location}/{name.rpartition('.')[2]}"
+    folder = _table_folder(spark, name)
     rows.write.saveAsTable(quoted(name), format="parquet", mode="overwrite", path=folder)
     return spark.table(quoted(name))
 
 
+def open_published_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table stored by :func:`publish_table`, also in a later session that has no metastore."""
+    if spark.catalog.tableExists(quoted(name)):
+        return spark.table(quoted(name))
+    ensure_schema(spark, _schema_name(spark, name))
+    return spark.read.parquet(_table_folder(spark, name))
+
+
 def publish_view(spark: SparkSession, query: str, name: str) -> DataFrame:
     """Make or replace a view in an existing schema, and return it."""
     spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS {query}")

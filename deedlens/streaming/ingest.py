@@ -36,7 +36,8 @@ def ingest_arriving_files(
     spark = lake.spark
 
     def load(files: DataFrame, batch_id: int) -> None:
-        paths = [literal_path(file.path) for file in files.collect()]
+        # Spark repeats the files of a batch if one of their names holds a glob character.
+        paths = sorted({literal_path(file.path) for file in files.collect()})
         if not paths:
             return
         extracts = open_extracts(spark, paths, pattern)

@@ -15,7 +15,10 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 def read_parquet_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder."""
+    """The rows of the Parquet files that arrive in a folder.
+
+    Their names must not hold glob characters such as ``[``, or Spark reads a batch's files twice.
+    """
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     return reader.schema(schema).parquet(folder)
 
