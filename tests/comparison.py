@@ -23,7 +23,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(table_path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -37,7 +37,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             _assert_close(name, actual[name], expected[name])
         elif not actual[name].equals(expected[name]):
             pairs = zip(actual.to_pylist(), expected.to_pylist())
-            raise AssertionError(next(f"{name}: {a} != {b}" for a, b in pairs if a[name] != b[name]))
+            raise AssertionError(
+                next(f"{name}: {a} != {b}" for a, b in pairs if a[name] != b[name])
+            )
 
 
 def _sorted(table: DataFrame | pa.Table) -> pa.Table:
