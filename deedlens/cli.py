@@ -172,13 +172,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if the extracts are unusable or a data check fails."""
+    """Run a command. The exit status is 1 for unusable input or output, or a failed check."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("deedlens").setLevel(logging.INFO)
     try:
         result = args.command(build_session(), args)
-    except (ExtractError, ChecksFailed) as error:
+    except (ExtractError, ChecksFailed, FileExistsError) as error:
         log.error("%s", error)
         return 1
     if result is not None and args.output:

@@ -14,12 +14,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedlens.models.price_surface import CITY, PriceSurface, log_unit_price, size_band
-from deedlens.models.valuation import DEAL_COLUMNS
+from deedlens.keys import CITY, DEAL_COLUMNS
+from deedlens.models.price_surface import PriceSurface, log_unit_price, size_band
 from deedlens.operators.joins import Lookup
-from deedlens.runtime import run_concurrently
+from deedlens.runtime import checkpoint, run_concurrently
 
-# For each counted aspect: the column that is judged, and the columns it is judged within.
+# For each counted aspect: the column that is scored, and the columns it is compared within.
 COUNTED_ASPECTS = {
     "area": ("lot_band", ("classification_en",)),
     "class": ("classification_en", CITY),
@@ -34,9 +34,8 @@ _MIN_PRICE_SCALE = 0.01
 def score_deals(staged: DataFrame) -> DataFrame:
     """Every sale with its ``expected_price``, five surprises, their sum and the ``main_reason``."""
     sales = staged.withColumns({"lot_band": size_band(), "weekday": F.dayofweek("date_gregorian")})
-    fits = [partial(_rarity, sales, name, *aspect) for name, aspect in COUNTED_ASPECTS.items()]
-    surface, *rarities = run_concurrently(
-        staged.sparkSession, [partial(PriceSurface.fit, staged), *fits]
+    surface, rarities = run_concurrently(
+        staged.sparkSession, [partial(PriceSurface.fit, staged), partial(_rarities, sales)]
     )
 
     scored = surface.with_expected_level(sales)
@@ -57,12 +56,20 @@ def score_deals(staged: DataFrame) -> DataFrame:
     )
 
 
-def _rarity(sales: DataFrame, name: str, judged: str, within: Sequence[str]) -> Lookup:
-    """The surprise of each value of ``judged``. A missing value is no surprise."""
-    counts = sales.where(F.col(judged).isNotNull()).groupBy(*within, judged).count()
+def _rarities(sales: DataFrame) -> list[Lookup]:
+    """A table of surprises for each counted aspect, all from one scan."""
+    columns = {name for value, within in COUNTED_ASPECTS.values() for name in (value, *within)}
+    combinations = checkpoint(sales.groupBy(*sorted(columns)).count())
+    return [_rarity(combinations, name, *aspect) for name, aspect in COUNTED_ASPECTS.items()]
+
+
+def _rarity(combinations: DataFrame, name: str, column: str, within: Sequence[str]) -> Lookup:
+    """The surprise of each value of ``column``. A missing value is no surprise."""
+    known = combinations.where(F.col(column).isNotNull())
+    counts = known.groupBy(*within, column).agg(F.sum("count").alias("count"))
     commonest = F.max("count").over(Window.partitionBy(*within))
     surprise = F.log(commonest / F.col("count")).alias(f"{name}_surprise")
-    return Lookup(counts.select(*within, judged, surprise), [*within, judged])
+    return Lookup(counts.select(*within, column, surprise), [*within, column])
 
 
 def _price_surprise(scored: DataFrame) -> Column:

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlens.functions.dates import QUARTERS
+from deedlens.keys import CITY
 from deedlens.operators.joins import join_on
 from deedlens.operators.quantiles import array_median
 from deedlens.runtime import checkpoint
 
-CITY = ("region_en", "city")
 # Each year further back counts this much as the one after it.
 YEARLY_DECAY = 0.5
 # Standard deviations, in logs, of a year around its city's trend and of trends across cities.

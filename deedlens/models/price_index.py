@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedlens.keys import LOCAL_MARKET
 from deedlens.operators.columns import sort_hash
-from deedlens.plans.analysis.comparables import LOCAL_MARKET
 from deedlens.runtime import checkpoint
 
 # More quarters than the accepted range of years holds; it bounds the linear system.

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlens.functions.classes import RESIDENTIAL
+from deedlens.keys import CITY
 from deedlens.operators.quantiles import array_median, median, summarize
 from deedlens.runtime import checkpoint
 
-CITY = ("region_en", "city")
-
 
 def city_price_levels(staged: DataFrame, sweeps: int = 10) -> DataFrame:
     """Factor each city's quarterly median into a city level, a period factor and a remainder.

@@ -14,12 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedlens.keys import CITY, DISTRICT
 from deedlens.operators.joins import Lookup
 from deedlens.runtime import checkpoint
 
 SIZE = ("classification_en", "size_band")
-CITY = ("region_en", "city")
-DISTRICT = (*CITY, "district")
 # Size comes up twice because its first fit is blurred by where each kind of lot is sold.
 EFFECT_ORDER = (SIZE, CITY, SIZE, DISTRICT)
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from deedlens.functions.classes import CLASS_LABELS
 from deedlens.functions.numbers import clamp
 from deedlens.functions.text import has_text
-from deedlens.models.price_surface import CITY, PRIOR_SALES, log_lot_size, log_unit_price
-from deedlens.models.valuation import DEAL_COLUMNS
+from deedlens.keys import CITY, DEAL_COLUMNS
+from deedlens.models.price_surface import PRIOR_SALES, log_lot_size, log_unit_price
 from deedlens.operators.joins import Lookup, lookup_join
 from deedlens.runtime import checkpoint
 

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlens.functions.classes import RESIDENTIAL
+from deedlens.keys import CITY
 from deedlens.operators.quantiles import summarize
 from deedlens.plans.marts.staging import medians_of
 from deedlens.runtime import checkpoint
 
-CITY = ("region_en", "city")
 MAX_STARTS = 20
 MAX_ITERATIONS = 100
 # A feature that varies less than this is constant but for floating-point noise.

@@ -9,20 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedlens.functions.numbers import clamp
+from deedlens.keys import DEAL_COLUMNS
 from deedlens.models.price_surface import PriceSurface, log_unit_price
 
 log = logging.getLogger(__name__)
 
-DEAL_COLUMNS = (
-    "region_en",
-    "city",
-    "district",
-    "classification_en",
-    "date_gregorian",
-    "property_count",
-    "area",
-    "price",
-)
 # Within this bound, e to the power of a log price is a finite, positive double.
 _MAX_LOG_PRICE = 700.0
 

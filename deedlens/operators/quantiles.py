@@ -5,8 +5,9 @@ groups are counted first, and those within the size limit are sorted in a task.
 a histogram shows which slice of the value range holds each wanted rank, and how many values lie
 below that slice. Only the values inside it are then shuffled and sorted.
 
-One histogram pass narrows the search several hundred times and each further pass two thousand
-times, so one pass serves groups of tens of millions of rows and two serve tens of billions.
+One histogram narrows the search several hundred times. If that is not enough, the values still in
+question are stored, and further histograms read only those. So the rows are scanned twice if all
+groups are small, and otherwise three or at most four times.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from deedlens.functions.numbers import clamp
 from deedlens.operators.columns import sort_hash, stack
-from deedlens.operators.joins import Lookup
+from deedlens.operators.joins import Lookup, lookup_join
 from deedlens.runtime import checkpoint
 from deedlens.settings import max_group_rows
 
@@ -177,28 +178,37 @@ class _Summary:
     def _find_ranges(self, large_groups: DataFrame) -> Lookup:
         """Narrow the ranges until each is within the limit or has only one distinct value."""
         groups = large_groups.drop("_extents")
+        is_open = (F.col("_size") > self.limit) & _is_wide()
+        in_question = is_open & _holds(F.col("_value"))
+
+        def from_rows(ranges: Lookup) -> DataFrame:
+            value = {"_value": self._range_value(), "_copies": F.lit(1)}
+            return ranges.join(self.rows, "inner").withColumns(value).where(in_question)
+
+        def narrow(ranges: Lookup, values: DataFrame) -> Lookup:
+            slices = self._wanted_slices(values).join(groups, "_group")
+            return Lookup(ranges.table.where(~is_open).unionByName(slices), self.keys)
+
         whole = large_groups.select(*groups.columns, F.inline("_extents")).withColumns(
             {"_size": F.col("_count"), "_below": F.lit(0).cast("long")}
         )
         ranges = Lookup(whole, self.keys)
-        is_open = (F.col("_size") > self.limit) & _is_wide()
+        ranges = narrow(ranges, from_rows(ranges))
+        stored = None
         while not ranges.table.where(is_open).isEmpty():
-            narrowed = self._narrow(ranges.join(self.rows, "inner").where(is_open))
-            settled = ranges.table.where(~is_open)
-            ranges = Lookup(settled.unionByName(narrowed.join(groups, "_group")), self.keys)
+            if stored is None:
+                distinct = from_rows(ranges).groupBy("_group", "_column", "_value")
+                stored = checkpoint(distinct.agg(F.count("*").alias("_copies")))
+            values = lookup_join(stored, ranges.table, ["_group", "_column"], "inner")
+            ranges = narrow(ranges, values.where(in_question))
         return ranges
 
-    def _narrow(self, rows_with_range: DataFrame) -> DataFrame:
+    def _wanted_slices(self, values: DataFrame) -> DataFrame:
         """The slices of each range's histogram that hold a wanted rank, as new ranges."""
         value, below, size = F.col("_value"), F.col("_below"), F.col("_size")
         one_range = ["_group", "_column", "_count", "_below"]
-        histogram = (
-            rows_with_range.withColumn("_value", self._range_value())
-            .where(_holds(value))
-            .groupBy(*one_range, _slice_of(value).alias("_slice"))
-            .agg(
-                F.min(value).alias("_low"), F.max(value).alias("_high"), F.count("*").alias("_size")
-            )
+        histogram = values.groupBy(*one_range, _slice_of(value).alias("_slice")).agg(
+            F.min(value).alias("_low"), F.max(value).alias("_high"), F.sum("_copies").alias("_size")
         )
         earlier = F.sum(size).over(Window.partitionBy(*one_range).orderBy("_slice")) - size
         wanted = F.lit(False)

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from deedlens.functions.dates import QUARTERS
 from deedlens.functions.text import has_text
+from deedlens.keys import CITY, DISTRICT
 from deedlens.operators.joins import lookup_join
 from deedlens.operators.quantiles import median, summarize
 from deedlens.runtime import checkpoint
 from deedlens.schemas import TEXT, schema_of
 
-PLACE = ("region_en", "city", "district")
 GEO_LEVELS = ("nation", "region", "city", "district")
 
 
@@ -51,10 +51,10 @@ def rolling_city_activity(staged: DataFrame, days: int = 90, lag_days: int = 365
     """Per city and day of sale, the last ``days`` against the same span ``lag_days`` earlier."""
     daily = (
         staged.dropna(subset=["city", "date_gregorian"])
-        .groupBy("region_en", "city", F.col("date_gregorian").alias("sale_date"))
+        .groupBy(*CITY, F.col("date_gregorian").alias("sale_date"))
         .agg(F.count("*").alias("day_transactions"), F.sum("price").alias("day_value"))
     )
-    by_day = Window.partitionBy("region_en", "city").orderBy("day")
+    by_day = Window.partitionBy(*CITY).orderBy("day")
     recent = by_day.rangeBetween(1 - days, 0)
     earlier = by_day.rangeBetween(1 - days - lag_days, -lag_days)
     count, prior_count = f"transactions_{days}d", f"prior_transactions_{days}d"
@@ -74,7 +74,7 @@ def rolling_city_activity(staged: DataFrame, days: int = 90, lag_days: int = 365
 
 def market_drilldown(staged: DataFrame) -> DataFrame:
     """Yearly size and median unit price from nation to district, with shares of the level above."""
-    keys = ["year", "depth", *PLACE]
+    keys = ["year", "depth", *DISTRICT]
     depth = F.col("depth")
     at_every_level = staged.withColumn(
         "depth", F.explode(F.lit(list(range(len(GEO_LEVELS)))))
@@ -86,10 +86,10 @@ def market_drilldown(staged: DataFrame) -> DataFrame:
     }
     groups = checkpoint(summarize(at_every_level, keys, measures))
 
-    parents = groups.where(depth < len(PLACE)).select(
+    parents = groups.where(depth < len(DISTRICT)).select(
         "year",
         (depth + 1).alias("depth"),
-        *(F.col(name).alias(f"parent_{name}") for name in PLACE),
+        *(F.col(name).alias(f"parent_{name}") for name in DISTRICT),
         F.col("total_value").alias("parent_value"),
     )
     parent_place = {f"parent_{name}": part for name, part in _place_down_to(depth - 1).items()}
@@ -97,14 +97,14 @@ def market_drilldown(staged: DataFrame) -> DataFrame:
     return lookup_join(children, parents, ["year", "depth", *parent_place]).select(
         "year",
         F.get(F.lit(list(GEO_LEVELS)), depth).alias("geo_level"),
-        *PLACE,
+        *DISTRICT,
         *measures,
         (F.col("total_value") / F.col("parent_value")).alias("value_share"),
     )
 
 
 def _place_down_to(depth: Column) -> dict[str, Column]:
-    return {name: F.when(depth > index, F.col(name)) for index, name in enumerate(PLACE)}
+    return {name: F.when(depth > index, F.col(name)) for index, name in enumerate(DISTRICT)}
 
 
 def busiest_districts(
@@ -121,10 +121,10 @@ def busiest_districts(
     counters = math.ceil(8 / max_error)
     most_that_qualify = math.ceil(1 / (min_share - max_error))
     sketch = F.expr(f"approx_top_k(place, {most_that_qualify}, {counters})")
-    place = F.from_json("item", schema_of(**dict.fromkeys(PLACE, TEXT)))
+    place = F.from_json("item", schema_of(**dict.fromkeys(DISTRICT, TEXT)))
     return (
         staged.where(has_text("city", "district"))
-        .select("year", F.to_json(F.struct(*PLACE)).alias("place"))
+        .select("year", F.to_json(F.struct(*DISTRICT)).alias("place"))
         .groupBy("year")
         .agg(sketch.alias("frequent"), F.count("*").alias("year_transactions"))
         .select("year", "year_transactions", F.inline("frequent"))

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from deedlens.functions.dates import month_index
 from deedlens.functions.text import has_text, strip_text
+from deedlens.keys import LOCAL_MARKET, PARCEL
 from deedlens.operators.joins import lookup_join
 from deedlens.operators.quantiles import median, summarize
 
-LOCAL_MARKET = ("region_en", "city", "district", "classification_en")
-PARCEL = ("region_en", "city", "district", "plat", "parcel")
-
 
 def comparable_values(staged: DataFrame, months: int = 3, min_comparables: int = 3) -> DataFrame:
     """Value each sale at the median unit price of its district and class in the months before.

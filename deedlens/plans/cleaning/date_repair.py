@@ -11,6 +11,7 @@ from deedlens.operators.columns import with_costly_columns
 from deedlens.operators.joins import lookup_join
 
 YEAR_FIRST, MONTH_FIRST, DAY_FIRST = "Y/M/D", "M/D/Y", "D/M/Y"
+CONVENTIONS = (YEAR_FIRST, MONTH_FIRST, DAY_FIRST)
 FIRST_LUNAR_YEAR, LAST_LUNAR_YEAR = 1300, 1600
 MAX_LUNAR_SHIFT_DAYS = 2
 # A two-digit year is read as a year of this century.
@@ -21,44 +22,43 @@ _ARABIC_DIGITS, _ASCII_DIGITS = "٠١٢٣٤٥٦٧٨٩", "0123456789"
 
 def recover_from_lunar_dates(records: DataFrame) -> DataFrame:
     """For each undated record, the commonest date of the records with the same lunar date text."""
-    parsed = _with_parsed_date(records).withColumn("lunar_date", strip_to_null(F.col("date_hijri")))
-    votes = parsed.dropna(subset=["lunar_date", "date"]).groupBy("lunar_date", "date").count()
+    lunar_date = strip_to_null(F.col("date_hijri")).alias("lunar_date")
+    witnesses = _count_dated_texts(records).select(lunar_date, "date", "count").dropna()
+    votes = witnesses.groupBy("lunar_date", "date").agg(F.sum("count").alias("count"))
     verdicts = votes.groupBy("lunar_date").agg(
         F.min(F.struct(-F.col("count"), "date"))["date"].alias("recovered_date"),
         F.sum("count").alias("witness_rows"),
         F.max("count").alias("agreeing_rows"),
     )
-    undated = parsed.where(F.col("date").isNull()).select("row_id", "lunar_date")
+    undated = _undated(records).select("row_id", lunar_date)
     return lookup_join(undated, verdicts, ["lunar_date"]).fillna(0)
 
 
 def file_conventions(records: DataFrame) -> DataFrame:
-    """How each file writes dates, judged by its dated records whose field order is beyond doubt.
+    """How each file writes dates, going by its dated records whose field order is beyond doubt.
 
     ``file_convention`` is the commonest order and ``convention_share`` its share of them.
     ``day_before_month`` settles texts that end in the year, and ``lunar_shift`` is the number of
     days by which the file's lunar dates usually lag the tabular calendar.
     """
-    date = F.col("date")
-    dated = with_costly_columns(
-        _with_parsed_date(records).where(date.isNotNull()),
-        {"fields": _number_fields("date_gregorian"), "lunar": _number_fields("date_hijri")},
-    )
     first, second, _ = _three_numbers("fields")
     order = (
         F.when(first > 31, YEAR_FIRST).when(second > 12, MONTH_FIRST).when(first > 12, DAY_FIRST)
     )
-    shift = F.datediff(date, _lunar_date(*_three_numbers("lunar")))
-    evidence = dated.select("source_file", order.alias("order"), shift.alias("shift"))
+    evidence = _with_number_fields(_count_dated_texts(records, "source_file")).withColumns(
+        {"order": order, "shift": F.datediff("date", _lunar_date(*_three_numbers("lunar")))}
+    )
 
-    votes = {
-        name: F.count_if(F.col("order") == name) for name in (YEAR_FIRST, MONTH_FIRST, DAY_FIRST)
-    }
+    def records_with(condition: Column, factor: Column | int = 1) -> Column:
+        return F.sum(F.when(condition, F.col("count") * factor).otherwise(0))
+
+    votes = {name: records_with(F.col("order") == name) for name in CONVENTIONS}
     most = F.nullif(F.greatest(*votes.values()), F.lit(0))
-    usual_shift = F.avg(F.when(F.abs("shift") <= MAX_LUNAR_SHIFT_DAYS, F.col("shift")))
+    is_near = F.abs("shift") <= MAX_LUNAR_SHIFT_DAYS
+    usual_shift = F.try_divide(records_with(is_near, F.col("shift")), records_with(is_near))
     return evidence.groupBy("source_file").agg(
         F.coalesce(*(F.when(votes[name] == most, name) for name in votes)).alias("file_convention"),
-        F.try_divide(most, F.count("order")).alias("convention_share"),
+        F.try_divide(most, sum(votes.values())).alias("convention_share"),
         (votes[DAY_FIRST] > votes[MONTH_FIRST]).alias("day_before_month"),
         F.round(usual_shift).cast("int").alias("lunar_shift"),
     )
@@ -72,10 +72,7 @@ def date_by_file_convention(records: DataFrame) -> DataFrame:
     ``lunar_column``: the text is unusable, but the record has a lunar date. ``unresolved``: none
     of these, so no date is guessed.
     """
-    undated = with_costly_columns(
-        _with_parsed_date(records).where(F.col("date").isNull()),
-        {"fields": _number_fields("date_gregorian"), "lunar": _number_fields("date_hijri")},
-    )
+    undated = _with_number_fields(_undated(records))
     read = lookup_join(undated, file_conventions(records), ["source_file"]).withColumn(
         "reading", _in_file_order(*_three_numbers("fields"))
     )
@@ -99,8 +96,20 @@ def date_by_file_convention(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_parsed_date(records: DataFrame) -> DataFrame:
-    return with_costly_columns(records, {"date": parse_date(F.col("date_gregorian"))})
+def _undated(records: DataFrame) -> DataFrame:
+    return records.where(parse_date(F.col("date_gregorian")).isNull())
+
+
+def _count_dated_texts(records: DataFrame, *keys: str) -> DataFrame:
+    """Count the records per pair of date texts first, so that each pair is parsed only once."""
+    texts = records.groupBy(*keys, "date_gregorian", "date_hijri").count()
+    parsed = with_costly_columns(texts, {"date": parse_date(F.col("date_gregorian"))})
+    return parsed.where(F.col("date").isNotNull())
+
+
+def _with_number_fields(rows: DataFrame) -> DataFrame:
+    fields = {"fields": _number_fields("date_gregorian"), "lunar": _number_fields("date_hijri")}
+    return with_costly_columns(rows, fields)
 
 
 def _number_fields(name: str) -> Column:
@@ -117,11 +126,11 @@ def _three_numbers(name: str) -> list[Column]:
 def _in_file_order(first: Column, second: Column, third: Column) -> Column:
     """Three numbers as an array of year, month and day; null if their order cannot be told."""
     convention = F.col("file_convention")
+    day_comes_first = (first > 12) | (F.col("day_before_month") & (second <= 12))
     return (
         F.when(first.isNull() | second.isNull() | third.isNull(), None)
         .when(first > 99, F.array(first, second, third))
-        .when((third > 99) & F.col("day_before_month"), F.array(third, second, first))
-        .when((third > 99) & (first > 12), F.array(third, second, first))
+        .when((third > 99) & day_comes_first, F.array(third, second, first))
         .when(third > 99, F.array(third, first, second))
         .when(convention == YEAR_FIRST, F.array(CENTURY + first, second, third))
         .when(convention == MONTH_FIRST, F.array(CENTURY + third, first, second))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.plans.dashboard import pooled, selection, shortlist, tiles
 from deedlens.plans.marts import growth
-from deedlens.plans.marts.deal_size import deal_size_trends
+from deedlens.plans.marts.deal_size import deal_size_trends, deal_sizes
 from deedlens.plans.marts.queries import staged_sales
 from deedlens.plans.marts.seasonal import seasonal_patterns
+from deedlens.plans.marts.staging import keep_known_classes, roll_up
 from deedlens.runtime import checkpoint, new_work_folder
 from deedlens.sources.tables import read_table
 
@@ -23,11 +24,11 @@ def _seasonal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales, total value in billions, and the numbers of regions and ranked cities."""
-    staged = staged_sales(spark, data_dir)
+    totals = roll_up(staged_sales(spark, data_dir))
     return tiles.headline_kpis(
-        seasonal_patterns(staged, medians=()),
-        growth.growth_rates(growth.yearly_stats(staged, medians=())),
-        deal_size_trends(staged, medians=()),
+        seasonal_patterns(totals, medians=()),
+        growth.growth_rates(growth.yearly_stats(totals, medians=())),
+        deal_size_trends(totals, medians=()),
     )
 
 
@@ -61,16 +62,16 @@ def growth_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly median prices per class for each selection."""
-    staged = staged_sales(spark, data_dir)
-    mart = deal_size_trends(staged, medians=["price"])
-    return tiles.price_trend(mart, _selected(spark, data_dir, staged))
+    all_classes = checkpoint(deal_sizes(staged_sales(spark, data_dir), medians=["price"]))
+    selected = _selected(spark, data_dir, all_classes)
+    return tiles.price_trend(keep_known_classes(all_classes), selected)
 
 
 def area_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly median areas per class for each selection."""
-    staged = staged_sales(spark, data_dir)
-    mart = deal_size_trends(staged, medians=["area"])
-    return tiles.area_trend(mart, _selected(spark, data_dir, staged))
+    all_classes = checkpoint(deal_sizes(staged_sales(spark, data_dir), medians=["area"]))
+    selected = _selected(spark, data_dir, all_classes)
+    return tiles.area_trend(keep_known_classes(all_classes), selected)
 
 
 def transliterate_city(spark: SparkSession, data_dir: str) -> DataFrame:

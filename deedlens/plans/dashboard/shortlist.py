@@ -11,6 +11,7 @@ from deedlens.plans.cleaning.regions import UNKNOWN_REGION
 from deedlens.plans.dashboard.tiles import with_city_display
 from deedlens.plans.marts.growth import rank_cities, yearly_stats
 from deedlens.plans.marts.seasonal import seasonal_patterns
+from deedlens.plans.marts.staging import roll_up
 
 
 def investment_shortlist(staged: DataFrame, city_names: DataFrame) -> DataFrame:
@@ -19,12 +20,13 @@ def investment_shortlist(staged: DataFrame, city_names: DataFrame) -> DataFrame:
     The ratios compare the region's median price and area in the city's latest year with the year
     before, and are null if either year has no residential sales.
     """
-    growing = rank_cities(yearly_stats(staged, medians=())).where(
+    totals = roll_up(staged)
+    growing = rank_cities(yearly_stats(totals, medians=())).where(
         (F.col("transaction_cagr") > 0) & (F.col("region_en") != UNKNOWN_REGION)
     )
     return (
         with_city_display(growing, city_names)
-        .join(_quietest_quarters(staged), "region_en", "left")
+        .join(_quietest_quarters(totals), "region_en", "left")
         .join(_residential_movement(staged), ["region_en", "latest_year"], "left")
         .select(
             "growth_rank",
@@ -39,9 +41,9 @@ def investment_shortlist(staged: DataFrame, city_names: DataFrame) -> DataFrame:
     )
 
 
-def _quietest_quarters(staged: DataFrame) -> DataFrame:
+def _quietest_quarters(totals: DataFrame) -> DataFrame:
     return (
-        seasonal_patterns(staged.where(F.col("quarter").isNotNull()), medians=())
+        seasonal_patterns(totals.where(F.col("quarter").isNotNull()), medians=())
         .groupBy("region_en", "quarter")
         .agg(F.avg("transaction_count").alias("mean"))
         .groupBy("region_en")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deedlens.functions.numbers import round_half_away
 from deedlens.operators.quantiles import summarize
-from deedlens.plans.marts.staging import keep_known_classes, medians_of
+from deedlens.plans.marts.staging import keep_known_classes, medians_of, sale_count
 
 DEAL_SIZE_KEYS = (
     "year_quarter",
@@ -25,18 +25,22 @@ AREA_PLACES, MONEY_PLACES = 1, 0
 
 
 def deal_size_trends(staged: DataFrame, medians: Sequence[str] = DEAL_SIZE_COLUMNS) -> DataFrame:
-    """Median and mean price and area per quarter, region and known class.
+    """The :func:`deal_sizes` of the four known classes."""
+    return deal_sizes(keep_known_classes(staged), medians)
+
+
+def deal_sizes(staged: DataFrame, medians: Sequence[str] = DEAL_SIZE_COLUMNS) -> DataFrame:
+    """Median and mean price and area per quarter, region and class.
 
     Money is rounded to whole units and area to one place.
     """
+    count = sale_count(staged)
     figures = {
         **medians_of(medians),
-        "avg_price": F.avg("price"),
-        "avg_area": F.avg("area"),
+        "avg_price": F.sum("price") / count,
+        "avg_area": F.sum("area") / count,
         "total_value": F.sum("price"),
     }
-    mart = summarize(
-        keep_known_classes(staged), DEAL_SIZE_KEYS, {"transaction_count": F.count("*"), **figures}
-    )
+    mart = summarize(staged, DEAL_SIZE_KEYS, {"transaction_count": count, **figures})
     places = {name: AREA_PLACES if name.endswith("_area") else MONEY_PLACES for name in figures}
     return mart.withColumns({name: round_half_away(F.col(name), places[name]) for name in figures})

@@ -16,11 +16,11 @@ from deedlens.functions.numbers import compound_growth, round_half_away
 from deedlens.functions.text import has_text
 from deedlens.operators.quantiles import summarize
 from deedlens.operators.ranking import ascending, number_rows
-from deedlens.plans.marts.staging import medians_of
+from deedlens.plans.marts.staging import medians_of, sale_count
 from deedlens.runtime import checkpoint
 
-CITY = ("city", "region_en", "region_ar")
-DISTRICT = ("district", *CITY)
+CITY_KEYS = ("city", "region_en", "region_ar")
+DISTRICT_KEYS = ("district", *CITY_KEYS)
 RANKED = "ranked"
 
 RATE_PLACES = 4
@@ -51,19 +51,19 @@ DEFAULT_RULES = GrowthRules()
 
 def yearly_stats(
     staged: DataFrame,
-    place: Sequence[str] = CITY,
+    place: Sequence[str] = CITY_KEYS,
     medians: Sequence[str] = ("price", "price_per_m2"),
 ) -> DataFrame:
     """Number, value and median prices of sales per place and year."""
     measures = {
-        "annual_transactions": F.count("*"),
+        "annual_transactions": sale_count(staged),
         "annual_value": F.sum("price"),
         **medians_of(medians),
     }
     return summarize(staged, [*place, "year"], measures)
 
 
-def endpoints(yearly: DataFrame, place: Sequence[str] = CITY) -> DataFrame:
+def endpoints(yearly: DataFrame, place: Sequence[str] = CITY_KEYS) -> DataFrame:
     """Each place's figures in its own first and last year, with the medians ``yearly`` has."""
     medians = [name for name in yearly.columns if name.startswith("median_")]
     return yearly.groupBy(*place).agg(
@@ -85,7 +85,7 @@ def eligibility(yearly: DataFrame, rules: GrowthRules = DEFAULT_RULES) -> DataFr
 
 
 def growth_rates(
-    yearly: DataFrame, place: Sequence[str] = CITY, rules: GrowthRules = DEFAULT_RULES
+    yearly: DataFrame, place: Sequence[str] = CITY_KEYS, rules: GrowthRules = DEFAULT_RULES
 ) -> DataFrame:
     """The places that qualify for ranking, with the growth of their sales in number and value."""
     qualified = endpoints(yearly, place).where(rules.status() == RANKED).drop("active_years")
@@ -99,7 +99,9 @@ def growth_rates(
 
 def rank_cities(yearly: DataFrame, rules: GrowthRules = DEFAULT_RULES) -> DataFrame:
     """The growth mart from the cities' :func:`yearly_stats`. Shrinking cities stay in."""
-    return number_rows(growth_rates(yearly, CITY, rules), _fastest_first(CITY), "growth_rank")
+    return number_rows(
+        growth_rates(yearly, CITY_KEYS, rules), _fastest_first(CITY_KEYS), "growth_rank"
+    )
 
 
 def emerging_cities(staged: DataFrame, rules: GrowthRules = DEFAULT_RULES) -> DataFrame:
@@ -110,9 +112,9 @@ def emerging_cities(staged: DataFrame, rules: GrowthRules = DEFAULT_RULES) -> Da
 def emerging_districts(staged: DataFrame, rules: GrowthRules = DEFAULT_RULES) -> DataFrame:
     """Named districts ranked like cities, nationwide and within their own city."""
     named = staged.where(F.col("city").isNotNull() & has_text("district"))
-    rates = growth_rates(yearly_stats(named, DISTRICT), DISTRICT, rules)
-    ranked = number_rows(rates, _fastest_first(DISTRICT), "growth_rank")
-    return number_rows(ranked, ascending("growth_rank"), "rank_in_city", within=CITY)
+    rates = growth_rates(yearly_stats(named, DISTRICT_KEYS), DISTRICT_KEYS, rules)
+    ranked = number_rows(rates, _fastest_first(DISTRICT_KEYS), "growth_rank")
+    return number_rows(ranked, ascending("growth_rank"), "rank_in_city", within=CITY_KEYS)
 
 
 def rank_history(yearly: DataFrame, rules: GrowthRules = DEFAULT_RULES) -> DataFrame:
@@ -121,12 +123,12 @@ def rank_history(yearly: DataFrame, rules: GrowthRules = DEFAULT_RULES) -> DataF
     [(years,)] = yearly.agg(F.collect_set("year")).collect()
     seen_in = F.filter(F.lit(years).cast("array<int>"), lambda year: year >= F.col("year"))
     replayed = yearly.withColumn("as_of_year", F.explode(seen_in))
-    rates = growth_rates(replayed, ["as_of_year", *CITY], rules)
-    ranked = number_rows(rates, _fastest_first(CITY), "growth_rank", within=["as_of_year"])
-    year_before = Window.partitionBy(*CITY).orderBy("as_of_year").rangeBetween(-1, -1)
+    rates = growth_rates(replayed, ["as_of_year", *CITY_KEYS], rules)
+    ranked = number_rows(rates, _fastest_first(CITY_KEYS), "growth_rank", within=["as_of_year"])
+    year_before = Window.partitionBy(*CITY_KEYS).orderBy("as_of_year").rangeBetween(-1, -1)
     return ranked.select(
         "as_of_year",
-        *CITY,
+        *CITY_KEYS,
         "latest_year",
         "transaction_cagr",
         "growth_rank",

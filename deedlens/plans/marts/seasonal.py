@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedlens.operators.quantiles import summarize
-from deedlens.plans.marts.staging import medians_of
+from deedlens.plans.marts.staging import medians_of, sale_count
 
 SEASONAL_KEYS = ("year", "quarter", "region_en", "region_ar")
 
@@ -21,9 +21,9 @@ def seasonal_patterns(
     Exact medians are the costly part, so a caller can ask for fewer of them.
     """
     measures = {
-        "transaction_count": F.count("*"),
+        "transaction_count": sale_count(staged),
         "total_value": F.sum("price"),
         **medians_of(medians),
-        "avg_deal_value": F.sum("price") / F.count("*"),
+        "avg_deal_value": F.sum("price") / sale_count(staged),
     }
     return summarize(staged, SEASONAL_KEYS, measures)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlens.functions.classes import CLASS_LABELS, OTHER_CLASS, is_known_class
 from deedlens.operators.quantiles import OrderStatistic, median
+from deedlens.runtime import checkpoint
 from deedlens.schemas import SALES
 
 # The model is written as SQL expressions so that the function and the view share one definition.
@@ -23,11 +24,26 @@ _COLUMNS = (
 _IS_VALID_AND_DATED = (
     "price > 0 AND price < double('inf') AND area > 0 AND area < double('inf') AND year IS NOT NULL"
 )
+_MART_KEYS = (
+    "year_quarter",
+    "year",
+    "quarter",
+    "region_en",
+    "region_ar",
+    "city",
+    "classification_ar",
+    "classification_en",
+)
 
 
 def stage_sales(sales: DataFrame) -> DataFrame:
     """The valid, dated sales with their class in both languages and a price per square metre."""
-    return sales.where(_IS_VALID_AND_DATED).selectExpr(*_COLUMNS)
+    return sales.where(is_staged()).selectExpr(*_COLUMNS)
+
+
+def is_staged() -> Column:
+    """True for the warehouse rows that :func:`stage_sales` keeps."""
+    return F.expr(_IS_VALID_AND_DATED)
 
 
 def staging_view_query(source: str) -> str:
@@ -37,7 +53,21 @@ def staging_view_query(source: str) -> str:
 
 def keep_known_classes(staged: DataFrame) -> DataFrame:
     """Leave out the sales of class ``Other``."""
-    return staged.where(is_known_class(F.col("property_classification")))
+    return staged.where(is_known_class(F.col("classification_ar")))
+
+
+def roll_up(staged: DataFrame) -> DataFrame:
+    """Staged sales summed over all that no mart groups by; ``sales`` counts them.
+
+    Any mart without its medians can be built from this small table, so several share one scan.
+    """
+    sums = [F.sum(name).alias(name) for name in ("price", "area")]
+    return checkpoint(staged.groupBy(*_MART_KEYS).agg(F.count("*").alias("sales"), *sums))
+
+
+def sale_count(staged: DataFrame) -> Column:
+    """The aggregate that counts sales, whether they are single or the result of :func:`roll_up`."""
+    return F.sum("sales") if "sales" in staged.columns else F.count("*")
 
 
 def medians_of(columns: Sequence[str]) -> dict[str, OrderStatistic]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deedlens.functions.classes import is_known_class
 from deedlens.functions.dates import claimed_quarter, quarter_index, year_quarter
+from deedlens.keys import SALE_IDENTITY
 from deedlens.operators.columns import sort_hash
 from deedlens.operators.joins import lookup_join
 from deedlens.plans.cleaning.records import is_sale, parse_records, with_dates, with_numbers
@@ -15,16 +16,6 @@ from deedlens.runtime import checkpoint
 from deedlens.sources.extract_files import ExtractFiles
 from deedlens.sources.layouts import BYTE_ORDER_MARK, EXTRACT_PATTERN, describe_headers, is_extract
 
-# The warehouse table has no key; rows that agree in all of these are the same sale.
-SALE_IDENTITY = (
-    "region_ar",
-    "city",
-    "district",
-    "date_gregorian",
-    "property_classification",
-    "area",
-    "price",
-)
 _FILES_PER_BLOCK = 64
 
 

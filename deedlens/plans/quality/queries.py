@@ -11,6 +11,7 @@ from deedlens.plans.marts.definitions import DEAL_SIZE, GROWTH, SEASONAL, STAGIN
 from deedlens.plans.marts.growth import growth_rates, yearly_stats
 from deedlens.plans.marts.queries import staged_sales
 from deedlens.plans.marts.seasonal import seasonal_patterns
+from deedlens.plans.marts.staging import roll_up
 from deedlens.plans.quality import files, profiles, records, warehouse
 from deedlens.sources.layouts import ALTERNATE, STANDARD
 from deedlens.sources.tables import read_table
@@ -22,12 +23,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     No check looks at a median or a rank, so the marts are built without those columns.
     """
     staged = staged_sales(spark, data_dir)
+    totals = roll_up(staged)
     return check_models(
         {
             STAGING: staged,
-            SEASONAL.name: seasonal_patterns(staged, medians=()),
-            GROWTH.name: growth_rates(yearly_stats(staged, medians=())),
-            DEAL_SIZE.name: deal_size_trends(staged, medians=()),
+            SEASONAL.name: seasonal_patterns(totals, medians=()),
+            GROWTH.name: growth_rates(yearly_stats(totals, medians=())),
+            DEAL_SIZE.name: deal_size_trends(totals, medians=()),
         }
     )
 
@@ -60,11 +62,11 @@ def period_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A yearly balance of warehouse rows against the seasonal and deal-size marts."""
-    staged = staged_sales(spark, data_dir)
+    totals = roll_up(staged_sales(spark, data_dir))
     return warehouse.reconcile_marts(
         read_table(spark, data_dir, "warehouse_deeds"),
-        seasonal_patterns(staged, medians=()),
-        deal_size_trends(staged, medians=()),
+        seasonal_patterns(totals, medians=()),
+        deal_size_trends(totals, medians=()),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlens.functions.numbers import parse_amount
@@ -69,29 +69,32 @@ def screen_prices(
 ) -> DataFrame:
     """Cleaned ``incoming`` sales priced far above or below their market's last benchmark.
 
-    A benchmark is the median unit price of a city and class in an earlier quarter. Each market
-    carries its short list of quarters, so this as-of match is an equi-join that adds no rows.
+    A benchmark is the median unit price of a city and class in a quarter. It holds from the next
+    quarter until another replaces it, so each sale meets at most one.
     """
-    quarterly = summarize(
-        staged.dropna(subset=[*BENCHMARK_MARKET, "year_quarter"]),
-        [*BENCHMARK_MARKET, "year_quarter"],
-        {"sales": F.count("*"), "unit_price": median("price_per_m2")},
-    ).where(F.col("sales") >= min_benchmark_sales)
-    histories = quarterly.groupBy(*BENCHMARK_MARKET).agg(
-        F.collect_list(F.struct("year_quarter", "unit_price")).alias("history")
+    keys = [*BENCHMARK_MARKET, "year_quarter"]
+    measures = {"sales": F.count("*"), "benchmark_price_per_m2": median("price_per_m2")}
+    quarterly = summarize(staged.dropna(subset=keys), keys, measures)
+    in_order = Window.partitionBy(*BENCHMARK_MARKET).orderBy("year_quarter")
+    benchmarks = quarterly.where(F.col("sales") >= min_benchmark_sales).select(
+        *BENCHMARK_MARKET,
+        F.col("year_quarter").alias("benchmark_quarter"),
+        F.lead("year_quarter").over(in_order).alias("holds_through"),
+        "benchmark_price_per_m2",
     )
-    earlier = F.filter("history", lambda entry: entry["year_quarter"] < F.col("year_quarter"))
-    matched = with_costly_columns(
-        lookup_join(incoming, histories, BENCHMARK_MARKET, "inner"),
-        {"benchmark": F.array_max(earlier)},
+    sold = F.col("year_quarter")
+    holds = (F.col("benchmark_quarter") < sold) & (sold <= F.coalesce("holds_through", sold))
+    unit_price = F.col("price") / F.col("area")
+    return (
+        lookup_join(incoming, benchmarks, BENCHMARK_MARKET, "inner")
+        .where(holds)
+        .select(
+            "row_id",
+            *keys,
+            unit_price.alias("price_per_m2"),
+            "benchmark_quarter",
+            "benchmark_price_per_m2",
+            F.try_divide(unit_price, "benchmark_price_per_m2").alias("price_ratio"),
+        )
+        .where(~F.col("price_ratio").between(1 / max_ratio, max_ratio))
     )
-    unit_price, ratio = F.col("price") / F.col("area"), F.col("price_ratio")
-    return matched.select(
-        "row_id",
-        *BENCHMARK_MARKET,
-        "year_quarter",
-        unit_price.alias("price_per_m2"),
-        F.col("benchmark.year_quarter").alias("benchmark_quarter"),
-        F.col("benchmark.unit_price").alias("benchmark_price_per_m2"),
-        F.try_divide(unit_price, "benchmark.unit_price").alias("price_ratio"),
-    ).where((ratio > max_ratio) | (ratio < 1 / max_ratio))

@@ -5,14 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedlens.functions.classes import CLASS_LABELS, OTHER_CLASS
+from deedlens.functions.classes import CLASS_LABELS, is_known_class
 from deedlens.functions.dates import QUARTERS, quarter_at, quarter_index, year_quarter
 from deedlens.operators.checks import AcceptedValues, NotNull, failing_values, run_checks
 from deedlens.operators.columns import stack
 from deedlens.operators.quantiles import array_median
-from deedlens.plans.marts.staging import stage_sales
+from deedlens.plans.marts.staging import is_staged
 from deedlens.runtime import checkpoint
 
+_LEDGER_COLUMNS = (
+    "source_rows",
+    "dropped_rows",
+    "seasonal_rows",
+    "deal_size_rows",
+    "other_class_rows",
+    "seasonal_value",
+    "deal_size_value",
+    "other_class_value",
+)
+
 
 def missing_values(table: DataFrame) -> DataFrame:
     """The not-null check for every column of a table."""
@@ -76,43 +87,24 @@ def period_coverage(staged: DataFrame, high: float = 1.5, low: float = 0.5) -> D
 
 def reconcile_marts(sales: DataFrame, seasonal: DataFrame, deal_size: DataFrame) -> DataFrame:
     """Year by year, whether the given marts account for every row of the warehouse table."""
-    is_other = F.col("classification_en") == OTHER_CLASS
-    ledgers = [
-        sales.groupBy("year").agg(F.count("*").alias("source_rows")),
-        stage_sales(sales)
-        .groupBy("year")
-        .agg(
-            F.count("*").alias("staged_rows"),
-            F.count_if(is_other).alias("other_class_rows"),
-            F.sum(F.when(is_other, F.col("price"))).alias("other_class_value"),
-        ),
-        *(
-            mart.select("year", "transaction_count", "total_value").toDF(
-                "year", f"{name}_rows", f"{name}_value"
-            )
-            for name, mart in (("seasonal", seasonal), ("deal_size", deal_size))
-        ),
-    ]
-    entries = stack(ledgers)
-    sums = [F.sum(name).alias(name) for name in entries.columns if name != "year"]
+    is_other = is_staged() & ~is_known_class(F.col("property_classification"))
+    source = sales.groupBy("year").agg(
+        F.count("*").alias("source_rows"),
+        (F.count("*") - F.count_if(is_staged())).alias("dropped_rows"),
+        F.count_if(is_other).alias("other_class_rows"),
+        F.sum(F.when(is_other, F.col("price"))).alias("other_class_value"),
+    )
+    figures = ["year", "transaction_count", "total_value"]
+    ledger = stack(
+        [
+            source,
+            seasonal.select(figures).toDF("year", "seasonal_rows", "seasonal_value"),
+            deal_size.select(figures).toDF("year", "deal_size_rows", "deal_size_value"),
+        ]
+    )
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _LEDGER_COLUMNS]
     seasonal_rows = F.col("seasonal_rows")
-    balanced = (seasonal_rows == F.col("staged_rows")) & (
+    balanced = (F.col("source_rows") == F.col("dropped_rows") + seasonal_rows) & (
         seasonal_rows == F.col("deal_size_rows") + F.col("other_class_rows")
     )
-    return (
-        entries.fillna(0, subset=[name for name in entries.columns if name != "year"])
-        .groupBy("year")
-        .agg(*sums)
-        .select(
-            "year",
-            "source_rows",
-            (F.col("source_rows") - F.col("staged_rows")).alias("dropped_rows"),
-            "seasonal_rows",
-            "deal_size_rows",
-            "other_class_rows",
-            "seasonal_value",
-            "deal_size_value",
-            "other_class_value",
-            balanced.alias("balanced"),
-        )
-    )
+    return ledger.groupBy("year").agg(*sums).withColumn("balanced", balanced)

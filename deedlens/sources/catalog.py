@@ -29,6 +29,13 @@ def _table_folder(spark: SparkSession, table: str) -> str:
     return f"{schema.locationUri}/{table.rpartition('.')[2]}"
 
 
+def _require_not_managed(spark: SparkSession, name: str) -> None:
+    """Dropping a managed table deletes its files, and no table made here is managed."""
+    catalog = spark.catalog
+    if catalog.tableExists(quoted(name)) and catalog.getTable(quoted(name)).tableType == "MANAGED":
+        raise FileExistsError(f"Will not replace {name}: it is a managed table with its own data.")
+
+
 def ensure_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create a schema if it is absent, in the warehouse folder unless a location is given."""
     placed = _location(spark, location) if location else ""
@@ -48,6 +55,7 @@ def register_table(table: ParquetTable, name: str) -> DataFrame:
     ensure_schema(spark, _schema_name(spark, name))
     partitions = ", ".join(map(quoted, table.partition_by))
     partitioned = f"PARTITIONED BY ({partitions}) " if partitions else ""
+    _require_not_managed(spark, name)
     spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
     spark.sql(
         f"CREATE TABLE {quoted(name)} ({table.schema.toDDL()}) USING parquet "
@@ -65,7 +73,9 @@ def publish_table(rows: DataFrame, name: str) -> DataFrame:
     even if the table never reached the catalog.
     """
     spark = rows.sparkSession
+    _require_not_managed(spark, name)
     folder = _table_folder(spark, name)
+    filesystem.require_only(spark, folder)
     rows.write.saveAsTable(quoted(name), format="parquet", mode="overwrite", path=folder)
     return spark.table(quoted(name))
 

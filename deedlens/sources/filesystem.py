@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+READY_MARK = "_READY"
+_SPARK_OUTPUT_PREFIXES = ("part-", ".part-", ".spark-staging-", "_", "._")
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -45,10 +49,33 @@ def touch(spark: SparkSession, path: str) -> None:
     storage.create(location).close()
 
 
-def discard(spark: SparkSession, path: str) -> None:
-    """Remove a file or folder that the caller created during this run."""
-    storage, location = _resolve(spark, path)
-    storage.delete(location, True)
+def require_only(spark: SparkSession, folder: str, *prefixes: str) -> None:
+    """Refuse an output folder that holds anything but Spark's own files and the given prefixes.
+
+    Overwriting replaces a folder's whole content, so a mistyped path must not get that far.
+    """
+    expected = (*_SPARK_OUTPUT_PREFIXES, *prefixes)
+    foreign = [name for name in list_names(spark, folder) if not name.startswith(expected)]
+    if foreign:
+        raise FileExistsError(f"Will not replace {folder}: it holds {foreign[0]}.")
+
+
+class DraftFolder:
+    """A new, uniquely named folder that a run fills, marks as ready and removes after use."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+
+    def mark_ready(self) -> None:
+        """Record that the folder's content is complete."""
+        touch(self._spark, f"{self.path}/{READY_MARK}")
+
+    def remove(self) -> None:
+        """Remove the folder, its mark first, so that a half-removed one is never taken as ready."""
+        for own_path in (f"{self.path}/{READY_MARK}", self.path):
+            storage, location = _resolve(self._spark, own_path)
+            storage.delete(location, True)
 
 
 def literal_path(path: str) -> str:

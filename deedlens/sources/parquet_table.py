@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedlens.operators.columns import conform
-from deedlens.runtime import unique_name
 from deedlens.sources import filesystem
 
+_APPLIED_MARK = "_APPLIED"
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -37,7 +38,9 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the whole table. Rows that are already ``clustered`` are not shuffled again."""
-        self._writer(rows if clustered else self.cluster(rows)).parquet(self.path)
+        filesystem.require_only(self.spark, self.path, *(f"{name}=" for name in self.partition_by))
+        writer = self._writer(rows if clustered else self.cluster(rows))
+        writer.option("partitionOverwriteMode", "static").parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others alone.
@@ -53,21 +56,20 @@ class ParquetTable:
         A stop while partitions are swapped would destroy the input of a second attempt, so the
         new rows are stored completely first. Call :meth:`recover` before reading that input.
         """
-        change = f"{self._changes}/{unique_name('change')}"
-        self._writer(self.cluster(rows)).parquet(change)
-        filesystem.touch(self.spark, f"{change}/_READY")
-        self.overwrite_partitions(self._read(change), clustered=True)
-        filesystem.discard(self.spark, f"{change}/_READY")
-        filesystem.discard(self.spark, change)
+        change = filesystem.DraftFolder(self.spark, self._changes)
+        self._writer(self.cluster(rows)).parquet(change.path)
+        change.mark_ready()
+        self.overwrite_partitions(self._read(change.path), clustered=True)
+        change.remove()
 
     def recover(self) -> None:
         """Finish a rewrite that stopped after its new rows were stored."""
         for name in filesystem.list_names(self.spark, self._changes):
             change = f"{self._changes}/{name}"
             entries = filesystem.list_names(self.spark, change)
-            if "_READY" in entries and "_APPLIED" not in entries:
+            if filesystem.READY_MARK in entries and _APPLIED_MARK not in entries:
                 self.overwrite_partitions(self._read(change), clustered=True)
-                filesystem.touch(self.spark, f"{change}/_APPLIED")
+                filesystem.touch(self.spark, f"{change}/{_APPLIED_MARK}")
 
     @property
     def _changes(self) -> str:

@@ -78,6 +78,18 @@ def test_a_file_without_a_price_fails_before_anything_is_replaced(spark, load, d
     assert spark.table(load["table"]).count() == 32
 
 
+def test_a_load_replaces_only_what_an_earlier_load_wrote(spark, load, drop):
+    with pytest.raises(FileExistsError, match=FIRST):
+        ingest(spark, **load | {"lake_dir": str(drop)})
+    assert (drop / FIRST).exists()
+
+    managed = unique_name("managed")
+    spark.range(3).write.saveAsTable(managed)
+    with pytest.raises(FileExistsError, match="managed table"):
+        ingest(spark, **load | {"table": managed})
+    assert spark.table(managed).count() == 3
+
+
 def test_the_audit_lists_files_without_records_too(spark, drop):
     write_extract(drop, SECOND, [])
     assert set(values(audit_row_counts(open_extracts(spark, str(drop))))) == {
