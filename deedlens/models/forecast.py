@@ -22,6 +22,8 @@ YEARLY_DECAY = 0.5
 YEAR_NOISE, TREND_SPREAD = 0.05, 0.15
 # A region's seasons count as much as the nation's once they rest on this many sales.
 SEASON_PRIOR_SALES = 500
+# A quarter's yearly pace counts up to this multiple of the next fastest, plus this many sales.
+MAX_SPIKE, SPIKE_ALLOWANCE = 1.25, 20
 
 
 def forecast_city_sales(staged: DataFrame, min_sales: int = 10) -> DataFrame:
@@ -78,7 +80,7 @@ def _project_cities(history: DataFrame) -> DataFrame:
     """
     years = history.join(_region_years(history), ["target_year", "region_en", "year"])
     x = F.col("year") - F.col("target_year")
-    y = F.log(F.col("sales") / F.col("coverage"))
+    y = F.log(_sales_without_spike() / F.col("coverage"))
     weight = F.pow(F.lit(YEARLY_DECAY), -x - 1) / (1 / F.col("sales") + YEAR_NOISE**2)
 
     total = F.sum(weight)
@@ -94,6 +96,17 @@ def _project_cities(history: DataFrame) -> DataFrame:
     )
 
 
+def _sales_without_spike() -> Column:
+    """A year's sales, with one quarter that towers over the others cut back.
+
+    Such a quarter is a bulk sale or a file loaded many times, and says little about next year.
+    """
+    counts, shares = _by_quarter("counts"), _by_quarter("shares")
+    paces = F.sort_array(F.array(*(n / share for n, share in zip(counts, shares))), asc=False)
+    ceiling = F.when(paces[1] > 0, MAX_SPIKE * paces[1] + SPIKE_ALLOWANCE)
+    return sum(F.least(n, ceiling * share) for n, share in zip(counts, shares))
+
+
 def _region_years(history: DataFrame) -> DataFrame:
     """Each region's seasonal ``shares``, and each year's ``coverage`` by quarters with sales."""
     region = ["target_year", "region_en"]

@@ -47,12 +47,19 @@ def single_edit_links(spellings: DataFrame, text: str, within: Sequence[str]) ->
 
 
 def nearest_spelling(
-    queries: DataFrame, query: str, listed: DataFrame, entry: str, max_edits: int
+    queries: DataFrame,
+    query: str,
+    listed: DataFrame,
+    entry: str,
+    max_edits: int,
+    within: Sequence[str] = (),
+    condition: Column | bool = True,
 ) -> DataFrame:
-    """For each ``query`` text, the ``listed`` row with the closest ``entry`` within ``max_edits``.
+    """Join each distinct ``query`` row to the ``listed`` row with the closest ``entry``, if any.
 
-    Ties go to the least entry. An entry is cut into ``max_edits + 1`` segments; that many edits
-    leave one of them whole and nearly in place, so only texts that share one are compared.
+    A match agrees in ``within``, meets ``condition`` and has an ``edit_distance`` of at most
+    ``max_edits``; ties go to the least entry. An entry is cut into one segment more than there may
+    be edits. One stays whole and nearly in place, so only texts that share a segment are compared.
     """
     segments = max_edits + 1
     size, index = F.col("_size"), F.col("_index")
@@ -64,19 +71,18 @@ def nearest_spelling(
         .withColumn("_segment", F.col(entry).substr(start + 1, end - start))
     )
     probes = (
-        queries.select(query)
-        .withColumn("_size", _each(F.length(query) - max_edits, F.length(query) + max_edits))
+        queries.withColumn("_size", _each(F.length(query) - max_edits, F.length(query) + max_edits))
         .withColumn("_index", _each(0, max_edits))
         .withColumn("_at", _each(start - max_edits, start + max_edits))
         .where(F.col("_at") >= 0)
         .withColumn("_segment", F.col(query).substr(F.col("_at") + 1, end - start))
     )
-    others = [name for name in listed.columns if name != entry]
+    others = [name for name in listed.columns if name not in (entry, *within)]
     return (
-        probes.join(indexed, ["_size", "_index", "_segment"])
+        probes.join(indexed, [*within, "_size", "_index", "_segment"])
         .withColumn("edit_distance", F.levenshtein(query, entry, max_edits))
-        .where(F.col("edit_distance") >= 0)
-        .groupBy(query)
+        .where((F.col("edit_distance") >= 0) & condition)
+        .groupBy(queries.columns)
         .agg(F.min(F.struct("edit_distance", entry, *others)).alias("_nearest"))
-        .select(query, "_nearest.*")
+        .select(*queries.columns, "_nearest.*")
     )

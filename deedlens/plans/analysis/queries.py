@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedlens.plans.analysis import activity, comparables, prices
+from deedlens.plans.analysis import activity, change, comparables, prices
 from deedlens.plans.cleaning.queries import read_records, read_regions
 from deedlens.plans.cleaning.records import clean_sales
+from deedlens.plans.marts.growth import yearly_stats
 from deedlens.plans.marts.queries import staged_sales
 from deedlens.sources.layouts import ALTERNATE
 
@@ -60,3 +61,13 @@ def parcel_resales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcels that were sold again, with the days held and the change in price."""
     records, regions = read_records(spark, data_dir, ALTERNATE), read_regions(spark, data_dir)
     return comparables.parcel_resales(clean_sales(records, regions, "row_id", "plat", "parcel"))
+
+
+def growth_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ranked cities grow or shrink beyond what chance would explain."""
+    return change.growth_confidence(yearly_stats(staged_sales(spark, data_dir), medians=()))
+
+
+def value_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's yearly change in value, split into sales, class mix, area and unit price."""
+    return change.value_change_breakdown(staged_sales(spark, data_dir))

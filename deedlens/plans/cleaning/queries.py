@@ -72,3 +72,8 @@ def district_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district spelling with the commonest spelling that single slips connect it to."""
     sales = read_table(spark, data_dir, "warehouse_deeds")
     return spellings.district_spelling_groups(sales)
+
+
+def suggest_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare city spellings, each with the established city of its region that it probably means."""
+    return spellings.suggest_city_names(read_table(spark, data_dir, "warehouse_deeds"))

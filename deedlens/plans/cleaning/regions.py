@@ -72,7 +72,9 @@ def suggest_aliases(records: DataFrame, aliases: DataFrame, max_edits: int = 2)
         .agg(F.sum("count").alias("row_count"))
     )
     listed = _spellings(aliases).select("variant", "canonical_ar").dropna()
-    nearest = nearest_spelling(unlisted, "spelling", listed, "variant", max_edits)
+    nearest = nearest_spelling(
+        unlisted.select("spelling"), "spelling", listed, "variant", max_edits
+    )
     return unlisted.join(nearest, "spelling", "left").select(
         "spelling",
         "row_count",

@@ -8,15 +8,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedlens.functions.text import has_text
+from deedlens.keys import CITY
 from deedlens.operators.components import connected_components
-from deedlens.operators.spelling import single_edit_links
+from deedlens.operators.spelling import nearest_spelling, single_edit_links
 from deedlens.runtime import checkpoint
 
+LETTERS_PER_EDIT = 3
+
+
+def suggest_city_names(sales: DataFrame, max_edits: int = 3, min_ratio: int = 20) -> DataFrame:
+    """Match city spellings to a near one in the same region with ``min_ratio`` times their rows.
+
+    A misspelt city is a city of its own in the marts and takes sales away from the real one. An
+    edit must also be small for the name: at most one for every three letters.
+    """
+    cities = checkpoint(
+        sales.where(has_text("city")).groupBy(*CITY).agg(F.count("*").alias("row_count"))
+    )
+    established = cities.where(F.col("row_count") >= min_ratio).withColumnsRenamed(
+        {"city": "suggested_city", "row_count": "suggested_rows"}
+    )
+    is_plausible = (F.col("suggested_rows") >= min_ratio * F.col("row_count")) & (
+        F.col("edit_distance") * LETTERS_PER_EDIT <= F.length("suggested_city")
+    )
+    return nearest_spelling(
+        cities, "city", established, "suggested_city", max_edits, ["region_en"], is_plausible
+    )
+
 
 def district_spelling_groups(sales: DataFrame) -> DataFrame:
     """Group the district spellings of each named city."""
     named = sales.where(has_text("city", "district"))
-    return spelling_groups(named, "district", within=["region_en", "city"])
+    return spelling_groups(named, "district", within=CITY)
 
 
 def spelling_groups(rows: DataFrame, name: str, within: Sequence[str]) -> DataFrame:

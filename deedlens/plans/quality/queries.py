@@ -11,8 +11,8 @@ from deedlens.plans.marts.definitions import DEAL_SIZE, GROWTH, SEASONAL, STAGIN
 from deedlens.plans.marts.growth import growth_rates, yearly_stats
 from deedlens.plans.marts.queries import staged_sales
 from deedlens.plans.marts.seasonal import seasonal_patterns
-from deedlens.plans.marts.staging import roll_up
-from deedlens.plans.quality import files, profiles, records, warehouse
+from deedlens.plans.marts.staging import roll_up, stage_sales
+from deedlens.plans.quality import deliveries, files, profiles, records, warehouse
 from deedlens.sources.layouts import ALTERNATE, STANDARD
 from deedlens.sources.tables import read_table
 
@@ -100,3 +100,19 @@ def screen_incoming_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = read_records(spark, data_dir, STANDARD)
     incoming = clean_sales(delivery, read_regions(spark, data_dir), "row_id")
     return records.screen_prices(incoming, staged_sales(spark, data_dir))
+
+
+def repeated_sales_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's quarterly sales and value with and without re-sent rows."""
+    return deliveries.repeated_sales_impact(staged_sales(spark, data_dir))
+
+
+def outstanding_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many late sales each region's quarters can still expect."""
+    return deliveries.outstanding_sales(staged_sales(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each extract file's regions, classes, prices and areas are from the warehouse's."""
+    incoming = clean_sales(read_records(spark, data_dir), read_regions(spark, data_dir))
+    return deliveries.delivery_drift(stage_sales(incoming), staged_sales(spark, data_dir))

@@ -11,11 +11,12 @@ from deedlens.operators.columns import stack
 from deedlens.plans.cleaning import date_repair, queries
 from deedlens.plans.cleaning.records import clean_sales, rejected_records
 from deedlens.plans.cleaning.regions import describe_aliases, suggest_aliases
+from deedlens.plans.cleaning.spellings import suggest_city_names
 from deedlens.sources.layouts import ALTERNATE, STANDARD
 from deedlens.sources.tables import read_table
 from deedlens.statements import Statements
 from tests.brute_force import components_of, edit_distance
-from tests.builders import NORTH, SOUTH, aliases, record, records, regions, sale, values
+from tests.builders import NORTH, SOUTH, aliases, record, records, regions, sale, sales, values
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -146,3 +147,21 @@ def test_district_groups_equal_comparing_all_pairs(spark, request, tables):
             expected.update((*city, name, rows[name], *totals) for name in group)
 
     assert values(queries.district_spelling_groups(spark, folder)) == expected
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
+def test_city_suggestions_equal_comparing_all_pairs(spark, request, tables):
+    loaded = read_table(spark, request.getfixturevalue(tables), "warehouse_deeds")
+    slips = sales(spark, [sale(city=city) for city in ("Astonn", "ston", "Aten", "Bray!", None)])
+    counts = values(loaded.unionByName(slips).where("city <> ''"), "region_en", "city")
+    expected = Counter()
+    for (region, city), rows in counts.items():
+        near = [
+            (edits, other, other_rows)
+            for (other_region, other), other_rows in counts.items()
+            if other_region == region and other_rows >= 20 * rows
+            if (edits := edit_distance(city, other, limit=3)) <= min(3, len(other) // 3)
+        ]
+        expected.update([(region, city, rows, *min(near))] if near else [])
+
+    assert expected and values(suggest_city_names(loaded.unionByName(slips))) == expected

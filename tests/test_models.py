@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from deedlens.keys import LOCAL_MARKET
 from deedlens.models.anomalies import score_deals
 from deedlens.models.forecast import forecast_city_sales
 from deedlens.models.price_index import mix_adjusted_index
@@ -14,7 +15,6 @@ from deedlens.models.price_levels import city_price_levels
 from deedlens.models.property_type import impute_property_types
 from deedlens.models.segments import segment_cities
 from deedlens.models.valuation import value_latest_year
-from deedlens.plans.analysis.comparables import LOCAL_MARKET
 from deedlens.plans.marts.queries import staged_sales
 from tests.builders import COMMERCIAL, sale, staged, values
 
@@ -156,6 +156,15 @@ def test_the_forecast_follows_trend_and_season_through_a_lost_quarter(spark):
     assert [row.actual_transactions for row in forecast] == [415, 207, 207, 207, *[None] * 4]
 
 
+def test_one_towering_quarter_does_not_carry_into_the_forecast(spark):
+    steady = [
+        sale(f"{year}-{month:02}-01") for year in range(2020, 2025) for month in (1, 4, 7, 10)
+    ]
+    rows = steady * 100 + [sale("2024-02-01")] * 5000
+    forecast = forecast_city_sales(staged(spark, rows)).where("target_year = 2025")
+    assert all(95 < count < 115 for count in values(forecast, "forecast_transactions"))
+
+
 def test_the_backtest_does_not_see_its_own_year(awkward):
     def backtest(rows):
         forecast = forecast_city_sales(rows).where("target_year = 2024")
