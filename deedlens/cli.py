@@ -27,7 +27,7 @@ from deedlens.plans.quality import queries as quality_queries
 from deedlens.plans.quality.files import audit_row_counts, layout_drift
 from deedlens.schemas import CITY_NAMES
 from deedlens.session import build_session
-from deedlens.sources.catalog import register_table
+from deedlens.sources.catalog import quoted, register_table
 from deedlens.sources.extract_files import ExtractError, open_extracts, read_header_lines
 from deedlens.sources.lake import delivery_lake, sales_lake
 from deedlens.sources.layouts import EXTRACT_PATTERN
@@ -36,6 +36,8 @@ from deedlens.streaming.ingest import ingest_arriving_files
 
 log = logging.getLogger(__name__)
 
+PREVIEW_ROWS = 1000
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 QUERIES = {
@@ -94,6 +96,8 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish and check the staging model and the marts."""
     if args.from_lake:
         register_table(sales_lake(spark, args.from_lake), args.table)
+    elif not spark.catalog.tableExists(quoted(args.table)):
+        raise SystemExit(f"There is no table {args.table}; run ingest or give --from-lake.")
     transform(spark, args.table, args.schema, read_alias_file(spark, args.aliases)).require_passed()
 
 
@@ -123,7 +127,8 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     else:
         city_names = conform(spark.range(0), CITY_NAMES)
     selection = Selection(args.lang, args.regions, args.years, args.top)
-    return dashboard(spark, args.exports, city_names, selection)
+    figures = dashboard(spark, args.exports, city_names, selection)
+    return figures.orderBy("tile", figures.row_label.try_cast("int"), "row_label", "column_label")
 
 
 def _relabel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -184,5 +189,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
-        result.show(truncate=False)
+        result.show(PREVIEW_ROWS, truncate=False)
     return 0

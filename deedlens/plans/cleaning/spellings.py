@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deedlens.functions.text import has_text
 from deedlens.keys import CITY
 from deedlens.operators.components import connected_components
+from deedlens.operators.joins import lookup_join
 from deedlens.operators.spelling import nearest_spelling, single_edit_links
 from deedlens.runtime import checkpoint
 
@@ -54,12 +55,21 @@ def spelling_groups(rows: DataFrame, name: str, within: Sequence[str]) -> DataFr
         .withColumn("node", F.monotonically_increasing_id())
     )
     components = connected_components(single_edit_links(spellings, name, within))
-    members = spellings.join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
+    members = spellings.join(components, "node", "left")
+    groups = (
+        members.where(F.col("component").isNotNull())
+        .groupBy("component")
+        .agg(
+            F.min(F.struct(-F.col("row_count"), name))[name].alias("commonest"),
+            F.count("*").alias("spellings"),
+            F.sum("row_count").alias("rows"),
+        )
     )
-    groups = members.groupBy("component").agg(
-        F.min(F.struct(-F.col("row_count"), name))[name].alias(f"canonical_{name}"),
-        F.count("*").alias("group_spellings"),
-        F.sum("row_count").alias("group_rows"),
+    return lookup_join(members, groups, ["component"]).select(
+        *within,
+        name,
+        "row_count",
+        F.coalesce("commonest", name).alias(f"canonical_{name}"),
+        F.coalesce("spellings", F.lit(1)).alias("group_spellings"),
+        F.coalesce("rows", "row_count").alias("group_rows"),
     )
-    return members.join(groups, "component").drop("component", "node")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedlens.operators.joins import join_on
 from deedlens.operators.ranking import ascending, number_rows
 from deedlens.schemas import REPORT_SELECTIONS
 
@@ -66,6 +67,11 @@ def selected_regions(selections: DataFrame, regions: DataFrame) -> DataFrame:
     return matches.select(*settings, "region_en").distinct()
 
 
+def for_each_selection(mart: DataFrame, selected: DataFrame) -> DataFrame:
+    """A mart's rows once for every selection that selects their region."""
+    return join_on(mart, selected, ["region_en"], "inner")
+
+
 def _region_names(regions: DataFrame) -> DataFrame:
     """The ``region_en`` that each name stands for in each language.
 
@@ -104,7 +110,7 @@ def selection_totals(seasonal: DataFrame, selected: DataFrame) -> DataFrame:
     """The number of sales that each selection covers in each of its regions; it may be 0."""
     covered = F.when(year_is_selected(), F.col("transaction_count")).otherwise(0)
     return (
-        seasonal.join(selected, "region_en")
+        for_each_selection(seasonal, selected)
         .groupBy("selection_id", "region_en")
         .agg(F.sum(covered).alias("transaction_count"))
     )

@@ -13,6 +13,7 @@ from deedlens.plans.dashboard.selection import (
     MAX_TOP_N,
     MIN_TOP_N,
     Selection,
+    for_each_selection,
     in_language,
     selected_regions,
     year_is_selected,
@@ -69,7 +70,7 @@ def seasonal_heatmap(seasonal: DataFrame, selected: DataFrame) -> DataFrame:
         for quarter in QUARTERS
     }
     return (
-        seasonal.join(selected, "region_en")
+        for_each_selection(seasonal, selected)
         .withColumn("region_label", in_language("region_ar", "region_en"))
         .where(year_is_selected() & F.col("region_label").isNotNull())
         .groupBy("selection_id", "region_label")
@@ -94,8 +95,7 @@ def growth_leaderboard(growth: DataFrame, selected: DataFrame, city_names: DataF
     )
     list_length = clamp(F.coalesce("top_n", F.lit(DEFAULT_TOP_N)), MIN_TOP_N, MAX_TOP_N)
     return (
-        with_city_display(contenders, city_names)
-        .join(selected, "region_en")
+        for_each_selection(with_city_display(contenders, city_names), selected)
         .withColumn("list_position", position_in("selection_id"))
         .where(F.col("list_position") <= list_length)
         .select(
@@ -117,8 +117,7 @@ def combine_regions(deal_size: DataFrame, selected: DataFrame, *medians: str) ->
     of the pooled sales: regional medians of 1 and 101 give 51, whatever their counts.
     """
     return (
-        deal_size.where(F.col("quarter").isNotNull())
-        .join(selected, "region_en")
+        for_each_selection(deal_size.where(F.col("quarter").isNotNull()), selected)
         .groupBy(
             "selection_id",
             "year",
