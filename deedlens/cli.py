@@ -3,27 +3,25 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedlens.jobs import queries as job_queries
 from deedlens.jobs.export import dashboard, export_published_marts
+from deedlens.jobs.incremental import MartStore
 from deedlens.jobs.ingest import ingest
+from deedlens.jobs.quarantine import quarantine
 from deedlens.jobs.refresh import refresh
 from deedlens.jobs.relabel import relabel_unknown_regions
+from deedlens.jobs.reload import SalesByFile
 from deedlens.jobs.transform import ChecksFailed, transform
-from deedlens.models import queries as model_queries
+from deedlens.jobs.upsert import CurrentSales
+from deedlens.named_queries import QUERIES
 from deedlens.operators.columns import conform
-from deedlens.plans.analysis import queries as analysis_queries
-from deedlens.plans.cleaning import queries as cleaning_queries
+from deedlens.plans.cleaning.records import clean_sales
 from deedlens.plans.cleaning.regions import RegionLookup
-from deedlens.plans.dashboard import queries as dashboard_queries
 from deedlens.plans.dashboard.selection import ARABIC, DEFAULT_TOP_N, ENGLISH, Selection
-from deedlens.plans.marts import queries as mart_queries
-from deedlens.plans.quality import queries as quality_queries
 from deedlens.plans.quality.files import audit_row_counts, layout_drift
 from deedlens.schemas import CITY_NAMES
 from deedlens.session import build_session
@@ -40,21 +38,6 @@ PREVIEW_ROWS = 1000
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
-QUERIES = {
-    name: query
-    for module in (
-        cleaning_queries,
-        mart_queries,
-        dashboard_queries,
-        quality_queries,
-        analysis_queries,
-        model_queries,
-        job_queries,
-    )
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith(("_", "read_"))
-}
-
 OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "folder with the input tables as Parquet"},
@@ -66,6 +49,8 @@ OPTIONS = {
     "--table": {"default": "warehouse.deeds", "help": "sales table (default: %(default)s)"},
     "--schema": {"default": "market", "help": "schema of the models (default: %(default)s)"},
     "--exports": {"required": True, "help": "folder of the exported marts"},
+    "--store": {"required": True, "help": "folder in which the command keeps its tables"},
+    "--delivery": {"required": True, "help": "name of the delivery; reuse it only for a repeat"},
     "--progress": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": "keep watching at this interval, such as '5 minutes'"},
     "--city-names": {"help": "CSV file of Latin city names"},
@@ -77,6 +62,16 @@ OPTIONS = {
 }
 
 
+def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    extracts = open_extracts(spark, args.extracts, args.pattern)
+    extracts.require_loadable()
+    return extracts.records()
+
+
+def _regions(spark: SparkSession, args: argparse.Namespace) -> RegionLookup:
+    return RegionLookup.from_aliases(read_alias_file(spark, args.aliases))
+
+
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report missing, unknown and reordered columns before a load."""
     return layout_drift(read_header_lines(spark, [args.extracts]), args.pattern)
@@ -133,8 +128,30 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _relabel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Repair the lake's unknown regions after the alias list has grown."""
-    regions = RegionLookup.from_aliases(read_alias_file(spark, args.aliases))
-    return relabel_unknown_regions(sales_lake(spark, args.lake), regions)
+    return relabel_unknown_regions(sales_lake(spark, args.lake), _regions(spark, args))
+
+
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the records that a load rejects, and count them by reason."""
+    return quarantine(_records(spark, args), args.store).groupBy("reason").count()
+
+
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a delivery to a table in which files sent again replace their rows."""
+    SalesByFile(spark, args.store).reload(_records(spark, args), _regions(spark, args))
+
+
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a delivery to a table with the current version of every sale."""
+    table = CurrentSales(spark, args.store)
+    table.upsert(_records(spark, args), _regions(spark, args), args.delivery)
+
+
+def _append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append a delivery to stored sales and refresh the marts' touched periods."""
+    sales = clean_sales(_records(spark, args), _regions(spark, args))
+    quarters = MartStore(spark, args.store).add_delivery(sales, args.delivery)
+    log.info("Refreshed %d quarter(s) in %s", len(quarters), args.store)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,6 +176,10 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "refresh": (_refresh, "--extracts --pattern --aliases --lake --table --schema --exports"),
     "dashboard": (_dashboard, "--exports --city-names --lang --regions --years --top --output"),
     "relabel": (_relabel, "--lake --aliases --output"),
+    "quarantine": (_quarantine, "--extracts --pattern --store --output"),
+    "reload": (_reload, "--extracts --pattern --aliases --store"),
+    "upsert": (_upsert, "--extracts --pattern --aliases --store --delivery"),
+    "append": (_append, "--extracts --pattern --aliases --store --delivery"),
     "watch": (_watch, "--extracts --pattern --aliases --lake --progress --every"),
     "query": (_query, "name --data --output"),
 }

@@ -11,7 +11,7 @@ from deedlens.jobs.quarantine import quarantine
 from deedlens.jobs.reload import SalesByFile
 from deedlens.jobs.transform import transform
 from deedlens.jobs.upsert import CurrentSales
-from deedlens.plans.cleaning.queries import read_records, read_regions
+from deedlens.plans.cleaning.inputs import read_records, read_regions
 from deedlens.plans.cleaning.records import clean_sales
 from deedlens.plans.marts.definitions import SEASONAL
 from deedlens.plans.marts.queries import staged_sales

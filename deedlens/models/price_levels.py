@@ -66,4 +66,5 @@ def _with_city_effects(cities: DataFrame, period_effects: Column) -> DataFrame:
 
 def _as_map(effects: Mapping[int, float]) -> Column:
     """A map literal that is passed to Spark in one piece instead of entry by entry."""
-    return F.from_json(F.lit(json.dumps(effects)), "map<string,double>").cast("map<int,double>")
+    entries = json.dumps([{"key": quarter, "value": effect} for quarter, effect in effects.items()])
+    return F.map_from_entries(F.from_json(F.lit(entries), "array<struct<key:int,value:double>>"))

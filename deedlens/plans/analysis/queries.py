@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.plans.analysis import activity, change, comparables, prices
-from deedlens.plans.cleaning.queries import read_records, read_regions
+from deedlens.plans.cleaning.inputs import read_records, read_regions
 from deedlens.plans.cleaning.records import clean_sales
 from deedlens.plans.marts.growth import yearly_stats
 from deedlens.plans.marts.queries import staged_sales

@@ -4,25 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedlens.operators.columns import stack
 from deedlens.plans.cleaning import date_repair, records, regions, spellings
-from deedlens.sources.layouts import ALTERNATE, STANDARD
+from deedlens.plans.cleaning.inputs import read_records, read_regions
+from deedlens.sources.layouts import STANDARD
 from deedlens.sources.tables import read_table
 
 
-def read_records(spark: SparkSession, data_dir: str, *layouts: str) -> DataFrame:
-    """The extract records of the named layouts, or of both, as one table."""
-    return stack(
-        records.as_records(read_table(spark, data_dir, f"{layout}_extracts"), layout)
-        for layout in layouts or (STANDARD, ALTERNATE)
-    )
-
-
-def read_regions(spark: SparkSession, data_dir: str) -> regions.RegionLookup:
-    """The region lookup defined by the folder's alias table."""
-    return regions.RegionLookup.from_aliases(read_table(spark, data_dir, "region_aliases"))
-
-
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of both layouts as typed sales; those without a usable price or area are dropped."""
     return records.clean_sales(read_records(spark, data_dir), read_regions(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedlens.plans.cleaning.queries import read_records, read_regions
+from deedlens.plans.cleaning.inputs import read_records, read_regions
 from deedlens.plans.cleaning.records import clean_sales
 from deedlens.plans.marts.deal_size import deal_size_trends
 from deedlens.plans.marts.definitions import DEAL_SIZE, GROWTH, SEASONAL, STAGING, check_models

@@ -55,6 +55,8 @@ MISSING_MARKERS = (
 ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
 _FILES_NAMED_IN_ERROR = 10
+# The part of a monotonically increasing id that counts the rows of one task.
+_ROW_NUMBER_BITS = 2**33 - 1
 
 
 class ExtractError(ValueError):
@@ -86,14 +88,15 @@ class ExtractFiles:
     def records(self) -> DataFrame:
         """One row per data line: ``source_file``, ``layout`` and the untrimmed text columns.
 
-        ``has_city_district`` and ``has_district`` tell an absent header from a missing value.
+        ``row_id`` rises with the order of the lines within a file. ``has_city_district`` and
+        ``has_district`` tell an absent header from a missing value.
         """
         fields = [f"_field_{index}" for index in range(self.widest_header)]
         lines = (
             _reader(self.headers.sparkSession, self.pattern)
             .schema(schema_of(**dict.fromkeys(fields, TEXT)))
             .csv(list(self.paths), header=True, escape='"')
-            .select("_metadata.file_path", F.array(*fields).alias("fields"))
+            .select("_metadata.file_path", _line_order(), F.array(*fields).alias("fields"))
         )
         positions = [F.array_position("columns", name).cast("int") - 1 for name in RECORD_COLUMNS]
         files = self.headers.select(
@@ -104,6 +107,7 @@ class ExtractFiles:
         )
         position = {name: F.col("positions")[index] for index, name in enumerate(RECORD_COLUMNS)}
         return lookup_join(lines, files, ["file_path"], "inner").select(
+            "row_id",
             "source_file",
             "layout",
             *(_unless_missing(F.get("fields", position[name])).alias(name) for name in position),
@@ -149,6 +153,12 @@ def _reader(spark: SparkSession, pattern: str) -> DataFrameReader:
     return spark.read.option("pathGlobFilter", pattern)
 
 
+def _line_order() -> Column:
+    """A split's offset plus the row's number in its task. A split has fewer rows than bytes."""
+    in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_BITS)
+    return (F.col("_metadata.file_block_start") + in_task).alias("row_id")
+
+
 def _unless_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_MARKERS), field)
 

@@ -19,10 +19,12 @@ from deedlens.plans.marts.seasonal import seasonal_patterns
 from deedlens.plans.marts.staging import stage_sales
 from deedlens.plans.quality.files import load_quality
 from deedlens.schemas import INT, schema_of
+from deedlens.settings import session_settings
 from deedlens.sources.parquet_table import ParquetTable
 from deedlens.streaming.streams import start
 
 DAYS_PER_WEEK = 7
+MIN_STATE_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,10 @@ class RunningTotals:
             .writeStream.outputMode("complete")
             .foreachBatch(lambda totals, _: table.overwrite_partitions(totals))
         )
-        return start(writer, progress_dir, every)
+        # Every state partition is committed in every batch, so this small state gets one per core.
+        partitions = max(table.spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+        with session_settings(table.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return start(writer, progress_dir, every)
 
     def read(self) -> DataFrame:
         """The totals as of the last finished batch."""

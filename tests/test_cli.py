@@ -3,6 +3,10 @@
 import pytest
 
 from deedlens.cli import main
+from deedlens.jobs.incremental import MartStore
+from deedlens.jobs.reload import SalesByFile
+from deedlens.jobs.upsert import CurrentSales
+from deedlens.plans.marts.definitions import SEASONAL
 from deedlens.runtime import unique_name
 from tests.builders import NORTH, record, values, write_alias_file, write_extract, write_lines
 
@@ -71,3 +75,19 @@ def test_watch_and_query(spark, run, files, tmp_path, data_dir, capsys):
     assert spark.read.parquet(str(files["lake"])).count() == 51
     assert run("query", "profile_load", data=data_dir) == 0
     assert "region_count" in capsys.readouterr().out
+
+
+def test_deliveries_from_csv_files_can_be_repeated(spark, run, files, tmp_path, capsys):
+    write_extract(files["extracts"], "Deed-Sales-2.csv", [record(price=p) for p in ("9", "7", "x")])
+    source = {"extracts": files["extracts"], "aliases": files["aliases"]}
+    for _ in range(2):
+        assert run("reload", **source, store=tmp_path / "by-file") == 0
+        assert run("upsert", **source, store=tmp_path / "current", delivery="first") == 0
+        assert run("append", **source, store=tmp_path / "marts", delivery="first") == 0
+        assert run("quarantine", extracts=files["extracts"], store=tmp_path / "rejected") == 0
+
+    assert "price_unparsable|1" in capsys.readouterr().out
+    assert SalesByFile(spark, str(tmp_path / "by-file")).read().count() == 53
+    assert values(CurrentSales(spark, str(tmp_path / "current")).read(), "price") == {7.0: 1}
+    seasonal = MartStore(spark, str(tmp_path / "marts")).read(SEASONAL)
+    assert values(seasonal, "transaction_count") == {12: 1, 40: 1, 1: 1}

@@ -1,6 +1,10 @@
 """Column expressions on hand-written cases. The damaged texts are made up for the tests."""
 
-from datetime import date
+import math
+import random
+from contextlib import suppress
+from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +49,44 @@ def test_compound_growth(spark):
     assert rates == pytest.approx(cases)
 
 
+def test_rates_of_realistic_counts_and_values(spark):
+    def rate(figures):
+        return numbers.round_half_away(numbers.compound_growth(*(figures[i] for i in range(3))), 4)
+
+    cases = {(40, 331, 5): 0.526, (2244300, 15402041, 5): 0.4699, (323, 121, 3): -0.2791}
+    assert apply(spark, rate, cases, "array<int>") == cases
+
+
+def test_random_texts_are_numbers_exactly_if_python_reads_them(spark):
+    def read(written):
+        try:
+            value = float(written.replace(",", ""))
+        except ValueError:
+            return None
+        return value if math.isfinite(value) else None
+
+    chance = random.Random(9)
+    letters = f"0123459..,,eE+- \t{NO_BREAK_SPACE}dx"
+    texts = {"".join(chance.choices(letters, k=chance.randint(0, 7))) for _ in range(20000)}
+    assert apply(spark, numbers.parse_amount, texts) == {text: read(text) for text in texts}
+
+
+def test_random_texts_are_dates_exactly_if_python_reads_them(spark):
+    forms = ["%Y/%m/%d", "%m/%d/%Y", "%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y/%m/%d %H:%M", "%d/%m/%Y"]
+
+    def read(written):
+        for form in forms:
+            with suppress(ValueError):
+                day = datetime.strptime(written, form).date()
+                return day if 1678 <= day.year <= 2261 else None
+        return None
+
+    fields = ["0", "2", "02", "12", "13", "29", "31", "012", "1441", "1900", "2020"]
+    times = ["", " 9:5", " 24:00", " 23:59:59", " 7:60:00"]
+    texts = [s.join(f) + time for f in product(fields, repeat=3) for s in "/-" for time in times]
+    assert apply(spark, dates.parse_date, texts) == {text: read(text) for text in texts}
+
+
 def test_dates(spark):
     forms = ["2020/01/05", "2020/1/5", "1/5/2020", "2020-1-05", "2020/01/05 9:00"]
     cases = dict.fromkeys([*forms, "2020-01-05 23:59:59", " 2020/01/05\n"], date(2020, 1, 5))

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from deedlens.cli import QUERIES
+from deedlens.named_queries import QUERIES
 from deedlens.runtime import CHECKPOINT_DIR, checkpoint, new_work_folder, shared_folder
 from tests.physical_plans import plan_nodes, plan_text, shuffled_rows
 

@@ -62,12 +62,15 @@ def test_markers_are_missing_values_quoted_or_not(spark, tmp_path):
     assert found == Counter((None, None, f" {marker}") for marker in MISSING_MARKERS)
 
 
-def test_a_large_file_is_split_over_tasks(spark, tmp_path, either_header_reader):
+def test_a_large_file_is_split_over_tasks_and_keeps_its_order(
+    spark, tmp_path, either_header_reader
+):
     rows = [record(price=str(index)) for index in range(3000)]
     write_extract(tmp_path, "Deed-Sales-a.csv", rows)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16384"}):
         records = open_extracts(spark, str(tmp_path)).records()
-        assert values(records, "price") == Counter(row["price"] for row in rows)
+        in_order = [row.price for row in records.orderBy("row_id").collect()]
+        assert in_order == [row["price"] for row in rows]
         assert len(values(records.select(F.spark_partition_id()))) > 5
 
 

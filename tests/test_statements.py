@@ -2,7 +2,7 @@
 
 import pytest
 
-from deedlens.cli import QUERIES
+from deedlens.named_queries import QUERIES
 from deedlens.statements import Statements
 from tests.comparison import assert_same_rows, run_sql
 
