@@ -27,6 +27,8 @@ from deedlens.settings import max_group_rows
 
 HISTOGRAM_SLICES = 2048
 
+# Values are held within this bound when slicing, so that no difference overflows.
+_LARGEST_VALUE = sys.float_info.max / 2
 _RANGE = ("_column", "_count", "_below", "_size", "_low", "_high")
 
 
@@ -186,13 +188,13 @@ class _Summary:
             return ranges.join(self.rows, "inner").withColumns(value).where(in_question)
 
         def narrow(ranges: Lookup, values: DataFrame) -> Lookup:
-            slices = self._wanted_slices(values).join(groups, "_group")
+            slices = _with_scale(self._wanted_slices(values)).join(groups, "_group")
             return Lookup(ranges.table.where(~is_open).unionByName(slices), self.keys)
 
         whole = large_groups.select(*groups.columns, F.inline("_extents")).withColumns(
             {"_size": F.col("_count"), "_below": F.lit(0).cast("long")}
         )
-        ranges = Lookup(whole, self.keys)
+        ranges = Lookup(_with_scale(whole), self.keys)
         ranges = narrow(ranges, from_rows(ranges))
         stored = None
         while not ranges.table.where(is_open).isEmpty():
@@ -231,21 +233,28 @@ def _holds(value: Column) -> Column:
     return (value >= F.col("_low")) & (value <= F.col("_high"))
 
 
-def _slice_of(value: Column) -> Column:
-    """A slice number that rises with the value and always separates a range's two ends.
+def _with_scale(ranges: DataFrame) -> DataFrame:
+    """Choose how each range is sliced, and put its ends on that scale as ``_start`` and ``_end``.
 
-    A wide positive range is sliced on a logarithmic scale, which suits long-tailed prices, and
-    any other range evenly.
+    A wide positive range gets a logarithmic scale, which suits long-tailed prices.
     """
     low, high = F.col("_low"), F.col("_high")
-    bound = sys.float_info.max / 2
-    at, start, end = (clamp(column, -bound, bound) for column in (value, low, high))
-    share = F.when(
-        (start > 0) & (end > start * 2), (F.log(at) - F.log(start)) / (F.log(end) - F.log(start))
-    ).otherwise(F.try_divide(at - start, end - start))
+    return ranges.withColumn("_is_logarithmic", (low > 0) & (high > low * 2)).withColumns(
+        {"_start": _on_scale(low), "_end": _on_scale(high)}
+    )
+
+
+def _on_scale(value: Column) -> Column:
+    finite = clamp(value, -_LARGEST_VALUE, _LARGEST_VALUE)
+    return F.when(F.col("_is_logarithmic"), F.log(finite)).otherwise(finite)
+
+
+def _slice_of(value: Column) -> Column:
+    """A slice number that rises with the value and always separates a range's two ends."""
+    share = F.try_divide(_on_scale(value) - F.col("_start"), F.col("_end") - F.col("_start"))
     return (
-        F.when(value == low, -1)
-        .when(value == high, HISTOGRAM_SLICES + 1)
+        F.when(value == F.col("_low"), -1)
+        .when(value == F.col("_high"), HISTOGRAM_SLICES + 1)
         .otherwise(F.coalesce(F.floor(share * HISTOGRAM_SLICES), F.lit(0)))
     )
 
