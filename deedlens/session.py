@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh generates more than the default of 100 classes, and each stream batch reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
