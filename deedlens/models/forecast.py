@@ -16,8 +16,8 @@ from deedlens.operators.joins import join_on
 from deedlens.operators.quantiles import array_median
 from deedlens.runtime import checkpoint
 
-# Each year further back counts this much as the one after it.
-YEARLY_DECAY = 0.5
+# Each year further back counts this much as the one after it, which is nothing after 60 years.
+YEARLY_DECAY, HISTORY_YEARS = 0.5, 60
 # Standard deviations, in logs, of a year around its city's trend and of trends across cities.
 YEAR_NOISE, TREND_SPREAD = 0.05, 0.15
 # A region's seasons count as much as the nation's once they rest on this many sales.
@@ -42,9 +42,8 @@ def forecast_city_sales(staged: DataFrame, min_sales: int = 10) -> DataFrame:
         )
     )
     [(latest_year,)] = yearly.agg(F.max("year")).fillna(0).collect()
-    history = yearly.withColumn(
-        "target_year", F.explode(F.lit([latest_year, latest_year + 1]))
-    ).where(F.col("year") < F.col("target_year"))
+    targets = yearly.withColumn("target_year", F.explode(F.lit([latest_year, latest_year + 1])))
+    history = targets.where((F.col("target_year") - F.col("year")).between(1, HISTORY_YEARS))
 
     forecasts = _project_cities(history).where(
         (F.col("last_year") == F.col("target_year") - 1) & (F.col("last_sales") >= min_sales)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlens.functions.dates import quarter_index, year_quarter
+from deedlens.functions.numbers import clamp
 from deedlens.operators.joins import lookup_join
 from deedlens.operators.quantiles import OrderStatistic, quantile, summarize
 from deedlens.plans.marts.deal_size import DEAL_SIZE_COLUMNS
@@ -86,7 +89,8 @@ def price_distribution(staged: DataFrame) -> DataFrame:
 def unit_price_outliers(staged: DataFrame, min_sales: int = 20, reach: float = 1.5) -> DataFrame:
     """Sales outside Tukey's fences on the log unit price of their city, class and year."""
     keys = ["region_en", "city", "classification_en", "year"]
-    logged = staged.withColumn("level", F.log("price_per_m2"))
+    representable = clamp(F.col("price_per_m2"), sys.float_info.min, sys.float_info.max)
+    logged = staged.withColumn("level", F.log(representable))
     quartiles = summarize(
         logged,
         keys,

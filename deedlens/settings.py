@@ -1,4 +1,4 @@
-"""Size limits that decide between physical strategies. They never change a result."""
+"""Settings that decide between physical strategies. They never change a result."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.deedlens.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.deedlens.maxBroadcastBytes"
+SCAN_FOR_HEADERS = "spark.deedlens.scanForHeaders"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -21,6 +22,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def scan_for_headers(spark: SparkSession) -> bool:
+    """Whether to find header lines by a full scan, for storage that only the JVM can open."""
+    return spark.conf.get(SCAN_FOR_HEADERS, "false").lower() == "true"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and restore the earlier ones after it."""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from deedlens.operators.joins import lookup_join
 from deedlens.runtime import checkpoint
 from deedlens.schemas import TEXT, schema_of
+from deedlens.settings import scan_for_headers
 from deedlens.sources import filesystem
 from deedlens.sources.layouts import (
     EXTRACT_PATTERN,
@@ -142,7 +143,7 @@ def read_header_lines(spark: SparkSession, paths: Sequence[str], pattern: str =
             raise
         raise ExtractError(f"No file matches {pattern}: {error.getMessage()}") from error
 
-    if filesystem.scheme(spark, paths[0]) in ARROW_SCHEMES:
+    if filesystem.scheme(spark, paths[0]) in ARROW_SCHEMES and not scan_for_headers(spark):
         first_lines = _open_first_lines(listing.select("_metadata.file_path"))
     else:
         first_lines = _scan_first_lines(_reader(spark, pattern).text(list(paths)))
@@ -170,11 +171,14 @@ def _base_name(uri: Column) -> Column:
 
 def _open_first_lines(files: DataFrame) -> DataFrame:
     """Open each file in a task and read no further than its first line end."""
-    schemes = dict(ARROW_SCHEMES)
+    storages: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
 
     def first_line(uri: str) -> str:
         parts = urlsplit(uri)
-        storage, root = pyarrow.fs.FileSystem.from_uri(f"{schemes[parts.scheme]}://{parts.netloc}/")
+        base = f"{ARROW_SCHEMES[parts.scheme]}://{parts.netloc}/"
+        if base not in storages:
+            storages[base] = pyarrow.fs.FileSystem.from_uri(base)
+        storage, root = storages[base]
         head = b""
         with storage.open_input_stream(root.rstrip("/") + unquote(parts.path)) as stream:
             while block := stream.read(4096):

@@ -90,4 +90,12 @@ def in_partitions(partitions: Sequence[Mapping[str, object]]) -> Column:
         reduce(operator.and_, (F.col(name).eqNullSafe(value) for name, value in values.items()))
         for values in partitions
     ]
-    return reduce(operator.or_, matches, F.lit(False))
+    return _any_of(matches)
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced OR; a chain of thousands would overflow the analyzer's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])

@@ -3,6 +3,7 @@
 import pytest
 
 from deedlens.plans.analysis.change import growth_confidence, value_change_breakdown
+from deedlens.plans.analysis.prices import unit_price_outliers
 from deedlens.plans.marts.growth import yearly_stats
 from deedlens.plans.marts.queries import staged_sales
 from deedlens.plans.quality import deliveries
@@ -66,3 +67,12 @@ def test_swapped_price_and_area_show_as_drift(spark):
         ("swapped", "price", 1.0),
         ("swapped", "area", 1.0),
     }
+
+
+def test_token_prices_and_unit_prices_beyond_any_double_are_outliers(spark):
+    ordinary = [sale(price=1000.0 + step) for step in range(20)]
+    odd = [sale(price=1.0), sale(price=1e-300, area=1e300), sale(price=1e300, area=1e-300)]
+    outliers = unit_price_outliers(staged(spark, ordinary + odd))
+    assert set(values(outliers, "price", "side")) == {
+        (1.0, "low"), (1e-300, "low"), (1e300, "high")
+    }

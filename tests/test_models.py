@@ -165,6 +165,12 @@ def test_one_towering_quarter_does_not_carry_into_the_forecast(spark):
     assert all(95 < count < 115 for count in values(forecast, "forecast_transactions"))
 
 
+def test_an_ancient_date_does_not_disturb_the_forecast(spark):
+    rows = [sale("2024-01-01")] * 10
+    with_stray = forecast_city_sales(staged(spark, [*rows, sale("0001-02-01", city="Old")]))
+    assert values(with_stray) == values(forecast_city_sales(staged(spark, rows)))
+
+
 def test_the_backtest_does_not_see_its_own_year(awkward):
     def backtest(rows):
         forecast = forecast_city_sales(rows).where("target_year = 2024")

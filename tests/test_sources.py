@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from deedlens.operators.ranking import ascending, number_rows
 from deedlens.schemas import DOUBLE, INT, LONG, TEXT, schema_of
-from deedlens.settings import session_settings
-from deedlens.sources import extract_files
+from deedlens.settings import SCAN_FOR_HEADERS, session_settings
 from deedlens.sources.csv_exports import read_export, with_file_position, write_export
 from deedlens.sources.extract_files import MISSING_MARKERS, ExtractError, open_extracts
 from deedlens.sources.filesystem import literal_path
@@ -26,10 +25,10 @@ from tests.stops import Stopped, stop_at
 DEAL = ["price", "area", "date_gregorian"]
 
 
-@pytest.fixture(params=["opened in tasks", "scanned"])
-def either_header_reader(request, monkeypatch):
-    if request.param == "scanned":
-        monkeypatch.setattr(extract_files, "ARROW_SCHEMES", {})
+@pytest.fixture(params=["false", "true"])
+def either_header_reader(spark, request):
+    with session_settings(spark, {SCAN_FOR_HEADERS: request.param}):
+        yield
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, either_header_reader):
@@ -141,6 +140,12 @@ def counters(spark, tmp_path):
     return table
 
 
+def test_thousands_of_listed_partitions_still_prune(counters):
+    listed = counters.read().where(in_partitions([{"part": part} for part in range(2, 2000)]))
+    assert listed.collect() == [(2, 0)]
+    assert metric(listed, "Scan", "numFiles") == 1
+
+
 def add_one(table, *parts):
     table.recover()
     touched = table.read().where(in_partitions([{"part": part} for part in parts]))
