@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +46,8 @@ def compound_growth(base: Column, latest: Column, years: Column) -> Column:
 def clamp(value: Column, low: float, high: float) -> Column:
     """Hold a non-null value within ``low`` and ``high``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def finite_log(value: Column) -> Column:
+    """The natural logarithm of a ratio, finite even if the ratio overflowed or underflowed."""
+    return F.when(value.isNotNull(), F.log(clamp(value, sys.float_info.min, sys.float_info.max)))

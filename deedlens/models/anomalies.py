@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlens.keys import CITY, DEAL_COLUMNS
-from deedlens.models.price_surface import PriceSurface, log_unit_price, size_band
+from deedlens.models.price_surface import PriceSurface, size_band
 from deedlens.operators.joins import Lookup
+from deedlens.plans.marts.staging import log_unit_price
 from deedlens.runtime import checkpoint, run_concurrently
 
 # For each counted aspect: the column that is scored, and the columns it is compared within.

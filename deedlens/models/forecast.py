@@ -26,11 +26,14 @@ SEASON_PRIOR_SALES = 500
 MAX_SPIKE, SPIKE_ALLOWANCE = 1.25, 20
 
 
-def forecast_city_sales(staged: DataFrame, min_sales: int = 10) -> DataFrame:
+def forecast_city_sales(
+    staged: DataFrame, min_sales: int = 10, latest_year: int | None = None
+) -> DataFrame:
     """Forecasts for next year and, as a backtest, for the latest year from the years before it.
 
     A city needs ``min_sales`` in the year before the target year. Its count in the same quarter
-    of that year is given as a baseline, and the actual count where it is known.
+    of that year is given as a baseline, and the actual count where it is known. ``latest_year`` is
+    that of the last sale unless given; give it if mistyped dates may lie in the future.
     """
     date = F.col("date_gregorian")
     yearly = checkpoint(
@@ -41,7 +44,8 @@ def forecast_city_sales(staged: DataFrame, min_sales: int = 10) -> DataFrame:
             F.array(*(F.count_if(F.quarter(date) == q) for q in QUARTERS)).alias("counts"),
         )
     )
-    [(latest_year,)] = yearly.agg(F.max("year")).fillna(0).collect()
+    if latest_year is None:
+        [(latest_year,)] = yearly.agg(F.max("year")).fillna(0).collect()
     targets = yearly.withColumn("target_year", F.explode(F.lit([latest_year, latest_year + 1])))
     history = targets.where((F.col("target_year") - F.col("year")).between(1, HISTORY_YEARS))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from deedlens.keys import LOCAL_MARKET
 from deedlens.operators.columns import sort_hash
+from deedlens.plans.marts.staging import log_unit_price
 from deedlens.runtime import checkpoint
 
 # More quarters than the accepted range of years holds; it bounds the linear system.
@@ -31,7 +32,7 @@ def mix_adjusted_index(staged: DataFrame, market: Sequence[str] = LOCAL_MARKET)
     cells = checkpoint(
         staged.where(F.col("year_quarter").isNotNull())
         .groupBy(*market, "year_quarter")
-        .agg(F.count("*").alias("sales"), F.avg(F.log("price") - F.log("area")).alias("level"))
+        .agg(F.count("*").alias("sales"), F.avg(log_unit_price()).alias("level"))
     )
     counts = cells.groupBy("year_quarter").agg(F.sum("sales").alias("transaction_count"))
     quarters = [row.year_quarter for row in counts.orderBy("year_quarter").take(MAX_QUARTERS + 1)]

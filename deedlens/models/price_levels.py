@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlens.functions.classes import RESIDENTIAL
+from deedlens.functions.numbers import finite_log
 from deedlens.keys import CITY
 from deedlens.operators.quantiles import array_median, median, summarize
 from deedlens.runtime import checkpoint
@@ -25,7 +26,7 @@ def city_price_levels(staged: DataFrame, sweeps: int = 10) -> DataFrame:
         homes.dropna(subset=["city", "year_quarter"]),
         [*CITY, "year_quarter"],
         {"median_price_per_m2": median("price_per_m2")},
-    ).withColumn("level", F.log("median_price_per_m2"))
+    ).withColumn("level", finite_log(F.col("median_price_per_m2")))
     quarters = F.collect_list(F.struct("year_quarter", "median_price_per_m2", "level"))
     cities = checkpoint(cells.groupBy(*CITY).agg(quarters.alias("quarters")))
     city_count = cities.count()

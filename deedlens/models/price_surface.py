@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from deedlens.keys import CITY, DISTRICT
 from deedlens.operators.joins import Lookup
+from deedlens.plans.marts.staging import log_unit_price
 from deedlens.runtime import checkpoint
 
 SIZE = ("classification_en", "size_band")
@@ -29,11 +30,6 @@ PRIOR_SALES = 3
 MAX_LOG_DEVIATION = 3.5
 
 
-def log_unit_price() -> Column:
-    """The natural logarithm of the price per square metre; finite for every staged sale."""
-    return F.log("price") - F.log("area")
-
-
 def log_lot_size() -> Column:
     """The natural logarithm of the area per property in the deal."""
     return F.log("area") - F.log(F.greatest("property_count", F.lit(1)))

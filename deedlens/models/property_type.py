@@ -15,8 +15,9 @@ from deedlens.functions.classes import CLASS_LABELS
 from deedlens.functions.numbers import clamp
 from deedlens.functions.text import has_text
 from deedlens.keys import CITY, DEAL_COLUMNS
-from deedlens.models.price_surface import PRIOR_SALES, log_lot_size, log_unit_price
+from deedlens.models.price_surface import PRIOR_SALES, log_lot_size
 from deedlens.operators.joins import Lookup, lookup_join
+from deedlens.plans.marts.staging import log_unit_price
 from deedlens.runtime import checkpoint
 
 log = logging.getLogger(__name__)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlens.functions.classes import RESIDENTIAL
+from deedlens.functions.numbers import finite_log
 from deedlens.keys import CITY
 from deedlens.operators.quantiles import summarize
 from deedlens.plans.marts.staging import medians_of
@@ -46,7 +47,7 @@ def _with_point(cities: DataFrame) -> DataFrame:
     """Add ``point``: the four features, each scaled to mean 0 and variance 1."""
     features = [
         F.log("transaction_count"),
-        F.log("median_price_per_m2"),
+        finite_log(F.col("median_price_per_m2")),
         F.log("median_area"),
         F.col("residential_share"),
     ]

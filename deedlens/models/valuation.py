@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from deedlens.functions.numbers import clamp
 from deedlens.keys import DEAL_COLUMNS
-from deedlens.models.price_surface import PriceSurface, log_unit_price
+from deedlens.models.price_surface import PriceSurface
+from deedlens.plans.marts.staging import log_unit_price
 
 log = logging.getLogger(__name__)
 

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlens.functions.dates import quarter_index, year_quarter
-from deedlens.functions.numbers import clamp
 from deedlens.operators.joins import lookup_join
 from deedlens.operators.quantiles import OrderStatistic, quantile, summarize
 from deedlens.plans.marts.deal_size import DEAL_SIZE_COLUMNS
-from deedlens.plans.marts.staging import keep_known_classes, medians_of
+from deedlens.plans.marts.staging import keep_known_classes, log_unit_price, medians_of
 
 PERCENTILES = (10, 25, 50, 75, 90)
 CHANGED_MEDIANS = {
@@ -21,6 +18,8 @@ CHANGED_MEDIANS = {
     "unit_price": "median_price_per_m2",
 }
 QUARTERS_BACK = {"qoq": 1, "yoy": 4}
+# Equal unit prices can differ by this much in their logarithms, which makes none an outlier.
+_LOG_NOISE = 1e-12
 
 
 def deal_size_changes(staged: DataFrame) -> DataFrame:
@@ -37,9 +36,10 @@ def deal_size_changes(staged: DataFrame) -> DataFrame:
         {"transaction_count": F.count("*"), **medians_of(DEAL_SIZE_COLUMNS)},
     ).withColumn("index", quarter_index(F.col("year_quarter")))
     in_order = Window.partitionBy(*series).orderBy("index")
+    earlier = {change: in_order.rangeBetween(-n, -n) for change, n in QUARTERS_BACK.items()}
     ratios = {
-        f"{measure}_{change}": F.col(name) / F.max(name).over(in_order.rangeBetween(-back, -back))
-        for change, back in QUARTERS_BACK.items()
+        f"{measure}_{change}": F.try_divide(name, F.max(name).over(earlier[change]))
+        for change in QUARTERS_BACK
         for measure, name in CHANGED_MEDIANS.items()
     }
     return quarters.withColumns(ratios).drop("index")
@@ -89,8 +89,7 @@ def price_distribution(staged: DataFrame) -> DataFrame:
 def unit_price_outliers(staged: DataFrame, min_sales: int = 20, reach: float = 1.5) -> DataFrame:
     """Sales outside Tukey's fences on the log unit price of their city, class and year."""
     keys = ["region_en", "city", "classification_en", "year"]
-    representable = clamp(F.col("price_per_m2"), sys.float_info.min, sys.float_info.max)
-    logged = staged.withColumn("level", F.log(representable))
+    logged = staged.withColumn("level", log_unit_price())
     quartiles = summarize(
         logged,
         keys,
@@ -103,7 +102,7 @@ def unit_price_outliers(staged: DataFrame, min_sales: int = 20, reach: float = 1
     level = F.col("level")
     return (
         lookup_join(logged, fences, keys, "inner")
-        .where(~level.between(F.col("lower"), F.col("upper")))
+        .where(~level.between(F.col("lower") - _LOG_NOISE, F.col("upper") + _LOG_NOISE))
         .select(
             *keys,
             "date_gregorian",

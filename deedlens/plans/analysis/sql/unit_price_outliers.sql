@@ -8,12 +8,11 @@ SELECT
 FROM (
     SELECT
         *,
-        -- A unit price that overflows or underflows counts as the nearest normal double.
-        ln(least(greatest(price_per_m2, 2.2250738585072014e-308), 1.7976931348623157e308)) AS level,
+        ln(price) - ln(area) AS level,
         count(*) OVER peers AS sales,
         quantile_cont(level, 0.25) OVER peers AS q1,
         quantile_cont(level, 0.75) OVER peers AS q3
     FROM staged_sales
     WINDOW peers AS (PARTITION BY region_en, city, classification_en, year)
 )
-WHERE sales >= 20 AND level NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)
+WHERE sales >= 20 AND greatest(q1 - level, level - q3) > 1.5 * (q3 - q1) + 1e-12

@@ -24,7 +24,10 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 def scan_for_headers(spark: SparkSession) -> bool:
     """Whether to find header lines by a full scan, for storage that only the JVM can open."""
-    return spark.conf.get(SCAN_FOR_HEADERS, "false").lower() == "true"
+    choice = spark.conf.get(SCAN_FOR_HEADERS, "false").strip().lower()
+    if choice not in ("true", "false"):
+        raise ValueError(f"{SCAN_FOR_HEADERS} must be true or false, not {choice!r}.")
+    return choice == "true"
 
 
 @contextmanager

@@ -54,6 +54,7 @@ MISSING_MARKERS = (
 
 # Storage on which a task can open a file for its first line alone, with Arrow's name for it.
 ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+_HADOOP_ONLY_CODECS = (".deflate", ".lz4", ".snappy")
 
 _FILES_NAMED_IN_ERROR = 10
 # The part of a monotonically increasing id that counts the rows of one task.
@@ -143,7 +144,8 @@ def read_header_lines(spark: SparkSession, paths: Sequence[str], pattern: str =
             raise
         raise ExtractError(f"No file matches {pattern}: {error.getMessage()}") from error
 
-    if filesystem.scheme(spark, paths[0]) in ARROW_SCHEMES and not scan_for_headers(spark):
+    can_open = filesystem.scheme(spark, paths[0]) in ARROW_SCHEMES
+    if can_open and not pattern.endswith(_HADOOP_ONLY_CODECS) and not scan_for_headers(spark):
         first_lines = _open_first_lines(listing.select("_metadata.file_path"))
     else:
         first_lines = _scan_first_lines(_reader(spark, pattern).text(list(paths)))
@@ -173,7 +175,7 @@ def _open_first_lines(files: DataFrame) -> DataFrame:
     """Open each file in a task and read no further than its first line end."""
     storages: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
 
-    def first_line(uri: str) -> str:
+    def first_line(uri: str) -> str | None:
         parts = urlsplit(uri)
         base = f"{ARROW_SCHEMES[parts.scheme]}://{parts.netloc}/"
         if base not in storages:
@@ -185,14 +187,14 @@ def _open_first_lines(files: DataFrame) -> DataFrame:
                 head += block
                 if b"\n" in block or b"\r" in block:
                     break
-        return b"".join(head.splitlines()[:1]).decode("utf-8", errors="replace")
+        return head.splitlines()[0].decode("utf-8", errors="replace") if head else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lines = [first_line(uri) for uri in batch["file_path"].to_pylist()]
             yield batch.append_column("header_line", pa.array(lines, pa.string()))
 
-    return files.mapInArrow(read, schema_of(file_path=TEXT, header_line=TEXT))
+    return files.mapInArrow(read, schema_of(file_path=TEXT, header_line=TEXT)).dropna()
 
 
 def _scan_first_lines(text: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from deedlens.plans.analysis.change import growth_confidence, value_change_breakdown
-from deedlens.plans.analysis.prices import unit_price_outliers
+from deedlens.plans.analysis.prices import deal_size_changes, unit_price_outliers
 from deedlens.plans.marts.growth import yearly_stats
 from deedlens.plans.marts.queries import staged_sales
 from deedlens.plans.quality import deliveries
@@ -76,3 +76,13 @@ def test_token_prices_and_unit_prices_beyond_any_double_are_outliers(spark):
     assert set(values(outliers, "price", "side")) == {
         (1.0, "low"), (1e-300, "low"), (1e300, "high")
     }
+
+
+def test_equal_unit_prices_are_never_outliers(spark):
+    rows = [sale()] * 200 + [sale(price=10.0 * area, area=float(area)) for area in range(1, 50)]
+    assert unit_price_outliers(staged(spark, rows)).collect() == []
+
+
+def test_a_change_from_a_vanishing_unit_price_is_null(spark):
+    rows = [sale(price=1e-300, area=1e300), sale("2020-04-01")]
+    assert values(deal_size_changes(staged(spark, rows)), "unit_price_qoq") == {None: 2}

@@ -71,6 +71,16 @@ def test_price_levels_equal_a_plain_median_polish(awkward, at_both_sizes):
     np.testing.assert_allclose(found.drop(columns=keys).T, expected, rtol=1e-9)
 
 
+def test_a_unit_price_beyond_any_double_does_not_spoil_other_cities(spark):
+    rows = [sale(city=f"city {index}", price=1000.0 + index**3) for index in range(6)]
+    rows += [
+        sale(city="huge", price=1e300, area=1e-300), sale(city="tiny", price=1e-300, area=1e300)
+    ]
+    levels = city_price_levels(staged(spark, rows)).where("city = 'city 0'").first()
+    assert levels.city_level == pytest.approx(1000 / 100)
+    assert sorted(values(segment_cities(staged(spark, rows * 20)), "segment")) == [1, 2, 3, 4, 5]
+
+
 def test_valuation_beats_class_medians_on_the_held_out_year(market):
     valuation = value_latest_year(market)
     valued, rows = valuation.sales.toPandas(), market.toPandas()
@@ -165,9 +175,10 @@ def test_one_towering_quarter_does_not_carry_into_the_forecast(spark):
     assert all(95 < count < 115 for count in values(forecast, "forecast_transactions"))
 
 
-def test_an_ancient_date_does_not_disturb_the_forecast(spark):
+def test_stray_dates_do_not_disturb_the_forecast(spark):
     rows = [sale("2024-01-01")] * 10
-    with_stray = forecast_city_sales(staged(spark, [*rows, sale("0001-02-01", city="Old")]))
+    strays = [sale("0001-02-01", city="Old"), sale("2204-01-01")]
+    with_stray = forecast_city_sales(staged(spark, rows + strays), latest_year=2024)
     assert values(with_stray) == values(forecast_city_sales(staged(spark, rows)))
 
 

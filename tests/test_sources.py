@@ -1,6 +1,7 @@
 """Reading and writing files. The damaged files are made up for the tests."""
 
 import gzip
+import zlib
 from collections import Counter
 
 import pytest
@@ -25,9 +26,11 @@ from tests.stops import Stopped, stop_at
 DEAL = ["price", "area", "date_gregorian"]
 
 
-@pytest.fixture(params=["false", "true"])
-def either_header_reader(spark, request):
-    with session_settings(spark, {SCAN_FOR_HEADERS: request.param}):
+@pytest.fixture(params=["opened in tasks", "scan requested", "storage unknown to Arrow"])
+def either_header_reader(spark, request, monkeypatch):
+    if request.param == "storage unknown to Arrow":
+        monkeypatch.setattr("deedlens.sources.extract_files.ARROW_SCHEMES", {})
+    with session_settings(spark, {SCAN_FOR_HEADERS: str(request.param == "scan requested")}):
         yield
 
 
@@ -73,10 +76,18 @@ def test_a_large_file_is_split_over_tasks_and_keeps_its_order(
         assert len(values(records.select(F.spark_partition_id()))) > 5
 
 
-def test_compressed_extracts_are_read(spark, tmp_path):
+@pytest.mark.parametrize(("suffix", "codec"), [("gz", gzip), ("deflate", zlib)])
+def test_compressed_extracts_are_read(spark, tmp_path, either_header_reader, suffix, codec):
     text = "\n".join(extract_lines("", [record()]))
-    (tmp_path / "Deed-Sales-a.csv.gz").write_bytes(gzip.compress(text.encode()))
-    assert values(open_extracts(spark, str(tmp_path), "*.gz").records(), "area") == {"100": 1}
+    (tmp_path / f"full.csv.{suffix}").write_bytes(codec.compress(text.encode()))
+    (tmp_path / f"empty.csv.{suffix}").write_bytes(codec.compress(b""))
+    extracts = open_extracts(spark, str(tmp_path), f"*.{suffix}")
+    assert extracts.file_count == 1 and values(extracts.records(), "area") == {"100": 1}
+
+
+def test_an_unclear_header_setting_is_refused(spark, tmp_path):
+    with session_settings(spark, {SCAN_FOR_HEADERS: "1"}), pytest.raises(ValueError, match="true"):
+        open_extracts(spark, str(tmp_path))
 
 
 def test_listed_files_are_read_once_whatever_their_names(spark, tmp_path):
