@@ -26,7 +26,8 @@ from deedlens.plans.quality.files import audit_row_counts, layout_drift
 from deedlens.schemas import CITY_NAMES
 from deedlens.session import build_session
 from deedlens.sources.catalog import quoted, register_table
-from deedlens.sources.extract_files import ExtractError, open_extracts, read_header_lines
+from deedlens.sources.extract_files import ExtractError, ExtractFiles, open_extracts
+from deedlens.sources.filesystem import StorageError
 from deedlens.sources.lake import delivery_lake, sales_lake
 from deedlens.sources.layouts import EXTRACT_PATTERN
 from deedlens.sources.lookup_files import read_alias_file, read_city_name_file
@@ -62,10 +63,10 @@ OPTIONS = {
 }
 
 
-def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _extracts(spark: SparkSession, args: argparse.Namespace) -> ExtractFiles:
     extracts = open_extracts(spark, args.extracts, args.pattern)
     extracts.require_loadable()
-    return extracts.records()
+    return extracts
 
 
 def _regions(spark: SparkSession, args: argparse.Namespace) -> RegionLookup:
@@ -74,7 +75,8 @@ def _regions(spark: SparkSession, args: argparse.Namespace) -> RegionLookup:
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report missing, unknown and reordered columns before a load."""
-    return layout_drift(read_header_lines(spark, [args.extracts]), args.pattern)
+    every_file = open_extracts(spark, args.extracts, pattern="*")
+    return layout_drift(every_file.headers.select("file_name", "header_line"), args.pattern)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -128,28 +130,29 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _relabel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Repair the lake's unknown regions after the alias list has grown."""
-    return relabel_unknown_regions(sales_lake(spark, args.lake), _regions(spark, args))
+    return relabel_unknown_regions(sales_lake(spark, args.lake), _regions(spark, args), args.table)
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the records that a load rejects, and count them by reason."""
-    return quarantine(_records(spark, args), args.store).groupBy("reason").count()
+    return quarantine(_extracts(spark, args).records(), args.store).groupBy("reason").count()
 
 
 def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a delivery to a table in which files sent again replace their rows."""
-    SalesByFile(spark, args.store).reload(_records(spark, args), _regions(spark, args))
+    extracts, table = _extracts(spark, args), SalesByFile(spark, args.store)
+    table.reload(extracts.records(), _regions(spark, args), extracts.file_names())
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a delivery to a table with the current version of every sale."""
-    table = CurrentSales(spark, args.store)
-    table.upsert(_records(spark, args), _regions(spark, args), args.delivery)
+    records = _extracts(spark, args).records(numbered=True)
+    CurrentSales(spark, args.store).upsert(records, _regions(spark, args), args.delivery)
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a delivery to stored sales and refresh the marts' touched periods."""
-    sales = clean_sales(_records(spark, args), _regions(spark, args))
+    sales = clean_sales(_extracts(spark, args).records(), _regions(spark, args))
     quarters = MartStore(spark, args.store).add_delivery(sales, args.delivery)
     log.info("Refreshed %d quarter(s) in %s", len(quarters), args.store)
 
@@ -175,7 +178,7 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "export": (_export, "--schema --exports"),
     "refresh": (_refresh, "--extracts --pattern --aliases --lake --table --schema --exports"),
     "dashboard": (_dashboard, "--exports --city-names --lang --regions --years --top --output"),
-    "relabel": (_relabel, "--lake --aliases --output"),
+    "relabel": (_relabel, "--lake --table --aliases --output"),
     "quarantine": (_quarantine, "--extracts --pattern --store --output"),
     "reload": (_reload, "--extracts --pattern --aliases --store"),
     "upsert": (_upsert, "--extracts --pattern --aliases --store --delivery"),
@@ -204,7 +207,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("deedlens").setLevel(logging.INFO)
     try:
         result = args.command(build_session(), args)
-    except (ExtractError, ChecksFailed, FileExistsError) as error:
+    except (ExtractError, ChecksFailed, StorageError) as error:
         log.error("%s", error)
         return 1
     if result is not None and args.output:

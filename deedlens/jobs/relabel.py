@@ -9,6 +9,7 @@ from deedlens.operators.columns import stack
 from deedlens.plans.cleaning.regions import UNKNOWN_REGION, RegionLookup
 from deedlens.runtime import checkpoint
 from deedlens.schemas import SALES, TEXT, schema_of
+from deedlens.sources.catalog import refresh_table
 from deedlens.sources.parquet_table import ParquetTable, in_partitions
 
 REGION = ("region_ar", "region_en")
@@ -22,11 +23,14 @@ def store_by_region_status(spark: SparkSession, sales: DataFrame, folder: str) -
     return table
 
 
-def relabel_unknown_regions(table: ParquetTable, regions: RegionLookup) -> DataFrame:
+def relabel_unknown_regions(
+    table: ParquetTable, regions: RegionLookup, published_as: str | None = None
+) -> DataFrame:
     """Apply the alias list to the ``Unknown`` rows of a lake or other partitioned sales table.
 
     Only partitions in which a name changes are rewritten. Returns the updated table's rows per
-    region, and how many of them this call relabelled.
+    region, and how many of them this call relabelled. If a catalog table points at these files,
+    name it in ``published_as`` so that the session forgets their old listing.
     """
     table.recover()
     stored = table.read()
@@ -42,6 +46,8 @@ def relabel_unknown_regions(table: ParquetTable, regions: RegionLookup) -> DataF
         affected = stored.where(in_partitions(partitions))
         repaired = regions.canonicalize(affected.where(is_unknown))
         table.rewrite_partitions(affected.where(~is_unknown).unionByName(repaired))
+    if published_as:
+        refresh_table(table.spark, published_as)
 
     counts = [
         table.read().groupBy(*REGION).agg(F.count("*").alias("row_count")),

@@ -46,13 +46,16 @@ class SalesByFile:
         """Replace the whole table by sales that are already cleaned."""
         self._table.overwrite(_as_stored(sales))
 
-    def reload(self, records: DataFrame, regions: RegionLookup) -> ReloadReport:
+    def reload(
+        self, records: DataFrame, regions: RegionLookup, file_names: DataFrame | None = None
+    ) -> ReloadReport:
         """Clean a delivery and let each of its files replace the stored rows of that name.
 
         Every file also writes one marker row, so that its partition is replaced even if all of
-        its records are rejected.
+        its records are rejected. Give ``file_names`` if a file may have no records at all.
         """
-        files = Lookup(records.select("source_file").distinct().select(_file_key()), ["file_key"])
+        delivered = records if file_names is None else file_names
+        files = Lookup(delivered.select("source_file").distinct().select(_file_key()), ["file_key"])
         removed = files.join(self._table.read().where("is_sale"), "left_semi").count()
 
         markers = files.table.withColumn("is_sale", F.lit(False))

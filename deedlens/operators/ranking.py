@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedlens.operators.joins import join_on
+from deedlens.operators.joins import lookup_join
 from deedlens.runtime import checkpoint
 
 
@@ -43,4 +43,4 @@ def number_rows(
 def _restart_in_groups(numbered: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
     starts = numbered.groupBy(*groups).agg(F.min(name).alias("_start"))
     restarted = F.col(name) - F.col("_start") + 1
-    return join_on(numbered, starts, groups).withColumn(name, restarted).drop("_start")
+    return lookup_join(numbered, starts, groups).withColumn(name, restarted).drop("_start")

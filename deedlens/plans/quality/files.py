@@ -62,8 +62,7 @@ def audit_row_counts(extracts: ExtractFiles) -> DataFrame:
         .groupBy("source_file")
         .agg(*(count.alias(name) for name, count in record_counts().items()))
     )
-    files = extracts.headers.select(F.col("file_name").alias("source_file"))
-    return files.join(counts, "source_file", "left").fillna(0)
+    return extracts.file_names().join(counts, "source_file", "left").fillna(0)
 
 
 def load_quality(records: DataFrame, regions: RegionLookup) -> DataFrame:

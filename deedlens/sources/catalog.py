@@ -33,7 +33,7 @@ def _require_not_managed(spark: SparkSession, name: str) -> None:
     """Dropping a managed table deletes its files, and no table made here is managed."""
     catalog = spark.catalog
     if catalog.tableExists(quoted(name)) and catalog.getTable(quoted(name)).tableType == "MANAGED":
-        raise FileExistsError(f"Will not replace {name}: it is a managed table with its own data.")
+        raise filesystem.StorageError(f"{name} is a managed table with its own data.")
 
 
 def ensure_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
@@ -52,6 +52,9 @@ def new_work_schema(spark: SparkSession, purpose: str) -> str:
 def register_table(table: ParquetTable, name: str) -> DataFrame:
     """Make or replace an external table over existing files, without copying them."""
     spark = table.spark
+    if table.partition_by:
+        table.require_own_layout()
+        filesystem.require_finished(spark, table.path)
     ensure_schema(spark, _schema_name(spark, name))
     partitions = ", ".join(map(quoted, table.partition_by))
     partitioned = f"PARTITIONED BY ({partitions}) " if partitions else ""
@@ -66,6 +69,12 @@ def register_table(table: ParquetTable, name: str) -> DataFrame:
     return spark.table(quoted(name)).select(table.schema.names)
 
 
+def refresh_table(spark: SparkSession, name: str) -> None:
+    """Make the session list a table's files again, if it knows the table."""
+    if spark.catalog.tableExists(quoted(name)):
+        spark.catalog.refreshTable(quoted(name))
+
+
 def publish_table(rows: DataFrame, name: str) -> DataFrame:
     """Store rows as a table of an existing schema, and return that table.
 

@@ -29,10 +29,12 @@ def write_export(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     """
     filesystem.require_only(rows.sparkSession, path)
     rows.orderBy(*ascending(*order)).write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
+    filesystem.mark_finished(rows.sparkSession, path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export with typed columns; a wrong header or a damaged line is an error."""
+    """Read an export with typed columns; an unfinished or damaged one is an error."""
+    filesystem.require_finished(spark, path)
     return spark.read.csv(
         path, schema=schema, enforceSchema=False, multiLine=True, mode="FAILFAST", **_DIALECT
     )

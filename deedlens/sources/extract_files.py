@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from deedlens.operators.joins import lookup_join
+from deedlens.operators.ranking import ascending, number_rows
 from deedlens.runtime import checkpoint
 from deedlens.schemas import TEXT, schema_of
 from deedlens.settings import scan_for_headers
@@ -57,8 +58,7 @@ ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs":
 _HADOOP_ONLY_CODECS = (".deflate", ".lz4", ".snappy")
 
 _FILES_NAMED_IN_ERROR = 10
-# The part of a monotonically increasing id that counts the rows of one task.
-_ROW_NUMBER_BITS = 2**33 - 1
+_FIRST_LINES = schema_of(file_path=TEXT, header_line=TEXT)
 
 
 class ExtractError(ValueError):
@@ -87,19 +87,28 @@ class ExtractFiles:
         )
         raise ExtractError(f"{self.unloadable_count} file(s) cannot be loaded: {details}")
 
-    def records(self) -> DataFrame:
+    def file_names(self) -> DataFrame:
+        """The ``source_file`` of every file, also of those without records."""
+        return self.headers.select(F.col("file_name").alias("source_file"))
+
+    def records(self, numbered: bool = False) -> DataFrame:
         """One row per data line: ``source_file``, ``layout`` and the untrimmed text columns.
 
-        ``row_id`` rises with the order of the lines within a file. ``has_city_district`` and
-        ``has_district`` tell an absent header from a missing value.
+        ``has_city_district`` and ``has_district`` tell an absent header from a missing value.
+        ``row_id`` is the record's number in its file if ``numbered``, which costs a sort.
         """
         fields = [f"_field_{index}" for index in range(self.widest_header)]
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
         lines = (
             _reader(self.headers.sparkSession, self.pattern)
             .schema(schema_of(**dict.fromkeys(fields, TEXT)))
             .csv(list(self.paths), header=True, escape='"')
-            .select("_metadata.file_path", _line_order(), F.array(*fields).alias("fields"))
+            .select("_metadata.file_path", place.alias("place"), F.array(*fields).alias("fields"))
         )
+        if numbered:
+            lines = number_rows(lines, ascending("place"), "row_id", within=["file_path"])
+        else:
+            lines = lines.withColumn("row_id", F.lit(None).cast("long"))
         positions = [F.array_position("columns", name).cast("int") - 1 for name in RECORD_COLUMNS]
         files = self.headers.select(
             "file_path",
@@ -108,7 +117,7 @@ class ExtractFiles:
             F.array(*positions).alias("positions"),
         )
         position = {name: F.col("positions")[index] for index, name in enumerate(RECORD_COLUMNS)}
-        return lookup_join(lines, files, ["file_path"], "inner").select(
+        return lookup_join(lines.drop("place"), files, ["file_path"], "inner").select(
             "row_id",
             "source_file",
             "layout",
@@ -123,45 +132,48 @@ def open_extracts(
 ) -> ExtractFiles:
     """Read the headers of the matching files in a folder or a list of paths.
 
-    Raises :class:`ExtractError` if no file matches.
+    An empty file counts as one with an empty header. Raises :class:`ExtractError` if none matches.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    headers = checkpoint(describe_headers(read_header_lines(spark, paths, pattern)))
-    [(file_count, unloadable_count, widest_header)] = headers.agg(
-        F.count("*"), F.count_if(~F.col("loadable")), F.max(F.size("headers"))
-    ).collect()
-    if not file_count:
+    listing = _list_files(spark, paths, pattern)
+    uris = listing.inputFiles()
+    if not uris:
         raise ExtractError(f"No file matches {pattern} in {paths[0]}")
-    return ExtractFiles(paths, pattern, headers, file_count, unloadable_count, widest_header)
+
+    can_open = filesystem.scheme(spark, paths[0]) in ARROW_SCHEMES
+    if can_open and not pattern.endswith(_HADOOP_ONLY_CODECS) and not scan_for_headers(spark):
+        first_lines = _open_first_lines(listing.select("_metadata.file_path"))
+    else:
+        first_lines = _scan_first_lines(_reader(spark, pattern).text(paths))
+    headers = checkpoint(_describe(first_lines))
+    if headers.count() < len(uris):
+        # Spark lists empty files but gives no task for them.
+        listed = spark.createDataFrame([(uri, "") for uri in uris], _FIRST_LINES)
+        headers = headers.unionByName(_describe(listed).join(headers, "file_name", "left_anti"))
+
+    [(unloadable_count, widest_header)] = headers.agg(
+        F.count_if(~F.col("loadable")), F.max(F.size("headers"))
+    ).collect()
+    return ExtractFiles(paths, pattern, headers, len(uris), unloadable_count, widest_header)
 
 
-def read_header_lines(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> DataFrame:
-    """``file_path``, ``file_name`` and ``header_line`` of each matching, non-empty file."""
+def _list_files(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
     try:
-        listing = _reader(spark, pattern).format("binaryFile").load(list(paths))
+        return _reader(spark, pattern).format("binaryFile").load(paths)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise ExtractError(f"No file matches {pattern}: {error.getMessage()}") from error
 
-    can_open = filesystem.scheme(spark, paths[0]) in ARROW_SCHEMES
-    if can_open and not pattern.endswith(_HADOOP_ONLY_CODECS) and not scan_for_headers(spark):
-        first_lines = _open_first_lines(listing.select("_metadata.file_path"))
-    else:
-        first_lines = _scan_first_lines(_reader(spark, pattern).text(list(paths)))
-    return first_lines.withColumn("file_name", _base_name(F.col("file_path")))
+
+def _describe(first_lines: DataFrame) -> DataFrame:
+    return describe_headers(first_lines.withColumn("file_name", _base_name(F.col("file_path"))))
 
 
 def _reader(spark: SparkSession, pattern: str) -> DataFrameReader:
     return spark.read.option("pathGlobFilter", pattern)
 
 
-def _line_order() -> Column:
-    """A split's offset plus the row's number in its task. A split has fewer rows than bytes."""
-    in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_BITS)
-    return (F.col("_metadata.file_block_start") + in_task).alias("row_id")
-
-
 def _unless_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_MARKERS), field)
 
@@ -194,7 +206,7 @@ def _open_first_lines(files: DataFrame) -> DataFrame:
             lines = [first_line(uri) for uri in batch["file_path"].to_pylist()]
             yield batch.append_column("header_line", pa.array(lines, pa.string()))
 
-    return files.mapInArrow(read, schema_of(file_path=TEXT, header_line=TEXT)).dropna()
+    return files.mapInArrow(read, _FIRST_LINES).dropna()
 
 
 def _scan_first_lines(text: DataFrame) -> DataFrame:

@@ -8,10 +8,14 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-READY_MARK = "_READY"
+READY_MARK, SUCCESS_MARK = "_READY", "_SUCCESS"
 _SPARK_OUTPUT_PREFIXES = ("part-", ".part-", ".spark-staging-", "_", "._")
 
 
+class StorageError(OSError):
+    """A folder or table is not in a state in which a job may use or replace it."""
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -57,7 +61,19 @@ def require_only(spark: SparkSession, folder: str, *prefixes: str) -> None:
     expected = (*_SPARK_OUTPUT_PREFIXES, *prefixes)
     foreign = [name for name in list_names(spark, folder) if not name.startswith(expected)]
     if foreign:
-        raise FileExistsError(f"Will not replace {folder}: it holds {foreign[0]}.")
+        raise StorageError(f"{folder} belongs to something else: it holds {foreign[0]}.")
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Leave Spark's usual mark of a finished write, which a cluster may have switched off."""
+    if not exists(spark, f"{folder}/{SUCCESS_MARK}"):
+        touch(spark, f"{folder}/{SUCCESS_MARK}")
+
+
+def require_finished(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder whose write has not finished, as it would read like a smaller table."""
+    if not exists(spark, f"{folder}/{SUCCESS_MARK}"):
+        raise StorageError(f"{folder} is missing or was not written to the end.")
 
 
 class DraftFolder:

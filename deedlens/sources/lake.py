@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlens.schemas import SALES, TEXT, schema_of
+from deedlens.sources.filesystem import StorageError
 from deedlens.sources.parquet_table import ParquetTable
 
 
@@ -29,13 +30,24 @@ def delivery_lake(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def append_delivery(lake: ParquetTable, sales: DataFrame, delivery: str) -> None:
-    """Add a delivery to a :func:`delivery_lake`. A repeat rewrites the same folders."""
+    """Add a delivery to a :func:`delivery_lake`. A repeat rewrites the same folders.
+
+    A repeat that would leave one of its earlier folders standing is refused.
+    """
     if not delivery:
         raise ValueError("A delivery needs a name.")
+    lake.require_own_layout()
+    earlier = _quarters_of(lake.read(), delivery)
+    if not earlier.isEmpty() and not earlier.subtract(sales.select(earlier.columns)).isEmpty():
+        raise StorageError(f"Delivery {delivery} is already stored with other quarters.")
     lake.overwrite_partitions(sales.withColumn("delivery", F.lit(delivery)))
 
 
 def delivered_quarters(stored: DataFrame, delivery: str) -> list[dict[str, int | None]]:
     """The ``year`` and ``quarter`` of each folder with dated sales of a delivery."""
-    dated = stored.where((F.col("delivery") == delivery) & F.col("year").isNotNull())
-    return [period.asDict() for period in dated.select("year", "quarter").distinct().collect()]
+    dated = _quarters_of(stored, delivery).where(F.col("year").isNotNull())
+    return [period.asDict() for period in dated.collect()]
+
+
+def _quarters_of(stored: DataFrame, delivery: str) -> DataFrame:
+    return stored.where(F.col("delivery") == delivery).select("year", "quarter").distinct()

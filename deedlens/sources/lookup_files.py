@@ -27,5 +27,7 @@ def read_alias_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_city_name_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``city,city_en`` file with one line per Arabic spelling."""
-    return _read_list(spark, path, schemas.CITY_NAMES)
+    """Read a ``city,city_en`` file as one row per Arabic spelling; the last line wins."""
+    lines = _read_list(spark, path, schemas.CITY_NAMES)
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    return numbered.groupBy("city").agg(F.max_by("city_en", "line").alias("city_en"))

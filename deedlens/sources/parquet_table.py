@@ -32,21 +32,28 @@ class ParquetTable:
             return conform(self.spark.range(0), self.schema)
         return self._read(self.path)
 
+    def require_own_layout(self) -> None:
+        """Refuse a folder that holds other files, or a table that is divided differently."""
+        outermost = [f"{name}=" for name in self.partition_by[:1]]
+        filesystem.require_only(self.spark, self.path, *outermost)
+
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together in evenly sized tasks, splitting large ones."""
         return rows.hint("rebalance", *self.partition_by)
 
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the whole table. Rows that are already ``clustered`` are not shuffled again."""
-        filesystem.require_only(self.spark, self.path, *(f"{name}=" for name in self.partition_by))
+        self.require_own_layout()
         writer = self._writer(rows if clustered else self.cluster(rows))
         writer.option("partitionOverwriteMode", "static").parquet(self.path)
+        filesystem.mark_finished(self.spark, self.path)
 
     def overwrite_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others alone.
 
         ``rows`` must not be derived from this table. A stopped write can then simply be repeated.
         """
+        self.require_own_layout()
         writer = self._writer(rows if clustered else self.cluster(rows))
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
@@ -64,6 +71,7 @@ class ParquetTable:
 
     def recover(self) -> None:
         """Finish a rewrite that stopped after its new rows were stored."""
+        self.require_own_layout()
         for name in filesystem.list_names(self.spark, self._changes):
             change = f"{self._changes}/{name}"
             entries = filesystem.list_names(self.spark, change)

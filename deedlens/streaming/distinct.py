@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,8 @@ from deedlens.operators.columns import with_costly_columns
 from deedlens.plans.cleaning.records import is_sale, parsed_deal
 from deedlens.schemas import DATE, DOUBLE, TEXT, schema_of
 from deedlens.settings import session_settings
-from deedlens.streaming.streams import start
+from deedlens.sources.parquet_table import ParquetTable
+from deedlens.streaming.streams import require_own_progress, start
 
 SALE_VERSIONS = schema_of(transaction_ref=TEXT, date_gregorian=DATE, price=DOUBLE, area=DOUBLE)
 
@@ -47,11 +48,17 @@ def emit_distinct_versions(
     records: DataFrame, folder: str, progress_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the :func:`distinct_versions` of a stream to a Parquet folder, each exactly once."""
+    require_own_progress(read_versions(records.sparkSession, folder), progress_dir)
     writer = distinct_versions(records).writeStream.format("parquet").option("path", folder)
     with session_settings(records.sparkSession, _STATE_ON_DISK):
         return start(writer, progress_dir, every)
 
 
+def read_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything that has been passed on to a folder so far."""
+    return ParquetTable(spark, folder, SALE_VERSIONS).read()
+
+
 def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
     """Thin out copies before the shuffle, which streaming de-duplication does not do itself.
 

@@ -13,7 +13,7 @@ from deedlens.sources.lake import append_delivery
 from deedlens.sources.layouts import EXTRACT_PATTERN
 from deedlens.sources.lookup_files import read_alias_file
 from deedlens.sources.parquet_table import ParquetTable
-from deedlens.streaming.streams import ANY_FILE_AGE, FILES_PER_BATCH, start
+from deedlens.streaming import streams
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -34,6 +34,7 @@ def ingest_arriving_files(
     until the file is corrected.
     """
     spark = lake.spark
+    streams.require_own_progress(streams.streamed_sales(lake), progress_dir)
 
     def load(files: DataFrame, batch_id: int) -> None:
         # Spark repeats the files of a batch if one of their names holds a glob character.
@@ -43,13 +44,15 @@ def ingest_arriving_files(
         extracts = open_extracts(spark, paths, pattern)
         extracts.require_loadable()
         regions = RegionLookup.from_aliases(read_alias_file(spark, alias_file))
-        append_delivery(lake, clean_sales(extracts.records(), regions), f"batch-{batch_id}")
+        sales = clean_sales(extracts.records(), regions)
+        append_delivery(lake, sales, streams.batch_delivery(batch_id))
 
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
-        .options(pathGlobFilter=pattern, maxFilesPerTrigger=FILES_PER_BATCH, **ANY_FILE_AGE)
+        .options(pathGlobFilter=pattern, maxFilesPerTrigger=streams.FILES_PER_BATCH)
+        .options(**streams.ANY_FILE_AGE)
         .load(extract_dir)
         .select("path")
     )
-    return start(arrivals.writeStream.foreachBatch(load), progress_dir, every)
+    return streams.start(arrivals.writeStream.foreachBatch(load), progress_dir, every)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from deedlens.jobs.incremental import MartStore
-from deedlens.streaming.streams import start
+from deedlens.streaming import streams
 
 
 def maintain_marts(
@@ -16,8 +16,9 @@ def maintain_marts(
 
     The delivery is named after the batch, so a batch that is replayed after a stop counts once.
     """
+    streams.require_own_progress(streams.streamed_sales(store.sales), progress_dir)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        store.add_delivery(batch, f"batch-{batch_id}")
+        store.add_delivery(batch, streams.batch_delivery(batch_id))
 
-    return start(sales.writeStream.foreachBatch(deliver), progress_dir, every)
+    return streams.start(sales.writeStream.foreachBatch(deliver), progress_dir, every)

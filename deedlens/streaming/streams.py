@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from deedlens.sources import filesystem
+from deedlens.sources.parquet_table import ParquetTable
+
 # Bounds the work of one batch, also when a stream starts on a large backlog.
 FILES_PER_BATCH = 1000
 # By default Spark skips a file that arrives with a timestamp over a week behind the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+_BATCH_PREFIX = "batch-"
+
 
 def read_parquet_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
@@ -31,3 +37,25 @@ def start(writer: DataStreamWriter, progress_dir: str, every: str | None = None)
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
+
+
+def batch_delivery(batch_id: int) -> str:
+    """The name under which a batch is stored in a delivery lake."""
+    return f"{_BATCH_PREFIX}{batch_id}"
+
+
+def streamed_sales(lake: ParquetTable) -> DataFrame:
+    """The sales of a delivery lake that a stream wrote."""
+    return lake.read().where(F.col("delivery").startswith(_BATCH_PREFIX))
+
+
+def require_own_progress(written: DataFrame, progress_dir: str) -> None:
+    """Refuse to start from nothing on top of the rows that an earlier stream has ``written``.
+
+    Batch numbers would start again, so some rows would be doubled and others lost.
+    """
+    is_new = not filesystem.list_names(written.sparkSession, f"{progress_dir}/offsets")
+    if is_new and not written.isEmpty():
+        raise filesystem.StorageError(
+            f"The output holds batches that {progress_dir} does not know."
+        )

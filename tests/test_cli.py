@@ -35,7 +35,7 @@ def files(tmp_path):
 
 def test_the_stages_run_one_by_one_and_feed_the_dashboard(spark, run, files, tmp_path):
     schema, exports, figures = unique_name("market"), tmp_path / "exports", tmp_path / "figures"
-    names = write_lines(tmp_path / "names.csv", ["city,city_en", "Aston,Latin Aston"])
+    names = write_lines(tmp_path / "names.csv", ["city,city_en", "Aston,Old", "Aston,Latin Aston"])
 
     assert run("ingest", **files, table=f"{schema}.deeds") == 0
     source = ("--from-lake", files["lake"])
@@ -44,7 +44,9 @@ def test_the_stages_run_one_by_one_and_feed_the_dashboard(spark, run, files, tmp
     assert run("export", schema=schema, exports=exports) == 0
     assert run("dashboard", "--city-names", names, exports=exports, years=2022, output=figures) == 0
 
-    assert set(values(spark.read.parquet(str(figures)))) >= {
+    shown = spark.read.parquet(str(figures))
+    assert shown.where("tile = 'leaderboard'").count() == 1
+    assert set(values(shown)) >= {
         ("kpi", "all", "total_transactions", 51.0),
         ("heatmap", "North", "Q1", 40.0),
         ("leaderboard", "1", "Latin Aston", 100.0),
@@ -52,7 +54,7 @@ def test_the_stages_run_one_by_one_and_feed_the_dashboard(spark, run, files, tmp
     }
 
 
-def test_refresh_then_dashboard_in_arabic_then_relabel(run, files, tmp_path, capsys):
+def test_refresh_then_dashboard_in_arabic_then_relabel(spark, run, files, tmp_path, capsys):
     assert run("refresh", **files, schema=unique_name("market"), exports=tmp_path / "exports") == 0
     assert run("dashboard", exports=tmp_path / "exports", lang="ar", regions=NORTH) == 0
     assert NORTH in capsys.readouterr().out
@@ -60,6 +62,7 @@ def test_refresh_then_dashboard_in_arabic_then_relabel(run, files, tmp_path, cap
     grown = write_alias_file(tmp_path / "grown", [("canonical", "Newland", "new")])
     assert run("relabel", lake=files["lake"], aliases=grown) == 0
     assert "Newland" in capsys.readouterr().out
+    assert values(spark.table("warehouse.deeds"), "region_en") == {"North": 50, "Newland": 1}
 
 
 def test_a_bad_file_is_shown_by_the_audits_and_fails_the_load(run, files, capsys):
@@ -91,3 +94,57 @@ def test_deliveries_from_csv_files_can_be_repeated(spark, run, files, tmp_path,
     assert values(CurrentSales(spark, str(tmp_path / "current")).read(), "price") == {7.0: 1}
     seasonal = MartStore(spark, str(tmp_path / "marts")).read(SEASONAL)
     assert values(seasonal, "transaction_count") == {12: 1, 40: 1, 1: 1}
+
+
+def test_a_correction_wins_whatever_came_with_the_first_version(spark, run, files, tmp_path):
+    options = {"aliases": files["aliases"], "store": tmp_path / "current"}
+    for index in range(40):
+        write_extract(files["extracts"], f"Deed-Sales-0{index}.csv", [record()] * 5)
+    write_extract(files["extracts"], "Deed-Sales-z.csv", [record()])
+    write_extract(tmp_path / "again", "Deed-Sales-z.csv", [record(), record(price="999")])
+
+    assert run("upsert", extracts=files["extracts"], delivery="first", **options) == 0
+    assert run("upsert", extracts=tmp_path / "again", delivery="second", **options) == 0
+    assert values(CurrentSales(spark, str(options["store"])).read(), "price") == {999.0: 1}
+
+
+def test_a_file_sent_again_without_records_withdraws_its_sales(spark, run, files, tmp_path):
+    options = {"extracts": files["extracts"], "aliases": files["aliases"], "store": tmp_path / "s"}
+    assert run("reload", **options) == 0
+    write_extract(files["extracts"], "Deed-Sales-1.csv", [])
+    assert run("reload", **options) == 0
+    assert SalesByFile(spark, str(options["store"])).read().count() == 0
+
+
+def test_a_changed_delivery_cannot_reuse_its_name(run, files, tmp_path):
+    options = {"extracts": files["extracts"], "aliases": files["aliases"], "store": tmp_path / "s"}
+    assert run("append", delivery="d", **options) == 0
+    write_extract(files["extracts"], "Deed-Sales-1.csv", [record(date_gregorian="2020/05/01")])
+    assert run("append", delivery="d", **options) == 1
+
+
+def test_an_empty_file_is_reported_and_fails_the_load(run, files, capsys):
+    write_lines(files["extracts"] / "Deed-Sales-empty.csv", [])
+    assert run("inspect", extracts=files["extracts"]) == 0
+    assert "Deed-Sales-empty.csv" in capsys.readouterr().out
+    assert run("ingest", **files) == 1
+
+
+def test_a_streamed_lake_is_safe_from_other_commands_and_lost_progress(spark, run, files, tmp_path):
+    assert run("watch", **files, progress=tmp_path / "progress") == 0
+    grown = write_alias_file(tmp_path / "grown", [("canonical", "Newland", "new")])
+
+    assert run("watch", **files, progress=tmp_path / "new-progress") == 1
+    assert run("relabel", lake=files["lake"], aliases=grown) == 1
+    assert run("reload", extracts=files["extracts"], aliases=grown, store=files["lake"]) == 1
+    assert run("transform", "--from-lake", files["lake"], aliases=grown) == 1
+    assert spark.read.parquet(str(files["lake"])).count() == 51
+
+
+def test_unfinished_lakes_and_exports_are_not_taken_for_small_ones(run, files, tmp_path):
+    exports = tmp_path / "exports"
+    assert run("refresh", **files, schema=unique_name("market"), exports=exports) == 0
+    for folder in (files["lake"], exports / SEASONAL.name):
+        (folder / "_SUCCESS").unlink()
+    assert run("transform", "--from-lake", files["lake"], aliases=files["aliases"]) == 1
+    assert run("dashboard", exports=exports) == 1

@@ -17,6 +17,7 @@ from deedlens.runtime import unique_name
 from deedlens.schemas import SALES
 from deedlens.sources.catalog import register_table
 from deedlens.sources.extract_files import ExtractError, open_extracts
+from deedlens.sources.filesystem import StorageError
 from deedlens.sources.lake import sales_lake
 from tests.builders import aliases, record, sale, sales, values, write_alias_file, write_extract
 from tests.stops import Stopped, stop_after, stop_at
@@ -79,13 +80,13 @@ def test_a_file_without_a_price_fails_before_anything_is_replaced(spark, load, d
 
 
 def test_a_load_replaces_only_what_an_earlier_load_wrote(spark, load, drop):
-    with pytest.raises(FileExistsError, match=FIRST):
+    with pytest.raises(StorageError, match=FIRST):
         ingest(spark, **load | {"lake_dir": str(drop)})
     assert (drop / FIRST).exists()
 
     managed = unique_name("managed")
     spark.range(3).write.saveAsTable(managed)
-    with pytest.raises(FileExistsError, match="managed table"):
+    with pytest.raises(StorageError, match="managed table"):
         ingest(spark, **load | {"table": managed})
     assert spark.table(managed).count() == 3
 

@@ -70,10 +70,10 @@ def test_a_large_file_is_split_over_tasks_and_keeps_its_order(
     rows = [record(price=str(index)) for index in range(3000)]
     write_extract(tmp_path, "Deed-Sales-a.csv", rows)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16384"}):
-        records = open_extracts(spark, str(tmp_path)).records()
-        in_order = [row.price for row in records.orderBy("row_id").collect()]
-        assert in_order == [row["price"] for row in rows]
-        assert len(values(records.select(F.spark_partition_id()))) > 5
+        extracts = open_extracts(spark, str(tmp_path))
+        numbers = values(extracts.records(numbered=True), "row_id", "price")
+        assert numbers == Counter((index + 1, str(index)) for index in range(3000))
+        assert len(values(extracts.records().select(F.spark_partition_id()))) > 5
 
 
 @pytest.mark.parametrize(("suffix", "codec"), [("gz", gzip), ("deflate", zlib)])
@@ -82,10 +82,12 @@ def test_compressed_extracts_are_read(spark, tmp_path, either_header_reader, suf
     (tmp_path / f"full.csv.{suffix}").write_bytes(codec.compress(text.encode()))
     (tmp_path / f"empty.csv.{suffix}").write_bytes(codec.compress(b""))
     extracts = open_extracts(spark, str(tmp_path), f"*.{suffix}")
-    assert extracts.file_count == 1 and values(extracts.records(), "area") == {"100": 1}
+    assert (extracts.file_count, extracts.unloadable_count) == (2, 1)
+    assert values(extracts.records(), "area") == {"100": 1}
 
 
 def test_an_unclear_header_setting_is_refused(spark, tmp_path):
+    write_extract(tmp_path, "Deed-Sales-a.csv", [])
     with session_settings(spark, {SCAN_FOR_HEADERS: "1"}), pytest.raises(ValueError, match="true"):
         open_extracts(spark, str(tmp_path))
 
