@@ -135,7 +135,8 @@ def _relabel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the records that a load rejects, and count them by reason."""
-    return quarantine(_extracts(spark, args).records(), args.store).groupBy("reason").count()
+    records = _extracts(spark, args).records(numbered=True)
+    return quarantine(records, args.store).groupBy("reason").count()
 
 
 def _reload(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedlens.functions.text import strip_to_null
+from deedlens.operators.columns import stack
 from deedlens.plans.cleaning.records import clean_sales
 from deedlens.plans.cleaning.regions import RegionLookup
 from deedlens.runtime import run_concurrently
@@ -22,7 +23,7 @@ class CurrentSales:
 
     The current version is the one from the greatest file name, then standard over alternate
     layout, then the greatest ``row_id``. That order is stored with the row, so deliveries may come
-    in any order and may be repeated.
+    in any order and may be repeated. A line that is sent again in place replaces itself.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -67,10 +68,11 @@ class CurrentSales:
 
         # Spark keeps only each task's best row per reference before the shuffle.
         newest_first = Window.partitionBy("transaction_ref").orderBy(
-            F.desc("source_file"), F.desc("layout"), F.desc("row_id")
+            F.desc("source_file"), F.desc("layout"), F.desc("row_id"), F.desc("just_arrived")
         )
-        versions = stored.unionByName(arrived).withColumn("age", F.row_number().over(newest_first))
-        self._current.rewrite_partitions(versions.where(F.col("age") == 1))
+        versions = stack([stored, arrived.withColumn("just_arrived", F.lit(True))])
+        aged = versions.withColumn("age", F.row_number().over(newest_first))
+        self._current.rewrite_partitions(aged.where(F.col("age") == 1))
 
 
 def _bucket(reference: Column) -> Column:

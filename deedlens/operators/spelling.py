@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedlens.operators.joins import lookup_join
+
 # Long texts are keyed block by block, so that the work per character stays small.
 BLOCK_LENGTH = 64
 
@@ -79,7 +81,7 @@ def nearest_spelling(
     )
     others = [name for name in listed.columns if name not in (entry, *within)]
     return (
-        probes.join(indexed, [*within, "_size", "_index", "_segment"])
+        lookup_join(probes, indexed, [*within, "_size", "_index", "_segment"], "inner")
         .withColumn("edit_distance", F.levenshtein(query, entry, max_edits))
         .where((F.col("edit_distance") >= 0) & condition)
         .groupBy(queries.columns)

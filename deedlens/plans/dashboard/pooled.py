@@ -32,7 +32,7 @@ def pooled_median_trend(staged: DataFrame, selections: DataFrame) -> DataFrame:
         staged.sparkSession,
         [
             lambda: _pooled_medians(sales, selected),
-            lambda: deal_size_trends(sales, medians=("price", "area")),
+            lambda: checkpoint(deal_size_trends(sales, medians=("price", "area"))),
         ],
     )
     tiles = combine_regions(mart, selected, "median_price", "median_area").select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deedlens.functions.dates import QUARTERS, period_label
 from deedlens.functions.numbers import clamp
 from deedlens.operators.columns import stack
+from deedlens.operators.quantiles import median, summarize
 from deedlens.plans.dashboard.selection import (
     DEFAULT_TOP_N,
     MAX_TOP_N,
@@ -116,21 +117,20 @@ def combine_regions(deal_size: DataFrame, selected: DataFrame, *medians: str) ->
     Each median is the unweighted median of the regions' rounded medians, which is not the median
     of the pooled sales: regional medians of 1 and 101 give 51, whatever their counts.
     """
-    return (
-        for_each_selection(deal_size.where(F.col("quarter").isNotNull()), selected)
-        .groupBy(
-            "selection_id",
-            "year",
-            "quarter",
-            period_label(F.col("year"), F.col("quarter")).alias("period_label"),
-            in_language("classification_ar", "classification_en").alias("class_label"),
-            "classification_en",
-        )
-        .agg(
-            F.sum("transaction_count").alias("transaction_count"),
-            F.sum("total_value").alias("total_value"),
-            *(F.median(name).alias(name) for name in medians),
-        )
+    labels = {
+        "period_label": period_label(F.col("year"), F.col("quarter")),
+        "class_label": in_language("classification_ar", "classification_en"),
+    }
+    rows = for_each_selection(deal_size.where(F.col("quarter").isNotNull()), selected)
+    return summarize(
+        rows.withColumns(labels),
+        ["selection_id", "year", "quarter", *labels, "classification_en"],
+        {
+            "transaction_count": F.sum("transaction_count"),
+            "total_value": F.sum("total_value"),
+            **{name: median(name) for name in medians},
+        },
+        largest_group=deal_size.count(),
     )
 
 

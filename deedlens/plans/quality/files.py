@@ -16,8 +16,6 @@ from deedlens.runtime import checkpoint
 from deedlens.sources.extract_files import ExtractFiles
 from deedlens.sources.layouts import BYTE_ORDER_MARK, EXTRACT_PATTERN, describe_headers, is_extract
 
-_FILES_PER_BLOCK = 64
-
 
 def header_lines(lines: DataFrame) -> DataFrame:
     """``file_name`` and ``header_line`` from a table with one row per line of each file."""
@@ -124,11 +122,12 @@ def overlapping_files(sales: DataFrame) -> DataFrame:
 def _shared_sales(file_sets: DataFrame) -> DataFrame:
     """Sum the sets' sales per pair of files; a large set is unfolded in blocks by many tasks."""
     size, block = F.size("files"), F.col("block")
+    block_size = F.ceil(F.sqrt(size)).cast("int")
     tasks = int(file_sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    first_files = F.posexplode(F.slice("files", block, _FILES_PER_BLOCK)).alias("offset", "file_a")
+    first_files = F.posexplode(F.slice("files", block, block_size)).alias("offset", "file_a")
     return (
         file_sets.where(size > 1)
-        .withColumn("block", F.explode(F.sequence(F.lit(1), size, F.lit(_FILES_PER_BLOCK))))
+        .withColumn("block", F.explode(F.sequence(F.lit(1), size, block_size)))
         .repartition(tasks, "files", "block")
         .select("*", first_files)
         .withColumn("file_b", F.explode(F.slice("files", block + F.col("offset") + 1, size)))

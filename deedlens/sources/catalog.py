@@ -84,7 +84,7 @@ def publish_table(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     _require_not_managed(spark, name)
     folder = _table_folder(spark, name)
-    filesystem.require_only(spark, folder)
+    filesystem.require_layout(spark, folder)
     rows.write.saveAsTable(quoted(name), format="parquet", mode="overwrite", path=folder)
     return spark.table(quoted(name))
 

@@ -27,7 +27,7 @@ def write_export(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     A small table gives one part file. A large one gives several, each with a header, whose names
     follow the order of the rows. Null and empty text are both written as an empty field.
     """
-    filesystem.require_only(rows.sparkSession, path)
+    filesystem.require_layout(rows.sparkSession, path)
     rows.orderBy(*ascending(*order)).write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
     filesystem.mark_finished(rows.sparkSession, path)
 

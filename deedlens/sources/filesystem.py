@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 READY_MARK, SUCCESS_MARK = "_READY", "_SUCCESS"
-_SPARK_OUTPUT_PREFIXES = ("part-", ".part-", ".spark-staging-", "_", "._")
+_PART_FILES = ("part-", ".part-")
+_BOOKKEEPING = (".spark-staging-", "_", "._")
 
 
 class StorageError(OSError):
@@ -53,12 +55,13 @@ def touch(spark: SparkSession, path: str) -> None:
     storage.create(location).close()
 
 
-def require_only(spark: SparkSession, folder: str, *prefixes: str) -> None:
-    """Refuse an output folder that holds anything but Spark's own files and the given prefixes.
+def require_layout(spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Refuse a folder that holds anything but Spark's output with the given partitioning.
 
     Overwriting replaces a folder's whole content, so a mistyped path must not get that far.
     """
-    expected = (*_SPARK_OUTPUT_PREFIXES, *prefixes)
+    data = (f"{partition_by[0]}=",) if partition_by else _PART_FILES
+    expected = (*data, *_BOOKKEEPING)
     foreign = [name for name in list_names(spark, folder) if not name.startswith(expected)]
     if foreign:
         raise StorageError(f"{folder} belongs to something else: it holds {foreign[0]}.")

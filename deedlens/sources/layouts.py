@@ -64,7 +64,7 @@ RECORD_COLUMNS = (
 )
 REQUIRED_COLUMNS = ("price", "area", "date_gregorian")
 
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+_COMMA_AND_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _GLOB_WILDCARDS = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_"})
 
 
@@ -99,5 +99,5 @@ def _header_names(line: Column) -> Column:
         unquoted = F.regexp_replace(field, r'(?s)^"(.*)"\z', "$1")
         return strip_text(F.replace(unquoted, F.lit('""'), F.lit('"')))
 
-    fields = F.split(F.replace(line, F.lit(BYTE_ORDER_MARK), F.lit("")), _COMMA_OUTSIDE_QUOTES)
-    return F.transform(fields, clean)
+    fields = F.concat(F.lit(","), F.replace(line, F.lit(BYTE_ORDER_MARK), F.lit("")))
+    return F.transform(F.regexp_extract_all(fields, F.lit(_COMMA_AND_FIELD), 1), clean)

@@ -34,8 +34,7 @@ class ParquetTable:
 
     def require_own_layout(self) -> None:
         """Refuse a folder that holds other files, or a table that is divided differently."""
-        outermost = [f"{name}=" for name in self.partition_by[:1]]
-        filesystem.require_only(self.spark, self.path, *outermost)
+        filesystem.require_layout(self.spark, self.path, self.partition_by)
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together in evenly sized tasks, splitting large ones."""

@@ -15,7 +15,7 @@ from deedlens.plans.cleaning.records import is_sale, parsed_deal
 from deedlens.schemas import DATE, DOUBLE, TEXT, schema_of
 from deedlens.settings import session_settings
 from deedlens.sources.parquet_table import ParquetTable
-from deedlens.streaming.streams import require_own_progress, start
+from deedlens.streaming.streams import last_logged_batch, require_own_progress, start
 
 SALE_VERSIONS = schema_of(transaction_ref=TEXT, date_gregorian=DATE, price=DOUBLE, area=DOUBLE)
 
@@ -48,9 +48,10 @@ def emit_distinct_versions(
     records: DataFrame, folder: str, progress_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the :func:`distinct_versions` of a stream to a Parquet folder, each exactly once."""
-    require_own_progress(read_versions(records.sparkSession, folder), progress_dir)
+    spark = records.sparkSession
+    require_own_progress(spark, last_logged_batch(spark, f"{folder}/_spark_metadata"), progress_dir)
     writer = distinct_versions(records).writeStream.format("parquet").option("path", folder)
-    with session_settings(records.sparkSession, _STATE_ON_DISK):
+    with session_settings(spark, _STATE_ON_DISK):
         return start(writer, progress_dir, every)
 
 

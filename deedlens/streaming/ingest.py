@@ -31,10 +31,11 @@ def ingest_arriving_files(
     A CSV stream needs all its columns in advance, but a later file may bring a new header. So the
     stream only tracks which files are new, and each batch reads them by their own headers. A
     replayed batch overwrites its own folders. A file without a required header stops the stream
-    until the file is corrected.
+    until the file is corrected. Files must arrive whole, as by a rename: Spark looks at each name
+    only once, even if the file is still empty then.
     """
     spark = lake.spark
-    streams.require_own_progress(streams.streamed_sales(lake), progress_dir)
+    streams.require_own_progress(spark, streams.last_stored_batch(lake), progress_dir)
 
     def load(files: DataFrame, batch_id: int) -> None:
         # Spark repeats the files of a batch if one of their names holds a glob character.

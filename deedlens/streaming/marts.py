@@ -16,7 +16,8 @@ def maintain_marts(
 
     The delivery is named after the batch, so a batch that is replayed after a stop counts once.
     """
-    streams.require_own_progress(streams.streamed_sales(store.sales), progress_dir)
+    last_stored = streams.last_stored_batch(store.sales)
+    streams.require_own_progress(sales.sparkSession, last_stored, progress_dir)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         store.add_delivery(batch, streams.batch_delivery(batch_id))

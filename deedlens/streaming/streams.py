@@ -44,18 +44,25 @@ def batch_delivery(batch_id: int) -> str:
     return f"{_BATCH_PREFIX}{batch_id}"
 
 
-def streamed_sales(lake: ParquetTable) -> DataFrame:
-    """The sales of a delivery lake that a stream wrote."""
-    return lake.read().where(F.col("delivery").startswith(_BATCH_PREFIX))
+def last_stored_batch(lake: ParquetTable) -> int:
+    """The number of the last batch in a delivery lake, or -1."""
+    lake.require_own_layout()
+    streamed = lake.read().where(F.col("delivery").startswith(_BATCH_PREFIX))
+    number = F.substring_index("delivery", _BATCH_PREFIX, -1).try_cast("long")
+    [(last,)] = streamed.agg(F.max(number)).fillna(-1).collect()
+    return last
 
 
-def require_own_progress(written: DataFrame, progress_dir: str) -> None:
-    """Refuse to start from nothing on top of the rows that an earlier stream has ``written``.
+def last_logged_batch(spark: SparkSession, log_dir: str) -> int:
+    """The number of the last batch in one of Spark's logs, or -1."""
+    numbers = [name.partition(".")[0] for name in filesystem.list_names(spark, log_dir)]
+    return max((int(number) for number in numbers if number.isdigit()), default=-1)
 
-    Batch numbers would start again, so some rows would be doubled and others lost.
+
+def require_own_progress(spark: SparkSession, last_written: int, progress_dir: str) -> None:
+    """Refuse lost or outdated progress for an output that has batches up to ``last_written``.
+
+    Batch numbers would be used again, so some rows would be doubled and others lost.
     """
-    is_new = not filesystem.list_names(written.sparkSession, f"{progress_dir}/offsets")
-    if is_new and not written.isEmpty():
-        raise filesystem.StorageError(
-            f"The output holds batches that {progress_dir} does not know."
-        )
+    if last_written > last_logged_batch(spark, f"{progress_dir}/offsets"):
+        raise filesystem.StorageError(f"{progress_dir} does not know batch {last_written}.")

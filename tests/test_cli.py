@@ -1,5 +1,8 @@
 """The command line, from a drop folder to dashboard figures."""
 
+import json
+import shutil
+
 import pytest
 
 from deedlens.cli import main
@@ -90,6 +93,7 @@ def test_deliveries_from_csv_files_can_be_repeated(spark, run, files, tmp_path,
         assert run("quarantine", extracts=files["extracts"], store=tmp_path / "rejected") == 0
 
     assert "price_unparsable|1" in capsys.readouterr().out
+    assert values(spark.read.parquet(str(tmp_path / "rejected")), "row_id") == {3: 1}
     assert SalesByFile(spark, str(tmp_path / "by-file")).read().count() == 53
     assert values(CurrentSales(spark, str(tmp_path / "current")).read(), "price") == {7.0: 1}
     seasonal = MartStore(spark, str(tmp_path / "marts")).read(SEASONAL)
@@ -148,3 +152,28 @@ def test_unfinished_lakes_and_exports_are_not_taken_for_small_ones(run, files, t
         (folder / "_SUCCESS").unlink()
     assert run("transform", "--from-lake", files["lake"], aliases=files["aliases"]) == 1
     assert run("dashboard", exports=exports) == 1
+
+
+def test_a_line_corrected_in_place_replaces_itself(spark, run, files, tmp_path):
+    options = {"extracts": tmp_path / "one", "aliases": files["aliases"], "store": tmp_path / "s"}
+    for price in ("100", "999"):
+        write_extract(options["extracts"], "Deed-Sales-1.csv", [record(price=price)])
+        assert run("upsert", delivery=price, **options) == 0
+    assert values(CurrentSales(spark, str(options["store"])).read(), "price") == {999.0: 1}
+
+
+def test_a_stream_refuses_outdated_progress_and_a_flat_table(spark, run, files, tmp_path):
+    assert run("watch", **files, progress=tmp_path / "progress") == 0
+    outdated = shutil.copytree(tmp_path / "progress", tmp_path / "backup")
+    write_extract(files["extracts"], "Deed-Sales-2.csv", [record()])
+    assert run("watch", **files, progress=tmp_path / "progress") == 0
+    assert run("watch", **files, progress=outdated) == 1
+
+    spark.range(3).write.parquet(str(tmp_path / "flat"))
+    assert run("watch", **files | {"lake": tmp_path / "flat"}, progress=tmp_path / "other") == 1
+
+
+def test_a_foreign_file_with_a_long_first_line_is_skipped(run, files, capsys):
+    write_lines(files["extracts"] / "manifest.json", [json.dumps(dict.fromkeys(range(5000), "x"))])
+    assert run("inspect", extracts=files["extracts"]) == 0
+    assert "skipped" in capsys.readouterr().out

@@ -1,5 +1,8 @@
 """Audits and breakdowns find what was planted for them."""
 
+from collections import Counter
+from itertools import combinations
+
 import pytest
 
 from deedlens.plans.analysis.change import growth_confidence, value_change_breakdown
@@ -7,7 +10,8 @@ from deedlens.plans.analysis.prices import deal_size_changes, unit_price_outlier
 from deedlens.plans.marts.growth import yearly_stats
 from deedlens.plans.marts.queries import staged_sales
 from deedlens.plans.quality import deliveries
-from tests.builders import COMMERCIAL, sale, staged, values
+from deedlens.plans.quality.files import overlapping_files
+from tests.builders import COMMERCIAL, sale, sales, staged, values
 
 
 def test_the_same_rate_is_growth_only_on_a_large_base(spark):
@@ -86,3 +90,9 @@ def test_equal_unit_prices_are_never_outliers(spark):
 def test_a_change_from_a_vanishing_unit_price_is_null(spark):
     rows = [sale(price=1e-300, area=1e300), sale("2020-04-01")]
     assert values(deal_size_changes(staged(spark, rows)), "unit_price_qoq") == {None: 2}
+
+
+def test_a_sale_found_in_many_files_links_each_pair_of_them_once(spark):
+    names = [f"file {index:03}" for index in range(150)]
+    pairs = overlapping_files(sales(spark, [sale(source_file=name) for name in names * 2]))
+    assert values(pairs) == Counter((*pair, 1, 1, 1, 1.0) for pair in combinations(names, 2))

@@ -18,6 +18,7 @@ WITH_LARGE_SCALE_PATHS = [
     "market_drilldown",
     "pooled_median_trend",
     "price_distribution",
+    "price_trend",
     "repeated_references",
     "unit_price_outliers",
 ]
