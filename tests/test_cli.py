@@ -1,4 +1,7 @@
-"""The command line, from a drop folder to dashboard figures."""
+"""The command line, from a drop folder to dashboard figures.
+
+The damaged records are made up for the tests.
+"""
 
 import json
 import shutil

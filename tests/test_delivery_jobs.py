@@ -1,4 +1,7 @@
-"""Jobs that change stored tables: repeats and stops must lose and double nothing."""
+"""Jobs that change stored tables: repeats and stops must lose and double nothing.
+
+The damaged records are made up for the tests.
+"""
 
 import pytest
 

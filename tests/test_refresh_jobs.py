@@ -1,4 +1,7 @@
-"""Ingest, transform and export, from a drop folder to the dashboard's files."""
+"""Ingest, transform and export, from a drop folder to the dashboard's files.
+
+The damaged records are made up for the tests.
+"""
 
 import pytest
 

@@ -1,4 +1,7 @@
-"""Streams give the batch result across restarts, late rows and replayed batches."""
+"""Streams give the batch result across restarts, late rows and replayed batches.
+
+The damaged records are made up for the tests.
+"""
 
 import os
 from datetime import date
