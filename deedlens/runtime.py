@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from deedlens.sources.filesystem import literal_path
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 T = TypeVar("T")
@@ -52,6 +54,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: compressed, and readable column by column."""
+    spark = frame.sparkSession
+    folder = new_work_folder(spark, purpose)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(literal_path(folder))
+
+
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 
