@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from deedlens.llm.text import or_empty, positions, split_words
 from deedlens.operators.joins import Lookup
 from deedlens.settings import max_broadcast_bytes
 
-_NOT_IN_WORDS = r"^a-z\p{L}\p{M}\p{N}"
+# The commonest letters are listed first, since the regex engine looks those up in a table.
+_NOT_IN_WORDS = "^" + ascii_lowercase + r"\p{L}\p{M}\p{N}"
 _BYTES_PER_BITMAP_ROW = 64
 
 

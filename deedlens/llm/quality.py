@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,16 +103,19 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
 def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Each row's key, groups, counts and ``base_failed``, without its text."""
     text = or_empty("text")
+    # Most of a text is in none of the counted classes, and is skipped once for all of them.
+    rest = F.regexp_replace(text, f"[{ascii_lowercase}{SPACE_CLASS}]+", "")
     split = docs.select(
         *row_key(("text", *rules.groups)),
         *rules.groups,
         split_words(text).alias("words"),
         F.filter(split_lines(text), lambda line: line.rlike(f"[^{SPACE_CLASS}]")).alias("lines"),
-        count_characters(text, SYMBOLS).alias("n_symbols"),
-        count_characters(text, r"\p{Lu}").alias("n_capitals"),
-        F.regexp_count(text, F.lit(rf"[^a-z{SPACE_CLASS}\p{{L}}\p{{M}}]")).alias("n_non_letters"),
+        count_characters(rest, SYMBOLS).alias("n_symbols"),
+        count_characters(rest, r"\p{Lu}").alias("n_capitals"),
+        (F.length(rest) - count_characters(rest, r"\p{L}\p{M}")).alias("n_non_letters"),
     )
-    counted = split.withColumn("windows", _sorted_windows(F.col("words"))).select(
+    coded = split.withColumn("codes", _window_codes(F.col("words")))
+    counted = coded.withColumn("windows", _likely_repeats(F.col("words"), F.col("codes"))).select(
         *ROW_KEY,
         *rules.groups,
         "n_symbols",
@@ -176,20 +180,39 @@ def _judge(docs: DataFrame, rules: QualityRules, earlier: DataFrame | None) -> D
     )
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each window's hash and start. Sorting puts equal ones side by side in n log n time."""
+def _window_at(words: Column, start: Column) -> list[Column]:
+    return [words[start], *(words[start + offset] for offset in range(1, REPEAT_WINDOW))]
 
-    def window(start: Column) -> Column:
-        content = F.xxhash64(*(words[start + offset] for offset in range(REPEAT_WINDOW)))
-        return F.struct(content.alias("hash"), start.alias("start"))
 
-    return F.sort_array(F.transform(positions(F.size(words) - REPEAT_WINDOW + 1), window))
+def _window_codes(words: Column) -> Column:
+    """A number per window, with its hash above its start. Sorting puts equal ones side by side."""
+
+    def code(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window_at(words, start)), 32).bitwiseOR(start)
+
+    return F.sort_array(F.transform(positions(F.size(words) - REPEAT_WINDOW + 1), code))
+
+
+def _likely_repeats(words: Column, codes: Column) -> Column:
+    """The ``text`` and ``start`` of the few windows that share a hash, sorted by text."""
+
+    def like_next(index: Column) -> Column:
+        return F.shiftright(codes[index].bitwiseXOR(codes[index + 1]), 32) == 0
+
+    def window(code: Column) -> Column:
+        start = code.bitwiseAND(0xFFFFFFFF).cast("int")
+        text = F.concat_ws(" ", *_window_at(words, start))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    alike = F.filter(positions(F.size(codes) - 1), like_next)
+    pairs = F.transform(alike, lambda index: F.array(codes[index], codes[index + 1]))
+    return F.sort_array(F.transform(F.array_distinct(F.flatten(pairs)), window))
 
 
 def _words_in_repeats(windows: Column) -> Column:
     def has_twin(window: Column, index: Column) -> Column:
-        before, after = (F.get(windows, index + step)["hash"] for step in (-1, 1))
-        return (window["hash"] == before) | (window["hash"] == after)
+        before, after = (F.get(windows, index + step)["text"] for step in (-1, 1))
+        return (window["text"] == before) | (window["text"] == after)
 
     starts = F.filter(windows, has_twin)["start"]
     covered = F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))

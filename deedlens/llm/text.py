@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-SPACE_CLASS = r"\x20\x09-\x0D"
+SPACE_CLASS = r" \t\n\x0B\f\r"
 
 
 def or_empty(name: str) -> Column:
