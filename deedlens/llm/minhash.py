@@ -27,7 +27,7 @@ class Similarity:
     Minwise Hashing", 2010). If two differ in at most :attr:`max_distance` places, then by the
     pigeonhole principle some chunk differs in at most ``chunk_errors`` (Norouzi, Punjani and Fleet,
     "Multi-Index Hashing", 2012). With the default shape, a pair at 85% is further apart than that
-    once in three million times, and one at 80% once in 2,500.
+    once in 2.5 million times, and one at 80% once in 2,500.
     """
 
     percent: int = 80

@@ -16,7 +16,8 @@ DOCUMENTS = pa.schema(
 )
 # Names that the operators use for their own columns.
 CLASHING = """row row_hash found_id words lines key line kept count node digest seed position match
-    parts start end spans score trains n_words dropped host classes tokens segment carried""".split()
+    parts start end spans score trains n_words dropped host classes tokens segment
+    carried""".split()
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "\n", "one", "É\u00a0é \U0001f600 \x00 ▁ İ\u2028x"]
 
 

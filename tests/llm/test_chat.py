@@ -45,9 +45,9 @@ def test_every_turn_and_every_target_is_read_back_once(spark):
     tricky = ["".join(random.Random(seed).choices(parts, k=5)) for seed in range(60)]
     rows = dialogue(1, 100) + [(2, i - 9, "assistant", t) for i, t in enumerate(tricky + ODD_TEXTS)]
     rows += [(3, 7 * i, role, "hi") for i, role in enumerate([*tricky, None, "system", "system"])]
-    rows += [(4, 0, "system", prose(1)), (4, 1, "assistant", prose(2, 100_000)), (4, None, "user", "?")]
+    rows += [(4, 0, "system", prose(1)), (4, 1, "assistant", prose(2, 100_000))]
     rows += [(None, 0, "user", "b"), (None, 0, "user", "a"), *[(None, 15, "assistant", "c")] * 2]
-    rows += [(5, None, None, None)]
+    rows += [(4, None, "user", "?"), (5, None, None, None)]
     audit = audit_windows(format_windows(table(spark, TURNS, rows), BUDGET, F.length))
     expected = {plain_audit(rows, conv_id): 1 for conv_id in {row[0] for row in rows}}
     assert bag(audit.drop("formatted_chars", "n_windows")) == expected
@@ -79,7 +79,8 @@ def test_a_conversation_that_just_fits_stays_whole_and_a_huge_turn_is_marked(spa
 
     turns = table(spark, TURNS, exchange(1, 40) + exchange(2, 41) + exchange(3, 51))
     windows = bag(format_windows(turns, BUDGET, F.length), "conv_id", "n_tokens", "over_budget")
-    assert set(windows) == {(1, 60, False), (2, 20, False), (2, 51, False), (3, 20, False), (3, 61, True)}
+    within_budget = {(1, 60, False), (2, 20, False), (2, 51, False), (3, 20, False)}
+    assert set(windows) == within_budget | {(3, 61, True)}
 
 
 def test_empty_table(spark):

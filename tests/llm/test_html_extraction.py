@@ -39,7 +39,7 @@ def site(count):
 
 def test_the_template_finds_the_article_in_unlabelled_markup(spark, at_both_sizes):
     found = extract_main_text(table(spark, PAGES, site(12)))
-    assert bag(found, "page_id", "text") == Counter((i, "\n".join(article(i))) for i in range(1, 13))
+    assert bag(found, "page_id", "text") == {(i, "\n".join(article(i))): 1 for i in range(1, 13)}
 
 
 def test_classes_nest_and_unordered_tokens_are_left_out(spark):
@@ -57,7 +57,8 @@ def test_classes_nest_and_unordered_tokens_are_left_out(spark):
 def test_markup_and_odd_rows(spark):
     furniture = (
         '<title>t</title><script>x="</p>"</script><style>p{}</style><nav>menu</nav><!-- <p>x -->'
-        '<header>top</header><div class="cookie-notice">ok?</div><form>name</form><aside>side</aside>'
+        '<header>top</header><div class="cookie-notice">ok?</div><form>name</form>'
+        '<aside>side</aside>'
     )
     cases = {
         None: "",
@@ -68,7 +69,9 @@ def test_markup_and_odd_rows(spark):
         '<section id="comments"><article>mine</article></section></ARTICLE><footer>c': (
             "A & B\none two\nthree! <p>"
         ),
-        '<p title="a > b">1 < 2 \U0001f600</div></p><ul><li><a href=x>link</a></ul><p x="': "1 < 2 😀",
+        '<p title="a > b">1 < 2 \U0001f600</div></p><ul><li><a href=x>link</a></ul><p x="': (
+            "1 < 2 \U0001f600"
+        ),
         "<form><div class=has-sidebar><main><p>wrapped</p></main></div></form>": "wrapped",
         "<article>tie a</article><article>tie b</article>": "tie a",
         "<table><tr><td>cell one<td>cell two<tr><td>cell 3rd<td>cell 4th": (

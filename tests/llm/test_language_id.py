@@ -18,7 +18,8 @@ def speech(language, seed, words=60):
 
 
 def test_held_out_documents_are_recognised(spark, data_dir):
-    rows = queries.predicted_languages(spark, data_dir).join(queries.read(spark, data_dir), "doc_id")
+    docs = queries.read(spark, data_dir)
+    rows = queries.predicted_languages(spark, data_dir).join(docs, "doc_id")
     held_out = rows.where("held_out").select("lang", "lang_pred", "score").collect()
     assert sum(row.lang == row.lang_pred for row in held_out) >= 0.97 * len(held_out) > 0
     assert all(0 <= row.score <= 1 for row in held_out)
@@ -50,8 +51,9 @@ def test_odd_rows_and_ties(spark):
 
 
 def test_too_many_languages_are_refused(spark):
+    docs = documents(spark, [(1, "x", "a"), (2, "y", "b")])
     with pytest.raises(ValueError, match="languages"):
-        train_filters(documents(spark, [(1, "x", "a"), (2, "y", "b")]), FilterSettings(max_languages=1))
+        train_filters(docs, FilterSettings(max_languages=1))
 
 
 def test_empty_table(spark):

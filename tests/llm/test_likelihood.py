@@ -28,7 +28,8 @@ def test_counts_and_base_score_equal_plain_counting(spark, vocabulary, broadcast
     weights = [1 / rank for rank in range(1, len(pool) + 1)]
     sizes = [*range(1, 20), 120_000]
     rows = with_odd_rows("\t ".join(random.Random(k).choices(pool, weights, k=k)) for k in sizes)
-    seen = Counter(token for i, text in rows if i is not None and i % 3 < 2 for token in tokens(text))
+    training = [text for i, text in rows if i is not None and i % 3 < 2]
+    seen = Counter(token for text in training for token in tokens(text))
     with session_settings(spark, {MAX_BROADCAST_BYTES: broadcast_bytes}):
         docs, trains = documents(spark, rows), F.col("doc_id") % 3 < 2
         found = score_texts(docs, vocabulary, trains, Fitting(passes=0)).collect()
@@ -65,10 +66,11 @@ def test_expected_counts_weight_all_segmentations(vocabulary):
 
 
 def test_fitting_helps_held_out_text_and_not_foreign_text(spark, vocabulary):
-    rows = [(-2, "We were your trusty survey crew"), (-1, prose(99)), *enumerate(map(prose, range(60)))]
+    rows = [(-2, "We were your trusty survey crew"), (-1, prose(99))]
+    docs = documents(spark, [*rows, *enumerate(map(prose, range(60)))])
 
     def scores(passes):
-        found = score_texts(documents(spark, rows), vocabulary, F.col("doc_id") >= 0, Fitting(passes))
+        found = score_texts(docs, vocabulary, F.col("doc_id") >= 0, Fitting(passes))
         return dict(found.select("doc_id", "score").collect())
 
     before, after = scores(0), scores(2)

@@ -26,8 +26,9 @@ def plain_dedup(rows):
 
 
 def test_equals_a_plain_implementation(spark, at_both_sizes):
-    pool = ["nine char", "ten chars!", " TEN chars!\t\r", "\u00a0ten chars!", "É" * 10, "é" * 10, ""]
-    pool += ["\U0001f600" * 9, "Éa and B too", "ÉA and b too", *(prose(i, 3) for i in range(40))]
+    pool = ["nine char", "ten chars!", " TEN chars!\t\r", "\u00a0ten chars!", "É" * 10, "é" * 10]
+    pool += ["", "\U0001f600" * 9, "Éa and B too", "ÉA and b too"]
+    pool += [prose(i, 3) for i in range(40)]
     texts = ["\n".join(random.Random(i).choices(pool, k=6)) for i in range(40)]
     long_text = "\n".join(f"line number {i}" for i in range(30_000))
     rows = with_odd_rows([*texts, long_text, f"{long_text}\nand its own last line"])
@@ -40,7 +41,7 @@ def test_other_columns_and_null_texts_stay(spark):
     result = drop_repeated_lines(docs, batches=1)
     assert result.columns == docs.columns
     expected = [rows[0], (2, "own", "de"), rows[2]]
-    assert bag(result, "doc_id", "text", "lang", "lines") == Counter((*r, "extra") for r in expected)
+    assert bag(result, "doc_id", "text", "lang", "lines") == {(*r, "extra"): 1 for r in expected}
 
 
 def test_batches_meet_compacted_runs_and_can_be_repeated(spark, tmp_path):

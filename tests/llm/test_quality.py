@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -43,7 +44,7 @@ def test_counts_equal_a_plain_implementation(spark):
     texts += [" ".join(random.Random(3).choices(prose(3, 50).split(), k=150_000))]
     rows = with_odd_rows(texts)
     verdicts = judge_quality(documents(spark, rows)).collect()
-    found = Counter(tuple(row[name] for name in ("doc_id", *COUNTS, "base_failed")) for row in verdicts)
+    found = Counter(map(itemgetter("doc_id", *COUNTS, "base_failed"), verdicts))
     assert found == Counter((doc_id, *plain_counts(text)) for doc_id, text in rows)
     assert not any(row.kept and row.base_failed for row in verdicts)
 
@@ -68,9 +69,10 @@ def test_sketches_of_earlier_batches_set_the_thresholds(spark):
 
 def test_merged_sketches_keep_their_relative_error(spark):
     values = [0.0] * 100 + np.random.default_rng(0).lognormal(0, 3, 901).tolist()
-    rows = spark.createDataFrame([(i % 7, value) for i, value in enumerate(values)], "part int, x double")
+    rows = spark.createDataFrame([(i % 7, x) for i, x in enumerate(values)], "part int, x double")
     shares = {"low": 0.05, "middle": 0.5, "high": 0.99}
-    [found] = quantile_sketch.quantiles(quantile_sketch.sketch(rows, ["part"], "x"), [], shares).collect()
+    sketches = quantile_sketch.sketch(rows, ["part"], "x")
+    [found] = quantile_sketch.quantiles(sketches, [], shares).collect()
     exact = np.quantile(values, list(shares.values()), method="inverted_cdf")
     assert found == pytest.approx((len(values), *exact), rel=quantile_sketch.RELATIVE_ERROR)
 

@@ -33,7 +33,8 @@ def test_page_texts_are_the_articles(spark, data_dir):
 
 def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
     verdicts = queries.quality_verdicts(spark, data_dir).where("NOT base_failed")
-    counts = bag(verdicts.join(queries.read(spark, data_dir, "labels"), "doc_id"), "quality", "kept")
+    labels = queries.read(spark, data_dir, "labels")
+    counts = bag(verdicts.join(labels, "doc_id"), "quality", "kept")
     assert counts[1, False] <= 0.01 * counts[1, True]
     assert counts[0, True] <= 0.05 * counts[0, False]
 

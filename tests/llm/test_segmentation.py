@@ -37,7 +37,8 @@ def test_a_unigram_model_gives_the_scores_of_sentencepiece(spark, unigram_file):
     model = sentencepiece.SentencePieceProcessor(model_file=unigram_file)
     texts = ["".join(random.Random(seed).choices("aabbcé ", k=60)) for seed in range(30)]
     for text, (scores, _) in zip(texts, best_paths(spark, texts, vocabulary)):
-        theirs = [sum(map(model.get_score, ids)) for ids in model.nbest_encode(text, nbest_size=N_BEST)]
+        paths = model.nbest_encode(text, nbest_size=N_BEST)
+        theirs = [sum(map(model.get_score, ids)) for ids in paths]
         assert scores == pytest.approx(theirs, abs=1e-3)
 
 
@@ -46,14 +47,16 @@ def test_every_text_survives_the_round_trip(spark, vocabulary):
     rows = with_odd_rows(texts)
     encoded = encode(documents(spark, rows), vocabulary).cache()
     assert bag(decode(encoded, vocabulary)) == Counter(rows)
-    model = sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     theirs = [(r.doc_id, model.decode(r.piece_ids)) for r in encoded.where("round_trip").collect()]
     assert Counter(theirs) == Counter(row for row in rows if row[1] is not None)
     encoded.unpersist()
 
 
 def test_without_byte_fallback_a_lost_character_is_reported(spark, unigram_file):
-    encoded = encode(documents(spark, [(1, "ab"), (2, "az")]), load_vocabulary(unigram_file), n_best=1)
+    docs = documents(spark, [(1, "ab"), (2, "az")])
+    encoded = encode(docs, load_vocabulary(unigram_file), n_best=1)
     assert bag(encoded, "doc_id", "round_trip") == {(1, True): 1, (2, False): 1}
 
 
