@@ -56,12 +56,14 @@ def nearest_spelling(
     max_edits: int,
     within: Sequence[str] = (),
     condition: Column | bool = True,
+    tie_break: Column | int = 0,
 ) -> DataFrame:
     """Join each distinct ``query`` row to the ``listed`` row with the closest ``entry``, if any.
 
     A match agrees in ``within``, meets ``condition`` and has an ``edit_distance`` of at most
-    ``max_edits``; ties go to the least entry. An entry is cut into one segment more than there may
-    be edits. One stays whole and nearly in place, so only texts that share a segment are compared.
+    ``max_edits``; ties go to the least ``tie_break``, then the least entry. An entry is cut into
+    one segment more than there may be edits. One stays whole and nearly in place, so only texts
+    that share a segment are compared.
     """
     segments = max_edits + 1
     size, index = F.col("_size"), F.col("_index")
@@ -80,11 +82,13 @@ def nearest_spelling(
         .withColumn("_segment", F.col(query).substr(F.col("_at") + 1, end - start))
     )
     others = [name for name in listed.columns if name not in (entry, *within)]
+    ranking = F.struct("edit_distance", F.lit(tie_break).alias("_tie_break"), entry, *others)
     return (
         lookup_join(probes, indexed, [*within, "_size", "_index", "_segment"], "inner")
         .withColumn("edit_distance", F.levenshtein(query, entry, max_edits))
         .where((F.col("edit_distance") >= 0) & condition)
         .groupBy(queries.columns)
-        .agg(F.min(F.struct("edit_distance", entry, *others)).alias("_nearest"))
+        .agg(F.min(ranking).alias("_nearest"))
         .select(*queries.columns, "_nearest.*")
+        .drop("_tie_break")
     )

@@ -18,6 +18,11 @@ MAX_LUNAR_SHIFT_DAYS = 2
 CENTURY = 2000
 
 _ARABIC_DIGITS, _ASCII_DIGITS = "٠١٢٣٤٥٦٧٨٩", "0123456789"
+# Three numbers with the same separator between them, and at most an era mark and a time of day.
+_DATE_SHAPE = (
+    r"(?U)^[\s\p{Cf}]*([0-9]{1,4} ?([-/.\\ ]) ?[0-9]{1,2} ?\2 ?(?:[0-9]{4}|[0-9]{1,2}))"
+    r"(?: ?(?:هـ|ه|م))?(?:[ T][0-9]{1,2}:[0-9]{2}[0-9:.+Z-]*(?: ?[AaPp][Mm])?)?[\s\p{Cf}]*$"
+)
 
 
 def recover_from_lunar_dates(records: DataFrame) -> DataFrame:
@@ -38,8 +43,8 @@ def file_conventions(records: DataFrame) -> DataFrame:
     """How each file writes dates, going by its dated records whose field order is beyond doubt.
 
     ``file_convention`` is the commonest order and ``convention_share`` its share of them.
-    ``day_before_month`` settles texts that end in the year, and ``lunar_shift`` is the number of
-    days by which the file's lunar dates usually lag the tabular calendar.
+    ``day_before_month`` settles texts that end in the year, and is null without evidence.
+    ``lunar_shift`` is how many days the file's lunar dates usually lag the tabular calendar.
     """
     first, second, _ = _three_numbers("fields")
     order = (
@@ -59,7 +64,7 @@ def file_conventions(records: DataFrame) -> DataFrame:
     return evidence.groupBy("source_file").agg(
         F.coalesce(*(F.when(votes[name] == most, name) for name in votes)).alias("file_convention"),
         F.try_divide(most, sum(votes.values())).alias("convention_share"),
-        (votes[DAY_FIRST] > votes[MONTH_FIRST]).alias("day_before_month"),
+        (F.nullif(votes[DAY_FIRST] - votes[MONTH_FIRST], F.lit(0)) > 0).alias("day_before_month"),
         F.round(usual_shift).cast("int").alias("lunar_shift"),
     )
 
@@ -68,20 +73,26 @@ def date_by_file_convention(records: DataFrame) -> DataFrame:
     """One row per record whose date is in no listed format, with an ``inferred_date``.
 
     ``method`` tells how it was found. ``field_order``: the text has unusual separators or digits
-    or a short year, and was read in its file's order. ``lunar_text``: the text is a lunar date.
-    ``lunar_column``: the text is unusable, but the record has a lunar date. ``unresolved``: none
-    of these, so no date is guessed.
+    or a short year, and was read in the order that its lunar date confirms, or else in its file's.
+    ``lunar_text``: the text is a lunar date. ``lunar_column``: the text is unusable, but the record
+    has a lunar date. ``unresolved``: none of these, so no date is guessed.
     """
     undated = _with_number_fields(_undated(records))
-    read = lookup_join(undated, file_conventions(records), ["source_file"]).withColumn(
-        "reading", _in_file_order(*_three_numbers("fields"))
-    )
-    year, month, day = (F.col("reading")[index] for index in range(3))
     shift = F.coalesce("lunar_shift", F.lit(0))
+    read = lookup_join(undated, file_conventions(records), ["source_file"]).withColumns(
+        {
+            "reading": _in_file_order(*_three_numbers("fields")),
+            "lunar_column": F.date_add(_lunar_date(*_three_numbers("lunar")), shift),
+        }
+    )
+    confirmed = F.filter(
+        F.transform(_all_orders(*_three_numbers("fields")), _solar_date),
+        lambda date: F.abs(F.datediff(date, "lunar_column")) <= MAX_LUNAR_SHIFT_DAYS,
+    )
     dates = {
-        "field_order": parse_date(F.concat_ws("-", year, month, day)),
-        "lunar_text": F.date_add(_lunar_date(year, month, day), shift),
-        "lunar_column": F.date_add(_lunar_date(*_three_numbers("lunar")), shift),
+        "field_order": F.coalesce(F.get(confirmed, 0), _solar_date(F.col("reading"))),
+        "lunar_text": F.date_add(_lunar_date(*_three_numbers("reading")), shift),
+        "lunar_column": F.col("lunar_column"),
     }
     methods = [F.when(F.col(method).isNotNull(), method) for method in dates]
     return read.withColumns(dates).select(
@@ -113,29 +124,39 @@ def _with_number_fields(rows: DataFrame) -> DataFrame:
 
 
 def _number_fields(name: str) -> Column:
-    """The runs of digits in a text; a run of eight is taken for year, month and day."""
+    """The three numbers of a text that has a date's shape; eight digits are year, month and day."""
     text = F.translate(name, _ARABIC_DIGITS, _ASCII_DIGITS)
-    separated = F.regexp_replace(text, r"^\D*(\d{4})(\d\d)(\d\d)(?!\d)", "$1/$2/$3")
-    return F.regexp_extract_all(separated, F.lit(r"\d+"), 0).try_cast("array<int>")
+    separated = F.regexp_replace(text, r"^\s*(\d{4})(\d\d)(\d\d)(?!\d)", "$1/$2/$3")
+    date = F.regexp_extract(separated, _DATE_SHAPE, 1)
+    return F.regexp_extract_all(date, F.lit(r"\d+"), 0).cast("array<int>")
 
 
 def _three_numbers(name: str) -> list[Column]:
     return [F.get(name, index) for index in range(3)]
 
 
+def _all_orders(first: Column, second: Column, third: Column) -> Column:
+    """Three numbers as year, month and day, in each of the ``CONVENTIONS``."""
+    leading, trailing = (F.when(n > 99, n).otherwise(CENTURY + n) for n in (first, third))
+    orders = [(leading, second, third), (trailing, first, second), (trailing, second, first)]
+    return F.array(*(F.array(*order) for order in orders))
+
+
 def _in_file_order(first: Column, second: Column, third: Column) -> Column:
     """Three numbers as an array of year, month and day; null if their order cannot be told."""
-    convention = F.col("file_convention")
-    day_comes_first = (first > 12) | (F.col("day_before_month") & (second <= 12))
-    return (
-        F.when(first.isNull() | second.isNull() | third.isNull(), None)
-        .when(first > 99, F.array(first, second, third))
-        .when((third > 99) & day_comes_first, F.array(third, second, first))
-        .when(third > 99, F.array(third, first, second))
-        .when(convention == YEAR_FIRST, F.array(CENTURY + first, second, third))
-        .when(convention == MONTH_FIRST, F.array(CENTURY + third, first, second))
-        .when(convention == DAY_FIRST, F.array(CENTURY + third, second, first))
+    as_in_file = F.col("day_before_month") & (second <= 12)
+    day_comes_first = (first > 12) | (first == second) | as_in_file
+    convention = (
+        F.when(first > 99, YEAR_FIRST)
+        .when(third > 99, F.when(day_comes_first, DAY_FIRST).when(~day_comes_first, MONTH_FIRST))
+        .otherwise(F.col("file_convention"))
     )
+    index = F.array_position(F.lit(list(CONVENTIONS)), convention).cast("int") - 1
+    return F.get(_all_orders(first, second, third), index)
+
+
+def _solar_date(year_month_day: Column) -> Column:
+    return parse_date(F.concat_ws("-", year_month_day.cast("array<string>")))
 
 
 def _lunar_date(year: Column, month: Column, day: Column) -> Column:

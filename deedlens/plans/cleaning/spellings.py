@@ -15,31 +15,33 @@ from deedlens.operators.spelling import nearest_spelling, single_edit_links
 from deedlens.runtime import checkpoint
 
 LETTERS_PER_EDIT = 3
-# In a large table even a slip has many rows, so an established name also needs this share of them.
-ESTABLISHED_SHARE = 0.0001
 
 
 def suggest_city_names(sales: DataFrame, max_edits: int = 3, min_ratio: int = 20) -> DataFrame:
     """Match city spellings to a near, established one of their region with many times their rows.
 
     A misspelt city is a city of its own in the marts and takes sales away from the real one. An
-    edit must also be small for the name: at most one for every three letters.
+    edit must also be small for the name: at most one for every three letters. Of equally near
+    names, the one with the most rows is suggested.
     """
     cities = checkpoint(
         sales.where(has_text("city")).groupBy(*CITY).agg(F.count("*").alias("row_count"))
     )
-    regions = cities.groupBy("region_en").agg(F.sum("row_count").alias("region_rows"))
-    established = (
-        lookup_join(cities.where(F.col("row_count") >= min_ratio), regions, ["region_en"])
-        .where(F.col("row_count") >= ESTABLISHED_SHARE * F.col("region_rows"))
-        .select(*CITY, "row_count")
-        .toDF("region_en", "suggested_city", "suggested_rows")
+    established = cities.where(F.col("row_count") >= min_ratio).toDF(
+        "region_en", "suggested_city", "suggested_rows"
     )
     is_plausible = (F.col("suggested_rows") >= min_ratio * F.col("row_count")) & (
         F.col("edit_distance") * LETTERS_PER_EDIT <= F.length("suggested_city")
     )
     return nearest_spelling(
-        cities, "city", established, "suggested_city", max_edits, ["region_en"], is_plausible
+        cities,
+        "city",
+        established,
+        "suggested_city",
+        max_edits,
+        within=["region_en"],
+        condition=is_plausible,
+        tie_break=-F.col("suggested_rows"),
     )
 
 

@@ -162,6 +162,30 @@ def test_city_suggestions_equal_comparing_all_pairs(spark, request, tables):
             if other_region == region and other_rows >= 20 * rows
             if (edits := edit_distance(city, other, limit=3)) <= min(3, len(other) // 3)
         ]
-        expected.update([(region, city, rows, *min(near))] if near else [])
+        if near:
+            expected[(region, city, rows, *min(near, key=lambda n: (n[0], -n[2], n[1])))] += 1
 
     assert expected and values(suggest_city_names(loaded.unionByName(slips))) == expected
+
+
+def test_a_million_unrelated_rows_change_no_suggestion(spark):
+    sizes = {"Smalton": 1, "Smallton": 60, "Metropolas": 1, "Metropoles": 40, "Metropolis": 5000}
+    cities = spark.createDataFrame([*sizes.items(), ("Unrelated", 10**6)], "city string, n int")
+    rows = cities.selectExpr("'North' AS region_en", "city", "explode(sequence(1, n))")
+    assert set(values(suggest_city_names(rows), "city", "suggested_city")) == {
+        ("Smalton", "Smallton"),
+        ("Metropolas", "Metropolis"),
+        ("Metropoles", "Metropolis"),
+    }
+
+
+def test_no_date_is_made_up_and_a_lunar_date_settles_the_order(spark):
+    texts = ["2021/03/25", "10:11:12", "plot 12 block 3 no 4", "1.2.3.4", "04.05.2021"]
+    raw = [record(date_gregorian=text) for text in texts]
+    raw += [record(date_gregorian="04.05.2021", date_hijri=d) for d in ("1442/09/22", "1442/08/23")]
+    inferred = date_repair.date_by_file_convention(records(spark, raw))
+    assert set(values(inferred, "row_id", "inferred_date", "method")) == {
+        *((row_id, None, "unresolved") for row_id in (2, 3, 4, 5)),
+        (6, date(2021, 5, 4), "field_order"),
+        (7, date(2021, 4, 5), "field_order"),
+    }
