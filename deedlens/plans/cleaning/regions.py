@@ -22,15 +22,14 @@ class RegionLookup:
 
     spellings: DataFrame
     labels: DataFrame
+    is_small: bool
 
     @classmethod
     def from_aliases(cls, aliases: DataFrame) -> RegionLookup:
-        """Let the last line win for every key, and broadcast if the list is small enough."""
-        spellings = _spellings(aliases).select("variant", "canonical_ar")
-        labels = _labels(aliases)
-        if fits_broadcast(aliases):
-            return cls(F.broadcast(spellings), F.broadcast(labels))
-        return cls(spellings, labels)
+        """Let the last line win for every key, and measure whether the list can be broadcast."""
+        spellings = _spellings(aliases).select(F.col("variant").alias("_name"), "canonical_ar")
+        labels = _labels(aliases).withColumnRenamed("canonical_ar", "_name")
+        return cls(spellings, labels, fits_broadcast(aliases))
 
     def canonicalize(self, rows: DataFrame) -> DataFrame:
         """Replace ``region_ar`` by its canonical name and set ``region_en``.
@@ -38,15 +37,28 @@ class RegionLookup:
         An unlisted spelling stays as it came, untrimmed, and is labelled ``Unknown``.
         """
         region = F.col("region_ar")
+        named = self._look_up(rows, strip_text(region), self.spellings).withColumn(
+            "region_ar", F.coalesce("canonical_ar", region)
+        )
         return (
-            rows.join(self.spellings, strip_text(region) == F.col("variant"), "left")
-            .withColumn("region_ar", F.coalesce("canonical_ar", region))
-            .drop("variant", "canonical_ar")
-            .join(self.labels, region == F.col("canonical_ar"), "left")
+            self._look_up(named, region, self.labels)
             .withColumn("region_en", F.coalesce("canonical_en", F.lit(UNKNOWN_REGION)))
             .drop("canonical_ar", "canonical_en")
         )
 
+    def _look_up(self, rows: DataFrame, name: Column, table: DataFrame) -> DataFrame:
+        """A few regions hold all rows, so a list too large to broadcast is joined with a salt.
+
+        The salt is fixed, as the rows may be a stream, whose keys cannot be counted beforehand.
+        """
+        keyed = rows.withColumn("_name", name)
+        if self.is_small:
+            return keyed.join(F.broadcast(table), "_name", "left").drop("_name")
+        salts = rows.sparkSession.sparkContext.defaultParallelism
+        salted = keyed.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        return salted.join(copies, ["_name", "_salt"], "left").drop("_name", "_salt")
+
 
 def describe_aliases(aliases: DataFrame) -> DataFrame:
     """What each listed spelling resolves to, and whether its lines contradict each other."""
