@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import statistics
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ from deedlens.operators.columns import with_costly_columns
 from deedlens.operators.joins import lookup_join
 from deedlens.runtime import checkpoint
 
+# A quarter's files are strays if less than this share of their new sales were made in that quarter.
+MIN_OWN_SHARE = 0.5
+# They are also strays if those are fewer than this share of the median quarter's sales.
+MIN_DELIVERY_SHARE = 0.05
+
 
 def repeated_sales_impact(staged: DataFrame) -> DataFrame:
     """How far re-sent rows, which the marts count each time, inflate a region's quarter."""
@@ -30,13 +37,16 @@ def repeated_sales_impact(staged: DataFrame) -> DataFrame:
     )
 
 
-def outstanding_sales(staged: DataFrame) -> DataFrame:
+def outstanding_sales(staged: DataFrame, as_of_quarter: int | None = None) -> DataFrame:
     """Per region and quarter, how many sales are probably yet to be reported.
 
     Recent quarters always look weak, because their late sales have not arrived. Older quarters
     show how many sales came one, two or more quarters late for each one that came on time; a
     quarter is expected to gain those of the delays that it is still too young to have seen. A
     sale counts once, in the first file that holds it.
+
+    The estimate is that of the end of ``as_of_quarter``, such as 202404: files named for a later
+    quarter have not arrived yet. By default it is the last quarter whose files are no strays.
     """
     first_reports = (
         with_costly_columns(staged, {"file_quarter": claimed_quarter(F.col("source_file"))})
@@ -46,12 +56,13 @@ def outstanding_sales(staged: DataFrame) -> DataFrame:
         .withColumn("sold", quarter_index(year_quarter(F.col("date_gregorian"))))
     )
     counts = checkpoint(first_reports.groupBy("region_en", "sold", "reported").count())
-    [(last_reported,)] = counts.agg(F.max("reported")).collect()
+    present = quarter_index(F.lit(as_of_quarter)) if as_of_quarter else _last_delivered(counts)
+    counts = counts.where(F.col("reported") <= present)
 
     # Quarters and delays share one axis: a quarter of age 2 has seen delays of up to 2.
     delay, count = F.col("reported") - F.col("sold"), F.col("count")
     as_quarter = F.struct(
-        (F.lit(last_reported) - F.col("sold")).alias("step"),
+        (present - F.col("sold")).alias("step"),
         count.alias("reported_sales"),
         F.when(delay <= 0, count).otherwise(0).alias("on_time_sales"),
         F.lit(0).alias("delayed"),
@@ -72,7 +83,7 @@ def outstanding_sales(staged: DataFrame) -> DataFrame:
         .withColumn("rate", F.try_divide("delayed", F.sum("on_time_sales").over(oldest_first)))
         .select(
             "region_en",
-            quarter_at(F.lit(last_reported) - F.col("step")).alias("year_quarter"),
+            quarter_at(present - F.col("step")).alias("year_quarter"),
             "reported_sales",
             "on_time_sales",
             (F.col("on_time_sales") * F.zeroifnull(unseen)).alias("outstanding_sales"),
@@ -81,6 +92,16 @@ def outstanding_sales(staged: DataFrame) -> DataFrame:
     )
 
 
+def _last_delivered(counts: DataFrame) -> Column:
+    """The index of the last quarter with a real delivery, or else of the last one with any file."""
+    own = F.sum(F.when(F.col("sold") == F.col("reported"), F.col("count")).otherwise(0))
+    quarters = counts.groupBy("reported").agg(F.sum("count").alias("sales"), own.alias("own"))
+    deliveries = quarters.collect()
+    floor = MIN_DELIVERY_SHARE * statistics.median([row.sales for row in deliveries] or [0])
+    real = [row for row in deliveries if row.own >= max(MIN_OWN_SHARE * row.sales, floor)]
+    return F.lit(max((row.reported for row in real or deliveries), default=0))
+
+
 def delivery_drift(incoming: DataFrame, staged: DataFrame) -> DataFrame:
     """How unlike the warehouse each file of staged ``incoming`` sales is, aspect by aspect.
 

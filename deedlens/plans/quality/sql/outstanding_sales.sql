@@ -1,5 +1,5 @@
 -- uses: staged_sales
-WITH first_reports AS (
+WITH all_reports AS (
     SELECT
         region_en,
         (year(date_gregorian) * 100 + quarter(date_gregorian))::INT AS year_quarter,
@@ -13,6 +13,17 @@ WITH first_reports AS (
     GROUP BY
         region_en, region_ar, city, district, date_gregorian, property_classification, area, price
 ),
+deliveries AS (
+    SELECT reported, count(*) AS sales, count(*) FILTER (sold = reported) AS own
+    FROM all_reports GROUP BY reported
+),
+first_reports AS (
+    SELECT * FROM all_reports WHERE reported <= (
+        SELECT coalesce(
+            max(reported) FILTER (own >= greatest(0.5 * sales, 0.05 * usual)), max(reported))
+        FROM (SELECT *, median(sales) OVER () AS usual FROM deliveries)
+    )
+),
 quarters AS (
     SELECT
         region_en,

@@ -9,6 +9,7 @@ from deedlens.plans.analysis.change import growth_confidence, value_change_break
 from deedlens.plans.analysis.prices import deal_size_changes, unit_price_outliers
 from deedlens.plans.marts.growth import yearly_stats
 from deedlens.plans.marts.queries import staged_sales
+from deedlens.plans.marts.queries import staged_sales
 from deedlens.plans.quality import deliveries
 from deedlens.plans.quality.files import overlapping_files
 from tests.builders import COMMERCIAL, sale, sales, staged, values
@@ -58,12 +59,23 @@ def test_the_newest_quarter_expects_the_late_sales_that_older_ones_got(spark):
 
     rows = reported("2020-01-01", 1, range(1, 11)) + reported("2020-01-01", 2, range(1, 13))
     rows += reported("2020-04-01", 2, range(1, 31))
+    rows += [sale(price=77.0, source_file="Deed-Sales-2052-Q1-001.csv")]
     assert set(values(deliveries.outstanding_sales(staged(spark, rows)))) == {
         ("North", 202001, 12, 10, 0.0),
         ("North", 202002, 30, 30, 6.0),
     }
 
 
+def test_outstanding_sales_beat_a_zero_estimate_when_the_last_files_are_hidden(spark, data_dir):
+    sales, keys = staged_sales(spark, data_dir), ["region_en", "year_quarter"]
+    final = deliveries.outstanding_sales(sales).selectExpr(*keys, "reported_sales AS final_sales")
+    backtest = deliveries.outstanding_sales(sales, as_of_quarter=202402).join(final, keys)
+    [(estimate, arrived)] = backtest.selectExpr(
+        "sum(outstanding_sales)", "sum(final_sales - reported_sales)"
+    ).collect()
+    assert abs(estimate - arrived) < 0.5 * arrived
+
+
 def test_swapped_price_and_area_show_as_drift(spark):
     incoming = [sale(source_file="good"), sale(source_file="swapped", price=100.0, area=1000.0)]
     drift = deliveries.delivery_drift(staged(spark, incoming), staged(spark, [sale()] * 3))
