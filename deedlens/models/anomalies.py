@@ -1,8 +1,8 @@
 """Score how unusual each sale is, and say in what respect.
 
-A deal's probability is modelled as a chain: its period and class given its city, its lot size
-given its class, its weekday, and its price given all of these. Each link contributes a surprise,
-the log of how many times rarer the observed value is than the commonest one. So an entirely
+A deal's probability is modelled as a chain: its place, its period and class given its city, its lot
+size given its class, its weekday, and its price given all of these. Each link contributes a
+surprise, the log of how many times rarer the observed value is than an ordinary one. So an entirely
 ordinary deal scores 0, and a price that is normal in one city can be a surprise in another.
 """
 
@@ -14,9 +14,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedlens.keys import CITY, DEAL_COLUMNS
+from deedlens.keys import CITY, DEAL_COLUMNS, DISTRICT
 from deedlens.models.price_surface import PriceSurface, size_band
-from deedlens.operators.joins import Lookup
+from deedlens.operators.joins import Lookup, join_on, lookup_join
 from deedlens.plans.marts.staging import log_unit_price
 from deedlens.runtime import checkpoint, run_concurrently
 
@@ -27,25 +27,31 @@ COUNTED_ASPECTS = {
     "period": ("year", CITY),
     "weekday": ("weekday", ("region_en",)),
 }
+# A group is judged as if it had this many more sales, spread like those of the next wider group.
+PRIOR_SALES = 10
+# A place is ordinary down to this share of the size of the place that a typical sale is in.
+ORDINARY_PLACE_SHARE = 0.05
 # Price errors follow Student's t with these degrees of freedom, whose median size is 0.741.
 DEGREES_OF_FREEDOM, MEDIAN_T = 4, 0.741
 _MIN_PRICE_SCALE = 0.01
 
 
 def score_deals(staged: DataFrame) -> DataFrame:
-    """Every sale with its ``expected_price``, five surprises, their sum and the ``main_reason``."""
+    """Every sale with its ``expected_price``, six surprises, their sum and the ``main_reason``.
+
+    A sale without any surprise has no reason.
+    """
     sales = staged.withColumns({"lot_band": size_band(), "weekday": F.dayofweek("date_gregorian")})
-    surface, rarities = run_concurrently(
-        staged.sparkSession, [partial(PriceSurface.fit, staged), partial(_rarities, sales)]
-    )
+    steps = [partial(PriceSurface.fit, staged), partial(_rarities, sales), partial(_places, staged)]
+    surface, rarities, places = run_concurrently(staged.sparkSession, steps)
 
     scored = surface.with_expected_level(sales)
     scored = scored.withColumn("price_surprise", _price_surprise(scored))
-    for rarity in rarities:
+    for rarity in (places, *rarities):
         scored = rarity.join(scored)
 
-    surprises = {name: f"{name}_surprise" for name in ("price", *COUNTED_ASPECTS)}
-    largest = F.greatest(*surprises.values())
+    surprises = {name: f"{name}_surprise" for name in ("price", "place", *COUNTED_ASPECTS)}
+    largest = F.nullif(F.greatest(*surprises.values()), F.lit(0.0))
     reasons = [F.when(F.col(column) == largest, name) for name, column in surprises.items()]
     return scored.fillna(0.0, subset=list(surprises.values())).select(
         *DEAL_COLUMNS,
@@ -65,12 +71,44 @@ def _rarities(sales: DataFrame) -> list[Lookup]:
 
 
 def _rarity(combinations: DataFrame, name: str, column: str, within: Sequence[str]) -> Lookup:
-    """The surprise of each value of ``column``. A missing value is no surprise."""
+    """The surprise of each value of ``column``. A missing value is no surprise.
+
+    Shares are smoothed from the nation downwards, so a city's only sale is not ordinary just for
+    being the only one. ``top`` is the highest share in a group, also among values that it lacks.
+    """
     known = combinations.where(F.col(column).isNotNull())
-    counts = known.groupBy(*within, column).agg(F.sum("count").alias("count"))
-    commonest = F.max("count").over(Window.partitionBy(*within))
-    surprise = F.log(commonest / F.col("count")).alias(f"{name}_surprise")
-    return Lookup(counts.select(*within, column, surprise), [*within, column])
+    wider = None
+    for depth in range(len(within) + 1):
+        keys = [*within[:depth], column]
+        counts = known.groupBy(*keys).agg(F.sum("count").alias("count"))
+        if wider is None:
+            counts, prior = counts.withColumns({"share": F.lit(0.0), "top": F.lit(0.0)}), 0
+        else:
+            counts, prior = join_on(counts, wider, [*within[: depth - 1], column]), PRIOR_SALES
+        # A group has one row per class, year, weekday or size band, however many sales it has.
+        group = Window.partitionBy(*within[:depth], F.isnull(column))
+        total = F.sum("count").over(group) + prior
+        wider = (
+            counts.withColumn("share", (F.col("count") + prior * F.col("share")) / total)
+            .withColumn("top", F.greatest(F.max("share").over(group), prior * F.col("top") / total))
+            .drop("count")
+        )
+    surprise = F.log(F.col("top") / F.col("share")).alias(f"{name}_surprise")
+    return Lookup(wider.select(*within, column, surprise), [*within, column])
+
+
+def _places(staged: DataFrame) -> Lookup:
+    """How much smaller a sale's region, city or district is than an ordinary one of its kind."""
+    districts = checkpoint(staged.groupBy(*DISTRICT).agg(F.count("*").alias("sales")))
+    places, shortfalls = districts, [F.lit(0.0)]
+    for depth in range(1, len(DISTRICT) + 1):
+        keys, size = DISTRICT[:depth], F.col(f"size_{depth}")
+        sizes = districts.groupBy(*keys).agg(F.sum("sales").alias(f"size_{depth}"))
+        [(typical_log,)] = sizes.agg(F.sum(size * F.log(size)) / F.sum(size)).collect()
+        places = lookup_join(places, sizes, keys)
+        shortfalls.append(F.lit(typical_log) - F.log(size / ORDINARY_PLACE_SHARE))
+    surprise = F.greatest(*shortfalls).alias("place_surprise")
+    return Lookup(places.select(*DISTRICT, surprise), DISTRICT)
 
 
 def _price_surprise(scored: DataFrame) -> Column:

@@ -16,8 +16,8 @@ from deedlens.operators.joins import join_on
 from deedlens.operators.quantiles import array_median
 from deedlens.runtime import checkpoint
 
-# Each year further back counts this much as the one after it, which is nothing after 60 years.
-YEARLY_DECAY, HISTORY_YEARS = 0.5, 60
+# Each year further back counts this much as the one after it, but never so little as to vanish.
+YEARLY_DECAY, MIN_YEAR_WEIGHT = 0.5, 1e-18
 # Standard deviations, in logs, of a year around its city's trend and of trends across cities.
 YEAR_NOISE, TREND_SPREAD = 0.05, 0.15
 # A region's seasons count as much as the nation's once they rest on this many sales.
@@ -47,7 +47,7 @@ def forecast_city_sales(
     if latest_year is None:
         [(latest_year,)] = yearly.agg(F.max("year")).fillna(0).collect()
     targets = yearly.withColumn("target_year", F.explode(F.lit([latest_year, latest_year + 1])))
-    history = targets.where((F.col("target_year") - F.col("year")).between(1, HISTORY_YEARS))
+    history = targets.where(F.col("year") < F.col("target_year"))
 
     forecasts = _project_cities(history).where(
         (F.col("last_year") == F.col("target_year") - 1) & (F.col("last_sales") >= min_sales)
@@ -84,7 +84,8 @@ def _project_cities(history: DataFrame) -> DataFrame:
     years = history.join(_region_years(history), ["target_year", "region_en", "year"])
     x = F.col("year") - F.col("target_year")
     y = F.log(_sales_without_spike() / F.col("coverage"))
-    weight = F.pow(F.lit(YEARLY_DECAY), -x - 1) / (1 / F.col("sales") + YEAR_NOISE**2)
+    recency = F.greatest(F.pow(F.lit(YEARLY_DECAY), -x - 1), F.lit(MIN_YEAR_WEIGHT))
+    weight = recency / (1 / F.col("sales") + YEAR_NOISE**2)
 
     total = F.sum(weight)
     mean_x, mean_y = F.sum(weight * x) / total, F.sum(weight * y) / total

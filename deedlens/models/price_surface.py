@@ -8,6 +8,7 @@ limited by the memory of one machine.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,15 +20,16 @@ from deedlens.operators.joins import Lookup
 from deedlens.plans.marts.staging import log_unit_price
 from deedlens.runtime import checkpoint
 
-SIZE = ("classification_en", "size_band")
-# Size comes up twice because its first fit is blurred by where each kind of lot is sold.
-EFFECT_ORDER = (SIZE, CITY, SIZE, DISTRICT)
+CLASS = ("classification_en",)
+SIZE = (*CLASS, "size_band")
+# Class and size are fitted again because their first fit is blurred by where each is sold.
+EFFECT_ORDER = (SIZE, CITY, CLASS, SIZE, DISTRICT)
 
 SIZE_BANDS_PER_LOG_UNIT = 4
-# An effect is pulled toward zero as if it had this many more perfectly ordinary sales.
+# An effect of size or place is pulled toward zero as if it had this many more ordinary sales.
 PRIOR_SALES = 3
-# Unit prices over e^3.5 (33) times from their class's median are tokens or typing errors.
-MAX_LOG_DEVIATION = 3.5
+# A unit price this many times above or below its class's median counts as half a sale.
+DOUBTFUL_RATIO = 20.0
 
 
 def log_lot_size() -> Column:
@@ -54,19 +56,25 @@ class PriceSurface:
     effects: Sequence[Lookup]
 
     @classmethod
-    def fit(cls, staged: DataFrame) -> PriceSurface:
-        """Fit to staged sales. Without any, every expected level is null."""
+    def fit(cls, staged: DataFrame, doubtful_ratio: float = DOUBTFUL_RATIO) -> PriceSurface:
+        """Fit to all staged sales. Without any, every expected level is null.
+
+        Weights fall quickly beyond ``doubtful_ratio``. A token price or typing error thus hardly
+        counts, but a place where every sale is that far out still gets its own level.
+        """
         class_level = _class_level(_class_medians(staged))
         deviation = log_unit_price() - class_level
+        weight = 1 / (1 + (deviation / math.log(doubtful_ratio)) ** 4)
+        mean = F.sum(weight * deviation) / F.sum(weight)
         cells = checkpoint(
-            staged.where(F.abs(deviation) < MAX_LOG_DEVIATION)
-            .withColumns({"size_band": size_band(), "time": _time()})
+            staged.withColumns({"size_band": size_band(), "time": _time()})
             .groupBy(*SIZE, *DISTRICT, "time")
-            .agg(F.count("*").alias("sales"), F.avg(deviation).alias("rest"))
+            .agg(F.sum(weight).alias("sales"), mean.alias("rest"))
         )
         effects = []
         for keys in EFFECT_ORDER:
-            effect = F.sum(F.col("rest") * F.col("sales")) / (F.sum("sales") + PRIOR_SALES)
+            prior = 0 if keys == CLASS else PRIOR_SALES
+            effect = F.sum(F.col("rest") * F.col("sales")) / (F.sum("sales") + prior)
             fitted = Lookup(
                 cells.dropna(subset=keys).groupBy(*keys).agg(effect.alias("effect")), keys
             )

@@ -47,5 +47,5 @@ def city_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_deal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sale scored by how unusual its price, area, class and timing are for its place."""
+    """Every sale scored by how unusual its price, area, class, place and timing are together."""
     return anomalies.score_deals(staged_sales(spark, data_dir))

@@ -12,6 +12,7 @@ from deedlens.models.anomalies import score_deals
 from deedlens.models.forecast import forecast_city_sales
 from deedlens.models.price_index import mix_adjusted_index
 from deedlens.models.price_levels import city_price_levels
+from deedlens.models.price_surface import PriceSurface
 from deedlens.models.property_type import impute_property_types
 from deedlens.models.segments import segment_cities
 from deedlens.models.valuation import value_latest_year
@@ -234,6 +235,7 @@ def test_planted_oddities_get_the_top_scores_for_the_right_reason(spark):
         "class": sale("2020-01-06", **ordinary, property_classification=COMMERCIAL),
         "weekday": sale("2020-01-10", **ordinary),
         "period": sale("2015-01-05", **ordinary),
+        "place": sale("2020-01-06", area=500.0, price=2e5, region_en="Unknown", city="Nowhere"),
     }
     rows += [row | {"source_file": reason} for reason, row in planted.items()]
 
@@ -243,6 +245,19 @@ def test_planted_oddities_get_the_top_scores_for_the_right_reason(spark):
     assert set(values(top, "source_file", "main_reason")) == {(name, name) for name in planted}
 
 
+def test_an_ordinary_sale_has_no_reason_and_a_tiny_city_borrows_from_its_region(spark):
+    rows = [sale()] * 50 + [sale(city="Hamlet", property_classification=COMMERCIAL)]
+    scored = score_deals(staged(spark, rows))
+    assert values(scored, "city", "main_reason") == {("Aston", None): 50, ("Hamlet", "class"): 1}
+
+
+def test_a_place_that_really_is_far_cheaper_keeps_its_level(spark):
+    rows = staged(spark, [sale(price=1e6)] * 900 + [sale(city="Desert", price=1e4)] * 600)
+    levels = PriceSurface.fit(rows).with_expected_level(rows.where("city = 'Desert'"))
+    [level] = values(levels, "expected_level")
+    assert math.exp(level) == pytest.approx(100, rel=0.1)
+
+
 def test_every_awkward_sale_gets_one_finite_score(awkward):
     scores = values(score_deals(awkward), "unusual_score")
     assert scores.total() == awkward.count() and all(0 <= score < math.inf for score in scores)
