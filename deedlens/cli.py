@@ -7,27 +7,34 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deedlens.jobs.export import dashboard, export_published_marts
+from deedlens.jobs.check import ChecksFailed, check_published, failures_in, require_none
+from deedlens.jobs.compact import TARGET_FILE_BYTES, compact
+from deedlens.jobs.export import dashboard, dashboard_choices, export_published_marts, export_tables
 from deedlens.jobs.incremental import MartStore
 from deedlens.jobs.ingest import ingest
+from deedlens.jobs.publish import PublishedStore
 from deedlens.jobs.quarantine import quarantine
 from deedlens.jobs.refresh import refresh
 from deedlens.jobs.relabel import relabel_unknown_regions
 from deedlens.jobs.reload import SalesByFile
-from deedlens.jobs.transform import ChecksFailed, transform
+from deedlens.jobs.stores import register_store
+from deedlens.jobs.transform import transform
 from deedlens.jobs.upsert import CurrentSales
 from deedlens.named_queries import QUERIES
 from deedlens.operators.columns import conform
 from deedlens.plans.cleaning.records import clean_sales
 from deedlens.plans.cleaning.regions import RegionLookup
 from deedlens.plans.dashboard.selection import ARABIC, DEFAULT_TOP_N, ENGLISH, Selection
+from deedlens.plans.marts.definitions import GROWTH, MARTS
 from deedlens.plans.quality.files import audit_row_counts, layout_drift
+from deedlens.runtime import store
 from deedlens.schemas import CITY_NAMES
 from deedlens.session import build_session
-from deedlens.sources.catalog import quoted, register_table
+from deedlens.sources.catalog import quoted, refresh_table
 from deedlens.sources.extract_files import ExtractError, ExtractFiles, open_extracts
-from deedlens.sources.filesystem import StorageError
+from deedlens.sources.filesystem import StorageError, require_finished
 from deedlens.sources.lake import delivery_lake, sales_lake
 from deedlens.sources.layouts import EXTRACT_PATTERN
 from deedlens.sources.lookup_files import read_alias_file, read_city_name_file
@@ -46,12 +53,15 @@ OPTIONS = {
     "--pattern": {"default": EXTRACT_PATTERN, "help": "files to read (default: %(default)s)"},
     "--aliases": {"required": True, "help": "CSV file of region spellings"},
     "--lake": {"required": True, "help": "folder of the Parquet lake"},
-    "--from-lake": {"help": "register this lake as the table first, if no metastore keeps it"},
+    "--from-lake": {"help": "first register the sales in this lake or store as the table"},
+    "--from-store": {"help": "export the marts that append keeps here, not those of the schema"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "size of merged files"},
+    "--choices": {"action": "store_true", "help": "list the regions and years on offer instead"},
     "--table": {"default": "warehouse.deeds", "help": "sales table (default: %(default)s)"},
     "--schema": {"default": "market", "help": "schema of the models (default: %(default)s)"},
     "--exports": {"required": True, "help": "folder of the exported marts"},
     "--store": {"required": True, "help": "folder in which the command keeps its tables"},
-    "--delivery": {"required": True, "help": "name of the delivery; reuse it only for a repeat"},
+    "--delivery": {"required": True, "help": "name that sorts by time; reuse it only for a repeat"},
     "--progress": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": "keep watching at this interval, such as '5 minutes'"},
     "--city-names": {"help": "CSV file of Latin city names"},
@@ -76,12 +86,18 @@ def _regions(spark: SparkSession, args: argparse.Namespace) -> RegionLookup:
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report missing, unknown and reordered columns before a load."""
     every_file = open_extracts(spark, args.extracts, pattern="*")
-    return layout_drift(every_file.headers.select("file_name", "header_line"), args.pattern)
+    files = layout_drift(every_file.headers.select("file_name", "header_line"), args.pattern)
+    print(f"{files.where(~F.col('loadable')).count()} file(s) cannot be loaded.")
+    as_expected = F.concat("missing_columns", "unknown_headers") == ""
+    return files.orderBy(F.asc_nulls_last("loadable"), as_expected, "file_name")
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count each file's rows that a load would read, reject and keep."""
-    return audit_row_counts(open_extracts(spark, args.extracts, args.pattern))
+    files = store(audit_row_counts(open_extracts(spark, args.extracts, args.pattern)), "audit")
+    counts = [name for name in files.columns if name.startswith("rows_")]
+    files.agg(*(F.sum(name).alias(f"all_{name}") for name in counts)).show()
+    return files.orderBy(F.desc("rows_rejected"), F.desc("rows_undated"), "source_file")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,18 +105,35 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest(spark, args.extracts, args.aliases, args.lake, args.table, args.pattern)
 
 
-def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish and check the staging model and the marts."""
+def _source(spark: SparkSession, args: argparse.Namespace) -> str:
     if args.from_lake:
-        register_table(sales_lake(spark, args.from_lake), args.table)
+        register_store(spark, args.from_lake, args.table)
     elif not spark.catalog.tableExists(quoted(args.table)):
         raise SystemExit(f"There is no table {args.table}; run ingest or give --from-lake.")
-    transform(spark, args.table, args.schema, read_alias_file(spark, args.aliases)).require_passed()
+    return args.table
+
+
+def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish and check the staging model and the marts."""
+    aliases = read_alias_file(spark, args.aliases)
+    transform(spark, _source(spark, args), args.schema, aliases).require_passed()
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Test the published models and compare the marts with the table, changing nothing."""
+    checks = check_published(spark, _source(spark, args), args.schema)
+    checks.orderBy("passed", "table_name").show(truncate=False)
+    require_none(failures_in(checks))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the published marts as CSV."""
-    export_published_marts(spark, args.schema, args.exports)
+    if not args.from_store:
+        export_published_marts(spark, args.schema, args.exports)
+        return
+    require_finished(spark, f"{args.from_store}/{GROWTH.name}")
+    marts = MartStore(spark, args.from_store)
+    export_tables(spark, {mart.name: marts.read(mart) for mart in MARTS}, args.exports)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,7 +151,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Compute every dashboard figure from the exports."""
+    """Compute every dashboard figure from the exports, or list what can be chosen."""
+    if args.choices:
+        choices = dashboard_choices(spark, args.exports, [args.lang])
+        return choices.orderBy("filter_name", "list_position")
     if args.city_names:
         city_names = read_city_name_file(spark, args.city_names)
     else:
@@ -133,6 +169,13 @@ def _relabel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return relabel_unknown_regions(sales_lake(spark, args.lake), _regions(spark, args), args.table)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files of the lake's quarters."""
+    files = compact(sales_lake(spark, args.lake), args.file_bytes)
+    refresh_table(spark, args.table)
+    return files.orderBy("year_quarter")
+
+
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the records that a load rejects, and count them by reason."""
     records = _extracts(spark, args).records(numbered=True)
@@ -145,6 +188,16 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
     table.reload(extracts.records(), _regions(spark, args), extracts.file_names())
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Reload a delivery, rebuild, check and export the marts, and list the restated figures."""
+    extracts, regions = _extracts(spark, args), _regions(spark, args)
+    publication = PublishedStore(spark, args.store).publish(
+        extracts.records(), regions, args.delivery, args.exports, extracts.file_names()
+    )
+    require_none(publication.failures)
+    return publication.changes
+
+
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a delivery to a table with the current version of every sale."""
     records = _extracts(spark, args).records(numbered=True)
@@ -152,7 +205,7 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append a delivery to stored sales and refresh the marts' touched periods."""
+    """Append a delivery to stored sales and refresh the marts' touched groups."""
     sales = clean_sales(_extracts(spark, args).records(), _regions(spark, args))
     quarters = MartStore(spark, args.store).add_delivery(sales, args.delivery)
     log.info("Refreshed %d quarter(s) in %s", len(quarters), args.store)
@@ -176,12 +229,18 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "audit": (_audit, "--extracts --pattern --output"),
     "ingest": (_ingest, "--extracts --pattern --aliases --lake --table"),
     "transform": (_transform, "--table --from-lake --aliases --schema"),
-    "export": (_export, "--schema --exports"),
+    "check": (_check, "--table --from-lake --schema"),
+    "export": (_export, "--schema --from-store --exports"),
     "refresh": (_refresh, "--extracts --pattern --aliases --lake --table --schema --exports"),
-    "dashboard": (_dashboard, "--exports --city-names --lang --regions --years --top --output"),
+    "dashboard": (
+        _dashboard,
+        "--exports --choices --city-names --lang --regions --years --top --output",
+    ),
     "relabel": (_relabel, "--lake --table --aliases --output"),
+    "compact": (_compact, "--lake --table --file-bytes --output"),
     "quarantine": (_quarantine, "--extracts --pattern --store --output"),
     "reload": (_reload, "--extracts --pattern --aliases --store"),
+    "publish": (_publish, "--extracts --pattern --aliases --store --delivery --exports --output"),
     "upsert": (_upsert, "--extracts --pattern --aliases --store --delivery"),
     "append": (_append, "--extracts --pattern --aliases --store --delivery"),
     "watch": (_watch, "--extracts --pattern --aliases --lake --progress --every"),
@@ -215,4 +274,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.write.parquet(args.output)
     elif result is not None:
         result.show(PREVIEW_ROWS, truncate=False)
+        if (rows := result.count()) > PREVIEW_ROWS:
+            print(f"There are {rows} rows; --output stores all of them.")
     return 0

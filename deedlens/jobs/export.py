@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 
 from deedlens.operators.columns import stack
 from deedlens.operators.ranking import ascending, number_rows
-from deedlens.plans.dashboard.selection import Selection
+from deedlens.plans.dashboard.selection import Selection, labelled_choices
 from deedlens.plans.dashboard.tiles import dashboard_figures
-from deedlens.plans.marts.definitions import DEAL_SIZE, GROWTH, MARTS, SEASONAL, Mart
-from deedlens.runtime import checkpoint, run_concurrently
+from deedlens.plans.marts.definitions import (
+    DEAL_SIZE,
+    GROWTH,
+    GROWTH_AS_FIGURES,
+    MARTS,
+    SEASONAL,
+    Mart,
+)
+from deedlens.plans.marts.together import build_together
+from deedlens.runtime import run_concurrently
 from deedlens.sources.catalog import open_published_table
 from deedlens.sources.csv_exports import read_export, with_file_position, write_export
 
@@ -28,24 +36,28 @@ LINE_COLUMNS = (
     "total_value",
     "median_price",
 )
-_GROWTH_AS_LINE = {
-    "latest_year": "year",
-    "latest_transactions": "transaction_count",
-    "latest_value": "total_value",
-    "latest_median_price": "median_price",
-}
+_GROWTH_AS_LINE = {"latest_year": "year", **GROWTH_AS_FIGURES}
+
+
+def export_tables(spark: SparkSession, marts: Mapping[str, DataFrame], export_dir: str) -> None:
+    """Replace the exports of the marts that are given by name."""
+
+    def export(mart: Mart) -> None:
+        table = marts[mart.name].select(mart.schema.names)
+        write_export(table, f"{export_dir}/{mart.name}", mart.order)
+
+    run_concurrently(spark, [partial(export, mart) for mart in MARTS if mart.name in marts])
 
 
 def export_published_marts(spark: SparkSession, schema: str, export_dir: str) -> None:
     """Replace the three exports by the marts published in ``schema``."""
-    _export_each(
-        spark, lambda mart: open_published_table(spark, f"{schema}.{mart.name}"), export_dir
-    )
+    marts = {mart.name: open_published_table(spark, f"{schema}.{mart.name}") for mart in MARTS}
+    export_tables(spark, marts, export_dir)
 
 
 def export_marts(staged: DataFrame, export_dir: str) -> None:
     """Replace the three exports by marts built straight from staged sales."""
-    _export_each(staged.sparkSession, lambda mart: checkpoint(mart.build(staged)), export_dir)
+    export_tables(staged.sparkSession, build_together(staged).marts, export_dir)
 
 
 def read_exported_mart(spark: SparkSession, export_dir: str, mart: Mart) -> DataFrame:
@@ -79,9 +91,7 @@ def dashboard(
     return dashboard_figures(*marts, city_names, selection or Selection())
 
 
-def _export_each(spark: SparkSession, rows: Callable[[Mart], DataFrame], export_dir: str) -> None:
-    def export(mart: Mart) -> None:
-        table = rows(mart).select(mart.schema.names)
-        write_export(table, f"{export_dir}/{mart.name}", mart.order)
-
-    run_concurrently(spark, [partial(export, mart) for mart in MARTS])
+def dashboard_choices(spark: SparkSession, export_dir: str, languages: Sequence[str]) -> DataFrame:
+    """The regions and years that the dashboard offers in each language, from the exports alone."""
+    seasonal = with_file_position(read_exported_mart(spark, export_dir, SEASONAL))
+    return labelled_choices(seasonal, "file_position", languages)

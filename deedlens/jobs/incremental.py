@@ -1,26 +1,24 @@
-"""Keep stored marts current by recomputing only the periods that a delivery touches.
+"""Keep stored marts current by recomputing only the groups that a delivery touches.
 
-Exact medians cannot be merged, so the sales are kept, and a touched period is rebuilt from all of
-its sales. No mart is derived from its own earlier rows, which makes every step safe to repeat.
+Exact medians cannot be merged, so the sales are kept, and a touched group is rebuilt from all of
+its sales. No figure is derived from its own earlier value, which makes every step safe to repeat.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from deedlens.operators.joins import lookup_join
 from deedlens.plans.marts.definitions import GROWTH, MARTS, Mart
 from deedlens.plans.marts.growth import rank_cities, yearly_stats
-from deedlens.plans.marts.staging import stage_sales
-from deedlens.runtime import run_concurrently
+from deedlens.plans.marts.staging import MART_KEYS, stage_sales
+from deedlens.runtime import checkpoint, run_concurrently
 from deedlens.schemas import YEARLY_CITY_STATS
-from deedlens.sources.lake import append_delivery, delivered_quarters, delivery_lake
-from deedlens.sources.parquet_table import ParquetTable, in_partitions
-
-Quarters = Sequence[Mapping[str, int | None]]
+from deedlens.sources.lake import append_delivery, delivery_lake, read_delivery
+from deedlens.sources.parquet_table import ParquetTable, Partitions, in_partitions
 
 
 class MartStore:
@@ -36,18 +34,18 @@ class MartStore:
         """A stored mart."""
         return self._table(mart).read()
 
-    def add_delivery(self, sales: DataFrame, delivery: str) -> Quarters:
-        """Store cleaned sales under a name, refresh the marts and return the touched quarters."""
-        append_delivery(self.sales, sales, delivery)
-        stored = self.sales.read()
-        quarters = delivered_quarters(stored, delivery)
-        steps = [
-            partial(self._refresh_growth, stored, quarters)
-            if mart is GROWTH
-            else partial(self._refresh_quarters, mart, stored, quarters)
-            for mart in self._marts
-        ]
+    def add_delivery(self, sales: DataFrame, delivery: str) -> Partitions:
+        """Store cleaned sales under a name, refresh the marts and return the touched quarters.
+
+        A repeat may have taken sales out of any group of its quarters, so it rebuilds those whole.
+        """
+        is_repeat = append_delivery(self.sales, sales, delivery)
+        arrived = read_delivery(self.sales, delivery).dropna(subset="year")
+        quarters = _distinct(arrived, ["year", "quarter"])
         if quarters:
+            touched = stage_sales(arrived).select(*MART_KEYS).distinct()
+            groups = None if is_repeat else checkpoint(touched)
+            steps = [partial(self._refresh, mart, quarters, groups) for mart in self._marts]
             run_concurrently(self._spark, steps)
         return quarters
 
@@ -55,14 +53,35 @@ class MartStore:
         partition_by = [] if mart is GROWTH else ["year", "quarter"]
         return ParquetTable(self._spark, f"{self._folder}/{mart.name}", mart.schema, partition_by)
 
-    def _refresh_quarters(self, mart: Mart, sales: DataFrame, quarters: Quarters) -> None:
-        touched = stage_sales(sales.where(in_partitions(quarters)))
-        self._table(mart).overwrite_partitions(mart.build(touched))
-
-    def _refresh_growth(self, sales: DataFrame, quarters: Quarters) -> None:
-        """Rebuild the touched years of the cities' yearly figures, and rank all cities anew."""
+    def _refresh(self, mart: Mart, quarters: Partitions, groups: DataFrame | None) -> None:
+        """The growth mart is ranked anew from yearly figures that are kept like the other marts."""
+        if mart is not GROWTH:
+            self._rebuild(self._table(mart), mart.build, mart.key, quarters, groups)
+            return
         path = f"{self._folder}/yearly_city_stats"
         yearly = ParquetTable(self._spark, path, YEARLY_CITY_STATS, ["year"])
-        touched = sales.where(F.col("year").isin([quarter["year"] for quarter in quarters]))
-        yearly.overwrite_partitions(yearly_stats(stage_sales(touched)))
+        years = [{"year": quarter["year"]} for quarter in quarters]
+        self._rebuild(yearly, yearly_stats, [*GROWTH.key, "year"], years, groups)
         self._table(GROWTH).overwrite(rank_cities(yearly.read()))
+
+    def _rebuild(
+        self,
+        table: ParquetTable,
+        build: Callable[[DataFrame], DataFrame],
+        key: Sequence[str],
+        periods: Partitions,
+        groups: DataFrame | None,
+    ) -> None:
+        """Only the periods' folders are listed, and only the groups' regions are read from them."""
+        staged = stage_sales(self.sales.read_partitions(periods))
+        if groups is None:
+            table.recover()
+            table.overwrite_partitions(build(staged))
+            return
+        nearby = staged.where(in_partitions(_distinct(groups, ["region_en"])))
+        touched = lookup_join(nearby, groups.select(*key).distinct(), key, "left_semi")
+        table.upsert(build(touched), key)
+
+
+def _distinct(rows: DataFrame, columns: Sequence[str]) -> Partitions:
+    return [row.asDict() for row in rows.select(*columns).distinct().collect()]

@@ -14,7 +14,7 @@ from deedlens.plans.quality.profiles import profile_sales
 from deedlens.schemas import SALES
 from deedlens.sources.catalog import register_table
 from deedlens.sources.extract_files import open_extracts
-from deedlens.sources.lake import sales_lake
+from deedlens.sources.lake import replace_lake, sales_lake
 from deedlens.sources.layouts import EXTRACT_PATTERN
 from deedlens.sources.lookup_files import read_alias_file
 
@@ -48,7 +48,8 @@ def ingest(
     """Replace the lake by the cleaned sales of all matching files, and publish it as ``table``.
 
     All headers are validated before anything is written. The table points at the lake's files, so
-    the sales are stored once.
+    they are not copied, and it is moved to the new load only when that is complete. A load that
+    fails therefore leaves the earlier table whole.
     """
     extracts = open_extracts(spark, extract_dir, pattern)
     extracts.require_loadable()
@@ -56,11 +57,9 @@ def ingest(
     parsed = parse_records(extracts.records(), regions).select(SALES.names)
 
     # Records are counted in the stage that writes them, where a repeated task counts only once.
-    lake, counts = sales_lake(spark, lake_dir), Observation()
-    counted = lake.cluster(parsed).observe(
-        counts, *(count.alias(name) for name, count in record_counts().items())
-    )
-    lake.overwrite(counted.where(is_sale()), clustered=True)
+    clustered, counts = sales_lake(spark, lake_dir).cluster(parsed), Observation()
+    counted = clustered.observe(counts, *(n.alias(name) for name, n in record_counts().items()))
+    lake = replace_lake(lake_dir, counted.where(is_sale()))
 
     [profile] = profile_sales(register_table(lake, table)).collect()
     report = IngestReport(extracts.file_count, **counts.get, **profile.asDict())

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlens.jobs import export, relabel
+from deedlens.jobs.check import data_dictionary
 from deedlens.jobs.incremental import MartStore
+from deedlens.jobs.publish import PublishedStore
 from deedlens.jobs.quarantine import quarantine
 from deedlens.jobs.reload import SalesByFile
 from deedlens.jobs.transform import transform
 from deedlens.jobs.upsert import CurrentSales
 from deedlens.plans.cleaning.inputs import read_records, read_regions
 from deedlens.plans.cleaning.records import clean_sales
-from deedlens.plans.marts.definitions import SEASONAL
+from deedlens.plans.dashboard.selection import ARABIC, ENGLISH
+from deedlens.plans.marts.definitions import MODEL_CHECKS, SEASONAL
 from deedlens.plans.marts.queries import staged_sales
 from deedlens.runtime import new_work_folder
 from deedlens.schemas import SALES
@@ -23,15 +26,24 @@ from deedlens.sources.layouts import ALTERNATE, STANDARD
 from deedlens.sources.parquet_table import ParquetTable, in_partitions
 from deedlens.sources.tables import read_table, table_path
 
+SOURCE = "warehouse_deeds"
 
-def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the models in a new schema; returns each one's rows and checks."""
-    schema = new_work_schema(spark, "marts")
-    source = f"{schema}.warehouse_deeds"
-    register_table(ParquetTable(spark, table_path(data_dir, "warehouse_deeds"), SALES), source)
+
+def build_marts(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+    """Publish the models, by default in a new schema; returns each one's rows and checks."""
+    schema = schema or new_work_schema(spark, "marts")
+    source = f"{schema}.{SOURCE}"
+    register_table(ParquetTable(spark, table_path(data_dir, SOURCE), SALES), source)
     return transform(spark, source, schema, read_table(spark, data_dir, "region_aliases")).models
 
 
+def describe_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the source and its models; returns their data dictionary from the catalog."""
+    schema = new_work_schema(spark, "marts")
+    build_marts(spark, data_dir, schema)
+    return data_dictionary(spark, {name: f"{schema}.{name}" for name in (SOURCE, *MODEL_CHECKS)})
+
+
 def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the three marts as CSV; returns the lines as read back."""
     folder = new_work_folder(spark, "exports")
@@ -46,6 +58,14 @@ def dashboard_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.dashboard(spark, folder, read_table(spark, data_dir, "city_names"))
 
 
+def choices_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the seasonal mart; returns the dashboard's choices in both languages from the file."""
+    folder = new_work_folder(spark, "exports")
+    seasonal = SEASONAL.build(staged_sales(spark, data_dir))
+    export.export_tables(spark, {SEASONAL.name: seasonal}, folder)
+    return export.dashboard_choices(spark, folder, [ENGLISH, ARABIC])
+
+
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that reach no mart; returns the reason and raw texts of each."""
     kept = quarantine(read_records(spark, data_dir), new_work_folder(spark, "quarantine"))
@@ -65,18 +85,26 @@ def lake_period_scan(
 ) -> DataFrame:
     """Store the warehouse table as a lake by quarter; returns the sales of a range of quarters."""
     lake = sales_lake(spark, new_work_folder(spark, "lake"))
-    lake.overwrite(read_table(spark, data_dir, "warehouse_deeds"))
+    lake.overwrite(read_table(spark, data_dir, SOURCE))
     return read_quarters(lake, first_quarter, last_quarter)
 
 
 def reload_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the extracts into a copy of the warehouse table, file by file; returns the table."""
     table = SalesByFile(spark, new_work_folder(spark, "sales_by_file"))
-    table.load(read_table(spark, data_dir, "warehouse_deeds"))
+    table.load(read_table(spark, data_dir, SOURCE))
     table.reload(read_records(spark, data_dir), read_regions(spark, data_dir))
     return table.read()
 
 
+def publish_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the extracts through stored sales and marts to exports; returns the changed figures."""
+    store = PublishedStore(spark, new_work_folder(spark, "published"))
+    store.load(read_table(spark, data_dir, SOURCE))
+    records, regions = read_records(spark, data_dir), read_regions(spark, data_dir)
+    return store.publish(records, regions, "extracts", new_work_folder(spark, "exports")).changes
+
+
 def upsert_by_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each extract table as a delivery; returns the current version of every sale."""
     table = CurrentSales(spark, new_work_folder(spark, "current_sales"))
@@ -89,7 +117,7 @@ def upsert_by_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the alternate extracts to stored marts; returns the seasonal mart, marked where new."""
     store = MartStore(spark, new_work_folder(spark, "mart_store"))
-    store.add_delivery(read_table(spark, data_dir, "warehouse_deeds"), "warehouse")
+    store.add_delivery(read_table(spark, data_dir, SOURCE), "warehouse")
     sales = clean_sales(read_records(spark, data_dir, ALTERNATE), read_regions(spark, data_dir))
     quarters = store.add_delivery(sales, ALTERNATE)
     return store.read(SEASONAL).withColumn("refreshed", in_partitions(quarters))
@@ -97,6 +125,6 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relabel_unknown_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the unknown regions in a copy of the warehouse table; returns counts per region."""
-    sales = read_table(spark, data_dir, "warehouse_deeds")
+    sales = read_table(spark, data_dir, SOURCE)
     table = relabel.store_by_region_status(spark, sales, new_work_folder(spark, "sales"))
     return relabel.relabel_unknown_regions(table, read_regions(spark, data_dir))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from deedlens.operators.columns import stack
-from deedlens.operators.joins import Lookup
 from deedlens.plans.cleaning.records import clean_sales
 from deedlens.plans.cleaning.regions import RegionLookup
+from deedlens.runtime import checkpoint
 from deedlens.schemas import SALES, TEXT, schema_of
 from deedlens.sources.parquet_table import ParquetTable
 
@@ -36,15 +36,15 @@ class SalesByFile:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = schema_of(SALES, is_sale=BooleanType(), file_key=TEXT)
-        self._table = ParquetTable(spark, folder, schema, ["file_key"])
+        self.table = ParquetTable(spark, folder, schema, ["file_key"])
 
     def read(self) -> DataFrame:
         """All stored sales."""
-        return self._table.read().where("is_sale").select(SALES.names)
+        return self.table.read().where("is_sale").select(SALES.names)
 
     def load(self, sales: DataFrame) -> None:
         """Replace the whole table by sales that are already cleaned."""
-        self._table.overwrite(_as_stored(sales))
+        self.table.overwrite(_as_stored(sales))
 
     def reload(
         self, records: DataFrame, regions: RegionLookup, file_names: DataFrame | None = None
@@ -55,17 +55,18 @@ class SalesByFile:
         its records are rejected. Give ``file_names`` if a file may have no records at all.
         """
         delivered = records if file_names is None else file_names
-        files = Lookup(delivered.select("source_file").distinct().select(_file_key()), ["file_key"])
-        removed = files.join(self._table.read().where("is_sale"), "left_semi").count()
+        files = checkpoint(delivered.select("source_file").distinct().select(_file_key()))
+        replaced = self.table.read_partitions([file.asDict() for file in files.collect()])
+        removed = replaced.where("is_sale").count()
 
-        markers = files.table.withColumn("is_sale", F.lit(False))
-        rows = self._table.cluster(stack([_as_stored(clean_sales(records, regions)), markers]))
+        markers = files.withColumn("is_sale", F.lit(False))
+        rows = self.table.cluster(stack([_as_stored(clean_sales(records, regions)), markers]))
         written = Observation()
-        self._table.overwrite_partitions(
+        self.table.overwrite_partitions(
             rows.observe(written, F.count_if("is_sale").alias("sales")), clustered=True
         )
         report = ReloadReport(removed, written.get["sales"])
-        log.info("Reloaded %s: %s", self._table.path, report)
+        log.info("Reloaded %s: %s", self.table.path, report)
         return report
 
 

@@ -9,21 +9,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedlens.jobs.check import failures_in, require_none
 from deedlens.plans.marts.definitions import MARTS, STAGING, Mart, check_models
 from deedlens.plans.marts.staging import staging_view_query
+from deedlens.plans.marts.together import build_together
 from deedlens.runtime import checkpoint, run_concurrently
-from deedlens.schemas import REGION_ALIASES
-from deedlens.sources.catalog import ensure_schema, publish_table, publish_view, quoted
+from deedlens.schemas import ALIAS_FILE
+from deedlens.sources.catalog import (
+    ensure_schema,
+    publish_table,
+    publish_view,
+    quoted,
+    require_finished_table,
+)
 
 log = logging.getLogger(__name__)
 
 ALIAS_TABLE = "region_aliases"
 
 
-class ChecksFailed(RuntimeError):
-    """The published models did not pass their data checks."""
-
-
 @dataclass(frozen=True)
 class TransformReport:
     """``models`` has a row per published model, and ``failures`` a line per failed check."""
@@ -32,15 +36,14 @@ class TransformReport:
     failures: tuple[str, ...]
 
     def require_passed(self) -> None:
-        """Raise :class:`ChecksFailed` if any check failed."""
-        if self.failures:
-            raise ChecksFailed("; ".join(self.failures))
+        """Raise ``ChecksFailed`` if any check failed."""
+        require_none(self.failures)
 
 
 def publish_aliases(aliases: DataFrame, schema: str) -> DataFrame:
-    """Replace the schema's alias table by every line of ``aliases``, and return the table."""
+    """Replace the schema's alias table by the three texts of every line, and return it."""
     ensure_schema(aliases.sparkSession, schema)
-    return publish_table(aliases.to(REGION_ALIASES), f"{schema}.{ALIAS_TABLE}")
+    return publish_table(aliases.to(ALIAS_FILE), f"{schema}.{ALIAS_TABLE}")
 
 
 def transform(
@@ -48,21 +51,20 @@ def transform(
 ) -> TransformReport:
     """Replace all models in ``schema`` from ``source_table``, then run the data checks.
 
-    Staging is a view, so the sales are not copied. A failed check is reported and leaves the
-    models in place for inspection.
+    Staging is a view, so the sales are not copied, and the marts and checks share their scans. An
+    unfinished source is refused. A failed check is reported and leaves the models for inspection.
     """
+    require_finished_table(spark, source_table)
     alias_table = publish_aliases(aliases, schema)
     staged = publish_view(spark, staging_view_query(quoted(source_table)), f"{schema}.{STAGING}")
+    built = build_together(staged)
 
     def publish(mart: Mart) -> tuple[str, DataFrame]:
-        return mart.name, publish_table(mart.build(staged), f"{schema}.{mart.name}")
+        return mart.name, publish_table(built.marts[mart.name], f"{schema}.{mart.name}")
 
     marts = dict(run_concurrently(spark, [partial(publish, mart) for mart in MARTS]))
-    checks = checkpoint(check_models({STAGING: staged, **marts}))
-    failures = tuple(
-        "{table_name}.{column_name} fails {check_name} in {failing_rows} row(s)".format_map(check)
-        for check in checks.where(~F.col("passed")).collect()
-    )
+    checks = checkpoint(check_models(built.totals, marts))
+    failures = failures_in(checks)
     for failure in failures:
         log.error("Check failed in %s: %s", schema, failure)
     return TransformReport(_summarize_models(checks, alias_table), failures)

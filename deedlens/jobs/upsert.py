@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedlens.functions.text import strip_to_null
-from deedlens.operators.columns import stack
+from deedlens.operators.joins import Lookup
 from deedlens.plans.cleaning.records import clean_sales
 from deedlens.plans.cleaning.regions import RegionLookup
 from deedlens.runtime import run_concurrently
@@ -17,26 +17,27 @@ from deedlens.sources.parquet_table import ParquetTable
 BUCKETS = 4096
 SERIAL_DIGITS = 5
 
+_PRECEDENCE = ("source_file", "layout", "row_id", "delivery")
+
 
 class CurrentSales:
     """One row per registry reference, and a side table for the sales that have none.
 
     The current version is the one from the greatest file name, then standard over alternate
-    layout, then the greatest ``row_id``. That order is stored with the row, so deliveries may come
-    in any order and may be repeated. A line that is sent again in place replaces itself.
+    layout, then the greatest ``row_id``, then the greatest delivery name. That order is stored with
+    the row, so deliveries may come in any order and may be repeated. Name deliveries so that they
+    sort by time: a line that is corrected in place then replaces itself, and stays corrected.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        version = schema_of(SALES, layout=TEXT, row_id=LONG)
+        version = schema_of(SALES, layout=TEXT, row_id=LONG, delivery=TEXT)
         current = schema_of(version, transaction_ref=TEXT, bucket=INT)
-        self._current = ParquetTable(spark, f"{folder}/current", current, ["bucket"])
-        self._unreferenced = ParquetTable(
-            spark, f"{folder}/unreferenced", schema_of(version, delivery=TEXT), ["delivery"]
-        )
+        self.table = ParquetTable(spark, f"{folder}/current", current, ["bucket"])
+        self._unreferenced = ParquetTable(spark, f"{folder}/unreferenced", version, ["delivery"])
 
     def read(self) -> DataFrame:
         """Each reference with the columns of its current version."""
-        return self._current.read().select("transaction_ref", *SALES.names)
+        return self.table.read().select("transaction_ref", *SALES.names)
 
     def read_unreferenced(self) -> DataFrame:
         """The sales that were set aside, with the name of their delivery."""
@@ -49,7 +50,7 @@ class CurrentSales:
         run_concurrently(
             records.sparkSession,
             [
-                lambda: self._merge(records.where(reference.isNotNull()), regions),
+                lambda: self._merge(records.where(reference.isNotNull()), regions, delivery),
                 lambda: self._set_aside(records.where(reference.isNull()), regions, delivery),
             ],
         )
@@ -59,23 +60,27 @@ class CurrentSales:
         sales = clean_sales(records, regions, "layout", "row_id", named)
         self._unreferenced.overwrite_partitions(sales)
 
-    def _merge(self, records: DataFrame, regions: RegionLookup) -> None:
-        self._current.recover()
-        records = records.withColumn("bucket", _bucket(F.col("transaction_ref")))
-        [(touched,)] = records.agg(F.collect_set("bucket")).collect()
-        stored = self._current.read().where(F.col("bucket").isin(touched))
-        arrived = clean_sales(records, regions, "layout", "row_id", "transaction_ref", "bucket")
-
+    def _merge(self, records: DataFrame, regions: RegionLookup, delivery: str) -> None:
+        """Compare versions on the stored keys alone, and rewrite only where a winner changes."""
+        keys, named = ["transaction_ref"], F.lit(delivery).alias("delivery")
+        sales = clean_sales(records, regions, "layout", "row_id", *keys, named)
         # Spark keeps only each task's best row per reference before the shuffle.
-        newest_first = Window.partitionBy("transaction_ref").orderBy(
-            F.desc("source_file"), F.desc("layout"), F.desc("row_id"), F.desc("just_arrived")
-        )
-        versions = stack([stored, arrived.withColumn("just_arrived", F.lit(True))])
-        aged = versions.withColumn("age", F.row_number().over(newest_first))
-        self._current.rewrite_partitions(aged.where(F.col("age") == 1))
+        age = F.row_number().over(Window.partitionBy(keys).orderBy(*map(F.desc, _PRECEDENCE)))
+        newest = sales.withColumn("age", age).where(F.col("age") == 1)
+        arrived = Lookup(newest.withColumn("bucket", _bucket(F.col("transaction_ref"))), keys)
+
+        self.table.recover()
+        touched = [row.asDict() for row in arrived.table.select("bucket").distinct().collect()]
+        version, rival = F.struct(*_PRECEDENCE), F.col("rival")
+        stored = self.table.read_partitions(touched).select(*keys, version.alias("rival"))
+        contest = arrived.table.join(arrived.join(stored, "left_semi"), keys, "left")
+        self.table.upsert(contest.where(rival.isNull() | (version > rival)), keys)
 
 
 def _bucket(reference: Column) -> Column:
-    """References are issued in sequence. Neighbours share a bucket, so a delivery touches few."""
-    series = F.left(reference, F.length(reference) - SERIAL_DIGITS)
+    """References are issued in sequence. Neighbours share a bucket, so a delivery touches few.
+
+    Only final digits are ignored, so no series can outgrow the numbers that they can spell.
+    """
+    series = F.regexp_replace(reference, f"[0-9]{{1,{SERIAL_DIGITS}}}$", "")
     return F.pmod(F.xxhash64(series), BUCKETS).cast("int")

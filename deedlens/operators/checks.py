@@ -37,14 +37,18 @@ class AcceptedValues:
 Check = NotNull | AcceptedValues
 
 
-def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Apply all checks in one scan and return a row for each. An empty table passes."""
+def run_checks(table: DataFrame, checks: Sequence[Check], weight: str | None = None) -> DataFrame:
+    """Apply all checks in one scan and return a row for each. An empty table passes.
+
+    If a column ``weight`` is named, each row stands for that many.
+    """
+    rows = F.col(weight) if weight else F.lit(1)
     findings = [
         F.struct(
             F.lit(check.column).alias("column_name"),
             F.lit(check.name).alias("check_name"),
-            F.count("*").alias("rows_checked"),
-            F.count_if(check.fails()).alias("failing_rows"),
+            F.zeroifnull(F.sum(rows)).alias("rows_checked"),
+            F.zeroifnull(F.sum(F.when(check.fails(), rows))).alias("failing_rows"),
         )
         for check in checks
     ]

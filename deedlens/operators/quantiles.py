@@ -66,19 +66,22 @@ def summarize(
     keys: Sequence[str],
     measures: Mapping[str, Column | OrderStatistic],
     largest_group: int | None = None,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Group by ``keys`` and compute ordinary aggregates and exact order statistics together.
 
     Null is a group value. ``rows`` is read more than once, partly during this call, so it must be
     deterministic. A caller that already knows an upper bound on the size of the groups can pass
-    it as ``largest_group`` to save the counting pass.
+    it as ``largest_group`` to save the counting pass. So does an ``outline``, if all measures are
+    order statistics of columns without nulls: a roll-up of the rows that has the keys, a
+    ``row_count``, and each column's ``min_<column>`` and ``max_<column>``.
     """
     summary = _Summary(rows, keys, measures)
     if not summary.statistics:
         return rows.groupBy(*keys).agg(*summary.totals.values())
     if largest_group is not None and largest_group <= summary.limit:
         return summary.by_sorting()
-    large_groups = summary.find_large_groups()
+    large_groups = summary.find_large_groups(outline)
     return summary.by_sorting() if large_groups.isEmpty() else summary.by_searching(large_groups)
 
 
@@ -101,20 +104,22 @@ class _Summary:
         self.columns = sorted({statistic.column for statistic in self.statistics.values()})
         self.values = [F.col(column).cast("double") for column in self.columns]
 
-    def find_large_groups(self) -> DataFrame:
+    def find_large_groups(self, outline: DataFrame | None) -> DataFrame:
         """The groups above the limit, with their totals and each column's whole range."""
-        extents = [
-            F.struct(
+        size = F.count("*") if outline is None else F.sum("row_count")
+
+        def extent(index: int, name: str) -> Column:
+            low, high = (name, name) if outline is None else (f"min_{name}", f"max_{name}")
+            return F.struct(
                 F.lit(index).alias("_column"),
-                F.count(value).alias("_count"),
-                F.min(value).alias("_low"),
-                F.max(value).alias("_high"),
+                (F.count(name) if outline is None else size).alias("_count"),
+                F.min(low).cast("double").alias("_low"),
+                F.max(high).cast("double").alias("_high"),
             )
-            for index, value in enumerate(self.values)
-        ]
-        groups = self.rows.groupBy(*self.keys).agg(
-            F.struct(F.count("*").alias("_rows"), *self.totals.values()).alias("_totals"),
-            F.array(*extents).alias("_extents"),
+
+        groups = (self.rows if outline is None else outline).groupBy(*self.keys).agg(
+            F.struct(size.alias("_rows"), *self.totals.values()).alias("_totals"),
+            F.array(*(extent(*column) for column in enumerate(self.columns))).alias("_extents"),
         )
         large = groups.where(F.col("_totals._rows") > self.limit)
         return checkpoint(large.withColumn("_group", F.monotonically_increasing_id()))

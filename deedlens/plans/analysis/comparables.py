@@ -2,38 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from deedlens.functions.dates import month_index
 from deedlens.functions.text import has_text, strip_text
 from deedlens.keys import LOCAL_MARKET, PARCEL
+from deedlens.operators.columns import sort_hash
 from deedlens.operators.joins import lookup_join
-from deedlens.operators.quantiles import median, summarize
+from deedlens.operators.pooled_medians import PooledMedians
+from deedlens.operators.quantiles import array_median
+from deedlens.settings import max_group_rows
 
 
 def comparable_values(staged: DataFrame, months: int = 3, min_comparables: int = 3) -> DataFrame:
     """Value each sale at the median unit price of its district and class in the months before.
 
-    Sales are never paired. Each one is counted into the months that it is a comparable for, one
-    median is taken per market and month, and the sales of that month look it up.
+    Sales are never paired or copied. They are reduced per market and month, to a list if all lists
+    fit into a task and otherwise to a histogram, and only that is spread over the following months.
     """
     keys = [*LOCAL_MARKET, "month"]
     sales = staged.withColumn("month", month_index(F.col("date_gregorian")))
-    # A sale also enters its own month, without a price, to mark that month's median as needed.
-    ahead = F.col("ahead")
-    evidence = (
-        sales.where(has_text("city", "district") & F.col("month").isNotNull())
-        .withColumn("ahead", F.explode(F.lit(list(range(months + 1)))))
-        .withColumn("month", F.col("month") + ahead)
-        .withColumn("comparable", F.when(ahead > 0, F.col("price_per_m2")))
-    )
-    measures = {
-        "needed": F.min(ahead) == 0,
-        "comparable_count": F.count("comparable"),
-        "going_rate": median("comparable"),
-    }
-    rates = summarize(evidence, keys, measures).where("needed").drop("needed")
+    evidence = sales.where(has_text("city", "district") & F.col("month").isNotNull())
+    [(largest,)] = evidence.groupBy(*keys).count().agg(F.max("count")).fillna(0).collect()
+    are_small = largest * months <= max_group_rows(staged.sparkSession)
+    rates = (_rates_from_lists if are_small else _rates_from_histograms)(evidence, keys, months)
     count = F.coalesce("comparable_count", F.lit(0))
     estimate = F.when(count >= min_comparables, F.col("area") * F.col("going_rate"))
     return lookup_join(sales, rates.where(count > 0), keys).select(
@@ -46,6 +41,34 @@ def comparable_values(staged: DataFrame, months: int = 3, min_comparables: int =
     )
 
 
+def _following_months(months: int) -> Column:
+    return F.explode(F.sequence(F.col("month") + 1, F.col("month") + months))
+
+
+def _rates_from_lists(evidence: DataFrame, keys: Sequence[str], months: int) -> DataFrame:
+    def by_month(rows: DataFrame) -> GroupedData:
+        return rows.withColumn("hash", sort_hash(keys)).repartition("hash").groupBy("hash", *keys)
+
+    lists = by_month(evidence).agg(F.collect_list("price_per_m2").alias("prices"))
+    pooled = by_month(lists.withColumn("month", _following_months(months))).agg(
+        F.flatten(F.collect_list("prices")).alias("prices")
+    )
+    return pooled.select(
+        *keys,
+        F.size("prices").cast("long").alias("comparable_count"),
+        array_median(F.col("prices")).alias("going_rate"),
+    )
+
+
+def _rates_from_histograms(evidence: DataFrame, keys: Sequence[str], months: int) -> DataFrame:
+    medians = PooledMedians(evidence, keys, ["price_per_m2"])
+    members = medians.cells().withColumn("later", _following_months(months))
+    pool = F.struct(*LOCAL_MARKET, F.col("later").alias("month"))
+    found = medians.of(members.withColumn("pool", pool))
+    rates = found.select("pool.*", "row_count", "median_price_per_m2")
+    return rates.toDF(*keys, "comparable_count", "going_rate")
+
+
 def parcel_resales(sales: DataFrame) -> DataFrame:
     """Each sale of a parcel that was sold before, with the days held and the price ratio.
 

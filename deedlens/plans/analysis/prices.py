@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from deedlens.functions.dates import quarter_index, year_quarter
 from deedlens.operators.joins import lookup_join
 from deedlens.operators.quantiles import OrderStatistic, quantile, summarize
-from deedlens.plans.marts.deal_size import DEAL_SIZE_COLUMNS
-from deedlens.plans.marts.staging import keep_known_classes, log_unit_price, medians_of
+from deedlens.plans.marts.staging import MEASURES, keep_known_classes, log_unit_price, medians_of
 
 PERCENTILES = (10, 25, 50, 75, 90)
 CHANGED_MEDIANS = {
@@ -33,7 +32,7 @@ def deal_size_changes(staged: DataFrame) -> DataFrame:
     quarters = summarize(
         dated.withColumn("year_quarter", year_quarter(date)),
         [*series, "year_quarter"],
-        {"transaction_count": F.count("*"), **medians_of(DEAL_SIZE_COLUMNS)},
+        {"transaction_count": F.count("*"), **medians_of(MEASURES)},
     ).withColumn("index", quarter_index(F.col("year_quarter")))
     in_order = Window.partitionBy(*series).orderBy("index")
     earlier = {change: in_order.rangeBetween(-n, -n) for change, n in QUARTERS_BACK.items()}
@@ -55,7 +54,7 @@ def approximate_deal_sizes(staged: DataFrame, rank_error: float = 0.001) -> Data
             F.count("*").alias("transaction_count"),
             *(
                 F.percentile_approx(name, 0.5, accuracy).alias(f"median_{name}")
-                for name in DEAL_SIZE_COLUMNS
+                for name in MEASURES
             ),
         )
     )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from deedlens.operators.joins import lookup_join
-from deedlens.operators.quantiles import median, summarize
+from deedlens.operators.columns import stack
+from deedlens.operators.pooled_medians import PooledMedians
 from deedlens.plans.dashboard.selection import region_pairs, selected_regions, year_is_selected
 from deedlens.plans.dashboard.tiles import combine_regions
-from deedlens.plans.marts.deal_size import deal_size_trends
+from deedlens.plans.marts.deal_size import DEAL_SIZE_KEYS, round_figures
 from deedlens.plans.marts.staging import keep_known_classes
 from deedlens.runtime import checkpoint, run_concurrently
 from deedlens.schemas import INT, LONG, TEXT, schema_of
@@ -25,40 +25,30 @@ SUMMARY_KEYS = schema_of(region_en=TEXT, year=INT, quarter=INT, classification_e
 
 
 def pooled_median_trend(staged: DataFrame, selections: DataFrame) -> DataFrame:
-    """Exact median price and area per selection, quarter and class, beside the tiles' figures."""
-    selected = checkpoint(selected_regions(selections, staged))
-    sales = keep_known_classes(staged).where(F.col("quarter").isNotNull())
-    pooled, mart = run_concurrently(
-        staged.sparkSession,
-        [
-            lambda: _pooled_medians(sales, selected),
-            lambda: checkpoint(deal_size_trends(sales, medians=("price", "area"))),
-        ],
-    )
-    tiles = combine_regions(mart, selected, "median_price", "median_area").select(
-        "selection_id",
-        *SERIES_KEYS,
-        F.col("median_price").alias("tile_median_price"),
-        F.col("median_area").alias("tile_median_area"),
-    )
-    return pooled.join(tiles, ["selection_id", *SERIES_KEYS])
+    """Exact median price and area per selection, quarter and class, beside the tiles' figures.
 
+    A cell is one row of the deal-size mart. Each cell is a pool by itself, for the tiles, and is in
+    one more pool for every selection of its region. The sales are read twice.
+    """
+    medians = PooledMedians(staged, DEAL_SIZE_KEYS, ["price", "area"])
+    all_cells = checkpoint(medians.cells())
+    selected = checkpoint(selected_regions(selections, all_cells))
+    cells = keep_known_classes(all_cells).where(F.col("quarter").isNotNull())
+    alone = F.when(F.col("selection_id").isNull(), F.struct(*DEAL_SIZE_KEYS)).alias("cell")
+    members = stack([cells, cells.join(selected, "region_en")]).withColumn(
+        "pool", F.struct("selection_id", *SERIES_KEYS, alone)
+    )
+    found = medians.of(members).withColumnRenamed("row_count", "transaction_count")
 
-def _pooled_medians(sales: DataFrame, selected: DataFrame) -> DataFrame:
-    """Selections of the same regions share a pool, whose medians are computed only once."""
-    chosen = selected.groupBy("selection_id").agg(
-        F.sort_array(F.collect_list("region_en")).alias("regions")
+    figures, keys = ["median_price", "median_area"], ["selection_id", *SERIES_KEYS]
+    mart = found.where(F.col("pool.cell").isNotNull()).select(
+        "pool.cell.*", "transaction_count", F.lit(0.0).alias("total_value"), *figures
+    )
+    tiles = combine_regions(round_figures(mart, figures), selected, *figures)
+    pooled = found.select("pool.*", "*").select(
+        *keys, "transaction_count", *(F.col(name).alias(f"pooled_{name}") for name in figures)
     )
-    pools = checkpoint(chosen.groupBy("regions").agg(F.min("selection_id").alias("pool")))
-    members = pools.select("pool", F.explode("regions").alias("region_en"))
-    measures = {
-        "transaction_count": F.count("*"),
-        "pooled_median_price": median("price"),
-        "pooled_median_area": median("area"),
-    }
-    pooled_sales = lookup_join(sales, members, ["region_en"], "inner")
-    medians = summarize(pooled_sales, ["pool", *SERIES_KEYS], measures)
-    return chosen.join(pools, "regions").join(medians, "pool").drop("pool", "regions")
+    return pooled.join(tiles.select(*keys, *(F.col(n).alias(f"tile_{n}") for n in figures)), keys)
 
 
 class PriceSummaries:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.plans.dashboard import pooled, selection, shortlist, tiles
 from deedlens.plans.marts import growth
-from deedlens.plans.marts.deal_size import deal_size_trends, deal_sizes
+from deedlens.plans.marts.deal_size import deal_sizes
+from deedlens.plans.marts.definitions import DEAL_SIZE, GROWTH, SEASONAL, marts_without_medians
 from deedlens.plans.marts.queries import staged_sales
 from deedlens.plans.marts.seasonal import seasonal_patterns
 from deedlens.plans.marts.staging import keep_known_classes, roll_up
@@ -24,12 +25,8 @@ def _seasonal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales, total value in billions, and the numbers of regions and ranked cities."""
-    totals = roll_up(staged_sales(spark, data_dir))
-    return tiles.headline_kpis(
-        seasonal_patterns(totals, medians=()),
-        growth.growth_rates(growth.yearly_stats(totals, medians=())),
-        deal_size_trends(totals, medians=()),
-    )
+    marts = marts_without_medians(roll_up(staged_sales(spark, data_dir)))
+    return tiles.headline_kpis(*(marts[mart.name] for mart in (SEASONAL, GROWTH, DEAL_SIZE)))
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedlens.operators.columns import stack
 from deedlens.operators.joins import join_on
 from deedlens.operators.ranking import ascending, number_rows
 from deedlens.schemas import REPORT_SELECTIONS
@@ -136,3 +137,31 @@ def filter_options(seasonal: DataFrame) -> DataFrame:
     return number_rows(options, order, "list_position", within=["filter_name"]).select(
         "filter_name", F.col("list_position").cast("int"), "option_value", "option_ar"
     )
+
+
+def labelled_choices(seasonal: DataFrame, line: str, languages: Sequence[str]) -> DataFrame:
+    """Each region and year once per language, with its label, numbered in display order.
+
+    A region with several Arabic names is shown by the one that starts latest in column ``line``.
+    """
+    names = seasonal.groupBy("region_en", "region_ar").agg(F.min(line).alias(line))
+    regions = names.groupBy(F.col("region_en").alias("option_value")).agg(
+        F.lit("region").alias("filter_name"), F.max_by("region_ar", line).alias("arabic")
+    )
+    year = F.col("year").cast("string")
+    years = seasonal.select(
+        F.lit("year").alias("filter_name"), "year", year.alias("option_value"), year.alias("arabic")
+    )
+    options = stack([regions, years.distinct()]).dropna(subset="option_value")
+    order = ascending("year", "option_value")
+    return (
+        number_rows(options, order, "list_position", within=["filter_name"])
+        .withColumn("lang", F.explode(F.lit(list(languages))))
+        .select(
+            "lang",
+            "filter_name",
+            F.col("list_position").cast("int"),
+            "option_value",
+            in_language("arabic", "option_value").alias("option_label"),
+        )
+    )

@@ -11,7 +11,7 @@ from deedlens.plans.cleaning.regions import UNKNOWN_REGION
 from deedlens.plans.dashboard.tiles import with_city_display
 from deedlens.plans.marts.growth import rank_cities, yearly_stats
 from deedlens.plans.marts.seasonal import seasonal_patterns
-from deedlens.plans.marts.staging import roll_up
+from deedlens.plans.marts.staging import ROLLED_UP, roll_up
 
 
 def investment_shortlist(staged: DataFrame, city_names: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def investment_shortlist(staged: DataFrame, city_names: DataFrame) -> DataFrame:
     before, and are null if either year has no residential sales.
     """
     totals = roll_up(staged)
-    growing = rank_cities(yearly_stats(totals, medians=())).where(
+    growing = rank_cities(yearly_stats(totals, medians=(), weight=ROLLED_UP)).where(
         (F.col("transaction_cagr") > 0) & (F.col("region_en") != UNKNOWN_REGION)
     )
     return (
@@ -43,7 +43,7 @@ def investment_shortlist(staged: DataFrame, city_names: DataFrame) -> DataFrame:
 
 def _quietest_quarters(totals: DataFrame) -> DataFrame:
     return (
-        seasonal_patterns(totals.where(F.col("quarter").isNotNull()), medians=())
+        seasonal_patterns(totals.where(F.col("quarter").isNotNull()), medians=(), weight=ROLLED_UP)
         .groupBy("region_en", "quarter")
         .agg(F.avg("transaction_count").alias("mean"))
         .groupBy("region_en")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedlens.functions.numbers import round_half_away
 from deedlens.operators.quantiles import summarize
-from deedlens.plans.marts.staging import keep_known_classes, medians_of, sale_count
+from deedlens.plans.marts.staging import MEASURES, keep_known_classes, medians_of, sale_count
 
 DEAL_SIZE_KEYS = (
     "year_quarter",
@@ -20,21 +20,24 @@ DEAL_SIZE_KEYS = (
     "classification_ar",
     "classification_en",
 )
-DEAL_SIZE_COLUMNS = ("price", "area", "price_per_m2")
 AREA_PLACES, MONEY_PLACES = 1, 0
 
 
-def deal_size_trends(staged: DataFrame, medians: Sequence[str] = DEAL_SIZE_COLUMNS) -> DataFrame:
+def deal_size_trends(
+    staged: DataFrame, medians: Sequence[str] = MEASURES, weight: str | None = None
+) -> DataFrame:
     """The :func:`deal_sizes` of the four known classes."""
-    return deal_sizes(keep_known_classes(staged), medians)
+    return deal_sizes(keep_known_classes(staged), medians, weight)
 
 
-def deal_sizes(staged: DataFrame, medians: Sequence[str] = DEAL_SIZE_COLUMNS) -> DataFrame:
-    """Median and mean price and area per quarter, region and class.
+def deal_sizes(
+    staged: DataFrame, medians: Sequence[str] = MEASURES, weight: str | None = None
+) -> DataFrame:
+    """Rounded median and mean price and area per quarter, region and class.
 
-    Money is rounded to whole units and area to one place.
+    Without medians, a row may stand for as many sales as its column ``weight`` says.
     """
-    count = sale_count(staged)
+    count = sale_count(weight)
     figures = {
         **medians_of(medians),
         "avg_price": F.sum("price") / count,
@@ -42,5 +45,10 @@ def deal_sizes(staged: DataFrame, medians: Sequence[str] = DEAL_SIZE_COLUMNS) ->
         "total_value": F.sum("price"),
     }
     mart = summarize(staged, DEAL_SIZE_KEYS, {"transaction_count": count, **figures})
+    return round_figures(mart, figures)
+
+
+def round_figures(mart: DataFrame, figures: Iterable[str]) -> DataFrame:
+    """Round money to whole units and area to one place."""
     places = {name: AREA_PLACES if name.endswith("_area") else MONEY_PLACES for name in figures}
-    return mart.withColumns({name: round_half_away(F.col(name), places[name]) for name in figures})
+    return mart.withColumns({name: round_half_away(F.col(name), places[name]) for name in places})

@@ -14,19 +14,25 @@ from deedlens.functions.classes import CLASS_LABELS, OTHER_CLASS
 from deedlens.functions.dates import QUARTERS
 from deedlens.operators.checks import AcceptedValues, NotNull, run_checks
 from deedlens.operators.columns import stack
-from deedlens.plans.marts.deal_size import deal_size_trends
-from deedlens.plans.marts.growth import emerging_cities
-from deedlens.plans.marts.seasonal import seasonal_patterns
+from deedlens.plans.marts.deal_size import DEAL_SIZE_KEYS, deal_size_trends
+from deedlens.plans.marts.growth import CITY_KEYS, emerging_cities, growth_rates, yearly_stats
+from deedlens.plans.marts.seasonal import SEASONAL_KEYS, seasonal_patterns
+from deedlens.plans.marts.staging import ROLLED_UP
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A table that is built from staged sales and exported in a fixed order."""
+    """A table that is built from staged sales and exported in a fixed order.
+
+    ``key`` tells its rows apart, and ``sums`` are its sums of prices.
+    """
 
     name: str
     build: Callable[[DataFrame], DataFrame]
     schema: StructType
+    key: tuple[str, ...]
     order: tuple[str, ...]
+    sums: tuple[str, ...] = ("total_value",)
 
 
 STAGING = "staged_sales"
@@ -34,16 +40,31 @@ SEASONAL = Mart(
     "seasonal_patterns",
     seasonal_patterns,
     schemas.SEASONAL_PATTERNS,
+    SEASONAL_KEYS,
     order=("region_en", "year", "quarter", "region_ar"),
 )
-GROWTH = Mart("emerging_cities", emerging_cities, schemas.EMERGING_CITIES, order=("growth_rank",))
+GROWTH = Mart(
+    "emerging_cities",
+    emerging_cities,
+    schemas.EMERGING_CITIES,
+    CITY_KEYS,
+    order=("growth_rank",),
+    sums=("base_value", "latest_value"),
+)
 DEAL_SIZE = Mart(
     "deal_size_trends",
     deal_size_trends,
     schemas.DEAL_SIZE_TRENDS,
+    DEAL_SIZE_KEYS,
     order=("year_quarter", "classification_ar", "region_en", "region_ar", "year", "quarter"),
 )
 MARTS = (SEASONAL, GROWTH, DEAL_SIZE)
+# Where the marts are listed together, a city's latest year stands for its figures.
+GROWTH_AS_FIGURES = {
+    "latest_transactions": "transaction_count",
+    "latest_value": "total_value",
+    "latest_median_price": "median_price",
+}
 
 MODEL_CHECKS = {
     STAGING: (
@@ -60,9 +81,20 @@ MODEL_CHECKS = {
 }
 
 
-def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check on the staging model and the marts, which are given by name."""
-    return stack(
-        run_checks(models[name], checks).select(F.lit(name).alias("table_name"), "*")
-        for name, checks in MODEL_CHECKS.items()
-    )
+def marts_without_medians(totals: DataFrame) -> dict[str, DataFrame]:
+    """The marts by name from rolled-up sales, with all but their medians and the growth rank."""
+    return {
+        SEASONAL.name: seasonal_patterns(totals, medians=(), weight=ROLLED_UP),
+        GROWTH.name: growth_rates(yearly_stats(totals, medians=(), weight=ROLLED_UP)),
+        DEAL_SIZE.name: deal_size_trends(totals, medians=(), weight=ROLLED_UP),
+    }
+
+
+def check_models(totals: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per check on the staging model, given as its roll-up, and on the marts by name."""
+
+    def findings(name: str) -> DataFrame:
+        table, weight = (totals, ROLLED_UP) if name == STAGING else (marts[name], None)
+        return run_checks(table, MODEL_CHECKS[name], weight)
+
+    return stack(findings(n).select(F.lit(n).alias("table_name"), "*") for n in MODEL_CHECKS)

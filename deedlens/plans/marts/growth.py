@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from deedlens.functions.numbers import compound_growth, round_half_away
 from deedlens.functions.text import has_text
+from deedlens.operators.joins import Lookup
 from deedlens.operators.quantiles import summarize
 from deedlens.operators.ranking import ascending, number_rows
 from deedlens.plans.marts.staging import medians_of, sale_count
@@ -21,7 +22,9 @@ from deedlens.runtime import checkpoint
 
 CITY_KEYS = ("city", "region_en", "region_ar")
 DISTRICT_KEYS = ("district", *CITY_KEYS)
+GROWTH_MEDIANS = ("price", "price_per_m2")
 RANKED = "ranked"
+_RATES = ("transaction_cagr", "value_cagr")
 
 RATE_PLACES = 4
 # Rates are compared at this precision, so that equal ratios tie despite floating-point noise.
@@ -52,11 +55,12 @@ DEFAULT_RULES = GrowthRules()
 def yearly_stats(
     staged: DataFrame,
     place: Sequence[str] = CITY_KEYS,
-    medians: Sequence[str] = ("price", "price_per_m2"),
+    medians: Sequence[str] = GROWTH_MEDIANS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Number, value and median prices of sales per place and year."""
     measures = {
-        "annual_transactions": sale_count(staged),
+        "annual_transactions": sale_count(weight),
         "annual_value": F.sum("price"),
         **medians_of(medians),
     }
@@ -97,26 +101,41 @@ def growth_rates(
     )
 
 
+def number_by_growth(rates: DataFrame, place: Sequence[str] = CITY_KEYS) -> DataFrame:
+    """Add ``growth_rank`` to :func:`growth_rates`. Shrinking places stay in."""
+    return number_rows(rates, _fastest_first(place), "growth_rank")
+
+
 def rank_cities(yearly: DataFrame, rules: GrowthRules = DEFAULT_RULES) -> DataFrame:
-    """The growth mart from the cities' :func:`yearly_stats`. Shrinking cities stay in."""
-    return number_rows(
-        growth_rates(yearly, CITY_KEYS, rules), _fastest_first(CITY_KEYS), "growth_rank"
-    )
+    """The growth mart from the cities' :func:`yearly_stats`."""
+    return number_by_growth(growth_rates(yearly, CITY_KEYS, rules))
 
 
 def emerging_cities(staged: DataFrame, rules: GrowthRules = DEFAULT_RULES) -> DataFrame:
     """The growth mart from staged sales."""
-    return rank_cities(yearly_stats(staged.where(F.col("city").isNotNull())), rules)
+    return _rank_places(staged.where(F.col("city").isNotNull()), CITY_KEYS, rules)
 
 
 def emerging_districts(staged: DataFrame, rules: GrowthRules = DEFAULT_RULES) -> DataFrame:
     """Named districts ranked like cities, nationwide and within their own city."""
     named = staged.where(F.col("city").isNotNull() & has_text("district"))
-    rates = growth_rates(yearly_stats(named, DISTRICT_KEYS), DISTRICT_KEYS, rules)
-    ranked = number_rows(rates, _fastest_first(DISTRICT_KEYS), "growth_rank")
+    ranked = _rank_places(named, DISTRICT_KEYS, rules)
     return number_rows(ranked, ascending("growth_rank"), "rank_in_city", within=CITY_KEYS)
 
 
+def _rank_places(staged: DataFrame, place: Sequence[str], rules: GrowthRules) -> DataFrame:
+    """Counts decide who is ranked, so medians are sought only in those places' latest years."""
+    rates = growth_rates(yearly_stats(staged, place, medians=()), place, rules)
+    keys = [*place, "latest_year"]
+    qualified = Lookup(rates, keys)
+    [(largest,)] = qualified.table.agg(F.max("latest_transactions")).fillna(0).collect()
+    latest = qualified.join(staged.withColumnRenamed("year", "latest_year"), "left_semi")
+    wanted = {f"latest_{name}": median for name, median in medians_of(GROWTH_MEDIANS).items()}
+    complete = qualified.join(summarize(latest, keys, wanted, largest), "inner")
+    figures = [name for name in rates.columns if name not in _RATES]
+    return number_by_growth(complete.select(*figures, *wanted, *_RATES), place)
+
+
 def rank_history(yearly: DataFrame, rules: GrowthRules = DEFAULT_RULES) -> DataFrame:
     """The city ranking as it stood at the end of each year, beside the year before's rank."""
     yearly = checkpoint(yearly)

@@ -14,16 +14,17 @@ SEASONAL_KEYS = ("year", "quarter", "region_en", "region_ar")
 
 
 def seasonal_patterns(
-    staged: DataFrame, medians: Sequence[str] = ("price", "price_per_m2")
+    staged: DataFrame, medians: Sequence[str] = ("price", "price_per_m2"), weight: str | None = None
 ) -> DataFrame:
     """Number, value and typical price of sales per region and quarter, unrounded.
 
-    Exact medians are the costly part, so a caller can ask for fewer of them.
+    Exact medians are the costly part, so a caller can ask for fewer of them. Without any, a row may
+    stand for as many sales as its column ``weight`` says.
     """
     measures = {
-        "transaction_count": sale_count(staged),
+        "transaction_count": sale_count(weight),
         "total_value": F.sum("price"),
         **medians_of(medians),
-        "avg_deal_value": F.sum("price") / sale_count(staged),
+        "avg_deal_value": F.sum("price") / sale_count(weight),
     }
     return summarize(staged, SEASONAL_KEYS, measures)

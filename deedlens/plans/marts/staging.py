@@ -24,7 +24,10 @@ _COLUMNS = (
 _IS_VALID_AND_DATED = (
     "price > 0 AND price < double('inf') AND area > 0 AND area < double('inf') AND year IS NOT NULL"
 )
-_MART_KEYS = (
+MEASURES = ("price", "area", "price_per_m2")
+# The column that tells how many sales a row of :func:`roll_up` stands for.
+ROLLED_UP = "row_count"
+MART_KEYS = (
     "year_quarter",
     "year",
     "quarter",
@@ -62,17 +65,26 @@ def keep_known_classes(staged: DataFrame) -> DataFrame:
 
 
 def roll_up(staged: DataFrame) -> DataFrame:
-    """Staged sales summed over all that no mart groups by; ``sales`` counts them.
+    """Staged sales summed over all that no mart groups by, with the range of each measure.
 
-    Any mart without its medians can be built from this small table, so several share one scan.
+    Any mart without its medians can be built from this small table, with the weight
+    :data:`ROLLED_UP`, so several share one scan. Missing measures stay apart, for checks to see.
     """
-    sums = [F.sum(name).alias(name) for name in ("price", "area")]
-    return checkpoint(staged.groupBy(*_MART_KEYS).agg(F.count("*").alias("sales"), *sums))
-
-
-def sale_count(staged: DataFrame) -> Column:
-    """The aggregate that counts sales, whether they are single or the result of :func:`roll_up`."""
-    return F.sum("sales") if "sales" in staged.columns else F.count("*")
+    summed = ("price", "area")
+    groups = staged.groupBy(*MART_KEYS, *(F.isnull(name).alias(f"no_{name}") for name in summed))
+    return checkpoint(
+        groups.agg(
+            F.count("*").alias(ROLLED_UP),
+            *(F.sum(name).alias(name) for name in summed),
+            *(F.min(name).alias(f"min_{name}") for name in MEASURES),
+            *(F.max(name).alias(f"max_{name}") for name in MEASURES),
+        )
+    )
+
+
+def sale_count(weight: str | None = None) -> Column:
+    """The aggregate that counts sales, if each row stands for one or for its column ``weight``."""
+    return F.sum(weight) if weight else F.count("*")
 
 
 def medians_of(columns: Sequence[str]) -> dict[str, OrderStatistic]:

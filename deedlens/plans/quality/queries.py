@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.plans.cleaning.inputs import read_records, read_regions
 from deedlens.plans.cleaning.records import clean_sales
-from deedlens.plans.marts.deal_size import deal_size_trends
-from deedlens.plans.marts.definitions import DEAL_SIZE, GROWTH, SEASONAL, STAGING, check_models
-from deedlens.plans.marts.growth import growth_rates, yearly_stats
+from deedlens.plans.marts.definitions import (
+    DEAL_SIZE,
+    SEASONAL,
+    check_models,
+    marts_without_medians,
+)
 from deedlens.plans.marts.queries import staged_sales
-from deedlens.plans.marts.seasonal import seasonal_patterns
 from deedlens.plans.marts.staging import roll_up, stage_sales
+from deedlens.plans.marts.together import build_together
 from deedlens.plans.quality import deliveries, files, profiles, records, warehouse
 from deedlens.sources.layouts import ALTERNATE, STANDARD
 from deedlens.sources.tables import read_table
@@ -22,16 +25,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No check looks at a median or a rank, so the marts are built without those columns.
     """
-    staged = staged_sales(spark, data_dir)
-    totals = roll_up(staged)
-    return check_models(
-        {
-            STAGING: staged,
-            SEASONAL.name: seasonal_patterns(totals, medians=()),
-            GROWTH.name: growth_rates(yearly_stats(totals, medians=())),
-            DEAL_SIZE.name: deal_size_trends(totals, medians=()),
-        }
-    )
+    totals = roll_up(staged_sales(spark, data_dir))
+    return check_models(totals, marts_without_medians(totals))
 
 
 def profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +57,9 @@ def period_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A yearly balance of warehouse rows against the seasonal and deal-size marts."""
-    totals = roll_up(staged_sales(spark, data_dir))
-    return warehouse.reconcile_marts(
-        read_table(spark, data_dir, "warehouse_deeds"),
-        seasonal_patterns(totals, medians=()),
-        deal_size_trends(totals, medians=()),
-    )
+    sales = read_table(spark, data_dir, "warehouse_deeds")
+    marts = build_together(stage_sales(sales)).marts
+    return warehouse.reconcile_marts(sales, marts[SEASONAL.name], marts[DEAL_SIZE.name])
 
 
 def layout_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Publish tables and views by name, so that they can be queried in SQL."""
+"""Publish tables and views by name and with their descriptions, for querying in SQL."""
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
+from deedlens.descriptions import COLUMN_DESCRIPTIONS, SOURCE_DESCRIPTION, TABLE_DESCRIPTIONS
 from deedlens.runtime import shared_folder, unique_name
 from deedlens.sources import filesystem
+from deedlens.sources.lake import LOAD_FOLDERS
 from deedlens.sources.parquet_table import ParquetTable
 
 
@@ -14,10 +18,21 @@ def quoted(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _comment(description: str | None) -> str:
+    return f"COMMENT {_literal(description)}" if description else ""
+
+
+def _description(name: str) -> str | None:
+    return TABLE_DESCRIPTIONS.get(name.rpartition(".")[2])
+
+
 def _location(spark: SparkSession, path: str) -> str:
     """A LOCATION clause. The catalog would resolve a relative path against its own folder."""
-    escaped = filesystem.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+    return f"LOCATION {_literal(filesystem.absolute(spark, path))}"
 
 
 def _schema_name(spark: SparkSession, table: str) -> str:
@@ -50,18 +65,22 @@ def new_work_schema(spark: SparkSession, purpose: str) -> str:
 
 
 def register_table(table: ParquetTable, name: str) -> DataFrame:
-    """Make or replace an external table over existing files, without copying them."""
+    """Make or replace an external table over existing files of sales, without copying them."""
     spark = table.spark
     if table.partition_by:
         table.require_own_layout()
-        filesystem.require_finished(spark, table.path)
     ensure_schema(spark, _schema_name(spark, name))
     partitions = ", ".join(map(quoted, table.partition_by))
     partitioned = f"PARTITIONED BY ({partitions}) " if partitions else ""
     _require_not_managed(spark, name)
     spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
+    columns = ", ".join(
+        f"{quoted(field.name)} {field.dataType.simpleString()} "
+        + _comment(COLUMN_DESCRIPTIONS.get(field.name))
+        for field in table.schema
+    )
     spark.sql(
-        f"CREATE TABLE {quoted(name)} ({table.schema.toDDL()}) USING parquet "
+        f"CREATE TABLE {quoted(name)} ({columns}) USING parquet {_comment(SOURCE_DESCRIPTION)} "
         f"{partitioned}{_location(spark, table.path)}"
     )
     if partitions:
@@ -69,6 +88,15 @@ def register_table(table: ParquetTable, name: str) -> DataFrame:
     return spark.table(quoted(name)).select(table.schema.names)
 
 
+def require_finished_table(spark: SparkSession, name: str) -> None:
+    """Refuse a table over a full load that is not finished, as it would pass for a smaller one."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)}").collect()
+    for label, location, _ in details:
+        if label == "Location" and location.endswith(LOAD_FOLDERS):
+            if not filesystem.is_finished(spark, unquote(location)):
+                filesystem.require_finished(spark, location)
+
+
 def refresh_table(spark: SparkSession, name: str) -> None:
     """Make the session list a table's files again, if it knows the table."""
     if spark.catalog.tableExists(quoted(name)):
@@ -85,19 +113,29 @@ def publish_table(rows: DataFrame, name: str) -> DataFrame:
     _require_not_managed(spark, name)
     folder = _table_folder(spark, name)
     filesystem.require_layout(spark, folder)
-    rows.write.saveAsTable(quoted(name), format="parquet", mode="overwrite", path=folder)
+    notes = {column: {"comment": about} for column, about in COLUMN_DESCRIPTIONS.items()}
+    described = rows.select(*(rows[c].alias(c, metadata=notes.get(c)) for c in rows.columns))
+    described.write.saveAsTable(quoted(name), format="parquet", mode="overwrite", path=folder)
+    filesystem.mark_finished(spark, folder)
+    if description := _description(name):
+        spark.sql(f"COMMENT ON TABLE {quoted(name)} IS {_literal(description)}")
     return spark.table(quoted(name))
 
 
 def open_published_table(spark: SparkSession, name: str) -> DataFrame:
     """A table stored by :func:`publish_table`, also in a later session that has no metastore."""
-    if spark.catalog.tableExists(quoted(name)):
-        return spark.table(quoted(name))
     ensure_schema(spark, _schema_name(spark, name))
-    return spark.read.parquet(_table_folder(spark, name))
+    folder = _table_folder(spark, name)
+    filesystem.require_finished(spark, folder)
+    return spark.read.parquet(folder)
 
 
 def publish_view(spark: SparkSession, query: str, name: str) -> DataFrame:
     """Make or replace a view in an existing schema, and return it."""
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS {query}")
+    columns = ", ".join(
+        f"{quoted(column)} {_comment(COLUMN_DESCRIPTIONS.get(column))}"
+        for column in spark.sql(query).columns
+    )
+    about = _comment(_description(name))
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} ({columns}) {about} AS {query}")
     return spark.table(quoted(name))

@@ -14,12 +14,12 @@ from urllib.parse import unquote, urlsplit
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deedlens.operators.columns import stack
 from deedlens.operators.joins import lookup_join
-from deedlens.operators.ranking import ascending, number_rows
-from deedlens.runtime import checkpoint
+from deedlens.runtime import checkpoint, store
 from deedlens.schemas import TEXT, schema_of
 from deedlens.settings import scan_for_headers
 from deedlens.sources import filesystem
@@ -95,20 +95,19 @@ class ExtractFiles:
         """One row per data line: ``source_file``, ``layout`` and the untrimmed text columns.
 
         ``has_city_district`` and ``has_district`` tell an absent header from a missing value.
-        ``row_id`` is the record's number in its file if ``numbered``, which costs a sort.
+        ``row_id`` is the record's number in its file if ``numbered``, which stores the lines.
         """
         fields = [f"_field_{index}" for index in range(self.widest_header)]
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
         lines = (
             _reader(self.headers.sparkSession, self.pattern)
             .schema(schema_of(**dict.fromkeys(fields, TEXT)))
             .csv(list(self.paths), header=True, escape='"')
-            .select("_metadata.file_path", place.alias("place"), F.array(*fields).alias("fields"))
+            .withColumn("fields", F.array(*fields))
+            .select("_metadata.file_path", "_metadata.file_block_start", "fields")
         )
-        if numbered:
-            lines = number_rows(lines, ascending("place"), "row_id", within=["file_path"])
-        else:
-            lines = lines.withColumn("row_id", F.lit(None).cast("long"))
+        if self.unloadable_count:
+            lines = stack([lines, *self._taken_for_headers()])
+        lines = _number(lines) if numbered else lines.withColumn("row_id", F.lit(None).cast("long"))
         positions = [F.array_position("columns", name).cast("int") - 1 for name in RECORD_COLUMNS]
         files = self.headers.select(
             "file_path",
@@ -117,7 +116,7 @@ class ExtractFiles:
             F.array(*positions).alias("positions"),
         )
         position = {name: F.col("positions")[index] for index, name in enumerate(RECORD_COLUMNS)}
-        return lookup_join(lines.drop("place"), files, ["file_path"], "inner").select(
+        return lookup_join(lines, files, ["file_path"], "inner").select(
             "row_id",
             "source_file",
             "layout",
@@ -126,6 +125,17 @@ class ExtractFiles:
             (position["district"] >= 0).alias("has_district"),
         )
 
+    def _taken_for_headers(self) -> Iterator[DataFrame]:
+        """After an empty first line, Spark drops a file's first record as if it were the header.
+
+        Such a file has no columns, so a line without fields restores that record.
+        """
+        blank = self.headers.where(F.col("header_line") == "").select("file_path").collect()
+        if blank:
+            paths = [filesystem.literal_path(unquote(file.file_path)) for file in blank]
+            text = self.headers.sparkSession.read.text(paths).where(F.trim("value") != "")
+            yield text.select("_metadata.file_path", F.lit(-1).alias("file_block_start")).distinct()
+
 
 def open_extracts(
     spark: SparkSession, paths: str | Sequence[str], pattern: str = EXTRACT_PATTERN
@@ -148,8 +158,9 @@ def open_extracts(
     headers = checkpoint(_describe(first_lines))
     if headers.count() < len(uris):
         # Spark lists empty files but gives no task for them.
-        listed = spark.createDataFrame([(uri, "") for uri in uris], _FIRST_LINES)
-        headers = headers.unionByName(_describe(listed).join(headers, "file_name", "left_anti"))
+        read = {file.file_name for file in headers.select("file_name").toLocalIterator()}
+        empty = [(uri, "") for uri in uris if unquote(uri.rpartition("/")[2]) not in read]
+        headers = headers.unionByName(_describe(spark.createDataFrame(empty, _FIRST_LINES)))
 
     [(unloadable_count, widest_header)] = headers.agg(
         F.count_if(~F.col("loadable")), F.max(F.size("headers"))
@@ -157,6 +168,15 @@ def open_extracts(
     return ExtractFiles(paths, pattern, headers, len(uris), unloadable_count, widest_header)
 
 
+def _number(lines: DataFrame) -> DataFrame:
+    """Number each file's lines from 1, by counting those of every split. No line is shuffled."""
+    split, size = ["file_path", "file_block_start"], F.count("*")
+    stored = store(lines.withColumn("serial", F.monotonically_increasing_id()), "extract_lines")
+    earlier = F.sum(size).over(Window.partitionBy("file_path").orderBy("file_block_start")) - size
+    shifts = stored.groupBy(split).agg((earlier + 1 - F.min("serial")).alias("shift"))
+    return lookup_join(stored, shifts, split).withColumn("row_id", F.col("serial") + F.col("shift"))
+
+
 def _list_files(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
     try:
         return _reader(spark, pattern).format("binaryFile").load(paths)

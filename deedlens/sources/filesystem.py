@@ -49,6 +49,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern; only those on the way are listed."""
+    storage, location = _resolve(spark, f"{literal_path(folder)}/{pattern}")
+    return [entry.getPath().toString() for entry in storage.globStatus(location) or ()]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     storage, location = _resolve(spark, path)
@@ -60,22 +66,31 @@ def require_layout(spark: SparkSession, folder: str, partition_by: Sequence[str]
 
     Overwriting replaces a folder's whole content, so a mistyped path must not get that far.
     """
-    data = (f"{partition_by[0]}=",) if partition_by else _PART_FILES
-    expected = (*data, *_BOOKKEEPING)
+    require_only(spark, folder, [f"{partition_by[0]}="] if partition_by else _PART_FILES)
+
+
+def require_only(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> None:
+    """Refuse a folder that holds anything but bookkeeping and names with these prefixes."""
+    expected = (*prefixes, *_BOOKKEEPING)
     foreign = [name for name in list_names(spark, folder) if not name.startswith(expected)]
     if foreign:
         raise StorageError(f"{folder} belongs to something else: it holds {foreign[0]}.")
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder has the mark of a finished write."""
+    return exists(spark, f"{folder}/{SUCCESS_MARK}")
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Leave Spark's usual mark of a finished write, which a cluster may have switched off."""
-    if not exists(spark, f"{folder}/{SUCCESS_MARK}"):
+    if not is_finished(spark, folder):
         touch(spark, f"{folder}/{SUCCESS_MARK}")
 
 
 def require_finished(spark: SparkSession, folder: str) -> None:
     """Refuse a folder whose write has not finished, as it would read like a smaller table."""
-    if not exists(spark, f"{folder}/{SUCCESS_MARK}"):
+    if not is_finished(spark, folder):
         raise StorageError(f"{folder} is missing or was not written to the end.")
 
 

@@ -6,13 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlens.schemas import SALES, TEXT, schema_of
-from deedlens.sources.filesystem import StorageError
+from deedlens.sources import filesystem
 from deedlens.sources.parquet_table import ParquetTable
 
+LOAD_FOLDERS = ("load-a", "load-b")
+_LOAD_MARK = "_LOADED-"
+
 
 def sales_lake(spark: SparkSession, path: str) -> ParquetTable:
-    """The lake of a full load: one folder per quarter, and one for undated sales."""
-    return ParquetTable(spark, path, SALES, ["year_quarter"])
+    """The lake of a full load: one folder per quarter, and one for undated sales.
+
+    If :func:`replace_lake` has been used on ``path``, this is its last finished load.
+    """
+    loads = _finished_loads(spark, path)
+    return _by_quarter(spark, _load_folder(path, loads - 1) if loads else path)
+
+
+def replace_lake(path: str, clustered_sales: DataFrame) -> ParquetTable:
+    """Write a full load, and only then make it the :func:`sales_lake` of ``path``.
+
+    Loads take turns in two folders. One that fails leaves the current lake whole, and the load
+    before the current one stays on storage until the next one overwrites it.
+    """
+    spark = clustered_sales.sparkSession
+    filesystem.require_only(spark, path, LOAD_FOLDERS)
+    loads = _finished_loads(spark, path)
+    lake = _by_quarter(spark, _load_folder(path, loads))
+    lake.overwrite(clustered_sales, clustered=True)
+    filesystem.touch(spark, f"{path}/{_LOAD_MARK}{loads + 1}")
+    return lake
+
+
+def _by_quarter(spark: SparkSession, folder: str) -> ParquetTable:
+    return ParquetTable(spark, folder, SALES, ["year_quarter"])
+
+
+def _load_folder(path: str, load: int) -> str:
+    return f"{path}/{LOAD_FOLDERS[load % len(LOAD_FOLDERS)]}"
+
+
+def _finished_loads(spark: SparkSession, path: str) -> int:
+    marks = [name for name in filesystem.list_names(spark, path) if name.startswith(_LOAD_MARK)]
+    return max((int(mark.removeprefix(_LOAD_MARK)) for mark in marks), default=0)
 
 
 def read_quarters(lake: ParquetTable, first: int, last: int) -> DataFrame:
@@ -26,28 +61,26 @@ def read_quarters(lake: ParquetTable, first: int, last: int) -> DataFrame:
 def delivery_lake(spark: SparkSession, path: str) -> ParquetTable:
     """A lake that grows by deliveries, each with its own folder inside every quarter."""
     schema = schema_of(SALES, delivery=TEXT)
-    return ParquetTable(spark, path, schema, ["year", "quarter", "delivery"])
+    order = ["region_en", "property_classification"]
+    return ParquetTable(spark, path, schema, ["year", "quarter", "delivery"], order)
 
 
-def append_delivery(lake: ParquetTable, sales: DataFrame, delivery: str) -> None:
-    """Add a delivery to a :func:`delivery_lake`. A repeat rewrites the same folders.
+def append_delivery(lake: ParquetTable, sales: DataFrame, delivery: str) -> bool:
+    """Add a delivery to a :func:`delivery_lake`, and tell whether it is a repeat.
 
-    A repeat that would leave one of its earlier folders standing is refused.
+    A repeat rewrites the same folders. One that would leave an earlier folder standing is refused.
     """
     if not delivery:
         raise ValueError("A delivery needs a name.")
     lake.require_own_layout()
-    earlier = _quarters_of(lake.read(), delivery)
-    if not earlier.isEmpty() and not earlier.subtract(sales.select(earlier.columns)).isEmpty():
-        raise StorageError(f"Delivery {delivery} is already stored with other quarters.")
+    earlier = read_delivery(lake, delivery).select("year", "quarter")
+    is_repeat = not earlier.isEmpty()
+    if is_repeat and not earlier.subtract(sales.select(earlier.columns)).isEmpty():
+        raise filesystem.StorageError(f"Delivery {delivery} is already stored with other quarters.")
     lake.overwrite_partitions(sales.withColumn("delivery", F.lit(delivery)))
+    return is_repeat
 
 
-def delivered_quarters(stored: DataFrame, delivery: str) -> list[dict[str, int | None]]:
-    """The ``year`` and ``quarter`` of each folder with dated sales of a delivery."""
-    dated = _quarters_of(stored, delivery).where(F.col("year").isNotNull())
-    return [period.asDict() for period in dated.collect()]
-
-
-def _quarters_of(stored: DataFrame, delivery: str) -> DataFrame:
-    return stored.where(F.col("delivery") == delivery).select("year", "quarter").distinct()
+def read_delivery(lake: ParquetTable, delivery: str) -> DataFrame:
+    """The stored sales of one delivery."""
+    return lake.read_partitions([{"delivery": delivery}])

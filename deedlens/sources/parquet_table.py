@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,25 +13,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedlens.operators.columns import conform
+from deedlens.operators.joins import Lookup
 from deedlens.sources import filesystem
 
 _APPLIED_MARK = "_APPLIED"
+# How Hive-style folder names spell a null value, and the characters that they percent-encode.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ENCODED_IN_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+Partitions = Sequence[Mapping[str, object]]
 
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """Plain Hive-style Parquet that any engine can read. It expects one writer at a time."""
+    """Plain Hive-style Parquet that any engine can read. It expects one writer at a time.
+
+    Each file is sorted by ``sort_by``, so that a filter on those columns skips most of it.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """All rows, with the columns in schema order. A table never written is empty."""
-        if not filesystem.exists(self.spark, self.path):
-            return conform(self.spark.range(0), self.schema)
-        return self._read(self.path)
+        return self._read(self.path) if filesystem.exists(self.spark, self.path) else self._empty()
+
+    def read_partitions(self, partitions: Partitions) -> DataFrame:
+        """The rows that have these values in some partition columns. No other folder is listed."""
+        return self._read_folders(self._folders(partitions))
+
+    def files(self) -> DataFrame:
+        """The partition, ``bytes`` and ``row_count`` of each data file that has rows."""
+        reader = self.spark.read.schema(self.schema)
+        file = ["_metadata.file_path", F.col("_metadata.file_size").alias("bytes")]
+        rows = reader.parquet(self.path).groupBy(*self.partition_by, *file)
+        return rows.agg(F.count("*").alias("row_count"))
 
     def require_own_layout(self) -> None:
         """Refuse a folder that holds other files, or a table that is divided differently."""
@@ -62,12 +82,38 @@ class ParquetTable:
         A stop while partitions are swapped would destroy the input of a second attempt, so the
         new rows are stored completely first. Call :meth:`recover` before reading that input.
         """
+        self.adopt(self.draft(rows))
+
+    def draft(self, rows: DataFrame, clustered: bool = False) -> filesystem.DraftFolder:
+        """Store new partitions beside the table, without changing it."""
         change = filesystem.DraftFolder(self.spark, self._changes)
-        self._writer(self.cluster(rows)).parquet(change.path)
+        self._writer(rows if clustered else self.cluster(rows)).parquet(change.path)
+        return change
+
+    def read_draft(self, change: filesystem.DraftFolder) -> DataFrame:
+        """The rows of a :meth:`draft`."""
+        return self._read(change.path)
+
+    def adopt(self, change: filesystem.DraftFolder) -> None:
+        """Let a draft replace its partitions. If this is stopped, :meth:`recover` finishes it."""
         change.mark_ready()
-        self.overwrite_partitions(self._read(change.path), clustered=True)
+        self.overwrite_partitions(self.read_draft(change), clustered=True)
         change.remove()
 
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store ``rows`` in place of those with the same ``keys``, which must fix the partition.
+
+        Only their partitions are touched, and repeating the call changes nothing.
+        """
+        self.recover()
+        changes = Lookup(rows.select(self.schema.names), keys)
+        touched = changes.table.select(*self.partition_by).distinct().collect()
+        if folders := self._folders([partition.asDict() for partition in touched]):
+            unchanged = changes.join(self._read_folders(folders), "left_anti")
+            self.rewrite_partitions(unchanged.unionByName(changes.table))
+        elif touched:
+            self.overwrite_partitions(changes.table)
+
     def recover(self) -> None:
         """Finish a rewrite that stopped after its new rows were stored."""
         self.require_own_layout()
@@ -86,12 +132,37 @@ class ParquetTable:
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
 
+    def _empty(self) -> DataFrame:
+        return conform(self.spark.range(0), self.schema)
+
+    def _folders(self, partitions: Partitions) -> list[str]:
+        def pattern(values: Mapping[str, object]) -> str:
+            names = {column: _folder_value(value) for column, value in values.items()}
+            return "/".join(f"{column}={names.get(column, '*')}" for column in self.partition_by)
+
+        patterns = sorted(set(map(pattern, partitions)))
+        return [path for p in patterns for path in filesystem.matching(self.spark, self.path, p)]
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._empty()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*map(filesystem.literal_path, folders)).select(self.schema.names)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.select(self.schema.names).write.mode("overwrite")
-        return writer.partitionBy(*self.partition_by)
+        rows = rows.select(self.schema.names)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows.write.mode("overwrite").partitionBy(*self.partition_by)
+
+
+def _folder_value(value: object) -> str:
+    text = _NULL_PARTITION if value in (None, "") else str(value)
+    encoded = _ENCODED_IN_NAMES.sub(lambda sign: f"%{ord(sign[0]):02X}", text)
+    return filesystem.literal_path(encoded)
 
 
-def in_partitions(partitions: Sequence[Mapping[str, object]]) -> Column:
+def in_partitions(partitions: Partitions) -> Column:
     """A filter for the listed partitions that Spark can apply before opening any file."""
     matches = [
         reduce(operator.and_, (F.col(name).eqNullSafe(value) for name, value in values.items()))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deedlens.plans.cleaning.records import clean_sales
 from deedlens.plans.cleaning.regions import RegionLookup
 from deedlens.sources.extract_files import open_extracts
-from deedlens.sources.filesystem import literal_path
+from deedlens.sources.filesystem import exists, literal_path
 from deedlens.sources.lake import append_delivery
 from deedlens.sources.layouts import EXTRACT_PATTERN
 from deedlens.sources.lookup_files import read_alias_file
@@ -30,16 +30,15 @@ def ingest_arriving_files(
 
     A CSV stream needs all its columns in advance, but a later file may bring a new header. So the
     stream only tracks which files are new, and each batch reads them by their own headers. A
-    replayed batch overwrites its own folders. A file without a required header stops the stream
-    until the file is corrected. Files must arrive whole, as by a rename: Spark looks at each name
-    only once, even if the file is still empty then.
+    replayed batch overwrites its own folders. A file that is empty or lacks a required header stops
+    the stream until it is corrected or taken away. Files must arrive whole, as by a rename.
     """
     spark = lake.spark
     streams.require_own_progress(spark, streams.last_stored_batch(lake), progress_dir)
 
-    def load(files: DataFrame, batch_id: int) -> None:
-        # Spark repeats the files of a batch if one of their names holds a glob character.
-        paths = sorted({literal_path(file.path) for file in files.collect()})
+    def load(_: DataFrame, batch_id: int) -> None:
+        arrived = streams.batch_files(spark, progress_dir, batch_id)
+        paths = [literal_path(path) for path in arrived if exists(spark, path)]
         if not paths:
             return
         extracts = open_extracts(spark, paths, pattern)

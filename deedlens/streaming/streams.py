@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +18,9 @@ FILES_PER_BATCH = 1000
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _BATCH_PREFIX = "batch-"
+_NAME_WITH_GLOB_CHARACTER = r"*[\*\?\[\]\{\}\\]*"
+_ENCODED_GLOB_CHARACTER = r"\*|%(3F|5B|5C|5D|7B|7D)"
+_GLOB_COMPLAINT = "A streamed file's name must not hold a glob character"
 
 
 def read_parquet_stream(
@@ -23,10 +28,23 @@ def read_parquet_stream(
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder.
 
-    Their names must not hold glob characters such as ``[``, or Spark reads a batch's files twice.
+    Spark reads all files of a batch twice if one name holds a glob character such as ``[``. Such a
+    name is refused here, and one that arrives later fails its batch before anything is counted.
     """
+    if names := filesystem.matching(spark, folder, _NAME_WITH_GLOB_CHARACTER):
+        raise filesystem.StorageError(f"{_GLOB_COMPLAINT}: {names[0]}")
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
-    return reader.schema(schema).parquet(folder)
+    name = F.col("_metadata.file_name")
+    complaint = F.concat(F.lit(f"{_GLOB_COMPLAINT}: "), name)
+    checked = F.assert_true(~name.rlike(_ENCODED_GLOB_CHARACTER), complaint)
+    return reader.schema(schema).parquet(folder).where(checked.isNull())
+
+
+def batch_files(spark: SparkSession, progress_dir: str, batch_id: int) -> list[str]:
+    """The paths of a file stream's batch, from its log. The batch's rows would omit empty files."""
+    logs = filesystem.matching(spark, f"{progress_dir}/sources/0", f"{batch_id}{{,.compact}}")
+    entries = spark.read.json(list(map(filesystem.literal_path, logs)), "path string, batchId long")
+    return [unquote(entry.path) for entry in entries.where(F.col("batchId") == batch_id).collect()]
 
 
 def start(writer: DataStreamWriter, progress_dir: str, every: str | None = None) -> StreamingQuery:

@@ -6,16 +6,17 @@ period and place, or per file, and does not grow with the number of sales.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from deedlens.functions.dates import claimed_quarter, week_start
+from deedlens.functions.dates import claimed_quarter, week_start, year_quarter
 from deedlens.plans.cleaning.records import clean_sales
 from deedlens.plans.cleaning.regions import RegionLookup
-from deedlens.plans.marts.seasonal import seasonal_patterns
+from deedlens.plans.marts.seasonal import SEASONAL_KEYS, seasonal_patterns
 from deedlens.plans.marts.staging import stage_sales
 from deedlens.plans.quality.files import load_quality
 from deedlens.schemas import INT, schema_of
@@ -26,47 +27,54 @@ from deedlens.streaming.streams import start
 DAYS_PER_WEEK = 7
 MIN_STATE_PARTITIONS = 8
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """A streaming aggregate and the folder in which it is published, divided by ``year``."""
+    """A streaming aggregate by ``keys``, and its folder, which is divided by ``period``."""
 
     totals: DataFrame
-    year: Column
+    keys: Sequence[str]
+    period: Column
     folder: str
 
     def start(self, progress_dir: str, every: str | None = None) -> StreamingQuery:
-        """Start the stream. Each batch publishes whole totals, so a replay adds nothing."""
+        """Start the stream. A batch replaces the totals that it changed, so a replay adds nothing.
+
+        The first start fixes the state's partitions: the session's shuffle partitions if they were
+        set, and otherwise one per core, since every partition is committed in every batch.
+        """
         table = self._table()
         writer = (
-            self.totals.withColumn("of_year", self.year.cast("int"))
-            .writeStream.outputMode("complete")
-            .foreachBatch(lambda totals, _: table.overwrite_partitions(totals))
+            self.totals.withColumn("period", self.period.cast("int"))
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda changed, _: table.upsert(changed, self.keys))
         )
-        # Every state partition is committed in every batch, so this small state gets one per core.
-        partitions = max(table.spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
-        with session_settings(table.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        per_core = max(table.spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+        partitions = table.spark.conf.get(_PARTITIONS, str(per_core))
+        with session_settings(table.spark, {_PARTITIONS: partitions}):
             return start(writer, progress_dir, every)
 
     def read(self) -> DataFrame:
         """The totals as of the last finished batch."""
-        return self._table().read().drop("of_year")
+        return self._table().read().drop("period")
 
     def _table(self) -> ParquetTable:
-        schema = schema_of(self.totals.schema, of_year=INT)
-        return ParquetTable(self.totals.sparkSession, self.folder, schema, ["of_year"])
+        schema = schema_of(self.totals.schema, period=INT)
+        return ParquetTable(self.totals.sparkSession, self.folder, schema, ["period"])
 
 
 def seasonal_totals(records: DataFrame, regions: RegionLookup, folder: str) -> RunningTotals:
     """Number and value of sales per region and quarter, from a stream of raw records."""
     totals = seasonal_patterns(stage_sales(clean_sales(records, regions)), medians=())
-    return RunningTotals(totals, F.col("year"), folder)
+    return RunningTotals(totals, SEASONAL_KEYS, F.col("year"), folder)
 
 
 def load_monitor(records: DataFrame, regions: RegionLookup, folder: str) -> RunningTotals:
     """Rejected, undated and unmapped records per file, from a stream of raw records."""
-    file_year = F.floor(claimed_quarter(F.col("source_file")) / 100)
-    return RunningTotals(load_quality(records, regions), file_year, folder)
+    file_quarter = claimed_quarter(F.col("source_file"))
+    return RunningTotals(load_quality(records, regions), ["source_file"], file_quarter, folder)
 
 
 def city_windows(sales: DataFrame, folder: str, weeks: int = 4) -> RunningTotals:
@@ -92,4 +100,5 @@ def city_windows(sales: DataFrame, folder: str, weeks: int = 4) -> RunningTotals
             F.max("price").alias("largest_price"),
         )
     )
-    return RunningTotals(totals, F.year("window_start"), folder)
+    keys = ["region_en", "city", "window_start"]
+    return RunningTotals(totals, keys, year_quarter(F.col("window_start")), folder)

@@ -4,16 +4,19 @@ The damaged records are made up for the tests.
 """
 
 import json
+import re
 import shutil
 
 import pytest
 
 from deedlens.cli import main
+from deedlens.jobs.export import read_exported_mart
 from deedlens.jobs.incremental import MartStore
 from deedlens.jobs.reload import SalesByFile
 from deedlens.jobs.upsert import CurrentSales
 from deedlens.plans.marts.definitions import SEASONAL
 from deedlens.runtime import unique_name
+from deedlens.sources.lake import LOAD_FOLDERS
 from tests.builders import NORTH, record, values, write_alias_file, write_extract, write_lines
 
 
@@ -64,6 +67,9 @@ def test_refresh_then_dashboard_in_arabic_then_relabel(spark, run, files, tmp_pa
     assert run("refresh", **files, schema=unique_name("market"), exports=tmp_path / "exports") == 0
     assert run("dashboard", exports=tmp_path / "exports", lang="ar", regions=NORTH) == 0
     assert NORTH in capsys.readouterr().out
+    assert run("dashboard", "--choices", exports=tmp_path / "exports", lang="ar") == 0
+    assert re.search(rf"region *\|1 *\|North *\|{NORTH}", capsys.readouterr().out)
+    assert run("compact", lake=files["lake"]) == 0
 
     grown = write_alias_file(tmp_path / "grown", [("canonical", "Newland", "new")])
     assert run("relabel", lake=files["lake"], aliases=grown) == 0
@@ -144,22 +150,22 @@ def test_a_streamed_lake_is_safe_from_other_commands_and_lost_progress(spark, ru
     assert run("watch", **files, progress=tmp_path / "new-progress") == 1
     assert run("relabel", lake=files["lake"], aliases=grown) == 1
     assert run("reload", extracts=files["extracts"], aliases=grown, store=files["lake"]) == 1
-    assert run("transform", "--from-lake", files["lake"], aliases=grown) == 1
+    assert run("ingest", **files) == 1
     assert spark.read.parquet(str(files["lake"])).count() == 51
 
 
 def test_unfinished_lakes_and_exports_are_not_taken_for_small_ones(run, files, tmp_path):
     exports = tmp_path / "exports"
     assert run("refresh", **files, schema=unique_name("market"), exports=exports) == 0
-    for folder in (files["lake"], exports / SEASONAL.name):
+    for folder in (files["lake"] / LOAD_FOLDERS[0], exports / SEASONAL.name):
         (folder / "_SUCCESS").unlink()
     assert run("transform", "--from-lake", files["lake"], aliases=files["aliases"]) == 1
     assert run("dashboard", exports=exports) == 1
 
 
-def test_a_line_corrected_in_place_replaces_itself(spark, run, files, tmp_path):
+def test_a_line_corrected_in_place_stays_corrected_after_a_replay(spark, run, files, tmp_path):
     options = {"extracts": tmp_path / "one", "aliases": files["aliases"], "store": tmp_path / "s"}
-    for price in ("100", "999"):
+    for price in ("100", "999", "100"):
         write_extract(options["extracts"], "Deed-Sales-1.csv", [record(price=price)])
         assert run("upsert", delivery=price, **options) == 0
     assert values(CurrentSales(spark, str(options["store"])).read(), "price") == {999.0: 1}
@@ -180,3 +186,40 @@ def test_a_foreign_file_with_a_long_first_line_is_skipped(run, files, capsys):
     write_lines(files["extracts"] / "manifest.json", [json.dumps(dict.fromkeys(range(5000), "x"))])
     assert run("inspect", extracts=files["extracts"]) == 0
     assert "skipped" in capsys.readouterr().out
+
+
+def test_a_short_preview_shows_the_unloadable_file_and_the_total(run, files, capsys, monkeypatch):
+    monkeypatch.setattr("deedlens.cli.PREVIEW_ROWS", 1)
+    write_extract(files["extracts"], "Deed-Sales-z.csv", [record()], ["area"])
+    assert run("inspect", extracts=files["extracts"]) == 0
+    shown = capsys.readouterr().out
+    assert "Deed-Sales-z.csv" in shown and "1 file(s) cannot" in shown and "2 rows" in shown
+
+
+def test_check_fails_for_a_stale_or_absent_mart(run, files):
+    names = {"schema": (schema := unique_name("market")), "table": f"{schema}.deeds"}
+    assert run("ingest", **files, table=names["table"]) == 0
+    assert run("check", **names) == 1
+    assert run("transform", aliases=files["aliases"], **names) == 0
+    assert run("check", **names) == 0
+    write_extract(files["extracts"], "Deed-Sales-2.csv", [record()])
+    assert run("ingest", **files, table=names["table"]) == 0
+    assert run("check", **names) == 1
+
+
+@pytest.mark.parametrize("command", ["watch", "reload", "upsert", "append", "publish"])
+def test_every_kind_of_load_reaches_the_exports(spark, run, files, tmp_path, command):
+    folder, exports, schema = files.pop("lake"), tmp_path / "exports", unique_name("market")
+    options = {
+        "watch": {"lake": folder, "progress": tmp_path / "progress"},
+        "reload": {"store": folder},
+        "publish": {"store": folder, "delivery": "1", "exports": exports},
+    }
+    assert run(command, **files, **options.get(command, {"store": folder, "delivery": "1"})) == 0
+    if command == "append":
+        assert run("export", "--from-store", folder, exports=exports) == 0
+    elif command != "publish":
+        assert run("transform", "--from-lake", folder, aliases=files["aliases"], schema=schema) == 0
+        assert run("export", schema=schema, exports=exports) == 0
+    counts = values(read_exported_mart(spark, str(exports), SEASONAL), "transaction_count")
+    assert sum(counts.elements()) == (1 if command == "upsert" else 51)

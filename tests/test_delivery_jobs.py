@@ -3,6 +3,8 @@
 The damaged records are made up for the tests.
 """
 
+from dataclasses import replace
+
 import pytest
 
 from deedlens.jobs import incremental
@@ -11,11 +13,22 @@ from deedlens.jobs.quarantine import quarantine
 from deedlens.jobs.relabel import relabel_unknown_regions
 from deedlens.jobs.reload import ReloadReport, SalesByFile
 from deedlens.jobs.upsert import CurrentSales
-from deedlens.plans.marts.definitions import MARTS
+from deedlens.plans.marts.definitions import DEAL_SIZE, MARTS
 from deedlens.sources.lake import sales_lake
 from deedlens.sources.layouts import ALTERNATE
 from deedlens.sources.parquet_table import ParquetTable
-from tests.builders import NORTH, SOUTH, record, records, regions, sale, sales, staged, values
+from tests.builders import (
+    COMMERCIAL,
+    NORTH,
+    SOUTH,
+    record,
+    records,
+    regions,
+    sale,
+    sales,
+    staged,
+    values,
+)
 from tests.comparison import assert_same_rows
 from tests.stops import Stopped, stop_after, stop_at
 
@@ -106,6 +119,37 @@ def test_an_interrupted_upsert_loses_nothing_and_spares_other_buckets(spark, tmp
     assert current == {("1", 7.0): 1, ("2", 1000.0): 1, ("9000000", 1000.0): 1}
     assert len(before & data_files(tmp_path / "current")) == 1
 
+    before = data_files(tmp_path / "current")
+    table.upsert(records(spark, first), lookup, "first")
+    assert data_files(tmp_path / "current") == before
+
+
+def test_a_reload_opens_no_other_files_partition(spark, tmp_path):
+    table = SalesByFile(spark, str(tmp_path))
+    table.load(sales(spark, [sale(source_file=name) for name in "abc"]))
+    for file in data_files(tmp_path):
+        file.write_bytes(b"deliberately unreadable")
+    delivery = records(spark, [record(source_file="d")])
+    assert table.reload(delivery, regions(spark)) == ReloadReport(0, 1)
+    assert table.reload(delivery, regions(spark)) == ReloadReport(1, 1)
+
+
+def test_one_late_sale_recomputes_one_group(spark, tmp_path):
+    recomputed = []
+
+    def build(touched):
+        recomputed.append(touched.count())
+        return DEAL_SIZE.build(touched)
+
+    mart = replace(DEAL_SIZE, build=build)
+    store = MartStore(spark, str(tmp_path), [mart])
+    others = [sale(region_en="South"), sale(property_classification=COMMERCIAL), sale("2021-01-01")]
+    old, late = [sale(), sale(), *others * 5], [sale(price=1.0)]
+    store.add_delivery(sales(spark, old), "old")
+    store.add_delivery(sales(spark, late), "late: 100% [sic]/2")
+    assert recomputed == [17, 3]
+    assert_same_rows(store.read(mart), DEAL_SIZE.build(staged(spark, old + late)))
+
 
 def test_an_incremental_refresh_equals_a_full_rebuild(spark, tmp_path):
     old = [

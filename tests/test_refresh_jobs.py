@@ -3,21 +3,25 @@
 The damaged records are made up for the tests.
 """
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import functions as F
 
 from deedlens.jobs import export as export_job
 from deedlens.jobs import ingest as ingest_job
 from deedlens.jobs import refresh as refresh_job
 from deedlens.jobs import transform as transform_job
+from deedlens.jobs.check import ChecksFailed
 from deedlens.jobs.export import exported_lines
 from deedlens.jobs.ingest import IngestReport, ingest
 from deedlens.jobs.refresh import refresh
-from deedlens.jobs.transform import ChecksFailed, transform
+from deedlens.jobs.transform import transform
 from deedlens.operators.checks import AcceptedValues
 from deedlens.plans.marts.definitions import MODEL_CHECKS, SEASONAL
 from deedlens.plans.quality.files import audit_row_counts
 from deedlens.runtime import unique_name
-from deedlens.schemas import SALES
+from deedlens.schemas import ALIAS_FILE, SALES
 from deedlens.sources.catalog import register_table
 from deedlens.sources.extract_files import ExtractError, open_extracts
 from deedlens.sources.filesystem import StorageError
@@ -82,6 +86,26 @@ def test_a_file_without_a_price_fails_before_anything_is_replaced(spark, load, d
     assert spark.table(load["table"]).count() == 32
 
 
+def test_a_load_that_fails_while_writing_leaves_the_table_whole(spark, load):
+    ingest(spark, **load)
+    fails_in_the_task = F.raise_error(F.concat(F.lit("disk full"), "source_file")).isNull()
+    for _ in range(2):
+        with patch.object(ingest_job, "is_sale", return_value=fails_in_the_task):
+            with pytest.raises(Exception, match="disk full"):
+                ingest(spark, **load)
+        spark.catalog.refreshTable(load["table"])
+        assert spark.table(load["table"]).count() == 32
+        assert sales_lake(spark, load["lake_dir"]).read().count() == 32
+    assert ingest(spark, **load).row_count == 32
+
+
+def test_transform_refuses_a_table_over_an_unfinished_load(spark, load, tmp_path):
+    ingest(spark, **load)
+    next(tmp_path.rglob("_SUCCESS")).unlink()
+    with pytest.raises(StorageError, match="not written to the end"):
+        transform(spark, load["table"], unique_name("market"), aliases(spark))
+
+
 def test_a_load_replaces_only_what_an_earlier_load_wrote(spark, load, drop):
     with pytest.raises(StorageError, match=FIRST):
         ingest(spark, **load | {"lake_dir": str(drop)})
@@ -119,6 +143,7 @@ def test_a_failed_check_is_reported_and_the_models_stay_queryable(spark, tmp_pat
         ("deal_size_trends", 2, 2, 0),
         ("region_aliases", 3, 0, 0),
     }
+    assert spark.table(f"{schema}.region_aliases").columns == ALIAS_FILE.names
     assert values(spark.sql(f"SELECT quarter FROM {schema}.seasonal_patterns")) == {1: 1, 5: 1}
     with pytest.raises(ChecksFailed, match="seasonal_patterns.quarter fails accepted_values in 1"):
         report.require_passed()

@@ -20,7 +20,7 @@ from deedlens.sources.lookup_files import read_alias_file
 from deedlens.sources.parquet_table import ParquetTable, in_partitions
 from tests import builders
 from tests.builders import extract_lines, record, sale, values, write_extract, write_lines
-from tests.physical_plans import metric
+from tests.physical_plans import metric, shuffled_rows
 from tests.stops import Stopped, stop_at
 
 DEAL = ["price", "area", "date_gregorian"]
@@ -64,6 +64,13 @@ def test_markers_are_missing_values_quoted_or_not(spark, tmp_path):
     assert found == Counter((None, None, f" {marker}") for marker in MISSING_MARKERS)
 
 
+def test_an_empty_first_line_is_the_header(spark, tmp_path, either_header_reader):
+    write_lines(tmp_path / "Deed-Sales-a %41.csv", ["", "a", "", "b", "c"])
+    write_lines(tmp_path / "Deed-Sales-b.csv", ["", ""])
+    records = open_extracts(spark, str(tmp_path)).records(numbered=True)
+    assert values(records, "row_id", "price") == {(1, None): 1, (2, None): 1, (3, None): 1}
+
+
 def test_a_large_file_is_split_over_tasks_and_keeps_its_order(
     spark, tmp_path, either_header_reader
 ):
@@ -71,8 +78,9 @@ def test_a_large_file_is_split_over_tasks_and_keeps_its_order(
     write_extract(tmp_path, "Deed-Sales-a.csv", rows)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16384"}):
         extracts = open_extracts(spark, str(tmp_path))
-        numbers = values(extracts.records(numbered=True), "row_id", "price")
-        assert numbers == Counter((index + 1, str(index)) for index in range(3000))
+        numbers = extracts.records(numbered=True).select("row_id", "price")
+        assert sorted(numbers.collect()) == [(index + 1, str(index)) for index in range(3000)]
+        assert shuffled_rows(numbers) == 0
         assert len(values(extracts.records().select(F.spark_partition_id()))) > 5
 
 

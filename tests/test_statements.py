@@ -8,6 +8,7 @@ from tests.comparison import assert_same_rows, run_sql
 
 STATEMENTS = Statements()
 STATED = [name for name in QUERIES if name in STATEMENTS]
+WITH_FIXED_ROWS = {"approx_load_profile", "describe_published_tables"}
 WITH_LARGE_SCALE_PATHS = [
     "clean_sales",
     "comparable_sale_values",
@@ -36,6 +37,6 @@ def test_size_limits_change_no_result(spark, awkward_dir, as_if_huge, name):
     assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(STATEMENTS.get(name), awkward_dir))
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED) - {"approx_load_profile"}))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED) - WITH_FIXED_ROWS))
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

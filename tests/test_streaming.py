@@ -5,7 +5,9 @@ The damaged records are made up for the tests.
 
 import os
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,6 +15,7 @@ from deedlens.jobs.incremental import MartStore
 from deedlens.plans.cleaning.records import as_records
 from deedlens.plans.marts.definitions import MARTS
 from deedlens.schemas import SALES, STANDARD_EXTRACTS
+from deedlens.sources.filesystem import StorageError
 from deedlens.sources.lake import delivery_lake
 from deedlens.sources.layouts import STANDARD
 from deedlens.streaming import totals
@@ -91,16 +94,40 @@ def test_files_are_ingested_once_whatever_their_header_or_age(spark, tmp_path):
     assert run() == run() == expected
 
 
+def test_a_file_that_is_still_empty_stops_the_stream_and_is_loaded_later(spark, tmp_path):
+    drop, lake = tmp_path / "drop", delivery_lake(spark, str(tmp_path / "lake"))
+    options = (str(drop), builders.write_alias_file(tmp_path), lake, str(tmp_path / "progress"))
+    builders.write_lines(drop / "Deed-Sales-1 100%.csv", [])
+    with pytest.raises(StreamingQueryException, match="Deed-Sales-1 100%.csv lacks"):
+        ingest_arriving_files(*options).awaitTermination()
+    write_extract(drop, "Deed-Sales-1 100%.csv", [record()] * 5)
+    ingest_arriving_files(*options).awaitTermination()
+    assert lake.read().count() == 5
+
+
+def test_a_name_that_would_double_its_batch_is_refused(spark, loaded):
+    for name in ("a.parquet", "b[1].parquet"):
+        pq.write_table(builders.arrow_table([sale()], SALES), loaded.arrivals / name)
+    running = totals.city_windows(loaded.stream, loaded.output)
+    with pytest.raises(StreamingQueryException, match="glob character"):
+        running.start(str(loaded.progress)).awaitTermination()
+    assert running.read().isEmpty()
+    with pytest.raises(StorageError, match="glob character"):
+        read_parquet_stream(spark, str(loaded.arrivals), SALES)
+
+
 def test_seasonal_totals_count_late_and_repeated_sales(spark, raw):
     running = totals.seasonal_totals(raw.stream, regions(spark), raw.output)
     raw.deliver([record(), record(date_gregorian="2025/12/31"), record(price="x")], running.start)
     assert values(running.read(), "year", "transaction_count") == {(2020, 1): 1, (2025, 1): 1}
+    unchanged = set(Path(raw.output, "period=2025").iterdir())
 
     raw.deliver([record(), record(price="4000"), record(date_gregorian=None)], running.start)
     assert values(running.read()) == {
         (2020, 1, "North", NORTH, 3, 6000.0, 2000.0): 1,
         (2025, 4, "North", NORTH, 1, 1000.0, 1000.0): 1,
     }
+    assert set(Path(raw.output, "period=2025").iterdir()) == unchanged
 
 
 def test_the_monitor_adds_up_a_file_that_spans_batches(spark, raw):
