@@ -3,9 +3,9 @@
 A forward Viterbi pass scores every node of the piece lattice. A backward A* search then takes these
 scores as its exact heuristic, so complete paths leave its queue best first (Nagata, 1994).
 
-No piece spans words, so a text's lattice is a chain of word lattices, and each distinct word of a
-batch is scored once. The N best paths can leave the best one only in the N - 1 words where that
-costs least; the search runs over those, and its work does not grow with the text.
+A text is cut wherever no piece can reach across, so its lattice is a chain of word lattices, and
+each distinct word of a batch is scored once. The N best paths can leave the best one only in the
+N - 1 words where that costs least; the search runs over those, however many words the text has.
 
 Paths are ranked by the sum of their pieces' log probabilities. For a BPE model, the best one is a
 valid encoding, but need not be the one that applying the merges in order would give.
@@ -112,7 +112,7 @@ class _Search:
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: pa.Array):
-        self.words = words = _split_before_spaces(texts)
+        self.words = words = _split(vocabulary, texts)
         self.lattice = lattice = Lattice(vocabulary, words.distinct)
         viterbi = lattice.forward(vocabulary.log_probs, np.maximum)
         self.scores = words.sum_per_text(viterbi[lattice.last])
@@ -162,42 +162,48 @@ class _Search:
         found = list(islice(self._a_star(chain), wanted))
         score, best = self.scores.item(row), found[0][1]
 
-        def edits(path: tuple) -> list[tuple]:
+        def edits(path: list[list[int]]) -> list[tuple]:
             return [(at, at + len(a), b) for at, a, b in zip(starts, best, path) if a != b]
 
         return [(score - loss, edits(path)) for loss, path in found]
 
-    def _a_star(self, chain: Sequence[int]) -> Iterator[tuple[float, tuple]]:
+    def _a_star(self, chain: Sequence[int]) -> Iterator[tuple[float, list[list[int]]]]:
         """All paths through a chain of words, best first, as their loss and the pieces per word.
 
-        A hypothesis is a path's end. Its score plus the Viterbi score of its first node is the best
-        score less the slacks so far, so the queue is ordered by their sum. Ties go to the newest.
+        A hypothesis is a path's end, held as a linked list that it shares with its rivals. Its
+        score plus the Viterbi score of its first node is the best score less the slacks so far, so
+        the queue is ordered by their sum. Ties go to the newest.
         """
         lattice, age = self.lattice, count(0, -1)
-        queue = [(0.0, next(age), len(chain), None, (), ())]
+        queue = [(0.0, next(age), len(chain), None, None)]
         while queue:
-            loss, _, index, node, pieces, finished = heapq.heappop(queue)
-            if node is not None and node == lattice.first.item(chain[index]):
-                node, pieces, finished = None, (), (pieces, *finished)
-            if node is None:
+            loss, _, index, node, path = heapq.heappop(queue)
+            if node is None or node == lattice.first.item(chain[index]):
                 if index == 0:
-                    yield loss, finished
+                    yield loss, _pieces_per_word(path, len(chain))
                     continue
                 index -= 1
                 node = lattice.last.item(chain[index])
             first = self.first_edge.item(node)
             for edge in reversed(range(first, first + self.n_edges.item(node))):
-                longer = (lattice.source.item(edge), (lattice.piece.item(edge), *pieces), finished)
+                longer = (lattice.source.item(edge), (index, lattice.piece.item(edge), path))
                 heapq.heappush(queue, (loss + self.slack.item(edge), next(age), index, *longer))
 
 
-def _split_before_spaces(texts: pa.Array) -> Words:
-    """Words with the spaces before them. As in SentencePiece, a text gets one space in front."""
+def _pieces_per_word(path: tuple | None, words: int) -> list[list[int]]:
+    pieces: list[list[int]] = [[] for _ in range(words)]
+    while path:
+        index, piece, path = path
+        pieces[index].append(piece)
+    return pieces
+
+
+def _split(vocabulary: Vocabulary, texts: pa.Array) -> Words:
+    """Cut between bytes that no piece joins. As in SentencePiece, a text starts with a space."""
     is_filled = pc.greater(pc.binary_length(texts), 0).fill_null(False)
     data, offsets = to_bytes(pc.if_else(is_filled, after_space(texts), ""))
-    is_space = data == ord(" ")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[1:-1] = ~vocabulary.adjoins[data[:-1], data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Words.of(from_bytes(data, cuts), np.searchsorted(cuts, offsets))

@@ -22,11 +22,13 @@ class Vocabulary:
     Trie node ``i + 1`` is reached by ``trie_steps[i]``, which is 256 times its parent plus a byte,
     and ends the piece ``trie_pieces[i]``, or none if that is -1. ``byte_pieces`` spell characters
     that have no piece; in a model without byte fallback they are all the unknown piece.
+    ``adjoins`` tells for each pair of bytes whether some piece or character has them side by side.
     """
 
     surfaces: pa.Array
     log_probs: np.ndarray
     byte_pieces: np.ndarray
+    adjoins: np.ndarray
     trie_steps: pd.Index
     trie_pieces: np.ndarray
 
@@ -61,7 +63,15 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     if are_ranks:
         log_probs -= np.logaddexp.reduce(log_probs)
     spelt = pa.array(surfaces, pa.large_binary())
-    return Vocabulary(spelt, log_probs, byte_pieces, *_trie(ordinary))
+    return Vocabulary(spelt, log_probs, byte_pieces, _adjoins(ordinary), *_trie(ordinary))
+
+
+def _adjoins(surfaces: Mapping[int, bytes]) -> np.ndarray:
+    adjoins = np.zeros((256, 256), bool)
+    adjoins[:, 0x80:0xC0] = True
+    for pair in {pair for surface in surfaces.values() for pair in zip(surface, surface[1:])}:
+        adjoins[pair] = True
+    return adjoins
 
 
 def _trie(surfaces: Mapping[int, bytes]) -> tuple[pd.Index, np.ndarray]:

@@ -43,7 +43,8 @@ def test_a_unigram_model_gives_the_scores_of_sentencepiece(spark, unigram_file):
 
 
 def test_every_text_survives_the_round_trip(spark, vocabulary):
-    texts = ["  two  spaces ", "<s> </s> <unk> <0x41>", "ﬁ 梦\r\n", prose(1, 100_000), "ab" * 10_000]
+    texts = ["  two  spaces ", "<s> </s> <unk> <0x41>", "ﬁ 梦\r\n", prose(1, 100_000)]
+    texts += ["ab" * 30_000, "梦\n7" * 100_000]
     rows = with_odd_rows(texts)
     encoded = encode(documents(spark, rows), vocabulary).cache()
     assert bag(decode(encoded, vocabulary)) == Counter(rows)
