@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlens.llm.personal_data_kinds import IMPERSONAL_CUES, Kind, standard_kinds
-from deedlens.llm.rows import ROW_KEY, join_by_row, row_key
+from deedlens.llm.rows import ROW_KEY, join_by_row, row_key, with_findings
 from deedlens.llm.text import or_empty, positions
 from deedlens.llm.weak_supervision import fit_classifier
 from deedlens.operators.columns import with_costly_columns
@@ -37,29 +37,39 @@ def find_personal_data(docs: DataFrame, kinds: Sequence[Kind] | None = None) ->
     repeated; rows that repeat both id and text vote once. Other columns are ignored, and an empty
     table gives an empty result.
     """
-    kinds = kinds or standard_kinds()
-    voted = store(vote_on_candidates(docs, kinds), "personal_data_votes")
-    shapes = [F.col("assigned"), F.col("end") - F.col("start") >= 20]
-    classifier = fit_classifier(voted, LABELERS, shapes)
-    accepted = voted.withColumn("probability", classifier.probability).where(
-        F.coalesce("proof", F.col("probability") > 0.5)
-    )
-
     proven = F.col("proof").isNotNull()
-    in_text_order = Window.partitionBy(*ROW_KEY).orderBy("start", F.desc("end"), "kind_no")
-    reached = F.max("end").over(in_text_order.rowsBetween(Window.unboundedPreceding, -1))
-    outermost = accepted.withColumn("reached", F.coalesce(reached, F.lit(0))).where(
-        proven | (F.col("end") > F.col("reached"))
-    )
-
-    name = F.lit([kind.name for kind in kinds])[F.col("kind_no")]
-    span = F.struct(name.alias("kind"), "start", "end", "probability", proven.alias("proven"))
-    spans = F.sort_array(F.collect_list(F.struct("kind_no", span.alias("span"))))["span"]
-    found = outermost.groupBy(*ROW_KEY).agg(spans.alias("spans"))
+    spans = _accepted_spans(docs, kinds).where(proven | (F.col("end") > F.col("reached")))
+    span = F.struct("kind", "start", "end", "probability", proven.alias("proven"))
+    ordered = F.sort_array(F.collect_list(F.struct("kind_no", span.alias("span"))))["span"]
+    found = spans.groupBy(*ROW_KEY).agg(ordered.alias("spans"))
     every_row = join_by_row(docs.select(row_key()), found)
     return every_row.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
+def redact_personal_data(docs: DataFrame, kinds: Sequence[Kind] | None = None) -> DataFrame:
+    """All rows and columns of ``docs``, with each span replaced by its kind, as in ``[email]``.
+
+    The spans are those of :func:`find_personal_data`; one inside another leaves no mark of its own.
+    """
+    outermost = _accepted_spans(docs, kinds).where(F.col("end") > F.col("reached"))
+    cuts = F.sort_array(F.collect_list(F.struct("reached", "start", "kind")))
+    found = outermost.groupBy(*ROW_KEY).agg(cuts.alias("cuts"), F.max("end").alias("last_end"))
+
+    def between(start: Column, end: Column) -> Column:
+        length = F.greatest(end - start, F.lit(0))
+        return F.concat_ws("", F.slice("chars", start.cast("int") + 1, length.cast("int")))
+
+    def up_to_mark(cut: Column) -> Column:
+        return F.concat(between(cut["reached"], cut["start"]), F.lit("["), cut["kind"], F.lit("]"))
+
+    is_clean, text = F.col("cuts").isNull(), F.col("row.text")
+    rest = between(F.col("last_end"), F.size("chars"))
+    redacted = F.concat_ws("", F.transform("cuts", up_to_mark), rest)
+    row = F.col("row").withField("text", F.when(is_clean, text).otherwise(redacted))
+    split = with_findings(docs, found).withColumn("chars", F.when(~is_clean, F.split(text, "")))
+    return split.select(F.inline(F.array(row)))
+
+
 def vote_on_candidates(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """One row per candidate span, with each labeler's vote: 1 for, -1 against and 0 for none."""
 
@@ -98,6 +108,22 @@ def vote_on_candidates(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     )
 
 
+def _accepted_spans(docs: DataFrame, kinds: Sequence[Kind] | None) -> DataFrame:
+    """The spans that are proven or probable, with how far those before them have ``reached``."""
+    kinds = kinds or standard_kinds()
+    voted = store(vote_on_candidates(docs, kinds), "personal_data_votes")
+    shapes = [F.col("assigned"), F.col("end") - F.col("start") >= 20]
+    classifier = fit_classifier(voted, LABELERS, shapes)
+    in_text_order = Window.partitionBy(*ROW_KEY).orderBy("start", F.desc("end"), "kind_no")
+    reached = F.max("end").over(in_text_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        voted.withColumn("probability", classifier.probability)
+        .where(F.coalesce("proof", F.col("probability") > 0.5))
+        .withColumn("reached", F.coalesce(reached, F.lit(0)))
+        .withColumn("kind", F.lit([kind.name for kind in kinds])[F.col("kind_no")])
+    )
+
+
 def _candidates(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Each ``match`` with the text ``before`` it, back to the last match of its kind at most.
 
