@@ -6,7 +6,7 @@ each hit are compared. The masks are checked to be lossless (Kucherov, Noé and
 wherever the allowed substitutions fall in a window, one mask fits between them.
 
 Only seeds that pass a bitmap of the benchmark's seeds reach the join, with the few words around
-them. The bitmap has a bounded size, and texts are never shuffled, however large the benchmark is.
+them. The bitmap has a bounded size, and the search shuffles no text, for any benchmark.
 """
 
 from __future__ import annotations

@@ -40,6 +40,7 @@ _MARKUP = re.compile(
     )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LAYOUT_NOTE = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
@@ -82,7 +83,7 @@ def split_page(html: str) -> tuple[list[Element], list[Block]]:
     for markup in [*_MARKUP.finditer(html), None]:
         start, end = markup.span() if markup else (len(html), len(html))
         if start > position and not muted_by:
-            parts.append(unescape(html[position:start]))
+            parts.append(_decode(html[position:start]))
             link_chars += len(parts[-1]) * in_link
         position = end
         _, is_end, tag, attributes = markup.groups("") if markup else ("", "", "br", "")
@@ -113,8 +114,13 @@ def split_page(html: str) -> tuple[list[Element], list[Block]]:
 
 def _child(index: int, parent: Element, tag: str, attributes: str) -> Element:
     name, is_furniture = _read_attributes(attributes)
-    is_furniture = tag != "main" and (parent.is_furniture or is_furniture or tag in FURNITURE_TAGS)
-    return Element(index, token_of(f"<{tag} {name}>", parent.role), tag, is_furniture)
+    role = token_of(f"<{tag} {name}>", parent.role)
+    return Element(index, role, tag, is_furniture or tag in FURNITURE_TAGS)
+
+
+def _decode(text: str) -> str:
+    """Decode character references. Python refuses huge numbers, and eight digits tell as much."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _mutes(tag: str, attributes: str) -> bool:

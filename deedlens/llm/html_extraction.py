@@ -1,9 +1,9 @@
 """Extract the main text of web pages from the slots that their host's template leaves.
 
 Text that the template fixes is boilerplate, whatever its markup says. All other text fills a slot.
-The article is the group of slots that holds most of the prose, where the template's repeating
-records, such as comments and teasers, count for little. Slots that the markup itself declares to be
-furniture are left out, which also serves hosts with too few pages for a template.
+The article is the group of slots that holds most of the prose. The template's repeating records
+count for little in that, and those with a fixed label, such as comments and teasers, are left out.
+So are slots that the markup declares to be furniture, which also serves hosts without a template.
 """
 
 from __future__ import annotations
@@ -64,24 +64,41 @@ def _main_text(html: str, classes: Sequence[Mapping]) -> str:
     elements, blocks = split_page(html)
     fixed = {token for found in classes for token in found["texts"]}
     records = {
-        found["anchor"]
+        found["anchor"]: bool(found["texts"])
         for found in classes
         if found["repeats"] and len(found["elements"]) + len(found["texts"]) >= RECORD_TOKENS
     }
-    content = [block for block in blocks if not elements[block.element].is_furniture]
+    furniture = {i for i, e in enumerate(elements) if e.is_furniture}
+    in_furniture = _within(elements, furniture - _wrappers(elements))
+    content = [block for block in blocks if not in_furniture[block.element]]
     slots = [b for b in content if token_of(b.text, elements[b.element].role) not in fixed]
     in_article = _within(elements, {i for i, e in enumerate(elements) if e.tag == "article"})
     slots = slots or [block for block in content if in_article[block.element]]
 
-    in_region = _within(elements, {_main_region(elements, slots, records)})
+    region = _main_region(elements, slots, set(records))
+    in_region = _within(elements, {region})
+    labelled = {i for i, e in enumerate(elements) if i > region and records.get(e.role)}
+    in_labelled = _within(elements, labelled)
     return "\n".join(
         block.text
         for block in slots
         if in_region[block.element]
+        and not in_labelled[block.element]
         and (in_article[block.element] or block.link_chars <= MAX_LINK_SHARE * len(block.text))
     )
 
 
+def _wrappers(elements: Sequence[Element]) -> set[int]:
+    """The elements that hold ``main`` or a titled article. They are no furniture, by any name."""
+    found = {i for i, e in enumerate(elements) if e.tag == "main"}
+    titled = [e.parent for e in elements if e.tag == "h1" and elements[e.parent].tag == "article"]
+    found.update(titled if len(titled) == 1 else ())
+    for index in range(max(found, default=0), 0, -1):
+        if index in found:
+            found.add(elements[index].parent)
+    return {index for index in found if elements[index].tag != "aside"}
+
+
 def _main_region(elements: Sequence[Element], slots: Sequence[Block], records: set[int]) -> int:
     """Follow the prose down from the root, to an article or the element that holds its heading."""
     in_record = _within(elements, {i for i, e in enumerate(elements) if e.role in records})

@@ -91,7 +91,7 @@ class LineIndex:
     def _compact(self, run: Run) -> None:
         """Make sure that ``run`` exists, merging it from the level below if need be."""
         path = self._path(run)
-        if run.level and not filesystem.exists(self.spark, f"{path}/{filesystem.SUCCESS_MARK}"):
+        if run.level and not filesystem.is_finished(self.spark, path):
             size = self.fanout ** (run.level - 1)
             parts = [Run(run.level - 1, run.first_batch + i * size) for i in range(self.fanout)]
             for part in parts:
@@ -108,6 +108,7 @@ class LineIndex:
     def _write(self, hashes: DataFrame, run: Run) -> None:
         """Spark writes buckets only for a named table; dropping the name leaves the files."""
         name, path = unique_name("line_run"), self._path(run)
+        filesystem.require_layout(self.spark, path)
         writer = hashes.write.bucketBy(self.buckets, *_HASH).sortBy(*_HASH)
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
         self.spark.sql(f"DROP TABLE {name}")

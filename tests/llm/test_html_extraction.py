@@ -42,6 +42,13 @@ def test_the_template_finds_the_article_in_unlabelled_markup(spark, at_both_size
     assert bag(found, "page_id", "text") == {(i, "\n".join(article(i))): 1 for i in range(1, 13)}
 
 
+def test_labelled_records_inside_the_article_are_left_out(spark):
+    rows = [(i, url, html.replace("</div><div class=e>", "<div>")) for i, url, html in site(12)]
+    rows = [(i, url, html.replace("<div class=f>", "</div><div>")) for i, url, html in rows]
+    found = extract_main_text(table(spark, PAGES, rows))
+    assert bag(found, "page_id", "text") == {(i, "\n".join(article(i))): 1 for i in range(1, 13)}
+
+
 def test_classes_nest_and_unordered_tokens_are_left_out(spark):
     def shuffled(i):
         return f"<div><p>{'<p>'.join(['left', 'right'][:: 1 if i % 2 else -1])}</div><h1>{i}</h1>"
@@ -73,6 +80,8 @@ def test_markup_and_odd_rows(spark):
             "1 < 2 \U0001f600"
         ),
         "<form><div class=has-sidebar><main><p>wrapped</p></main></div></form>": "wrapped",
+        "<div class=sidebar-left><nav>x</nav><article><h1>titled</h1></article></div>": "titled",
+        f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\N{REPLACEMENT CHARACTER}",
         "<article>tie a</article><article>tie b</article>": "tie a",
         "<table><tr><td>cell one<td>cell two<tr><td>cell 3rd<td>cell 4th": (
             "cell one\ncell two\ncell 3rd\ncell 4th"
