@@ -2,6 +2,8 @@
 
 import html
 import re
+from hashlib import sha256
+from zlib import crc32
 
 import duckdb
 import pytest
@@ -39,6 +41,25 @@ def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
     assert counts[0, True] <= 0.05 * counts[0, False]
 
 
+def test_span_digests_and_folds(spark, tmp_path):
+    # The address and the key are made up for the test.
+    text = "10.0.0.1 \U0001f600 a@b.co password=00aa11bb22cc33dd"
+    rows = [(doc_id, None if doc_id else text) for doc_id in range(-2, 12)]
+    documents(spark, rows).write.parquet(table_path(str(tmp_path), "documents"))
+
+    found = {row.doc_id: row for row in queries.personal_data_spans(spark, str(tmp_path)).collect()}
+    proven = "email:11:17,ip:0:8"
+    digest = sha256(proven.encode()).hexdigest()
+    assert found[0] == (0, 1, 1, 0, 0, digest, f"{proven},secret:27:43")
+    assert found[1] == (1, 0, 0, 0, 0, sha256().hexdigest(), "")
+
+    held_out = {doc_id: crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in rows}
+    tokens = sum(1 if doc_id else 5 for doc_id in held_out if not held_out[doc_id])
+    scores = queries.text_likelihoods(spark, str(tmp_path))
+    expected = {(*fold, tokens): 1 for fold in held_out.items()}
+    assert bag(scores, "doc_id", "held_out", "train_tokens") == expected
+
+
 def run_pipeline(spark, folder, rows, passage):
     documents(spark, rows).write.parquet(table_path(str(folder), "documents"))
     items = spark.createDataFrame([(1, passage)], "item_id long, text string")
