@@ -1,5 +1,7 @@
 """Checking, documenting and compacting what is stored, and publishing a delivery."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,13 +9,15 @@ from deedlens.jobs import publish
 from deedlens.jobs.compact import compact
 from deedlens.jobs.export import read_exported_mart
 from deedlens.jobs.publish import PublishedStore
-from deedlens.jobs.queries import describe_published_tables
+from deedlens.jobs.queries import describe_published_tables, publish_delivery
 from deedlens.plans.marts.comparison import matches_source
-from deedlens.plans.marts.definitions import SEASONAL
+from deedlens.plans.marts.definitions import GROWTH_AS_FIGURES, MARTS, SEASONAL
 from deedlens.schemas import SALES
 from deedlens.sources.lake import sales_lake
 from deedlens.sources.parquet_table import ParquetTable
+from deedlens.statements import Statements
 from tests.builders import arrow_table, record, records, regions, sale, sales, table, values
+from tests.comparison import run_sql
 from tests.stops import Stopped, stop_at
 
 
@@ -57,6 +61,24 @@ def test_a_stopped_publication_ends_with_the_same_report(spark, tmp_path):
     assert set(values(read_exported_mart(spark, exports, SEASONAL), "year")) == {2020, 2021, 2022}
 
 
+def test_the_changes_are_those_between_the_marts_that_sql_gives(spark, data_dir):
+    def figures(mart, **source):
+        rows = run_sql(Statements().get(mart.name, **source), data_dir).to_pylist()
+        rows = [{GROWTH_AS_FIGURES.get(name, name): row[name] for name in row} for row in rows]
+        names = ("total_value", "transaction_count", "median_price", "growth_rank")
+        return {tuple(map(row.get, mart.key)): tuple(map(row.get, names)) for row in rows}
+
+    expected = Counter()
+    for mart in MARTS:
+        old, new = figures(mart), figures(mart, loaded_sales="reload_delivered_files")
+        expected[mart.name, "added"] = len(new.keys() - old.keys())
+        expected[mart.name, "removed"] = len(old.keys() - new.keys())
+        for key in old.keys() & new.keys():
+            is_apart = abs(old[key][0] - new[key][0]) > max(1, 1e-6 * old[key][0])
+            expected[mart.name, "restated"] += is_apart or old[key][1:] != new[key][1:]
+    assert values(publish_delivery(spark, data_dir), "mart_name", "change_kind") == +expected
+
+
 def test_a_failed_check_keeps_a_delivery_from_the_exports(spark, tmp_path):
     store = PublishedStore(spark, str(tmp_path / "store"))
     store.sales.load(sales(spark, [sale(quarter=5, source_file="old")]))
