@@ -66,7 +66,7 @@ def test_expected_counts_weight_all_segmentations(vocabulary):
 
 
 def test_fitting_helps_held_out_text_and_not_foreign_text(spark, vocabulary):
-    rows = [(-2, "We were your trusty survey crew"), (-1, prose(99))]
+    rows = [(-2, "We were your trusty rusty crew"), (-1, prose(99))]
     docs = documents(spark, [*rows, *enumerate(map(prose, range(60)))])
 
     def scores(passes):
