@@ -273,3 +273,11 @@ def test_comparables_reach_three_months_back_but_not_four(query, at_both_sizes):
         (3, 20.0),
         (0, None),
     }
+
+
+def test_only_a_days_last_record_of_a_parcel_is_a_sale(query):
+    deals = [("1/1/2023", "100", "7"), ("1/1/2023", "200", " 7"), ("1/31/2023", "500", "7")]
+    deals += [("2/1/2023", "0", "7"), ("2/2/2023", "9", "07"), *[("2/3/2023", "9", " ")] * 2]
+    raw = [record(date_gregorian=day, price=price, plat="A", parcel=n) for day, price, n in deals]
+    resales = query("parcel_resales", alternate_extracts=numbered(raw))
+    assert rows(resales, "row_id", "days_held", "price_ratio") == {(3, 30, 2.5)}
