@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deedlens.jobs.check import failures_in, require_none
 from deedlens.plans.marts.definitions import MARTS, STAGING, Mart, check_models
-from deedlens.plans.marts.staging import staging_view_query
+from deedlens.plans.marts.staging import stage_sales, staging_view_query
 from deedlens.plans.marts.together import build_together
 from deedlens.runtime import checkpoint, run_concurrently
 from deedlens.schemas import ALIAS_FILE
@@ -55,9 +55,14 @@ def transform(
     unfinished source is refused. A failed check is reported and leaves the models for inspection.
     """
     require_finished_table(spark, source_table)
-    alias_table = publish_aliases(aliases, schema)
-    staged = publish_view(spark, staging_view_query(quoted(source_table)), f"{schema}.{STAGING}")
-    built = build_together(staged)
+    ensure_schema(spark, schema)
+    source = quoted(source_table)
+    steps = [
+        partial(build_together, stage_sales(spark.table(source))),
+        partial(publish_aliases, aliases, schema),
+        partial(publish_view, spark, staging_view_query(source), f"{schema}.{STAGING}"),
+    ]
+    built, alias_table, _ = run_concurrently(spark, steps)
 
     def publish(mart: Mart) -> tuple[str, DataFrame]:
         return mart.name, publish_table(built.marts[mart.name], f"{schema}.{mart.name}")
