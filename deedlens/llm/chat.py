@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deedlens.llm.text import or_empty
@@ -67,7 +67,8 @@ def format_windows(
     ``window_id`` rises within a ``conv_id``. ``text`` starts with ``n_context_turns`` repeated
     turns, ``loss_spans`` gives the ``start`` and exclusive ``end`` of each target in code points,
     and ``n_tokens`` is the cost. No turn is ever cut: one that does not fit beside the system turn
-    gets a window to itself, which is marked ``over_budget``.
+    gets a window to itself, which is marked ``over_budget``. The result is partitioned by
+    ``conv_id`` and ``segment``, and the conversation has ``n_segments`` of those.
 
     A null role or text is empty, a null turn number comes last, and the null ``conv_id`` is one
     conversation. Rows with the same turn number all stay, ordered by role and text. Other columns
@@ -107,9 +108,34 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     """Read each conversation back from its windows, as digests to compare with the source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256``
-    the text under the loss masks. A digest needs its conversation in one row, unlike the windows.
+    the text under the loss masks. A conversation of one segment is digested in the task that
+    formatted it. SHA-256 cannot be merged from parts, so the text of a longer one meets in one row.
     """
-    parsed = windows.withColumn("turns", parse_turns(F.col("text")))
+    counts = ("n_turns", "formatted_chars", "n_windows")
+
+    def gather(parts: DataFrame, keys: list[str], other: Column) -> DataFrame:
+        in_order = F.sort_array(F.flatten(F.collect_list("read"))).alias("read")
+        return parts.groupBy(*keys).agg(in_order, other, *(F.sum(n).alias(n) for n in counts))
+
+    turns, loss = (F.concat_ws("", f"read.{part}") for part in ("turns", "loss"))
+    digests = F.struct(
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+    )
+    is_whole = F.col("is_whole")
+    segments = gather(
+        _read_back(windows), ["conv_id", "segment"], (F.max("n_segments") == 1).alias("is_whole")
+    ).withColumns({"digests": F.when(is_whole, digests), "read": F.when(~is_whole, F.col("read"))})
+    return (
+        gather(segments, ["conv_id"], F.max("digests").alias("digests"))
+        .withColumn("digests", F.coalesce("digests", digests))
+        .select("conv_id", "n_turns", "digests.*", "formatted_chars", "n_windows")
+    )
+
+
+def _read_back(windows: DataFrame) -> DataFrame:
+    """Each window's counts, and what is ``read`` from it: its own turns and its targets."""
     own = F.slice("turns", F.col("n_context_turns") + 1, F.size("turns"))
     lines = F.transform(own, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     read = F.struct(
@@ -117,41 +143,53 @@ def audit_windows(windows: DataFrame) -> DataFrame:
         F.concat_ws("", lines).alias("turns"),
         loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
     )
-    whole = parsed.groupBy("conv_id").agg(
-        F.sum(F.size("turns") - F.col("n_context_turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(read)).alias("read"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.count("*").alias("n_windows"),
-    )
-    turns, loss = (F.concat_ws("", f"read.{part}") for part in ("turns", "loss"))
-    return whole.select(
+    return windows.withColumn("turns", parse_turns(F.col("text"))).select(
         "conv_id",
-        "n_turns",
-        F.sha2(turns, 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_windows",
+        "segment",
+        "n_segments",
+        F.array(read).alias("read"),
+        (F.size("turns") - F.col("n_context_turns")).alias("n_turns"),
+        F.length("text").alias("formatted_chars"),
+        F.lit(1).alias("n_windows"),
     )
 
 
+def _in_turn_order() -> WindowSpec:
+    segment = Window.partitionBy("conv_id", "segment")
+    return segment.orderBy(F.asc_nulls_last("turn"), "role", "text")
+
+
+def _whole_segment() -> WindowSpec:
+    """All rows of a segment. Naming the order lets every window function share one sort."""
+    return _in_turn_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _with_carried_turns(rows: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Give each segment ``carried`` copies of the system turn in force and of its history."""
-    is_system = F.col("role") == SYSTEM
+    """Add ``n_segments``, and ``carried`` copies of each segment's system turn and history."""
     to_next = budget.segment_turns - F.pmod("turn", budget.segment_turns)
-    history = rows.where(~is_system & (to_next <= budget.history_turns))
+    is_history = (F.col("role") != SYSTEM) & (to_next <= budget.history_turns)
+    copies = F.when(is_history, F.lit([False, True])).otherwise(F.lit([False]))
+    with_history = rows.withColumn("carried", F.explode(copies)).withColumn(
+        "segment", F.col("segment") + F.col("carried").cast("int")
+    )
+    n_segments = F.coalesce(F.max("n_segments").over(_whole_segment()), F.lit(1))
+    noted = stack([with_history, _segment_notes(rows)]).withColumn("n_segments", n_segments)
+    return noted.where(F.col("role").isNotNull())
 
-    before = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("segment"))
-    in_force = F.max("system").over(before.rowsBetween(Window.unboundedPreceding, -1))
-    systems = (
+
+def _segment_notes(rows: DataFrame) -> DataFrame:
+    """A row per segment of a split conversation, with the system turn in force or else nulls."""
+    conversation = Window.partitionBy("conv_id")
+    ordered = conversation.orderBy(F.asc_nulls_last("segment"))
+    in_force = F.max("system").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    system = F.when(F.col("role") == SYSTEM, F.struct("turn", "role", "text"))
+    return (
         rows.groupBy("conv_id", "segment")
-        .agg(F.max(F.when(is_system, F.struct("turn", "role", "text"))).alias("system"))
-        .withColumn("system", in_force)
-        .where(F.col("system").isNotNull())
-        .select("conv_id", "segment", "system.*")
+        .agg(F.max(system).alias("system"))
+        .withColumns({"system": in_force, "n_segments": F.count("*").over(conversation)})
+        .where(F.col("n_segments") > 1)
+        .select("conv_id", "segment", "n_segments", "system.*", F.lit(True).alias("carried"))
     )
-    carried = stack([history.withColumn("segment", F.col("segment") + 1), systems])
-    return stack([rows, carried.withColumn("carried", F.lit(True))]).fillna({"carried": False})
 
 
 def _choose_spans(rows: DataFrame, budget: WindowBudget) -> DataFrame:
@@ -161,13 +199,12 @@ def _choose_spans(rows: DataFrame, budget: WindowBudget) -> DataFrame:
     leaves, and later ones leave some for history. The turns that start in a cell form a span,
     except that one which would overflow the room stands alone.
     """
-    segment = Window.partitionBy("conv_id", "segment")
-    ordered = segment.orderBy(F.asc_nulls_last("turn"), "role", "text")
+    ordered = _in_turn_order()
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     is_system, tokens, start = F.col("role") == SYSTEM, F.col("tokens"), F.col("start")
     turn = F.struct("position", "role", "text", "tokens")
 
-    system_tokens = F.max(F.when(is_system, tokens).otherwise(0)).over(segment)
+    system_tokens = F.max(F.when(is_system, tokens).otherwise(0)).over(_whole_segment())
     is_free = F.col("carried") | (is_system & (F.col("position") == 1))
     summed = (
         rows.withColumn("position", F.row_number().over(ordered))
@@ -190,12 +227,12 @@ def _choose_spans(rows: DataFrame, budget: WindowBudget) -> DataFrame:
     overflows = (start > cell_start) & (start + F.col("cost") > cell_start + room)
     return (
         summed.where(~F.col("carried"))
-        .groupBy("conv_id", "segment", cell.alias("cell"), overflows.alias("alone"))
+        .groupBy("conv_id", "segment", "n_segments", cell.alias("cell"), overflows.alias("alone"))
         .agg(
             F.sort_array(F.collect_list(turn)).alias("own"),
             F.min_by(F.struct("position", "system", "recent"), "position").alias("first"),
         )
-        .select("conv_id", "segment", "own", "first.*")
+        .select("conv_id", "segment", "n_segments", "own", "first.*")
     )
 
 
@@ -238,4 +275,6 @@ def _render(spans: DataFrame, budget: WindowBudget) -> DataFrame:
         "n_context_turns",
         n_tokens.alias("n_tokens"),
         (n_tokens > budget.max_tokens).alias("over_budget"),
+        "segment",
+        "n_segments",
     )

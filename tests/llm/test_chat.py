@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deedlens.llm.chat import WindowBudget, audit_windows, format_windows, parse_turns
 from tests.llm.corpus import ODD_TEXTS, bag, prose, table
+from tests.physical_plans import metric
 
 TURNS = pa.schema(
     {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
@@ -83,5 +84,13 @@ def test_a_conversation_that_just_fits_stays_whole_and_a_huge_turn_is_marked(spa
     assert set(windows) == within_budget | {(3, 61, True)}
 
 
+def test_the_text_of_short_conversations_is_shuffled_once(spark):
+    rows = [(i // 4, i % 4, ("user", "assistant")[i % 2], prose(i, 300)) for i in range(80)]
+    audit = audit_windows(format_windows(table(spark, TURNS, rows)))
+    assert len(audit.collect()) == 20
+    text_bytes = sum(len(text.encode()) for *_, text in rows)
+    assert text_bytes < metric(audit, "Exchange", "dataSize") < 1.2 * text_bytes
+
+
 def test_empty_table(spark):
     assert audit_windows(format_windows(table(spark, TURNS, []))).collect() == []
