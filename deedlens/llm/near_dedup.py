@@ -76,11 +76,13 @@ def _label_rows(docs: DataFrame, similarity: Similarity, block_members: int) ->
     linked = nodes.select("node", "doc_id").join(connected_components(links), "node")
     leaders = linked.groupBy("component").agg(F.min("doc_id").alias("leader"))
     followers = lookup_join(linked.drop("doc_id"), leaders, ["component"])
-    labels = nodes.join(followers, "node", "left").select(
-        "digest", F.coalesce("leader", "doc_id").alias("component_id")
+    labels = (
+        nodes.join(followers, "node", "left")
+        .where(F.col("leader").isNotNull() | (F.col("copies") > 1))
+        .select("digest", F.coalesce("leader", "doc_id").alias("component_id"))
     )
     component_id = F.coalesce("component_id", "doc_id")
-    return signed.join(labels, "digest", "left").select(
+    return lookup_join(signed, labels, ["digest"]).select(
         *ROW_KEY,
         "n_shingles",
         component_id.alias("component_id"),
@@ -89,10 +91,14 @@ def _label_rows(docs: DataFrame, similarity: Similarity, block_members: int) ->
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
-    """One numbered ``node`` per non-empty set, with the key of its first row."""
+    """One numbered ``node`` per non-empty set, with its ``copies`` and its first row's key."""
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), *ROW_KEY, "n_shingles", "signature")
-    firsts = signed.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min(row).alias("first"))
-    numbered = firsts.select("digest", "first.*", F.monotonically_increasing_id().alias("node"))
+    numbered = (
+        signed.where(F.col("n_shingles") > 0)
+        .groupBy("digest")
+        .agg(F.min(row).alias("first"), F.count("*").alias("copies"))
+        .select("digest", "copies", "first.*", F.monotonically_increasing_id().alias("node"))
+    )
     return store(numbered.drop("no_id"), "distinct_sets")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deedlens.llm.group_links import link_within_groups
 from deedlens.llm.minhash import Similarity, index_keys
 from deedlens.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from deedlens.settings import MAX_BROADCAST_BYTES, session_settings
 from tests.llm.corpus import (
     bag,
     documents,
@@ -91,5 +92,21 @@ def test_a_large_group_of_close_copies_costs_linear_work(spark):
     assert loaded.value < 3100
 
 
+def test_a_large_group_of_exact_copies_is_labelled_in_several_tasks(spark):
+    docs = spark.range(600, numPartitions=6).select(
+        F.col("id").alias("doc_id"), F.lit(prose(1)).alias("text")
+    )
+    no_broadcast = {
+        MAX_BROADCAST_BYTES: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, no_broadcast):
+        groups = near_duplicate_groups(docs).withColumn("task", F.spark_partition_id())
+        loads = bag(groups, "component_id", "task")
+    assert {component for component, _ in loads} == {0} and loads.total() == 600
+    assert len(loads) > 1
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
