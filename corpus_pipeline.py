@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import argparse
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +14,10 @@ from deedlens.llm.line_dedup import drop_repeated_lines
 from deedlens.llm.near_dedup import drop_near_duplicates
 from deedlens.llm.quality import keep_good_documents
 from deedlens.llm.queries import read, standard_vocabulary
+from deedlens.llm.resume import input_version, stored_once
 from deedlens.llm.segmentation import encode
-from deedlens.runtime import store
+from deedlens.runtime import new_work_folder
+from deedlens.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,14 +55,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the last one's result.
 
+    With a shared ``work_dir``, a stopped run carries on after its last finished stage, unless the
+    files of the documents or the benchmark have changed. Changed stages need a new ``work_dir``.
+
     Null and empty texts fail the quality rules. A text that loses all its lines stays, as an empty
     text with no pieces. All stages but the last keep every column, extra ones included, and treat
     null ids, repeated rows and empty tables as their operators describe.
     """
     docs = read(spark, sf_dir)
+    if work_dir is None:
+        folder = new_work_folder(spark, "pipeline")
+    else:
+        folder = f"{work_dir}/{input_version([docs, read(spark, sf_dir, 'benchmark')])}"
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run or resume the pipeline from the command line, and log where each stage's result is."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("work_dir", help="shared folder for the results of the stages")
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("deedlens").setLevel(logging.INFO)
+    run(build_session(), arguments.data_dir, arguments.work_dir)
+
+
+if __name__ == "__main__":
+    main()
