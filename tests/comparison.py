@@ -9,8 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from deedlens.sources.tables import TABLE_SCHEMAS, table_path
-
 # A rounded mean or total can land on either side of a half, depending on the order of summing.
 ROUNDING_STEPS = {"avg_price": 1.0, "avg_area": 0.1, "total_value": 1.0}
 MAX_SHARE_ON_A_HALF = 0.02
@@ -19,10 +17,9 @@ MAX_SHARE_ON_A_HALF = 0.02
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
