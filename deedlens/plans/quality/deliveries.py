@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deedlens.functions.dates import claimed_quarter, quarter_at, quarter_index, year_quarter
 from deedlens.keys import SALE_IDENTITY
 from deedlens.operators.columns import with_costly_columns
+from deedlens.operators.grouping import aggregate_nearly_unique
 from deedlens.operators.joins import lookup_join
 from deedlens.runtime import checkpoint
 
@@ -24,8 +25,7 @@ def repeated_sales_impact(staged: DataFrame) -> DataFrame:
     keys = ["region_en", "year", "quarter"]
     reports = F.col("count")
     return (
-        staged.groupBy(*keys, *SALE_IDENTITY)
-        .count()
+        aggregate_nearly_unique(staged, [*keys, *SALE_IDENTITY], F.count("*").alias("count"))
         .groupBy(*keys)
         .agg(
             F.sum(reports).alias("reported_sales"),
@@ -48,13 +48,12 @@ def outstanding_sales(staged: DataFrame, as_of_quarter: int | None = None) -> Da
     The estimate is that of the end of ``as_of_quarter``, such as 202404: files named for a later
     quarter have not arrived yet. By default it is the last quarter whose files are no strays.
     """
-    first_reports = (
-        with_costly_columns(staged, {"file_quarter": claimed_quarter(F.col("source_file"))})
-        .dropna(subset=["file_quarter", "date_gregorian"])
-        .groupBy("region_en", *SALE_IDENTITY)
-        .agg(quarter_index(F.min("file_quarter")).alias("reported"))
-        .withColumn("sold", quarter_index(year_quarter(F.col("date_gregorian"))))
-    )
+    reports = with_costly_columns(staged, {"file_quarter": claimed_quarter(F.col("source_file"))})
+    first_reports = aggregate_nearly_unique(
+        reports.dropna(subset=["file_quarter", "date_gregorian"]),
+        ["region_en", *SALE_IDENTITY],
+        quarter_index(F.min("file_quarter")).alias("reported"),
+    ).withColumn("sold", quarter_index(year_quarter(F.col("date_gregorian"))))
     counts = checkpoint(first_reports.groupBy("region_en", "sold", "reported").count())
     present = quarter_index(F.lit(as_of_quarter)) if as_of_quarter else _last_delivered(counts)
     counts = counts.where(F.col("reported") <= present)

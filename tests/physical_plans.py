@@ -32,3 +32,9 @@ def metric(frame: DataFrame, node_name: str, name: str) -> int:
 
 def shuffled_rows(frame: DataFrame) -> int:
     return metric(frame, "Exchange", "shuffleRecordsWritten")
+
+
+def first_shuffles(frame: DataFrame) -> list[Any]:
+    """The shuffles that have no other shuffle below them."""
+    shuffles = [node for node in plan_nodes(frame) if node.nodeName() == "Exchange"]
+    return [node for node in shuffles if "Exchange" not in node.child().toString()]
