@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deedlens.functions.classes import is_known_class
 from deedlens.functions.dates import claimed_quarter, quarter_index, year_quarter
 from deedlens.keys import SALE_IDENTITY
-from deedlens.operators.columns import sort_hash
+from deedlens.operators.grouping import aggregate_nearly_unique
 from deedlens.operators.joins import lookup_join
 from deedlens.plans.cleaning.records import is_sale, parse_records, with_dates, with_numbers
 from deedlens.plans.cleaning.regions import UNKNOWN_REGION, RegionLookup
@@ -103,9 +103,9 @@ def overlapping_files(sales: DataFrame) -> DataFrame:
     Sales are never joined to each other. They are counted per set of files in which they occur,
     and only those few distinct sets are unfolded into the pairs of the result.
     """
+    files = F.sort_array(F.collect_set("source_file")).alias("files")
     file_sets = checkpoint(
-        sales.groupBy(sort_hash(SALE_IDENTITY), *SALE_IDENTITY)
-        .agg(F.sort_array(F.collect_set("source_file")).alias("files"))
+        aggregate_nearly_unique(sales, SALE_IDENTITY, files)
         .groupBy("files")
         .agg(F.count("*").alias("sales"))
     )
