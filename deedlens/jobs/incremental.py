@@ -6,14 +6,15 @@ its sales. No figure is derived from its own earlier value, which makes every st
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.operators.joins import lookup_join
 from deedlens.plans.marts.definitions import GROWTH, MARTS, Mart
-from deedlens.plans.marts.growth import rank_cities, yearly_stats
+from deedlens.plans.marts.groups import GROUP_KEYS, build_groups, group_builder
+from deedlens.plans.marts.growth import rank_cities
 from deedlens.plans.marts.staging import MART_KEYS, stage_sales
 from deedlens.runtime import checkpoint, run_concurrently
 from deedlens.schemas import YEARLY_CITY_STATS
@@ -27,7 +28,7 @@ class MartStore:
     def __init__(self, spark: SparkSession, folder: str, marts: Sequence[Mart] = MARTS):
         self._spark = spark
         self._folder = folder
-        self._marts = marts
+        self._marts = tuple(marts)
         self.sales = delivery_lake(spark, f"{folder}/sales")
 
     def read(self, mart: Mart) -> DataFrame:
@@ -44,43 +45,68 @@ class MartStore:
         quarters = _distinct(arrived, ["year", "quarter"])
         if quarters:
             touched = stage_sales(arrived).select(*MART_KEYS).distinct()
-            groups = None if is_repeat else checkpoint(touched)
-            steps = [partial(self._refresh, mart, quarters, groups) for mart in self._marts]
-            run_concurrently(self._spark, steps)
+            self._refresh(quarters, None if is_repeat else checkpoint(touched))
         return quarters
 
     def _table(self, mart: Mart) -> ParquetTable:
         partition_by = [] if mart is GROWTH else ["year", "quarter"]
         return ParquetTable(self._spark, f"{self._folder}/{mart.name}", mart.schema, partition_by)
 
-    def _refresh(self, mart: Mart, quarters: Partitions, groups: DataFrame | None) -> None:
-        """The growth mart is ranked anew from yearly figures that are kept like the other marts."""
-        if mart is not GROWTH:
-            self._rebuild(self._table(mart), mart.build, mart.key, quarters, groups)
-            return
-        path = f"{self._folder}/yearly_city_stats"
-        yearly = ParquetTable(self._spark, path, YEARLY_CITY_STATS, ["year"])
-        years = [{"year": quarter["year"]} for quarter in quarters]
-        self._rebuild(yearly, yearly_stats, [*GROWTH.key, "year"], years, groups)
-        self._table(GROWTH).overwrite(rank_cities(yearly.read()))
-
-    def _rebuild(
-        self,
-        table: ParquetTable,
-        build: Callable[[DataFrame], DataFrame],
-        key: Sequence[str],
-        periods: Partitions,
-        groups: DataFrame | None,
-    ) -> None:
+    def _refresh(self, quarters: Partitions, groups: DataFrame | None) -> None:
+        """The three usual marts share their scans; any other choice is built mart by mart."""
+        touched = partial(_touched, quarters, groups)
+        shared = {}
+        if self._marts == MARTS:
+            shared = build_groups(self._nearby(_periods(GROWTH, quarters), groups), touched)
+
+        def build_alone(mart: Mart) -> DataFrame:
+            nearby = self._nearby(_periods(mart, quarters), groups)
+            return group_builder(mart)(touched(mart, nearby))
+
+        def refresh(mart: Mart) -> None:
+            rows = shared[mart.name] if shared else build_alone(mart)
+            self._store(mart, rows, whole_periods=groups is None)
+
+        run_concurrently(self._spark, [partial(refresh, mart) for mart in self._marts])
+
+    def _nearby(self, periods: Partitions, groups: DataFrame | None) -> DataFrame:
         """Only the periods' folders are listed, and only the groups' regions are read from them."""
         staged = stage_sales(self.sales.read_partitions(periods))
         if groups is None:
+            return staged
+        return staged.where(in_partitions(_distinct(groups, ["region_en"])))
+
+    def _store(self, mart: Mart, rows: DataFrame, whole_periods: bool) -> None:
+        """The growth mart is ranked anew from yearly figures that are kept like the other marts."""
+        table = self._table(mart)
+        if mart is GROWTH:
+            path = f"{self._folder}/yearly_city_stats"
+            table = ParquetTable(self._spark, path, YEARLY_CITY_STATS, ["year"])
+        if whole_periods:
             table.recover()
-            table.overwrite_partitions(build(staged))
-            return
-        nearby = staged.where(in_partitions(_distinct(groups, ["region_en"])))
-        touched = lookup_join(nearby, groups.select(*key).distinct(), key, "left_semi")
-        table.upsert(build(touched), key)
+            table.overwrite_partitions(rows)
+        else:
+            table.upsert(rows, _group_key(mart))
+        if mart is GROWTH:
+            self._table(GROWTH).overwrite(rank_cities(table.read()))
+
+
+def _group_key(mart: Mart) -> Sequence[str]:
+    return GROUP_KEYS[mart.name] if mart is GROWTH else mart.key
+
+
+def _periods(mart: Mart, quarters: Partitions) -> Partitions:
+    return [{"year": quarter["year"]} for quarter in quarters] if mart is GROWTH else quarters
+
+
+def _touched(
+    quarters: Partitions, groups: DataFrame | None, mart: Mart, rows: DataFrame
+) -> DataFrame:
+    """The rows of the mart's groups that a delivery touches; without ``groups``, of its periods."""
+    if groups is None:
+        return rows.where(in_partitions(_periods(mart, quarters)))
+    key = _group_key(mart)
+    return lookup_join(rows, groups.select(*key).distinct(), key, "left_semi")
 
 
 def _distinct(rows: DataFrame, columns: Sequence[str]) -> Partitions:

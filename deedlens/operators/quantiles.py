@@ -26,6 +26,9 @@ from deedlens.runtime import checkpoint
 from deedlens.settings import max_group_rows
 
 HISTOGRAM_SLICES = 2048
+# Once a search is needed, it also takes the groups above this size, for which a histogram costs
+# less than a sort. It leaves them out if they are so many that their ranges would be a large table.
+_WORTH_SEARCHING, _MOST_WORTH_SEARCHING = 4 * HISTOGRAM_SLICES, 10_000
 
 # Values are held within this bound when slicing, so that no difference overflows.
 _LARGEST_VALUE = sys.float_info.max / 2
@@ -81,8 +84,13 @@ def summarize(
         return rows.groupBy(*keys).agg(*summary.totals.values())
     if largest_group is not None and largest_group <= summary.limit:
         return summary.by_sorting()
-    large_groups = summary.find_large_groups(outline)
-    return summary.by_sorting() if large_groups.isEmpty() else summary.by_searching(large_groups)
+    groups = summary.find_large_groups(outline)
+    is_above_limit = F.col("_totals._rows") > summary.limit
+    [(found, above_limit)] = groups.agg(F.count("*"), F.count_if(is_above_limit)).collect()
+    if not above_limit:
+        return summary.by_sorting()
+    are_few = found <= _MOST_WORTH_SEARCHING
+    return summary.by_searching(groups if are_few else groups.where(is_above_limit))
 
 
 class _Summary:
@@ -99,13 +107,14 @@ class _Summary:
         self.keys = list(keys)
         self.output = [*keys, *measures]
         self.limit = max_group_rows(rows.sparkSession)
+        self.least_searched = min(self.limit, _WORTH_SEARCHING)
         self.statistics = {n: m for n, m in measures.items() if isinstance(m, OrderStatistic)}
         self.totals = {n: m.alias(n) for n, m in measures.items() if n not in self.statistics}
         self.columns = sorted({statistic.column for statistic in self.statistics.values()})
         self.values = [F.col(column).cast("double") for column in self.columns]
 
     def find_large_groups(self, outline: DataFrame | None) -> DataFrame:
-        """The groups above the limit, with their totals and each column's whole range."""
+        """The groups that a search may take, with their totals and each column's whole range."""
         size = F.count("*") if outline is None else F.sum("row_count")
 
         def extent(index: int, name: str) -> Column:
@@ -121,7 +130,7 @@ class _Summary:
             F.struct(size.alias("_rows"), *self.totals.values()).alias("_totals"),
             F.array(*(extent(*column) for column in enumerate(self.columns))).alias("_extents"),
         )
-        large = groups.where(F.col("_totals._rows") > self.limit)
+        large = groups.where(F.col("_totals._rows") > self.least_searched)
         return checkpoint(large.withColumn("_group", F.monotonically_increasing_id()))
 
     def by_sorting(self) -> DataFrame:
@@ -186,28 +195,33 @@ class _Summary:
         """Narrow the ranges until each is within the limit or has only one distinct value."""
         groups = large_groups.drop("_extents")
         is_open = (F.col("_size") > self.limit) & _is_wide()
-        in_question = is_open & _holds(F.col("_value"))
+        is_worth_slicing = (F.col("_size") > self.least_searched) & _is_wide()
+
+        def in_question(values: DataFrame, chosen: Column) -> DataFrame:
+            return values.where(chosen & _holds(F.col("_value")))
 
         def from_rows(ranges: Lookup) -> DataFrame:
             value = {"_value": self._range_value(), "_copies": F.lit(1)}
-            return ranges.join(self.rows, "inner").withColumns(value).where(in_question)
+            return ranges.join(self.rows, "inner").withColumns(value)
 
-        def narrow(ranges: Lookup, values: DataFrame) -> Lookup:
-            slices = _with_scale(self._wanted_slices(values)).join(groups, "_group")
-            return Lookup(ranges.table.where(~is_open).unionByName(slices), self.keys)
+        def narrow(ranges: Lookup, values: DataFrame, chosen: Column) -> Lookup:
+            wanted = self._wanted_slices(in_question(values, chosen))
+            slices = _with_scale(wanted).join(groups, "_group")
+            return Lookup(ranges.table.where(~chosen).unionByName(slices), self.keys)
 
         whole = large_groups.select(*groups.columns, F.inline("_extents")).withColumns(
             {"_size": F.col("_count"), "_below": F.lit(0).cast("long")}
         )
         ranges = Lookup(_with_scale(whole), self.keys)
-        ranges = narrow(ranges, from_rows(ranges))
+        ranges = narrow(ranges, from_rows(ranges), is_worth_slicing)
         stored = None
         while not ranges.table.where(is_open).isEmpty():
             if stored is None:
-                distinct = from_rows(ranges).groupBy("_group", "_column", "_value")
+                remaining = in_question(from_rows(ranges), is_open)
+                distinct = remaining.groupBy("_group", "_column", "_value")
                 stored = checkpoint(distinct.agg(F.count("*").alias("_copies")))
             values = lookup_join(stored, ranges.table, ["_group", "_column"], "inner")
-            ranges = narrow(ranges, values.where(in_question))
+            ranges = narrow(ranges, values, is_open)
         return ranges
 
     def _wanted_slices(self, values: DataFrame) -> DataFrame:
