@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from deedlens.operators.columns import stack
+from deedlens.operators.joins import Lookup
 from deedlens.plans.cleaning.records import clean_sales
 from deedlens.plans.cleaning.regions import RegionLookup
-from deedlens.runtime import checkpoint
 from deedlens.schemas import SALES, TEXT, schema_of
 from deedlens.sources.parquet_table import ParquetTable
 
@@ -44,7 +44,7 @@ class SalesByFile:
 
     def load(self, sales: DataFrame) -> None:
         """Replace the whole table by sales that are already cleaned."""
-        self.table.overwrite(_as_stored(sales))
+        self.table.overwrite(_as_stored(sales, _file_keys(sales)))
 
     def reload(
         self, records: DataFrame, regions: RegionLookup, file_names: DataFrame | None = None
@@ -55,12 +55,13 @@ class SalesByFile:
         its records are rejected. Give ``file_names`` if a file may have no records at all.
         """
         delivered = records if file_names is None else file_names
-        files = checkpoint(delivered.select("source_file").distinct().select(_file_key()))
+        keys = _file_keys(delivered)
+        files = keys.table.select("file_key")
         replaced = self.table.read_partitions([file.asDict() for file in files.collect()])
         removed = replaced.where("is_sale").count()
 
         markers = files.withColumn("is_sale", F.lit(False))
-        rows = self.table.cluster(stack([_as_stored(clean_sales(records, regions)), markers]))
+        rows = self.table.cluster(stack([_as_stored(clean_sales(records, regions), keys), markers]))
         written = Observation()
         self.table.overwrite_partitions(
             rows.observe(written, F.count_if("is_sale").alias("sales")), clustered=True
@@ -72,8 +73,17 @@ class SalesByFile:
 
 def _file_key() -> Column:
     """A folder name that is safe for any file name, whatever its length, case or characters."""
-    return F.md5("source_file").alias("file_key")
+    return F.md5("source_file")
 
 
-def _as_stored(sales: DataFrame) -> DataFrame:
-    return sales.select(*SALES.names, F.lit(True).alias("is_sale"), _file_key())
+def _file_keys(rows: DataFrame) -> Lookup:
+    files = rows.select("source_file").distinct()
+    return Lookup(files.withColumn("file_key", _file_key()), ["source_file"])
+
+
+def _as_stored(sales: DataFrame, keys: Lookup) -> DataFrame:
+    """Looking a file's key up costs far less than hashing its name again for every row."""
+    rows = sales.select(*SALES.names, F.lit(True).alias("is_sale"))
+    if not keys.is_small:
+        return rows.withColumn("file_key", _file_key())
+    return keys.join(rows).withColumn("file_key", F.coalesce("file_key", _file_key()))

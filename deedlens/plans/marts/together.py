@@ -9,31 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedlens.functions.classes import is_known_class
-from deedlens.operators.joins import Lookup, join_on
-from deedlens.operators.quantiles import summarize
-from deedlens.plans.marts.deal_size import round_figures
-from deedlens.plans.marts.definitions import (
-    DEAL_SIZE,
-    GROWTH,
-    SEASONAL,
-    Mart,
-    marts_without_medians,
-)
+from deedlens.plans.marts.definitions import GROWTH, MARTS, marts_without_medians
+from deedlens.plans.marts.groups import with_medians
 from deedlens.plans.marts.growth import number_by_growth
-from deedlens.plans.marts.staging import MART_KEYS, MEASURES, ROLLED_UP, medians_of, roll_up
-from deedlens.runtime import checkpoint, run_concurrently
-
-_GROUPS = {
-    SEASONAL.name: SEASONAL.key,
-    GROWTH.name: (*GROWTH.key, "year"),
-    DEAL_SIZE.name: DEAL_SIZE.key,
-}
+from deedlens.plans.marts.staging import MEASURES, medians_of, roll_up
+from deedlens.runtime import checkpoint
 
 
 @dataclass(frozen=True)
@@ -48,55 +32,9 @@ def build_together(staged: DataFrame) -> BuiltMarts:
     """The same three marts that their own functions give."""
     totals = roll_up(staged)
     sums = marts_without_medians(totals)
-    rates = sums[GROWTH.name].withColumn("year", F.col("latest_year"))
-    spark, keys = staged.sparkSession, ["mart", *MART_KEYS]
-    ranked, largest = run_concurrently(
-        spark, [partial(Lookup, rates, _GROUPS[GROWTH.name]), partial(_largest_group, totals)]
-    )
-
-    def find_medians() -> DataFrame:
-        rows, outline = (_in_their_groups(ranked.join(table)) for table in (staged, totals))
-        return checkpoint(summarize(rows, keys, medians_of(MEASURES), largest, outline))
-
-    medians, ranking = run_concurrently(
-        spark, [find_medians, partial(number_by_growth, ranked.table)]
-    )
-
-    def with_medians(mart: Mart, figures: DataFrame) -> DataFrame:
-        group = _GROUPS[mart.name]
-        own = medians.where(F.col("mart") == mart.name).select(*group, *medians_of(MEASURES))
-        return join_on(figures, own, group, "inner")
-
-    seasonal = with_medians(SEASONAL, sums[SEASONAL.name])
-    deal_size = with_medians(DEAL_SIZE, sums[DEAL_SIZE.name])
+    rates = checkpoint(sums[GROWTH.name].withColumn("year", F.col("latest_year")))
+    built = with_medians(staged, totals, {**sums, GROWTH.name: number_by_growth(rates)})
     latest = {name: f"latest_{name}" for name in medians_of(MEASURES)}
-    built = [
-        (SEASONAL, seasonal),
-        (GROWTH, with_medians(GROWTH, ranking).withColumnsRenamed(latest)),
-        (DEAL_SIZE, round_figures(deal_size, medians_of(MEASURES))),
-    ]
-    return BuiltMarts({mart.name: rows.select(mart.schema.names) for mart, rows in built}, totals)
-
-
-def _largest_group(totals: DataFrame) -> int:
-    """No group of any mart reaches beyond one region and year."""
-    sizes = totals.groupBy("region_en", "region_ar", "year").agg(F.sum(ROLLED_UP).alias("sales"))
-    [(largest,)] = sizes.agg(F.max("sales")).fillna(0).collect()
-    return largest
-
-
-def _in_their_groups(rows: DataFrame) -> DataFrame:
-    """Each row once per ``mart`` that needs it, with null in the keys that the mart lacks."""
-    needed = {
-        SEASONAL.name: F.lit(True),
-        GROWTH.name: F.col("latest_year").isNotNull(),
-        DEAL_SIZE.name: is_known_class(F.col("classification_ar")),
-    }
-    marts = F.array(*(F.when(is_needed, name) for name, is_needed in needed.items()))
-
-    def own(key: str) -> Column:
-        users = [name for name, keys in _GROUPS.items() if key in keys]
-        return F.when(F.col("mart").isin(users), F.col(key))
-
-    copies = rows.withColumn("mart", F.explode(marts)).where(F.col("mart").isNotNull())
-    return copies.withColumns({key: own(key) for key in MART_KEYS})
+    built[GROWTH.name] = built[GROWTH.name].withColumnsRenamed(latest)
+    marts = {mart.name: built[mart.name].select(mart.schema.names) for mart in MARTS}
+    return BuiltMarts(marts, totals)
