Shuffle each sale once in comparable_sale_values

Symptom: comparable_sale_values shuffled 752 MB to value 31 MB of sales.
Evidence: Four text keys crossed five shuffles: a size count (50 MB), monthly price lists (150 MB), their three copies (244 MB) and both sides of the join to the rates (154 MB each).
Fix: Markets that fit into a task are shuffled once and valued through a window over their months; only larger ones, found by counting a hash, still build rates and look them up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1206 -> 716 s, shuffle 4.59 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.43 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 310 -> 268 MB; at 6 GB of input CPU 10538 -> 3295 s, shuffle 72.25 -> 9.62 GB, spill 0.00 -> 0.00 GB, read 13.26 -> 10.86 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 872 -> 336 MB; with hot keys, at 1 GB of input CPU 1044 -> 861 s, shuffle 5.07 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.43 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 277 -> 268 MB.

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from deedlens.functions.dates import month_index
 from deedlens.functions.text import has_text, strip_text
 from deedlens.keys import LOCAL_MARKET, PARCEL
-from deedlens.operators.columns import sort_hash
-from deedlens.operators.joins import lookup_join
+from deedlens.operators.columns import sort_hash, stack
+from deedlens.operators.joins import Lookup, lookup_join
 from deedlens.operators.pooled_medians import PooledMedians
 from deedlens.operators.quantiles import array_median
 from deedlens.settings import max_group_rows
@@ -20,18 +20,23 @@ from deedlens.settings import max_group_rows
 def comparable_values(staged: DataFrame, months: int = 3, min_comparables: int = 3) -> DataFrame:
     """Value each sale at the median unit price of its district and class in the months before.
 
-    Sales are never paired or copied. They are reduced per market and month, to a list if all lists
-    fit into a task and otherwise to a histogram, and only that is spread over the following months.
+    Sales are never paired or copied. A market that fits into a task is shuffled once and valued
+    through a window over its months. Larger markets are reduced per month, to a list if all lists
+    fit into a task and otherwise to a histogram, and their sales look the resulting rates up.
     """
-    keys = [*LOCAL_MARKET, "month"]
-    sales = staged.withColumn("month", month_index(F.col("date_gregorian")))
-    evidence = sales.where(has_text("city", "district") & F.col("month").isNotNull())
-    [(largest,)] = evidence.groupBy(*keys).count().agg(F.max("count")).fillna(0).collect()
-    are_small = largest * months <= max_group_rows(staged.sparkSession)
-    rates = (_rates_from_lists if are_small else _rates_from_histograms)(evidence, keys, months)
+    keys, limit = [*LOCAL_MARKET, "month"], max_group_rows(staged.sparkSession)
+    sales = staged.withColumns({"market_hash": F.hash(*LOCAL_MARKET), "month": _month()})
+    large_markets = _large_markets(sales, limit)
+    small, large = (large_markets.join(sales, how) for how in ("left_anti", "left_semi"))
+
+    [(largest,)] = large_markets.table.agg(F.max("largest_month")).fillna(0).collect()
+    find_rates = _rates_from_lists if largest * months <= limit else _rates_from_histograms
+    rates = find_rates(large.where(_is_evidence()), keys, months)
     count = F.coalesce("comparable_count", F.lit(0))
+    rated = [_with_window_rates(small, months), lookup_join(large, rates.where(count > 0), keys)]
+
     estimate = F.when(count >= min_comparables, F.col("area") * F.col("going_rate"))
-    return lookup_join(sales, rates.where(count > 0), keys).select(
+    return stack(rated).select(
         *LOCAL_MARKET,
         "date_gregorian",
         "area",
@@ -41,6 +46,50 @@ def comparable_values(staged: DataFrame, months: int = 3, min_comparables: int =
     )
 
 
+def _month() -> Column:
+    return month_index(F.col("date_gregorian"))
+
+
+def _is_evidence() -> Column:
+    return has_text("city", "district") & F.col("date_gregorian").isNotNull()
+
+
+def _large_markets(sales: DataFrame, limit: int) -> Lookup:
+    """The markets of more than ``limit`` sales, each with the comparables of its largest month.
+
+    Markets that share a hash are counted together, which can only make them seem larger.
+    """
+    monthly = sales.groupBy("market_hash", "month").agg(
+        F.count("*").alias("sales"), F.count_if(_is_evidence()).alias("comparables")
+    )
+    sizes = monthly.groupBy("market_hash").agg(
+        F.sum("sales").alias("sales"), F.max("comparables").alias("largest_month")
+    )
+    return Lookup(sizes.where(F.col("sales") > limit), ["market_hash"])
+
+
+def _with_window_rates(sales: DataFrame, months: int) -> DataFrame:
+    """All sales of a month have the same frame, so Spark works its median out only once.
+
+    Shuffling by the market first keeps the window's hash and month out of the shuffled rows.
+    """
+    market = Window.partitionBy("hash", *LOCAL_MARKET)
+    earlier = market.orderBy("month").rangeBetween(-months, -1)
+    gathered = sales.repartition(*LOCAL_MARKET).withColumns(
+        {
+            "hash": sort_hash(LOCAL_MARKET),
+            "month": _month(),
+            "unit_price": F.when(_is_evidence(), F.col("price_per_m2")),
+        }
+    )
+    return gathered.withColumns(
+        {
+            "comparable_count": F.count("unit_price").over(earlier),
+            "going_rate": F.percentile("unit_price", 0.5).over(earlier),
+        }
+    )
+
+
 def _following_months(months: int) -> Column:
     return F.explode(F.sequence(F.col("month") + 1, F.col("month") + months))
 
