@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -13,11 +13,20 @@ from deedlens.operators.columns import stack
 from deedlens.operators.joins import Lookup
 from deedlens.plans.cleaning.records import clean_sales
 from deedlens.plans.cleaning.regions import RegionLookup
+from deedlens.runtime import checkpoint
 from deedlens.schemas import SALES, TEXT, schema_of
+from deedlens.settings import session_settings
 from deedlens.sources.parquet_table import ParquetTable
 
 log = logging.getLogger(__name__)
 
+# Each data file that a task has open holds buffers of its own.
+MAX_OPEN_FILES = 32
+# A task sorts its rows by folder unless it may open more files than it needs.
+_WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES + 1)}
+# Saving the shuffle of this many rows is worth one more data file.
+_ROWS_WORTH_A_FILE = 50_000
+
 
 @dataclass(frozen=True)
 class ReloadReport:
@@ -31,7 +40,8 @@ class SalesByFile:
     """Sales stored with one partition per source file.
 
     A delivery overwrites the partitions of its own files and touches no others, so its cost does
-    not depend on the size of the table, and repeating it changes nothing.
+    not depend on the size of the table, and repeating it changes nothing. Rows are written by the
+    task that reads them, and are shuffled by file only if the files are scattered over the tasks.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,7 +54,10 @@ class SalesByFile:
 
     def load(self, sales: DataFrame) -> None:
         """Replace the whole table by sales that are already cleaned."""
-        self.table.overwrite(_as_stored(sales, _file_keys(sales)))
+        pieces = _pieces(sales, F.spark_partition_id())
+        clustered = _is_clustered(sales, pieces)
+        with session_settings(self.table.spark, _WITHOUT_SORT if clustered else {}):
+            self.table.overwrite(_as_stored(sales, _file_keys(pieces)), clustered)
 
     def reload(
         self, records: DataFrame, regions: RegionLookup, file_names: DataFrame | None = None
@@ -54,23 +67,52 @@ class SalesByFile:
         Every file also writes one marker row, so that its partition is replaced even if all of
         its records are rejected. Give ``file_names`` if a file may have no records at all.
         """
-        delivered = records if file_names is None else file_names
-        keys = _file_keys(delivered)
+        if file_names is None:
+            pieces = _pieces(records, F.spark_partition_id())
+        else:
+            # The names spare a scan, but leave open whether one task reads all of the files.
+            pieces = _pieces(file_names, F.lit(0))
+        keys = _file_keys(pieces)
         files = keys.table.select("file_key")
         replaced = self.table.read_partitions([file.asDict() for file in files.collect()])
         removed = replaced.where("is_sale").count()
 
         markers = files.withColumn("is_sale", F.lit(False))
-        rows = self.table.cluster(stack([_as_stored(clean_sales(records, regions), keys), markers]))
+        rows = stack([_as_stored(clean_sales(records, regions), keys), markers])
+        # An alias list that is too large to broadcast deals the records out by region.
+        clustered = regions.is_small and _is_clustered(records, pieces)
+        if not clustered:
+            rows = self.table.cluster(rows)
         written = Observation()
-        self.table.overwrite_partitions(
-            rows.observe(written, F.count_if("is_sale").alias("sales")), clustered=True
-        )
+        with session_settings(self.table.spark, _WITHOUT_SORT if clustered else {}):
+            self.table.overwrite_partitions(
+                rows.observe(written, F.count_if("is_sale").alias("sales")), clustered=True
+            )
         report = ReloadReport(removed, written.get["sales"])
         log.info("Reloaded %s: %s", self.table.path, report)
         return report
 
 
+def _pieces(rows: DataFrame, task: Column) -> DataFrame:
+    """How many rows of each file each task reads. Without a shuffle, each piece is a data file."""
+    return checkpoint(rows.withColumn("task", task).groupBy("source_file", "task").count())
+
+
+def _is_clustered(rows: DataFrame, pieces: DataFrame) -> bool:
+    """Whether the pieces can be written as they are, without many open files or many tiny ones.
+
+    Rows that come from no file do not qualify: Spark gives them all one task number if it holds
+    them in memory, however many tasks it then uses to write them.
+    """
+    if not rows.inputFiles():
+        return False
+    open_files = F.count("*").over(Window.partitionBy("task"))
+    most_pieces = F.count_distinct("source_file") + F.sum("count") / _ROWS_WORTH_A_FILE
+    fits = (F.max("open_files") <= MAX_OPEN_FILES) & (F.count("*") <= most_pieces)
+    [(is_clustered,)] = pieces.withColumn("open_files", open_files).agg(fits).collect()
+    return bool(is_clustered)
+
+
 def _file_key() -> Column:
     """A folder name that is safe for any file name, whatever its length, case or characters."""
     return F.md5("source_file")
