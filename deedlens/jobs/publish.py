@@ -8,17 +8,18 @@ from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedlens.jobs.check import failures_in
 from deedlens.jobs.export import export_tables
-from deedlens.jobs.reload import SalesByFile
+from deedlens.jobs.reload import SalesByFile, file_key_of
 from deedlens.operators.columns import stack
 from deedlens.plans.cleaning.regions import RegionLookup
 from deedlens.plans.marts.comparison import CHANGED_FIGURES, changed_figures
 from deedlens.plans.marts.definitions import MARTS, Mart, check_models
-from deedlens.plans.marts.staging import stage_sales
-from deedlens.plans.marts.together import build_together
-from deedlens.runtime import run_concurrently
+from deedlens.plans.marts.staging import merge_roll_ups, roll_up, stage_sales
+from deedlens.plans.marts.together import BuiltMarts, build_together
+from deedlens.runtime import checkpoint, run_concurrently
 from deedlens.sources import filesystem
 from deedlens.sources.parquet_table import ParquetTable
 
@@ -39,6 +40,7 @@ class PublishedStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self.sales = SalesByFile(spark, f"{folder}/{SALES_FOLDER}")
+        self._summed: tuple[set[str], DataFrame] | None = None
 
     def read(self, mart: Mart) -> DataFrame:
         """A stored mart. It is empty before the first load, and refused if it is half written."""
@@ -50,7 +52,7 @@ class PublishedStore:
     def load(self, sales: DataFrame) -> None:
         """Replace the sales by cleaned ones, and store their marts."""
         self.sales.load(sales)
-        self._store(build_together(stage_sales(self.sales.read())).marts)
+        self._store(self._build().marts)
 
     def publish(
         self,
@@ -67,20 +69,45 @@ class PublishedStore:
         check leaves the earlier exports as they are.
         """
         self.sales.reload(records, regions, file_names)
-        built = build_together(stage_sales(self.sales.read()))
+        built = self._build()
+        # Both the report and the stored tables need the new marts, so they are computed once.
+        steps = [partial(checkpoint, mart) for mart in built.marts.values()]
+        marts = dict(zip(built.marts, run_concurrently(self._spark, steps)))
         path = f"{self._folder}/changes/of-{quote(delivery, safe='')}"
         report = ParquetTable(self._spark, path, CHANGED_FIGURES)
         if not filesystem.is_finished(self._spark, path):
-            changes = [changed_figures(m, self.read(m), built.marts[m.name]) for m in MARTS]
+            changes = [changed_figures(m, self.read(m), marts[m.name]) for m in MARTS]
             report.overwrite(stack(changes))
 
-        self._store(built.marts)
+        self._store(marts)
         stored = {mart.name: self.read(mart) for mart in MARTS}
         failures = failures_in(check_models(built.totals, stored))
         if not failures:
             export_tables(self._spark, stored, export_dir)
         return Publication(report.read(), failures)
 
+    def _build(self) -> BuiltMarts:
+        sales = self.sales.read("file_key")
+        return build_together(stage_sales(sales), merge_roll_ups(self._totals_by_file(sales)))
+
+    def _totals_by_file(self, sales: DataFrame) -> DataFrame:
+        """Roll the stored sales up per source file, reading only what changed since the last call.
+
+        Every write gives its data files new names, so their list shows any change to the table,
+        also one made by another program or by a publication that was stopped.
+        """
+        data_files = set(sales.inputFiles())
+        # A number is cheaper to group by than a name. Files that share one are summed together.
+        unsummed, kept = sales.withColumn("source_file", F.hash("file_key")), []
+        if self._summed:
+            earlier_files, earlier_totals = self._summed
+            changed = {file_key_of(path) for path in data_files ^ earlier_files}
+            is_changed = F.col("source_file").isin([F.hash(F.lit(key)) for key in changed])
+            unsummed, kept = unsummed.where(is_changed), [earlier_totals.where(~is_changed)]
+        totals = stack([roll_up(stage_sales(unsummed), "source_file"), *kept])
+        self._summed = data_files, totals
+        return totals
+
     def _table(self, mart: Mart) -> ParquetTable:
         return ParquetTable(self._spark, f"{self._folder}/{mart.name}", mart.schema)
 

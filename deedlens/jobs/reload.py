@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -48,9 +49,9 @@ class SalesByFile:
         schema = schema_of(SALES, is_sale=BooleanType(), file_key=TEXT)
         self.table = ParquetTable(spark, folder, schema, ["file_key"])
 
-    def read(self) -> DataFrame:
-        """All stored sales."""
-        return self.table.read().where("is_sale").select(SALES.names)
+    def read(self, *extra: str) -> DataFrame:
+        """All stored sales, followed by any ``extra`` columns of the table."""
+        return self.table.read().where("is_sale").select(*SALES.names, *extra)
 
     def load(self, sales: DataFrame) -> None:
         """Replace the whole table by sales that are already cleaned."""
@@ -93,6 +94,12 @@ class SalesByFile:
         return report
 
 
+def file_key_of(data_file: str) -> str | None:
+    """The file key in the path of a stored data file. Sales without a file name have none."""
+    folder = re.search("/file_key=([0-9a-f]+)/[^/]+$", data_file)
+    return folder[1] if folder else None
+
+
 def _pieces(rows: DataFrame, task: Column) -> DataFrame:
     """How many rows of each file each task reads. Without a shuffle, each piece is a data file."""
     return checkpoint(rows.withColumn("task", task).groupBy("source_file", "task").count())

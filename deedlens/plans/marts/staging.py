@@ -27,6 +27,7 @@ _IS_VALID_AND_DATED = (
 MEASURES = ("price", "area", "price_per_m2")
 # The column that tells how many sales a row of :func:`roll_up` stands for.
 ROLLED_UP = "row_count"
+_SUMMED = ("price", "area")
 MART_KEYS = (
     "year_quarter",
     "year",
@@ -64,24 +65,37 @@ def keep_known_classes(staged: DataFrame) -> DataFrame:
     return staged.where(is_known_class(F.col("classification_ar")))
 
 
-def roll_up(staged: DataFrame) -> DataFrame:
+def roll_up(staged: DataFrame, *within: str) -> DataFrame:
     """Staged sales summed over all that no mart groups by, with the range of each measure.
 
     Any mart without its medians can be built from this small table, with the weight
     :data:`ROLLED_UP`, so several share one scan. Missing measures stay apart, for checks to see.
+    So do the values of any columns named in ``within``.
     """
-    summed = ("price", "area")
-    groups = staged.groupBy(*MART_KEYS, *(F.isnull(name).alias(f"no_{name}") for name in summed))
+    missing = [F.isnull(name).alias(f"no_{name}") for name in _SUMMED]
+    groups = staged.groupBy(*within, *MART_KEYS, *missing)
     return checkpoint(
         groups.agg(
             F.count("*").alias(ROLLED_UP),
-            *(F.sum(name).alias(name) for name in summed),
+            *(F.sum(name).alias(name) for name in _SUMMED),
             *(F.min(name).alias(f"min_{name}") for name in MEASURES),
             *(F.max(name).alias(f"max_{name}") for name in MEASURES),
         )
     )
 
 
+def merge_roll_ups(parts: DataFrame) -> DataFrame:
+    """The :func:`roll_up` of some sales, from the rows of the roll-ups of their parts."""
+    groups = parts.groupBy(*MART_KEYS, *(f"no_{name}" for name in _SUMMED))
+    return checkpoint(
+        groups.agg(
+            *(F.sum(name).alias(name) for name in (ROLLED_UP, *_SUMMED)),
+            *(F.min(f"min_{name}").alias(f"min_{name}") for name in MEASURES),
+            *(F.max(f"max_{name}").alias(f"max_{name}") for name in MEASURES),
+        )
+    )
+
+
 def sale_count(weight: str | None = None) -> Column:
     """The aggregate that counts sales, if each row stands for one or for its column ``weight``."""
     return F.sum(weight) if weight else F.count("*")

@@ -28,9 +28,13 @@ class BuiltMarts:
     totals: DataFrame
 
 
-def build_together(staged: DataFrame) -> BuiltMarts:
-    """The same three marts that their own functions give."""
-    totals = roll_up(staged)
+def build_together(staged: DataFrame, totals: DataFrame | None = None) -> BuiltMarts:
+    """The same three marts that their own functions give.
+
+    A caller that has the :func:`roll_up` of ``staged`` can pass it as ``totals`` to save a scan.
+    """
+    if totals is None:
+        totals = roll_up(staged)
     sums = marts_without_medians(totals)
     rates = checkpoint(sums[GROWTH.name].withColumn("year", F.col("latest_year")))
     built = with_medians(staged, totals, {**sums, GROWTH.name: number_by_growth(rates)})
